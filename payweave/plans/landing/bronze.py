@@ -32,19 +32,21 @@ class BronzeTable:
         return self._table.read().where("line_id IS NULL").select(table_columns("landing_files"))
 
     def lines(self) -> DataFrame:
-        """Every landed line, blank ones included; one of an unknown file has no file columns."""
+        """Every landed line, blank ones included; one ahead of its file has no file columns."""
         return self._table.read().where("line_id IS NOT NULL")
 
     def land(self, files: DataFrame, lines: DataFrame) -> int:
         """Add the deliveries that are not landed yet, and return the table's version.
 
-        Lines that come without their file's row are kept too, and land again with it if it follows.
+        A file's lines come all at once, but may come before or after the file's own row.
         """
         rows = union_all([files, join_lookup(lines, files, ["file_id"])])
         version = self._table.next_number() - 1
         if version:
-            landed = self._table.read().select("file_id", "feed").distinct()
-            rows = join_lookup(rows, landed, ["file_id", "feed"], "anti", match_nulls=True)
+            is_line = F.isnotnull("line_id").alias("is_line")
+            landed = self._table.read().select("file_id", is_line).distinct()
+            rows = join_lookup(rows.select("*", is_line), landed, landed.columns, "anti")
+            rows = rows.drop("is_line")
             if rows.isEmpty():
                 return version
         dated = rows.withColumn("arrival_date", F.to_date("received_at"))

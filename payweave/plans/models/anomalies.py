@@ -7,7 +7,7 @@ payments, never by the one being scored, and one with few payments mostly by eve
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from payweave.functions.measures import finite, row_count
+from payweave.functions.measures import finite
 from payweave.functions.times import days_between
 from payweave.operators.enrich import attach_party
 from payweave.operators.joins import join_lookup
@@ -41,9 +41,10 @@ def payment_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     payees = payments.groupBy(F.col("dest_account_id").alias("account_id")).agg(*_size_sums())
     payees = join_lookup(payees, last_account_rows(tables.accounts), ["account_id"])
 
+    # The amount is one piece of evidence seen from two sides, so each side counts half.
     signals = {
-        "amount_for_payer": _size_surprise("src", everybody),
-        "amount_for_payee": _size_surprise("dest", everybody),
+        "amount_for_payer": _size_surprise("src", everybody) / 2,
+        "amount_for_payee": _size_surprise("dest", everybody) / 2,
         "time_of_day": _time_surprise(everybody),
         "young_payee": _youth_surprise(),
     }

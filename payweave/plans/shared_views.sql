@@ -69,7 +69,7 @@ unified AS (
     LEFT JOIN account_flags dr ON dr.account_id = p.dest_account_id
     LEFT JOIN latest_reports l ON l.payment_id = p.payment_id
 ),
--- A CSV export does not tell empty text from null.
+-- The CSV export writes null, empty text and NaN alike, as an empty field.
 exported_unified AS (
     SELECT
         * EXCLUDE (arrival_seq) REPLACE (
@@ -77,6 +77,7 @@ exported_unified AS (
             nullif(src_account_id, '') AS src_account_id,
             nullif(dest_account_id, '') AS dest_account_id,
             nullif(payment_reference, '') AS payment_reference,
+            CASE WHEN NOT isnan(amount) THEN amount END AS amount,
             nullif(fraud_type, '') AS fraud_type
         )
     FROM unified

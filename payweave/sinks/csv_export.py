@@ -65,7 +65,7 @@ def export_unless_empty(unified: DataFrame | None, output: str, order: str | Non
 
 
 def read_unified_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export back. CSV cannot tell empty text from null, so both come back as null."""
+    """Read an export back. Empty text and NaN were written as empty fields, and become null."""
     return spark.read.csv(
         files.escape_glob(path),
         schema=UNIFIED_SCHEMA,

@@ -32,11 +32,16 @@ MAX_FILES_PER_BATCH = 10_000
 def read_table_stream(
     spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that arrive anywhere below ``inbox``, with a raw table's schema."""
+    """Stream the Parquet files that arrive anywhere below ``inbox``, with a raw table's schema.
+
+    Columns are bound by name. ``inbox`` may also be a single file, or not exist yet.
+    """
     reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(files.escape_glob(inbox))
+    # Spark insists on an existing folder unless the path is a pattern.
+    folder, _, name = files.escape_glob(inbox.rstrip("/")).rpartition("/")
+    return reader.parquet(f"{folder or '.'}/{{{name}}}")
 
 
 class DataFolder:

@@ -99,7 +99,7 @@ def run_streaming_consolidation(
     run_together(
         spark,
         *(
-            partial(job.catch_up, folder.arrivals(feed), partial(folder.load, feed))
+            partial(job.catch_up, folder.arrivals(feed), load=partial(folder.load, feed))
             for job, feed in intake
         ),
     )

@@ -18,6 +18,9 @@ class StreamJob(ABC):
     writes under that number, and reads only what was written under lower ones.
     """
 
+    # The raw tables whose rows the job takes, in the order of the streams given to ``start``.
+    inputs = ("payments",)
+
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.state_dir = state_dir
@@ -35,7 +38,7 @@ class StreamJob(ABC):
         return stream
 
     def start(
-        self, stream: DataFrame, every: str | None = None, load: BatchLoader | None = None
+        self, *streams: DataFrame, every: str | None = None, load: BatchLoader | None = None
     ) -> StreamingQuery:
         """Run at an interval such as ``"15 minutes"``, or else until all present input is done.
 
@@ -48,7 +51,7 @@ class StreamJob(ABC):
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.transform(stream)
+            self.transform(*streams)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.state_dir}/checkpoint")
             .trigger(**trigger)
@@ -56,9 +59,9 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, stream: DataFrame, load: BatchLoader | None = None) -> None:
+    def catch_up(self, *streams: DataFrame, load: BatchLoader | None = None) -> None:
         """Process everything that has arrived since the last run, and stop."""
-        query = self.start(stream, load=load)
+        query = self.start(*streams, load=load)
         try:
             query.awaitTermination()
         finally:

@@ -53,10 +53,12 @@ class FirstDeliveries(StreamJob):
 class ReportNotices(StreamJob):
     """A notice for each payment row and fraud report on it, issued once both have arrived.
 
-    The job reads ``arrivals``, whose micro-batches must come in ``received_at`` order. A report
-    that comes again is the same report, and gives no second notice.
+    Micro-batches must come in ``received_at`` order. A report that comes again is the same report,
+    and gives no second notice.
     """
 
+    inputs = ("payments", "fraud_reports")
+
     def __init__(self, spark: SparkSession, state_dir: str):
         super().__init__(spark, state_dir)
         self._payments = AppendTable(
@@ -72,8 +74,7 @@ class ReportNotices(StreamJob):
             "matched_at timestamp_ntz",
         )
 
-    @staticmethod
-    def arrivals(payments: DataFrame, reports: DataFrame) -> DataFrame:
+    def transform(self, payments: DataFrame, reports: DataFrame) -> DataFrame:
         """The two streams as one, in which a report is a row without an ``arrival_seq``."""
         return without_nulls(union_all([payments, reports]), "payment_id")
 

@@ -29,6 +29,8 @@ from payweave.sources.tables import Tables
 from payweave.storage.tables import AppendTable
 from payweave.streaming.job import StreamJob
 
+MODEL_CUTOFFS = tuple(datetime(2025, month, 1) for month in (4, 5, 6))
+
 
 class ServingBatches(StreamJob):
     """Unified rows in quarter-hour batches, with the context that was known when each batch closed.
@@ -66,7 +68,11 @@ class FraudScoring(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, state_dir: str, tables_dir: str, cutoffs: Sequence[datetime]
+        self,
+        spark: SparkSession,
+        state_dir: str,
+        tables_dir: str,
+        cutoffs: Sequence[datetime] = MODEL_CUTOFFS,
     ):
         super().__init__(spark, state_dir)
         self.tables_dir = tables_dir

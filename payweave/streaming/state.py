@@ -37,6 +37,8 @@ class CurrentAccounts(StreamJob):
     Snapshots may come in any order, and one may be spread over several micro-batches.
     """
 
+    inputs = ("account_snapshots",)
+
     def __init__(self, spark: SparkSession, state_dir: str):
         super().__init__(spark, state_dir)
         schema = TABLE_SCHEMAS["account_snapshots"]
@@ -66,6 +68,8 @@ class CurrentAccounts(StreamJob):
 class RiskState(StreamJob):
     """The highest flag ever received for each account. A flag never falls or expires."""
 
+    inputs = ("risk_batches",)
+
     def __init__(self, spark: SparkSession, state_dir: str):
         super().__init__(spark, state_dir)
         schema = "account_id string, risk_flag int"
@@ -85,6 +89,8 @@ class RiskState(StreamJob):
 class LabelState(StreamJob):
     """The latest-dated report of each payment, in whatever order the reports arrive."""
 
+    inputs = ("fraud_reports",)
+
     def __init__(self, spark: SparkSession, state_dir: str):
         super().__init__(spark, state_dir)
         schema = f"{FRAUD.schema}, fraud_flag boolean"
@@ -106,6 +112,8 @@ class LabelRelease(StreamJob):
     forgets the report that a future one replaces. So all are kept and the cutoff applies on read.
     """
 
+    inputs = ("fraud_reports",)
+
     def __init__(self, spark: SparkSession, state_dir: str):
         super().__init__(spark, state_dir)
         self._reports = AppendTable(spark, f"{state_dir}/reports", FRAUD.schema)

@@ -37,6 +37,34 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
+def payment(
+    seq: int,
+    src: str | None = "A",
+    dest: str | None = "B",
+    amount: float | None = 10.0,
+    time: datetime | str | None = "2025-01-01",
+    received: datetime | str | None = None,
+    payment_id: str | None = "",
+    chunk: int = 1,
+) -> tuple:
+    """A row of the payments table; its id is ``P<seq>`` and it arrives at once, unless given."""
+    payment_id = f"P{seq}" if payment_id == "" else payment_id
+    return (seq, payment_id, src, dest, "ref", amount, time, chunk, received or time or "2025-01-01")
+
+
+def write_files(folder: Path, **texts: str) -> str:
+    """Write a CSV file for each keyword, named after it."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for stem, text in texts.items():
+        (folder / f"{stem}.csv").write_bytes(text.encode())
+    return str(folder)
+
+
+def stored_files(folder: Path) -> set[Path]:
+    """The data files anywhere below a folder, to tell whether a job wrote to it."""
+    return set(folder.rglob("part-*"))
+
+
 def arrow_table(schema: str, rows: Sequence[Sequence]) -> pa.Table:
     """Rows of values as a table; times may be given as ISO text."""
     fields = [field.split() for field in schema.split(",")]
