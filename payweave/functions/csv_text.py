@@ -16,19 +16,13 @@ _SAFE_DIGITS, _MAX_DIGITS = 15, 17
 
 
 def split_record(record: Column) -> Column:
-    """The fields of a record, still with their quotes; null if it is badly quoted."""
-    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+    """The text of each field of a record; null if the record is badly quoted."""
+    raw_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
     return F.when(~record.contains('"'), F.split(record, ",")).when(
-        record.rlike(_RECORD), quoted_fields
+        record.rlike(_RECORD), F.transform(raw_fields, _unquote)
     )
 
 
-def unquote(field: Column) -> Column:
-    """The text of a field that ``split_record`` gave."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
 def time_cell(time: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss``, with six fraction digits unless they are all zero."""
     text = time.cast("string")
@@ -55,19 +49,25 @@ def amount_cell(amount: Column) -> Column:
     size = F.abs(amount)
     sign = F.when(amount < 0, "-").otherwise("")
     return (
-        F.when(F.isnan(amount), None)
+        F.when(amount.isNull() | F.isnan(amount), None)
         .when(size == float("inf"), F.concat(sign, F.lit("inf")))
         .when(~text.contains("E") & (F.length(text) <= _SAFE_DIGITS), text)
-        .otherwise(F.concat(sign, _without_exponent(_shortest_scientific(size))))
+        .otherwise(F.concat(sign, F.transform(_exact_spellings(size), _without_exponent)[0]))
     )
 
 
-def _shortest_scientific(size: Column) -> Column:
-    # The plain cast prints surplus digits for some doubles before Java 19.
-    candidates = [
-        F.format_string(f"%.{digits - 1}e", size) for digits in range(_SAFE_DIGITS, _MAX_DIGITS + 1)
-    ]
-    return F.coalesce(*(F.when(text.try_cast("double") == size, text) for text in candidates))
+def _unquote(field: Column) -> Column:
+    return F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+
+
+def _exact_spellings(size: Column) -> Column:
+    """Scientific notations that read back as the number, shortest first.
+
+    The plain cast will not do, as it prints surplus digits for some doubles before Java 19.
+    """
+    decimals = range(_SAFE_DIGITS - 1, _MAX_DIGITS)
+    spellings = F.array(*(F.format_string(f"%.{count}e", size) for count in decimals))
+    return F.filter(spellings, lambda text: text.try_cast("double") == size)
 
 
 def _without_exponent(scientific: Column) -> Column:

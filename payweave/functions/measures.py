@@ -1,7 +1,5 @@
 """Sums and rates as all reports define them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,7 +43,6 @@ def split_amount(amount: Column) -> list[Column]:
     return [large, whole - large * _LARGE_UNIT, F.rint((amount - whole) * _FRACTION_UNITS)]
 
 
-def join_amount(parts: Sequence[Column]) -> Column:
+def join_amount(large: Column, whole: Column, fraction: Column) -> Column:
     """Turn totals of the parts that ``split_amount`` gives back into one amount."""
-    large, whole, fraction = parts
     return large * _LARGE_UNIT + whole + fraction / _FRACTION_UNITS

@@ -19,18 +19,17 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def _exact_seconds(start: Column, end: Column) -> Column:
-    return (end - start).cast("decimal(20,6)")
-
-
 def seconds_between(start: Column, end: Column) -> Column:
     """Seconds from ``start`` to ``end``, fractions kept."""
-    return _exact_seconds(start, end).cast("double")
+    return (epoch_micros(end) - epoch_micros(start)) / 1e6
 
 
 def epoch_micros(time: Column) -> Column:
     """Whole microseconds since 1970-01-01 00:00."""
-    return (_exact_seconds(moment(EPOCH), time) * 1_000_000).cast("bigint")
+    day = F.to_date(time)
+    # An interval casts to whole seconds, so it is stretched first.
+    since_midnight = ((time - day.cast("timestamp_ntz")) * 1_000_000).cast("bigint")
+    return F.unix_date(day) * (timedelta(days=1) // MICROSECOND) + since_midnight
 
 
 def days_between(start: Column | str, end: Column | str) -> Column:

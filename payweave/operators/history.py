@@ -10,19 +10,25 @@ from pyspark.sql import functions as F
 
 from payweave.feeds import ROLES
 from payweave.functions.parsing import CLEAN, CONFIRMED, SUSPICIOUS, repair_risk_flag
+from payweave.functions.times import moment
+from payweave.operators.enrich import by_party
 from payweave.operators.joins import join_lookup, union_all, without_nulls
-from payweave.operators.lookups import last_account_rows, report_rank
+from payweave.operators.lookups import last_account_rows, report_rank, reported_ids
 from payweave.operators.running import aggregate_as_of, max_of
+from payweave.storage.scratch import materialize
 
 
-def snapshot_periods(snapshots: DataFrame) -> DataFrame:
-    """One period per snapshot and account in it, lasting until the next snapshot arrives."""
+def snapshot_periods(snapshots: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """One period per snapshot and account in it, lasting until the next snapshot arrives.
+
+    ``only`` lists the values of ``account_id`` that are of interest, if not all are.
+    """
     calendar = (
         snapshots.select("snapshot_at")
         .distinct()
         .withColumn("valid_to", F.lead("snapshot_at").over(Window.orderBy("snapshot_at")))
     )
-    listed = last_account_rows(without_nulls(snapshots, "account_id"), within=["snapshot_at"])
+    listed = last_account_rows(_of_accounts(snapshots, only), within=["snapshot_at"])
     return join_lookup(listed, calendar, ["snapshot_at"]).selectExpr(
         "account_id", "opening_date", "snapshot_at AS valid_from", "valid_to"
     )
@@ -42,9 +48,9 @@ def merge_adjacent(periods: DataFrame) -> DataFrame:
     )
 
 
-def account_periods(snapshots: DataFrame) -> DataFrame:
+def account_periods(snapshots: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """The longest periods during which the snapshots listed an account with one opening date."""
-    return merge_adjacent(snapshot_periods(snapshots))
+    return merge_adjacent(snapshot_periods(snapshots, only))
 
 
 def flag_onsets(risk_batches: DataFrame) -> DataFrame:
@@ -77,13 +83,15 @@ def risk_periods(risk_batches: DataFrame) -> DataFrame:
     )
 
 
-def party_timeline(snapshots: DataFrame, risk_batches: DataFrame) -> DataFrame:
+def party_timeline(
+    snapshots: DataFrame, risk_batches: DataFrame, only: DataFrame | None = None
+) -> DataFrame:
     """Periods in which both an account's ``opening_date`` and its ``risk_flag`` stay the same.
 
     Folding the two histories into one lets payments take a single join for each party.
     """
     date_changes = (
-        account_periods(snapshots)
+        account_periods(snapshots, only)
         .selectExpr(
             "account_id",
             "stack(2, valid_from, 1, opening_date, valid_to, 0, NULL) AS (at, is_start, date)",
@@ -91,9 +99,10 @@ def party_timeline(snapshots: DataFrame, risk_batches: DataFrame) -> DataFrame:
         .where("at IS NOT NULL")
         .selectExpr("account_id", "at AS valid_from", "struct(at, is_start, date) AS date_change")
     )
-    flag_changes = risk_periods(risk_batches).where(F.col("risk_flag") > CLEAN).drop("valid_to")
+    flags = risk_periods(_of_accounts(risk_batches, only))
+    flag_changes = flags.where(F.col("risk_flag") > CLEAN).drop("valid_to")
     so_far = Window.partitionBy("account_id").orderBy("valid_from")
-    return (
+    return materialize(
         union_all([date_changes, flag_changes])
         .select(
             "account_id",
@@ -106,6 +115,19 @@ def party_timeline(snapshots: DataFrame, risk_batches: DataFrame) -> DataFrame:
     )
 
 
+def timeline_for(
+    payments: DataFrame, at: Column, snapshots: DataFrame, risk_batches: DataFrame
+) -> DataFrame:
+    """The part of ``party_timeline`` that a small batch of payments needs for the times ``at``."""
+    first, last = payments.agg(F.min(at), F.max(at)).first()
+    if first is not None:
+        taken_at = F.col("snapshot_at")
+        in_force = snapshots.where(taken_at <= moment(first)).agg(F.max(taken_at)).scalar()
+        snapshots = snapshots.where(taken_at.between(F.nvl(in_force, moment(first)), moment(last)))
+    parties = by_party(payments).select("account_id").distinct()
+    return party_timeline(snapshots, risk_batches, only=parties)
+
+
 def attach_parties_as_of(payments: DataFrame, periods: DataFrame, at: Column) -> DataFrame:
     """For payer and payee, add the values of the account's period that holds the time ``at``.
 
@@ -123,22 +145,29 @@ def attach_parties_as_of(payments: DataFrame, periods: DataFrame, at: Column) ->
 
 
 def attach_labels_received_before(payments: DataFrame, reports: DataFrame, time: str) -> DataFrame:
-    """Label each payment from the reports received strictly before its own ``time`` column."""
-    arrivals = without_nulls(reports, "payment_id").select(
-        "payment_id", F.col("received_at").alias(time), report_rank().alias("report")
+    """Label each payment from the reports received strictly before its own ``time`` column.
+
+    Few payments are ever reported, so only their ids and times take part in the as-of lookup.
+    """
+    key = ["payment_id"]
+    asked = materialize(
+        join_lookup(payments.select(*key, time), reported_ids(reports), key, "semi").distinct()
     )
-    labelled = aggregate_as_of(
-        payments,
-        arrivals.groupBy("payment_id", time).agg(F.max("report").alias("report")),
-        keys=["payment_id"],
-        time=time,
-        row_id="arrival_seq",
-        inclusive=False,
-        label=max_of("report"),
+    arrivals = (
+        join_lookup(reports, asked.select(key), key, "semi")
+        .groupBy(*key, F.col("received_at").alias(time))
+        .agg(F.max(report_rank()).alias("report"))
     )
-    return labelled.select(
+    labels = aggregate_as_of(asked, arrivals, key, time, inclusive=False, label=max_of("report"))
+    return join_lookup(payments, labels, [*key, time]).select(
         *payments.columns,
         F.isnotnull("label").alias("fraud_flag"),
         "label.fraud_type",
         "label.fraud_reported_date",
     )
+
+
+def _of_accounts(rows: DataFrame, only: DataFrame | None) -> DataFrame:
+    if only is None:
+        return without_nulls(rows, "account_id")
+    return join_lookup(rows, only, ["account_id"], "semi")

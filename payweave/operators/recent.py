@@ -17,25 +17,39 @@ from payweave.session import max_join_partners
 from payweave.storage.scratch import materialize, materialize_counted
 
 
+def time_block(time: str, span: timedelta) -> Column:
+    """The number of the block that a time falls into, when time is cut into blocks of one span."""
+    length = span // MICROSECOND
+    return F.expr(f"({time} - pmod({time}, {length})) div {length}")
+
+
 def crowded_keys(events: DataFrame, keys: Sequence[str], span: timedelta) -> DataFrame | None:
-    """The keys that have too many events close together for ``join_recent``; ``None`` if none."""
-    block_sizes = events.groupBy(*keys, _block("event_time", span)).count()
+    """The keys with too many events in some block to pair them up; ``None`` if there are none."""
+    block_sizes = events.groupBy(*keys, time_block("event_time", span)).count()
     crowded = block_sizes.where(F.col("count") > max_join_partners(events.sparkSession))
     found, count = materialize_counted(crowded.select(*keys).distinct())
     return found if count else None
 
 
+def split_crowded(rows: DataFrame, crowded: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the quiet keys, and those of the ``crowded_keys`` if there are any."""
+    if crowded is None:
+        return rows, None
+    quiet, busy = (join_lookup(rows, crowded, crowded.columns, how) for how in ("anti", "semi"))
+    return quiet, busy
+
+
 def join_recent(
     probes: DataFrame, events: DataFrame, keys: Sequence[str], span: timedelta
 ) -> DataFrame:
     """Pair each probe with its recent events. Leave out the ``crowded_keys`` first.
 
-    Time is cut into blocks of one span, so a probe meets only its own block and the one before.
+    A probe meets only the events of its own time block and of the one before.
     """
-    block = _block("event_time", span)
+    block = time_block("event_time", span)
     age = F.col("time") - F.col("event_time")
     return join_lookup(
-        probes.withColumn("_block", _block("time", span)),
+        probes.withColumn("_block", time_block("time", span)),
         events.withColumn("_block", F.explode(F.array(block, block + 1))),
         [*keys, "_block"],
         "inner",
@@ -53,14 +67,12 @@ def recent_minimum(
 ) -> DataFrame:
     """The probes that have recent events, each with the least ``value`` among those."""
     crowded = crowded_keys(events, keys, span)
-    if crowded is None:
-        candidates = join_recent(probes, events, keys, span)
-    else:
-        paired = join_recent(probes, join_lookup(events, crowded, keys, "anti"), keys, span)
-        busy_probes = materialize(join_lookup(probes, crowded, keys, "semi"))
-        busy_events = join_lookup(events, crowded, keys, "semi")
+    quiet_events, busy_events = split_crowded(events, crowded)
+    candidates = join_recent(probes, quiet_events, keys, span).select(*probes.columns, value)
+    if crowded is not None:
+        busy_probes = materialize(split_crowded(probes, crowded)[1])
         scanned = _block_minima(busy_probes, busy_events, keys, span, row_id, value)
-        candidates = paired.select(scanned.columns).unionByName(scanned)
+        candidates = candidates.unionByName(scanned)
     return candidates.groupBy(probes.columns).agg(F.min(value).alias(value))
 
 
@@ -79,11 +91,11 @@ def _block_minima(
     """
     length = span // MICROSECOND
     layout = "AS (_direction, _scan_block, _place)"
-    probe_scans = probes.withColumn("_block", _block("time", span)).selectExpr(
+    probe_scans = probes.withColumn("_block", time_block("time", span)).selectExpr(
         "*", f"stack(2, 1, _block, time, -1, _block - 1, {length} - time + 1) {layout}"
     )
     instants = materialize(events.groupBy(*keys, "event_time").agg(F.min(value).alias(value)))
-    event_scans = instants.withColumn("_block", _block("event_time", span)).selectExpr(
+    event_scans = instants.withColumn("_block", time_block("event_time", span)).selectExpr(
         *keys, value, f"stack(2, 1, _block, event_time, -1, _block, -event_time) {layout}"
     )
     minima = aggregate_as_of(
@@ -96,8 +108,3 @@ def _block_minima(
         **{value: min_of(value)},
     )
     return minima.where(F.isnotnull(value)).select(*probes.columns, value)
-
-
-def _block(time: str, span: timedelta) -> Column:
-    length = span // MICROSECOND
-    return F.expr(f"({time} - pmod({time}, {length})) div {length}")

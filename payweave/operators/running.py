@@ -59,13 +59,15 @@ def running(
     """
     # A literal would be folded away and turn the hash joins on the key into nested loops.
     same_for_all = F.hash(order[0]).bitwiseAND(0)
-    rows = rows.withColumn("_key", F.struct(*keys) if keys else same_for_all)
+    rows = rows.withColumn("_key", F.xxhash64(*keys) if keys else same_for_all)
     sliced = _with_slices(rows, order)
     if sliced is None:
         groups, offsets = keys, dict.fromkeys(outputs, F.lit(None))
     else:
-        groups, offsets = ["_key", "_slice"], {name: F.col(f"_offset.{name}") for name in outputs}
-        rows = sliced.join(F.broadcast(_slice_offsets(sliced, outputs)), groups, "left")
+        groups = ["_key", "_slice", *keys]
+        offsets = {name: F.col(f"_offset.{name}") for name in outputs}
+        earlier = F.broadcast(_slice_offsets(sliced, keys, outputs))
+        rows = join_lookup(sliced, earlier, groups, match_nulls=True)
 
     so_far = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {
@@ -86,22 +88,23 @@ def aggregate_as_of(
     events: DataFrame,
     keys: Sequence[str],
     time: str,
-    row_id: str,
     inclusive: bool,
+    row_id: str | None = None,
     **outputs: Accumulator,
 ) -> DataFrame:
     """Give each probe row aggregates over the events of its key that precede it.
 
     This is an as-of join that forms no pairs: both sides are sorted into one sequence. Events at
     the probe's own instant count only if ``inclusive``. Both sides have the ``keys`` and ``time``
-    columns. ``row_id`` is a probe column, optional on events, that lets even a single crowded
-    instant be spread over tasks. Both inputs are read several times, as in ``running``.
+    columns. Where many rows may share those, ``row_id`` names a column that tells them apart, so
+    that they can be spread over tasks. Both inputs are read several times, as in ``running``.
     """
     probe_turn = 1 if inclusive else -1
     merged = union_all(
         [probes.withColumn("_turn", F.lit(probe_turn)), events.withColumn("_turn", F.lit(0))]
     )
-    answered = running(merged, keys, [time, "_turn", row_id], **outputs)
+    order = [time, "_turn", row_id] if row_id else [time, "_turn"]
+    answered = running(merged, keys, order, **outputs)
     return answered.where(F.col("_turn") == probe_turn).select(*probes.columns, *outputs)
 
 
@@ -165,15 +168,16 @@ def _with_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame | None:
     return sliced
 
 
-def _slice_offsets(sliced: DataFrame, outputs: dict[str, Accumulator]) -> DataFrame:
+def _slice_offsets(
+    sliced: DataFrame, keys: Sequence[str], outputs: dict[str, Accumulator]
+) -> DataFrame:
     """For each slice of a key that was cut, the aggregates over the slices before it."""
-    earlier = (
-        Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    in_order = Window.partitionBy("_key", *keys).orderBy("_slice")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     totals = (
         sliced.where(F.col("_cuts").isNotNull())
-        .groupBy("_key", "_slice")
+        .groupBy("_key", *keys, "_slice")
         .agg(*(output.aggregate(output.column).alias(name) for name, output in outputs.items()))
     )
     offsets = [output.aggregate(name).over(earlier).alias(name) for name, output in outputs.items()]
-    return totals.select("_key", "_slice", F.struct(*offsets).alias("_offset"))
+    return totals.select("_key", *keys, "_slice", F.struct(*offsets).alias("_offset"))

@@ -51,22 +51,36 @@ def known_fraud_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     reports = reported.groupBy(*party, F.col("first_reported_at").alias("timestamp")).agg(
         F.count_distinct("payment_id").alias("frauds")
     )
-    counts = aggregate_as_of(
+    # Most payments precede any report on their party, and need no lookup.
+    after_a_report = join_lookup(
         by_party(tables.payments, "arrival_seq", "timestamp").drop("counterparty_id"),
+        reported.groupBy(party).agg(F.min("first_reported_at").alias("first_reported_at")),
+        party,
+        "semi",
+        condition=F.expr("first_reported_at <= timestamp"),
+    )
+    counts = aggregate_as_of(
+        materialize(after_a_report),
         reports,
         keys=party,
         time="timestamp",
-        row_id="arrival_seq",
         inclusive=True,
+        row_id="arrival_seq",
         known=sum_of("frauds"),
-    ).withColumn("known", F.expr("IF(account_id IS NULL OR timestamp IS NULL, NULL, known)"))
+    )
 
     # A payment that was reported before its own timestamp must not count itself.
     own_reports = reported.where("first_reported_at <= timestamp").withColumn("known", F.lit(-1))
-    return (
+    totals = (
         union_all(rows.select("arrival_seq", "role", "known") for rows in (counts, own_reports))
         .groupBy("arrival_seq")
-        .pivot("role", list(ROLES))
-        .sum("known")
-        .withColumnsRenamed({role: f"{role}_known_frauds" for role in ROLES})
+        .agg(*(F.expr(f"sum(known) FILTER (WHERE role = '{role}') AS {role}") for role in ROLES))
+    )
+    return tables.payments.join(totals, "arrival_seq", "left").selectExpr(
+        "arrival_seq",
+        *(
+            f"IF({role}_account_id IS NULL OR timestamp IS NULL, NULL, coalesce({role}, 0))"
+            f" AS {role}_known_frauds"
+            for role in ROLES
+        ),
     )

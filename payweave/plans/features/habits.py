@@ -50,13 +50,14 @@ def payer_habit_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def attach_last_activity(payments: DataFrame) -> DataFrame:
+def attach_last_activity(payments: DataFrame, history: DataFrame) -> DataFrame:
     """Add when the payer last paid (``last_sent_at``), and what it last got (``last_received``).
 
-    ``last_received`` holds a ``timestamp`` and an ``amount``. Only strictly earlier payments count.
+    Both come from the strictly earlier payments in ``history``. ``last_received`` holds a
+    ``timestamp`` and an ``amount``.
     """
     activity = without_nulls(
-        by_party(payments, "arrival_seq", "timestamp", "amount"), "account_id", "timestamp"
+        by_party(history, "arrival_seq", "timestamp", "amount"), "account_id", "timestamp"
     )
     return aggregate_as_of(
         payments,

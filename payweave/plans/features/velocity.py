@@ -1,116 +1,141 @@
 """How much an account sent or received in the spans before each of its payments.
 
-A sliding window would add up a busy account's whole week again for every row. Here a payment enters
-a running total at its timestamp and leaves it one span later, which costs the same for any account.
-A span includes its start and excludes the payment's own instant.
+A span includes its start and excludes the payment's own instant. Most accounts are served by plain
+sliding windows. Those would add up a busy account's whole week again for every row, and in one
+task; so there a payment enters a running total at its timestamp and leaves it one span later.
 """
 
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payweave.functions.measures import finite, join_amount, split_amount
-from payweave.functions.times import week_start
+from payweave.functions.measures import finite, join_amount, row_count, split_amount
+from payweave.functions.times import MICROSECOND, epoch_micros
 from payweave.operators.joins import union_all, without_nulls
+from payweave.operators.recent import crowded_keys, split_crowded, time_block
 from payweave.operators.running import aggregate_as_of, sum_of
 from payweave.sources.tables import Tables
 from payweave.storage.scratch import materialize
 
-WEEK = timedelta(days=7)
-PAYER_SPANS = {"1h": timedelta(hours=1), "24h": timedelta(hours=24), "7d": WEEK}
+Spans = Mapping[str, timedelta]
+
+PAYER_SPANS = {"1h": timedelta(hours=1), "24h": timedelta(hours=24), "7d": timedelta(days=7)}
+PAYEE_SPANS = {"7d": timedelta(days=7)}
 
 _AMOUNT_PARTS = ("large", "whole", "fraction")
-_ROW = ("arrival_seq", "account_id", "timestamp")
+_ACCOUNT = ["account_id"]
+_ROW = ["arrival_seq", "account_id", "event_time"]
 
 
 def payer_velocity_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each payment with its payer's number and sum of payments in the hour, day and week before."""
-    payments = Tables(spark, tables_dir).payments.withColumnRenamed("src_account_id", "account_id")
-    features = {}
-    for span in PAYER_SPANS:
-        features |= {f"count_{span}": F.col(f"count_{span}"), f"amount_{span}": _amount(span)}
-    return _totals_before(payments, _entries_and_exits(payments, PAYER_SPANS), features)
+    return trailing_totals(Tables(spark, tables_dir).payments, "src_account_id", PAYER_SPANS)
 
 
 def payee_inflow_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each payment with its payee's inflow, and exact number of payers, in the week before."""
-    payments = Tables(spark, tables_dir).payments.withColumnRenamed("dest_account_id", "account_id")
-    changes = union_all(
-        [_entries_and_exits(payments, {"7d": WEEK}), materialize(_payer_changes(payments))]
+    payments = Tables(spark, tables_dir).payments
+    return trailing_totals(payments, "dest_account_id", PAYEE_SPANS, count_payers=True)
+
+
+def trailing_totals(
+    payments: DataFrame, account: str, spans: Spans, count_payers: bool = False
+) -> DataFrame:
+    """Per ``arrival_seq`` and span: ``count_<span>``, ``payers_<span>`` and ``amount_<span>``.
+
+    All are null for a payment without a timestamp or without a value in the ``account`` column.
+    """
+    placed = without_nulls(payments, account, "timestamp").select(
+        "arrival_seq",
+        F.col(account).alias("account_id"),
+        epoch_micros(F.col("timestamp")).alias("event_time"),
+        finite(F.col("amount")).alias("amount"),
+        *([F.col("src_account_id").alias("payer")] if count_payers else []),
     )
-    features = {
-        "count_7d": F.col("count_7d"),
-        "payers_7d": F.col("payers_7d"),
-        "amount_7d": _amount("7d"),
-    }
-    return _totals_before(payments, changes, features)
+    crowded = crowded_keys(placed, _ACCOUNT, max(spans.values()))
+    quiet, busy = split_crowded(placed, crowded)
+    parts = [_by_sliding_windows(quiet, spans, count_payers)]
+    if busy is not None:
+        parts.append(_by_running_totals(materialize(busy), spans, count_payers))
+    unplaced = payments.where(F.isnull(account) | F.isnull("timestamp")).select("arrival_seq")
+    return union_all([*parts, unplaced])
+
+
+def _by_sliding_windows(payments: DataFrame, spans: Spans, count_payers: bool) -> DataFrame:
+    in_order = Window.partitionBy(_ACCOUNT).orderBy("event_time")
+    features = []
+    for span, length in spans.items():
+        frame = in_order.rangeBetween(-(length // MICROSECOND), -1)
+        features.append(row_count().over(frame).alias(f"count_{span}"))
+        if count_payers:
+            payers = F.size(F.collect_set("payer").over(frame))
+            features.append(payers.cast("bigint").alias(f"payers_{span}"))
+        features.append(F.zeroifnull(F.sum("amount").over(frame)).alias(f"amount_{span}"))
+    return payments.select("arrival_seq", *features)
+
+
+def _by_running_totals(payments: DataFrame, spans: Spans, count_payers: bool) -> DataFrame:
+    changes = [_entries_and_exits(payments, spans)]
+    if count_payers:
+        changes += [materialize(_payer_changes(payments, *span)) for span in spans.items()]
+    events = union_all(changes)
+    totals = aggregate_as_of(
+        payments.select(_ROW),
+        events,
+        keys=_ACCOUNT,
+        time="event_time",
+        row_id="arrival_seq",
+        inclusive=False,
+        **{name: sum_of(name) for name in events.columns if name not in _ROW},
+    )
+    for span in spans:
+        parts = [f"{part}_{span}" for part in _AMOUNT_PARTS]
+        totals = totals.withColumn(f"amount_{span}", join_amount(*map(F.col, parts))).drop(*parts)
+    return totals.drop("account_id", "event_time")
 
 
-def _entries_and_exits(payments: DataFrame, spans: Mapping[str, timedelta]) -> DataFrame:
+def _entries_and_exits(payments: DataFrame, spans: Spans) -> DataFrame:
     """The changes that each payment makes to the count and the amount of every span."""
-    time = F.col("timestamp")
-    measures = {
-        "count": F.lit(1),
-        **dict(zip(_AMOUNT_PARTS, split_amount(finite(F.col("amount"))))),
-    }
+    measures = {"count": F.lit(1), **dict(zip(_AMOUNT_PARTS, split_amount(F.col("amount"))))}
     # Step 0 enters all spans; step n leaves the n-th.
-    steps = F.posexplode(F.array(time, *(time + length for length in spans.values())))
+    delays = [0, *(length // MICROSECOND for length in spans.values())]
     return (
-        without_nulls(payments, "account_id", "timestamp")
-        .withColumns(measures)
-        .select("arrival_seq", "account_id", *measures, steps.alias("step", "timestamp"))
+        payments.withColumns(measures)
+        .select("*", F.posexplode(F.lit(delays)).alias("step", "delay"))
         .selectExpr(
-            *_ROW,
+            "arrival_seq",
+            "account_id",
+            "event_time + delay AS event_time",
             *(
-                f"CASE step WHEN 0 THEN {measure} WHEN {step} THEN -{measure} END {measure}_{span}"
+                f"CASE step WHEN 0 THEN {name} WHEN {step} THEN -{name} END AS {name}_{span}"
                 for step, span in enumerate(spans, start=1)
-                for measure in measures
+                for name in measures
             ),
         )
     )
 
 
-def _payer_changes(payments: DataFrame) -> DataFrame:
-    """When each payer starts and stops counting among a payee's payers of the past week.
+def _payer_changes(payments: DataFrame, span: str, length: timedelta) -> DataFrame:
+    """When each payer starts and stops counting among an account's payers of the past span.
 
-    Within a calendar week only a payer's first and last payment matter, as no gap between them can
-    exceed a week. That leaves at most one row per pair and week for the window below.
+    Within a block of one span only a payer's first and last payment matter, as no gap between them
+    can exceed the span. That leaves at most one row per pair and block for the window below.
     """
-    pair = ["account_id", "src_account_id"]
-    weeks = (
-        without_nulls(payments, *pair, "timestamp")
-        .groupBy(*pair, week_start("timestamp"))
-        .agg(F.min("timestamp").alias("first"), (F.max("timestamp") + WEEK).alias("until"))
+    pair = ["account_id", "payer"]
+    blocks = (
+        without_nulls(payments, "payer")
+        .groupBy(*pair, time_block("event_time", length))
+        .agg(
+            F.min("event_time").alias("first"),
+            (F.max("event_time") + length // MICROSECOND).alias("until"),
+        )
     )
     counted_until = F.lag("until").over(Window.partitionBy(pair).orderBy("first"))
     return (
-        weeks.withColumn("since", F.greatest("first", counted_until))
-        .selectExpr("account_id", "stack(2, since, 1, until, -1) AS (timestamp, change)")
-        .groupBy("account_id", "timestamp")
-        .agg(F.sum("change").alias("payers_7d"))
+        blocks.withColumn("since", F.greatest("first", counted_until))
+        .selectExpr("account_id", "stack(2, since, 1, until, -1) AS (event_time, change)")
+        .groupBy("account_id", "event_time")
+        .agg(F.sum("change").alias(f"payers_{span}"))
     )
-
-
-def _totals_before(
-    payments: DataFrame, changes: DataFrame, features: Mapping[str, Column]
-) -> DataFrame:
-    """Sum the changes before each payment; features are null without an account or a time."""
-    totals = aggregate_as_of(
-        payments.select(*_ROW),
-        changes,
-        keys=["account_id"],
-        time="timestamp",
-        row_id="arrival_seq",
-        inclusive=False,
-        **{name: sum_of(name) for name in changes.columns if name not in _ROW},
-    )
-    placed = F.isnotnull("account_id") & F.isnotnull("timestamp")
-    return totals.select(
-        "arrival_seq", *(F.when(placed, value).alias(name) for name, value in features.items())
-    )
-
-
-def _amount(span: str) -> Column:
-    return join_amount([F.col(f"{part}_{span}") for part in _AMOUNT_PARTS])

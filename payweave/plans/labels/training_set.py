@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payweave.functions.times import moment
@@ -15,9 +15,9 @@ from payweave.storage.scratch import scratch_path
 from payweave.storage.tables import VersionedTable, cutoff_path, ddl
 
 
-def matured(payments: DataFrame, cutoff: datetime) -> DataFrame:
-    """The payments that are old enough at the cutoff for "no report" to mean "no fraud"."""
-    return payments.where(F.col("timestamp") <= moment(cutoff - LABEL_MATURITY))
+def is_mature(cutoff: datetime) -> Column:
+    """Whether a payment is old enough at the cutoff for "no report" to mean "no fraud"."""
+    return F.col("timestamp") <= moment(cutoff - LABEL_MATURITY)
 
 
 def matured_labels(
@@ -31,9 +31,8 @@ def matured_labels(
     The set is stored under its cutoff, and sets of other cutoffs are left alone.
     """
     tables = Tables(spark, tables_dir)
-    flagged = attach_parties_as_of(
-        matured(tables.payments, cutoff), risk_periods(tables.risk_batches), F.col("timestamp")
-    )
+    payments = tables.payments.where(is_mature(cutoff))
+    flagged = attach_parties_as_of(payments, risk_periods(tables.risk_batches), F.col("timestamp"))
     rows = attach_labels(flagged, latest_labels(reports_due(tables.fraud_reports, cutoff))).select(
         "arrival_seq",
         "payment_id",

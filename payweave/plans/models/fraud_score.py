@@ -1,10 +1,12 @@
 """Supervised fraud models: a point-in-time score for payments, and a scorecard for people."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payweave.concurrency import run_together
 from payweave.feeds import ROLES
 from payweave.functions.measures import finite_positive
 from payweave.functions.parsing import CLEAN, CONFIRMED
@@ -14,8 +16,8 @@ from payweave.operators.history import attach_parties_as_of, party_timeline
 from payweave.operators.lookups import highest_risk, last_account_rows, reported_ids, reports_due
 from payweave.plans.defaults import LABEL_CUTOFF
 from payweave.plans.features.habits import attach_last_activity
-from payweave.plans.labels.training_set import matured
-from payweave.plans.models.logistic import INTERCEPT, LogisticModel, ModelStore, fit_logistic
+from payweave.plans.labels.training_set import is_mature
+from payweave.plans.models.logistic import INTERCEPT, ModelStore, fit_logistic, fit_with_penalty
 from payweave.sources.tables import Tables
 from payweave.storage.scratch import materialize, scratch_path
 
@@ -66,15 +68,18 @@ def fraud_score_model(
     """
     tables = Tables(spark, tables_dir)
     payments = tables.payments.drop("payment_reference", "chunk_id", "received_at")
-    timeline = party_timeline(tables.account_snapshots, tables.risk_batches)
-    described = materialize(
-        attach_parties_as_of(attach_last_activity(payments), timeline, F.col("timestamp"))
+    is_scored = F.col("timestamp") >= moment(cutoff)
+    active, timeline = run_together(
+        spark,
+        lambda: attach_last_activity(payments.where(is_mature(cutoff) | is_scored), payments),
+        lambda: party_timeline(tables.account_snapshots, tables.risk_batches),
     )
+    described = materialize(attach_parties_as_of(active, timeline, F.col("timestamp")))
     features = context_features() | behaviour_features()
     labels = reported_ids(reports_due(tables.fraud_reports, cutoff))
-    model = fit_logistic(attach_labels(matured(described, cutoff), labels), features)
+    model = fit_logistic(attach_labels(described.where(is_mature(cutoff)), labels), features)
     ModelStore(spark, store_dir or scratch_path(spark, "models")).save(cutoff, model)
-    return described.where(F.col("timestamp") >= moment(cutoff)).select(
+    return described.where(is_scored).select(
         "arrival_seq", "payment_id", model.probability(features).alias("score")
     )
 
@@ -91,7 +96,8 @@ def fraud_scorecard_fit(
     unless the matured payments hold both frauds and others.
     """
     tables = Tables(spark, tables_dir)
-    payments = matured(tables.payments, cutoff).where(finite_positive(F.col("amount")).isNotNull())
+    has_amount = finite_positive(F.col("amount")).isNotNull()
+    payments = tables.payments.where(is_mature(cutoff) & has_amount)
     parties = party_context(last_account_rows(tables.accounts), highest_risk(tables.risk_feed))
     labels = reported_ids(reports_due(tables.fraud_reports, cutoff))
     features = {
@@ -102,7 +108,7 @@ def fraud_scorecard_fit(
         "young_payee": F.expr("timestamp < dest_opening_date + INTERVAL 90 DAYS"),
     }
     labelled = attach_labels(attach_parties(payments, parties), labels)
-    model = fit_logistic(labelled, features, penalty)
-    if model.fraud_count in (0, model.row_count):
-        model = LogisticModel(dict.fromkeys([INTERCEPT, *features]), model.row_count, 0)
+    model = fit_with_penalty(labelled, features, penalty)
+    if not model.saw_both_labels:
+        model = replace(model, weights=dict.fromkeys([INTERCEPT, *features]))
     return model.to_rows(spark).select("term", F.col("weight").cast("double"), "row_count")

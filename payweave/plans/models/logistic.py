@@ -2,11 +2,13 @@
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,10 @@ class LogisticModel:
     row_count: int
     fraud_count: int
 
+    @property
+    def saw_both_labels(self) -> bool:
+        return 0 < self.fraud_count < self.row_count
+
     def probability(self, features: Mapping[str, Column]) -> Column:
         """The fraud probability of a row, given the feature expressions that it was fitted with."""
         terms = [
@@ -44,36 +50,34 @@ class LogisticModel:
         )
 
 
-def fit_logistic(
-    labelled: DataFrame, features: Mapping[str, Column], penalty: float | None = None
-) -> LogisticModel:
-    """Fit ``fraud_flag``, minimising mean log loss plus ``penalty`` times the squared weights.
+def fit_logistic(labelled: DataFrame, features: Mapping[str, Column]) -> LogisticModel:
+    """Fit ``fraud_flag`` by Newton's method, with about a standard normal prior on each weight.
 
-    Features are not scaled, and a null one counts as 0. The default penalty equals a standard
-    normal prior on each weight. Unless both labels occur, the model is just a smoothed base rate.
-    Equal rows are first folded into one weighted row, so the input is read only once.
+    Features are not scaled, and a null one counts as 0. Unless both labels occur, the model is just
+    a smoothed base rate.
     """
-    cells, counts = materialize_observed(
-        labelled.groupBy(
-            F.col("fraud_flag").cast("int").alias("label"),
-            *(_as_number(value).alias(name) for name, value in features.items()),
-        ).agg(row_count().alias("copies")),
-        F.expr("coalesce(sum(copies), 0) AS row_count"),
-        F.expr("coalesce(sum(copies * label), 0) AS fraud_count"),
+    cells, base = _training_cells(labelled, features)
+    if not base.saw_both_labels:
+        return base
+    # The solver scales its penalty by the total variance of the labels.
+    variance = base.fraud_count * (1 - base.fraud_count / base.row_count)
+    solver = GeneralizedLinearRegression(family="binomial", weightCol="rows", regParam=1 / variance)
+    fitted = solver.fit(cells.withColumn("label", F.col("frauds") / F.col("rows")))
+    return replace(base, weights=_weights(fitted, features))
+
+
+def fit_with_penalty(
+    labelled: DataFrame, features: Mapping[str, Column], penalty: float
+) -> LogisticModel:
+    """Like ``fit_logistic``, minimising mean log loss plus ``penalty`` times the squared weights."""
+    cells, base = _training_cells(labelled, features)
+    if not base.saw_both_labels:
+        return base
+    solver = LogisticRegression(
+        weightCol="copies", regParam=2 * penalty, standardization=False, maxIter=500, tol=1e-8
     )
-    frauds, others = counts["fraud_count"], counts["row_count"] - counts["fraud_count"]
-    if not frauds or not others:
-        return LogisticModel({INTERCEPT: math.log((frauds + 1) / (others + 1))}, **counts)
-
-    fitted = LogisticRegression(
-        weightCol="copies",
-        regParam=1 / counts["row_count"] if penalty is None else 2 * penalty,
-        standardization=False,
-        maxIter=500,
-        tol=1e-8,
-    ).fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(cells))
-    weights = dict(zip(features, fitted.coefficients.toArray().tolist()))
-    return LogisticModel({INTERCEPT: fitted.intercept, **weights}, **counts)
+    by_label = cells.selectExpr("features", "stack(2, 1, frauds, 0, rows - frauds) (label, copies)")
+    return replace(base, weights=_weights(solver.fit(by_label.where("copies > 0")), features))
 
 
 class ModelStore:
@@ -100,5 +104,28 @@ class ModelStore:
         return VersionedTable(self.spark, cutoff_path(self.path, cutoff), schema)
 
 
+def _training_cells(
+    labelled: DataFrame, features: Mapping[str, Column]
+) -> tuple[DataFrame, LogisticModel]:
+    """The ``rows`` and ``frauds`` per distinct feature vector, and the model of the base rate.
+
+    The input is read only once; the solver's iterations run over these far fewer cells.
+    """
+    cells, counts = materialize_observed(
+        labelled.groupBy(*(_as_number(value).alias(name) for name, value in features.items())).agg(
+            row_count().alias("rows"), F.count_if("fraud_flag").alias("frauds")
+        ),
+        F.expr("coalesce(sum(rows), 0) AS row_count"),
+        F.expr("coalesce(sum(frauds), 0) AS fraud_count"),
+    )
+    frauds, others = counts["fraud_count"], counts["row_count"] - counts["fraud_count"]
+    base = LogisticModel({INTERCEPT: math.log((frauds + 1) / (others + 1))}, **counts)
+    return VectorAssembler(inputCols=list(features), outputCol="features").transform(cells), base
+
+
+def _weights(fitted: Model, features: Mapping[str, Column]) -> dict[str, float]:
+    return {INTERCEPT: fitted.intercept, **dict(zip(features, map(float, fitted.coefficients)))}
+
+
 def _as_number(feature: Column) -> Column:
     return F.zeroifnull(feature.cast("double"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from payweave.functions.measures import finite_positive
 from payweave.functions.times import MICROSECOND, epoch_micros
 from payweave.operators.joins import join_lookup
-from payweave.operators.recent import crowded_keys, join_recent
+from payweave.operators.recent import crowded_keys, join_recent, split_crowded
 from payweave.operators.running import aggregate_as_of, max_of, numbered
 from payweave.sources.tables import Tables
 from payweave.storage.scratch import materialize_observed
@@ -29,7 +29,7 @@ _BAND_WIDTH = _REACH * 0.999
 _LOG_SLACK = 1e-9
 
 _BAND = ["account_id", "band"]
-_FANOUT_BITS = 5
+_FANOUT_BITS = 4
 _MATCH = ["out_seq", "account_id", "out_amount", "event_time", "in_seq", "in_amount"]
 
 
@@ -67,23 +67,18 @@ def pass_through_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _funding_candidates(outgoing: DataFrame, incoming: DataFrame) -> DataFrame:
     """Funding pairs, among them each outgoing payment's latest in every band."""
-
-    def paired(quiet: DataFrame) -> DataFrame:
-        return join_recent(outgoing, quiet, _BAND, SPAN).where(_funds("in_amount")).select(_MATCH)
-
     crowded = crowded_keys(incoming, _BAND, SPAN)
-    if crowded is None:
-        return paired(incoming)
-    searched = _search_latest(
-        join_lookup(outgoing, crowded, _BAND, "semi"), join_lookup(incoming, crowded, _BAND, "semi")
-    )
-    return paired(join_lookup(incoming, crowded, _BAND, "anti")).unionByName(searched)
+    quiet, busy = split_crowded(incoming, crowded)
+    pairs = join_recent(outgoing, quiet, _BAND, SPAN).where(_funds("in_amount")).select(_MATCH)
+    if busy is None:
+        return pairs
+    return pairs.unionByName(_search_latest(split_crowded(outgoing, crowded)[1], busy))
 
 
 def _search_latest(outgoing: DataFrame, incoming: DataFrame) -> DataFrame:
     """Each outgoing payment's latest funding in a band, in a logarithmic number of steps.
 
-    A band's incoming payments are numbered in time order and grouped into runs of 32, runs of runs
+    A band's incoming payments are numbered in time order and grouped into runs of 16, runs of runs
     and so on. A payment goes down these levels, keeping the latest run that lies wholly before it
     and holds a funding amount. At each level it looks at the parts of that run and of its own.
     """

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payweave.feeds import FEEDS, NUMBER, TEXT, TIME, Feed
-from payweave.functions.csv_text import split_record, unquote
+from payweave.functions.csv_text import split_record
 from payweave.functions.parsing import (
     ascii_lower,
     null_if_marked,
@@ -30,13 +30,10 @@ def describe_headers(files: DataFrame, repair: bool = False) -> DataFrame:
     A null, empty or badly quoted header has no names; the other two are null for an unknown feed.
     With ``repair``, names are lower-cased and lose a final ``_v2``.
     """
-
-    def name(field: Column) -> Column:
-        text = unquote(field)
-        return F.regexp_replace(ascii_lower(text), r"_v2\z", "") if repair else text
-
     header = F.col("header")
-    names = F.transform(F.when(header != "", split_record(header)), name)
+    names = F.when(header != "", split_record(header))
+    if repair:
+        names = F.transform(names, lambda name: F.regexp_replace(ascii_lower(name), r"_v2\z", ""))
     required = F.coalesce(
         *(F.when(F.col("feed") == feed.name, F.lit(list(feed.columns))) for feed in FEEDS)
     )
@@ -78,9 +75,8 @@ def line_cells(
             "feed",
             F.expr(header_fault).alias("header_fault"),
             F.expr(line_fault).alias("line_fault"),
-            *(unquote(F.get("fields", f"{name}_at")).alias(name) for name in names),
+            *(null_if_marked(F.get("fields", f"{name}_at")).alias(name) for name in names),
         )
-        .withColumns({name: null_if_marked(F.col(name)) for name in names})
     )
 
 

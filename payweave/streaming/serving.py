@@ -18,11 +18,11 @@ from payweave.operators.enrich import attach_labels, unified_columns
 from payweave.operators.history import (
     attach_labels_received_before,
     attach_parties_as_of,
-    party_timeline,
+    timeline_for,
 )
 from payweave.operators.lookups import reported_ids
 from payweave.plans.defaults import FRESHNESS_GOAL, FRESHNESS_MINUTES
-from payweave.plans.labels.training_set import matured
+from payweave.plans.labels.training_set import is_mature
 from payweave.plans.models.fraud_score import context_features
 from payweave.plans.models.logistic import LogisticModel, ModelStore, fit_logistic
 from payweave.sources.tables import Tables
@@ -50,9 +50,13 @@ class ServingBatches(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         tables = Tables(self.spark, self.tables_dir)
-        labelled = attach_labels_received_before(batch, tables.fraud_reports, "batch_end")
-        timeline = party_timeline(tables.account_snapshots, tables.risk_batches)
-        enriched = attach_parties_as_of(labelled, timeline, F.col("batch_end") - MICROSECOND)
+        last_instant = F.col("batch_end") - MICROSECOND
+        labelled, timeline = run_together(
+            self.spark,
+            lambda: attach_labels_received_before(batch, tables.fraud_reports, "batch_end"),
+            lambda: timeline_for(batch, last_instant, tables.account_snapshots, tables.risk_batches),
+        )
+        enriched = attach_parties_as_of(labelled, timeline, last_instant)
         self._served.append(unified_columns(enriched, "batch_end", "arrival_seq"), number)
 
     def result(self) -> DataFrame:
@@ -96,8 +100,9 @@ class FraudScoring(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         tables = Tables(self.spark, self.tables_dir)
-        timeline = party_timeline(tables.account_snapshots, tables.risk_batches)
-        known = attach_parties_as_of(batch, timeline, F.col("received_at"))
+        arrival = F.col("received_at")
+        timeline = timeline_for(batch, arrival, tables.account_snapshots, tables.risk_batches)
+        known = attach_parties_as_of(batch, timeline, arrival)
         self._context.append(known.drop("src_account_id", "dest_account_id"), number)
 
         payments = self._context.read_commit(number)
@@ -119,7 +124,7 @@ class FraudScoring(StreamJob):
         model = self.models.load(cutoff)
         if model is None:
             received = F.col("received_at") < moment(cutoff)
-            payments = matured(self._context.read().where(received), cutoff)
+            payments = self._context.read().where(received & is_mature(cutoff))
             labels = reported_ids(tables.fraud_reports.where(received))
             model = fit_logistic(attach_labels(payments, labels), context_features())
             self.models.save(cutoff, model)

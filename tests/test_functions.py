@@ -11,7 +11,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from payweave.functions.csv_text import amount_cell, date_cell, split_record, time_cell, unquote
+from payweave.functions.csv_text import amount_cell, date_cell, split_record, time_cell
 from payweave.functions.measures import finite
 from payweave.functions.parsing import (
     loose_id,
@@ -89,10 +89,7 @@ def test_records_split_as_the_csv_module_wrote_them(spark):
         csv.writer(text, quoting=rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])).writerow(record)
         return text.getvalue().removesuffix("\r\n")
 
-    def fields(line):
-        return F.transform(split_record(line), unquote)
-
-    assert evaluate(spark, fields, "string", [written(record) for record in records]) == records
+    assert evaluate(spark, split_record, "string", list(map(written, records))) == records
 
 
 def test_badly_quoted_records_do_not_split(spark):

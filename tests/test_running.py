@@ -78,8 +78,8 @@ def test_aggregate_as_of(stressed, inclusive):
         frame(stressed, SCHEMA, events),
         ["key"],
         "time",
-        "id",
         inclusive,
+        row_id="id",
         total=sum_of("value"),
     )
     assert_rows(result, [(*probe, total_before(*probe[1:])) for probe in probes])
