@@ -149,7 +149,7 @@ def _dialect(arguments: argparse.Namespace) -> CsvDialect:
 
 
 def _show_run(run: ConsolidationRun) -> None:
-    run.preview().show(truncate=40)
+    run.preview.show(truncate=40)
     for name, value in run.summary.items():
         print(f"{name}: {value}")
 

@@ -45,9 +45,11 @@ FRAUD = Feed(
     "historical_fraud_cases",
     {"payment_id": TEXT, "fraud_type": TEXT, "fraud_reported_date": TIME},
 )
-FEEDS = (PAYMENTS, ACCOUNTS, RISK, FRAUD)
 RISK_BATCH_PREFIX = "risk_feed_batch_"
 
+FEEDS = (PAYMENTS, ACCOUNTS, RISK, FRAUD)
+COLUMN_TYPES = {name: kind for feed in FEEDS for name, kind in feed.columns.items()}
+
 # The two parties of a payment, as they prefix column names: payer and payee.
 ROLES = ("src", "dest")
 

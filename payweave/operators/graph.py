@@ -111,14 +111,16 @@ def _transitions(edges: DataFrame, start: DataFrame, damping: float) -> DataFram
     The null node holds the score that is to be shared out by start weight. Giving it edges like any
     other node makes a step one join and one aggregation, with no total to compute in between.
     """
-    out_weights = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    nodes = join_lookup(start.selectExpr("node AS src", "start_weight"), out_weights, ["src"])
-    restarts = start.selectExpr("node AS src")
+    # Every node also gets an edge to the null node.
+    all_edges = union_all([edges, start.selectExpr("node AS src", "start_weight AS own_weight")])
+    nodes = all_edges.groupBy("src").agg(
+        F.sum("weight").alias("out_weight"), F.max("own_weight").alias("start_weight")
+    )
     share = f"""CASE WHEN dst IS NOT NULL THEN {damping}D * weight / out_weight
                      WHEN out_weight IS NOT NULL THEN 1 - {damping}D
                      ELSE 1 END"""
     moves = materialize(
-        join_lookup(union_all([edges, restarts]), nodes, ["src"]).selectExpr(
+        join_lookup(all_edges, nodes, ["src"]).selectExpr(
             "src", "dst", f"{share} AS share", "start_weight"
         )
     )

@@ -21,7 +21,7 @@ def join_lookup(
     Otherwise adaptive execution splits a hot key's partition over many tasks, but only if both
     sides come straight from a shuffle. A lookup that was just aggregated on the key would bring
     its partitioning along and switch that off. Comparing null-safely gives the join shuffles of
-    its own, so the split always applies.
+    its own. Two such joins in a row on the same hot key would share them; merge their lookups.
 
     A null key matches nothing unless ``match_nulls`` is set. ``condition`` narrows the matches.
     """

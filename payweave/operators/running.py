@@ -62,7 +62,7 @@ def running(
     rows = rows.withColumn("_key", F.xxhash64(*keys) if keys else same_for_all)
     sliced = _with_slices(rows, order)
     if sliced is None:
-        groups, offsets = keys, dict.fromkeys(outputs, F.lit(None))
+        groups, offsets = ["_key", *keys], dict.fromkeys(outputs, F.lit(None))
     else:
         groups = ["_key", "_slice", *keys]
         offsets = {name: F.col(f"_offset.{name}") for name in outputs}

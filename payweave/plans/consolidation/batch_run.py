@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payweave.concurrency import run_together
-from payweave.feeds import FEEDS, UNIFIED_COLUMNS
-from payweave.operators.enrich import consolidate
+from payweave.feeds import FEEDS
+from payweave.operators.enrich import consolidate, unified_columns
 from payweave.operators.lookups import (
     highest_risk,
     invalid_flags,
@@ -20,6 +20,7 @@ from payweave.operators.lookups import (
     reports_due,
 )
 from payweave.plans.consolidation.summary import summary_metrics
+from payweave.plans.defaults import PREVIEW_ROWS
 from payweave.reporting import log_rows
 from payweave.sinks.csv_export import write_unified_csv
 from payweave.sources.csv_feeds import STANDARD_DIALECT, CsvDialect, read_csv_feed
@@ -30,21 +31,12 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ConsolidationRun:
-    """The outcome of a run: its rows, the column that gives their order, and the closing report."""
+    """The outcome of a run: the unified table, its first rows, and the closing report."""
 
-    rows: DataFrame
-    order: str
+    table: DataFrame
+    preview: DataFrame
     summary: dict[str, Any]
 
-    @property
-    def table(self) -> DataFrame:
-        """The 13-column unified table."""
-        return self.rows.select(*UNIFIED_COLUMNS)
-
-    def preview(self, count: int = 5) -> DataFrame:
-        """The first rows of the table in arrival order."""
-        return self.rows.orderBy(self.order).limit(count).select(*UNIFIED_COLUMNS)
-
 
 def warn_of_invalid_flags(risk: DataFrame) -> None:
     """Log the flag values that repair is about to turn into 0, most frequent first."""
@@ -78,9 +70,13 @@ def run_batch_consolidation(
     lookups, sizes = zip(
         *run_together(spark, *(partial(materialize_counted, rows) for rows in reduced.values()))
     )
-    unified, figures = materialize_observed(consolidate(payments, *lookups), *summary_metrics())
+    unified, figures = materialize_observed(
+        consolidate(payments if ordered else payments.drop("line_no"), *lookups), *summary_metrics()
+    )
     write_unified_csv(unified, output, order="line_no" if ordered else None)
 
     summary = {**figures, **dict(zip(reduced, sizes))}
     logger.info("Exported the unified table to %s: %s", output, summary)
-    return ConsolidationRun(unified, "line_no", summary)
+    first_rows = consolidate(payments.orderBy("line_no").limit(PREVIEW_ROWS), *lookups)
+    preview = unified_columns(first_rows.orderBy("line_no"))
+    return ConsolidationRun(unified_columns(unified), preview, summary)

@@ -15,7 +15,7 @@ from payweave.operators.lookups import (
     newest_snapshot,
     reports_due,
 )
-from payweave.plans.defaults import LABEL_CUTOFF
+from payweave.plans.defaults import LABEL_CUTOFF, PREVIEW_ROWS
 from payweave.sources.tables import Tables
 
 Lookups = tuple[DataFrame, DataFrame, DataFrame]
@@ -40,7 +40,7 @@ def unified_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unified_columns(enriched_payments(Tables(spark, tables_dir)))
 
 
-def unified_preview(spark: SparkSession, tables_dir: str, rows: int = 5) -> DataFrame:
+def unified_preview(spark: SparkSession, tables_dir: str, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows of the unified table in arrival order."""
     tables = Tables(spark, tables_dir)
     first = tables.payments.orderBy("arrival_seq").limit(rows)

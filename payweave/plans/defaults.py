@@ -1,4 +1,4 @@
-"""The reporting calendar that jobs use unless they are given other dates."""
+"""The reporting calendar and the other conventions that several jobs share."""
 
 from datetime import datetime, timedelta
 
@@ -14,3 +14,5 @@ LABEL_MATURITY = timedelta(days=MAX_LAG_DAYS)
 # Payments should reach the serving table within this time.
 FRESHNESS_MINUTES = 15
 FRESHNESS_GOAL = timedelta(minutes=FRESHNESS_MINUTES)
+
+PREVIEW_ROWS = 5

@@ -13,8 +13,9 @@ from payweave.sources.tables import Tables
 
 def payer_habit_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each payment against all its payer's earlier ones: pause, new payee and relative size."""
+    tables = Tables(spark, tables_dir)
     pair = ["src_account_id", "dest_account_id"]
-    payments = Tables(spark, tables_dir).payments.select("arrival_seq", *pair, "timestamp", "amount")
+    payments = tables.payments.select("arrival_seq", *pair, "timestamp", "amount")
     positive = finite_positive(F.col("amount"))
     history = aggregate_as_of(
         payments,

@@ -1,6 +1,5 @@
 """Load delivered files leniently: bad lines are set aside, and can be recovered later."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from payweave.sources.landing import (
     REJECTED_SCHEMA,
     accepted_lines,
     accepted_schema,
-    lines_of,
+    files_of,
     parse_lines,
     rejected_lines,
 )
@@ -32,12 +31,13 @@ class LineStore:
             for feed in FEEDS
         }
 
-    def route(self, files: DataFrame, lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> None:
+    def route(self, files: DataFrame, lines: DataFrame, feed: Feed | None = None) -> None:
         """Put each non-blank line into its feed's table or, with a reason, among the dead letters.
 
-        ``feeds`` must name every known feed that the lines belong to.
+        With a ``feed``, the lines of all other files are left out.
         """
-        parsed = materialize(parse_lines(files, lines, feeds))
+        parsed = materialize(parse_lines(files_of(files, feed) if feed else files, lines, feed))
+        feeds = [feed] if feed else FEEDS
         run_together(
             self.spark,
             partial(self.dead_letters.upsert, rejected_lines(parsed)),
@@ -51,7 +51,7 @@ class LineStore:
         they leave the dead letters, so an interruption loses none.
         """
         letters = self.dead_letters.read().where(F.col("feed") == feed.name)
-        parsed = materialize(parse_lines(files, letters, [feed], repair=True))
+        parsed = materialize(parse_lines(files, letters, feed, repair=True))
         recovered = accepted_lines(parsed, feed)
         self.typed[feed.name].upsert(recovered)
         self.dead_letters.remove(recovered)
@@ -73,7 +73,6 @@ def dead_letter_replay(
 ) -> DataFrame:
     """Recover the payment lines that were rejected for renamed columns or day-first times."""
     tables = Tables(spark, tables_dir)
-    files = tables.landing_files.where(F.col("feed") == PAYMENTS.name)
     store = LineStore(spark, store_dir or scratch_path(spark, "lines"))
-    store.route(files, lines_of(tables.landing_lines, files), [PAYMENTS])
-    return store.replay(files)
+    store.route(tables.landing_files, tables.landing_lines, PAYMENTS)
+    return store.replay(tables.landing_files)

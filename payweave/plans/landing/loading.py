@@ -15,6 +15,7 @@ from payweave.sources.landing import (
     accepted_lines,
     accepted_schema,
     describe_headers,
+    files_of,
     lines_of,
     parse_lines,
 )
@@ -46,12 +47,12 @@ def load_files(
     The report names all the columns that a rejected file lacks, or else its first bad line.
     """
     spark = files.sparkSession
-    files = files.withColumn("feed", F.lit(feed.name))
-    parsed = materialize(parse_lines(files, lines_of(lines, files), [feed]))
+    parsed = materialize(parse_lines(files, lines, feed))
+    headers = describe_headers(files.withColumn("feed", F.lit(feed.name)))
 
     folder = store_dir or scratch_path(spark, "load")
     reports = VersionedTable(spark, f"{folder}/file_report", FILE_REPORT_SCHEMA)
-    report = reports.read(reports.publish(_file_report(files, parsed)))
+    report = reports.read(reports.publish(_file_report(headers, parsed)))
     log_rows(logger, logging.INFO, f"Loaded {feed.name} file", report.where("accepted"))
     log_rows(logger, logging.WARNING, f"Rejected {feed.name} file", report.where("NOT accepted"))
     return FileLoad(lines_of(accepted_lines(parsed, feed), report.where("accepted")), report)
@@ -65,7 +66,7 @@ def load_payment_files(
     folder = store_dir or scratch_path(spark, "payment-files")
     stored = AppendTable(spark, f"{folder}/payments", accepted_schema(PAYMENTS))
     loaded = stored.read().select("file_id").distinct()
-    fresh = join_lookup(_files_of(tables, PAYMENTS), loaded, ["file_id"], "anti")
+    fresh = join_lookup(files_of(tables.landing_files, PAYMENTS), loaded, ["file_id"], "anti")
     stored.append(load_files(fresh, tables.landing_lines, PAYMENTS, folder).rows)
     return stored.read()
 
@@ -129,15 +130,12 @@ def risk_batch_discovery(
     return folded.select("folder", "account_id", "risk_flag", "source")
 
 
-def _files_of(tables: Tables, feed: Feed) -> DataFrame:
-    return tables.landing_files.where(F.col("feed") == feed.name)
-
-
 def _load_feed(tables: Tables, feed: Feed, store_dir: str | None) -> DataFrame:
-    return load_files(_files_of(tables, feed), tables.landing_lines, feed, store_dir).rows
+    files = files_of(tables.landing_files, feed)
+    return load_files(files, tables.landing_lines, feed, store_dir).rows
 
 
-def _file_report(files: DataFrame, parsed: DataFrame) -> DataFrame:
+def _file_report(headers: DataFrame, parsed: DataFrame) -> DataFrame:
     outcomes = parsed.groupBy("file_id", "reason").agg(
         F.expr("count(*) AS line_count"), F.expr("min(line_id) AS line_id")
     )
@@ -145,7 +143,7 @@ def _file_report(files: DataFrame, parsed: DataFrame) -> DataFrame:
         F.expr("sum(line_count) AS line_count"),
         F.expr("min(IF(reason <> 'missing_column', struct(line_id, reason), NULL)) AS bad_line"),
     )
-    return join_lookup(describe_headers(files), contents, ["file_id"]).selectExpr(
+    return join_lookup(headers, contents, ["file_id"]).selectExpr(
         "file_id",
         "folder",
         "file_name",

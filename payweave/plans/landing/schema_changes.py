@@ -3,20 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payweave.feeds import FEEDS, NUMBER, TIME
+from payweave.feeds import COLUMN_TYPES, TIME
 from payweave.functions.parsing import parse_number, parse_time
 from payweave.operators.joins import join_lookup
 from payweave.sources.landing import describe_headers, line_cells
 from payweave.sources.tables import Tables
 
+_TIME_COLUMNS = [name for name, kind in COLUMN_TYPES.items() if kind == TIME]
 _PARSERS = {
+    "amount": parse_number,
     "risk_flag": parse_number,
-    **{
-        name: parse_time if kind == TIME else parse_number
-        for feed in FEEDS
-        for name, kind in feed.columns.items()
-        if kind in (TIME, NUMBER)
-    },
+    **dict.fromkeys(_TIME_COLUMNS, parse_time),
 }
 
 
@@ -46,12 +43,11 @@ def schema_change_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each delivered line with its time text, if it is well-formed, and the time that this names."""
+    """Each delivered line with its time text, if the line is well-formed, and that text parsed."""
     tables = Tables(spark, tables_dir)
-    names = [name for name, parser in _PARSERS.items() if parser is parse_time]
-    cells = line_cells(tables.landing_files, tables.landing_lines, names)
-    text = F.when(F.isnull("line_fault"), F.coalesce(*names))
-    return cells.select("line_id", "feed", text.alias("time_text"), parse_time(text).alias("parsed"))
+    cells = line_cells(describe_headers(tables.landing_files), tables.landing_lines, _TIME_COLUMNS)
+    text = F.when(F.isnull("line_fault"), F.coalesce(*_TIME_COLUMNS)).alias("time_text")
+    return cells.select("line_id", "feed", text, parse_time(text).alias("parsed"))
 
 
 def _uncastable_columns(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -63,7 +59,7 @@ def _uncastable_columns(files: DataFrame, lines: DataFrame) -> DataFrame:
         return F.when(F.bool_or(fails), name)
 
     return (
-        line_cells(files, lines, list(_PARSERS))
+        line_cells(describe_headers(files), lines, list(_PARSERS), keep_strays=False)
         .groupBy("file_id")
         .agg(F.array(*map(name_if_uncastable, _PARSERS)).alias("uncastable"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from payweave.functions.measures import finite
 from payweave.functions.times import days_between
 from payweave.operators.enrich import attach_party
-from payweave.operators.joins import join_lookup
+from payweave.operators.joins import union_all
 from payweave.operators.lookups import last_account_rows
 from payweave.sources.tables import Tables
 
@@ -38,8 +38,12 @@ def payment_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     payers = payments.groupBy(F.col("src_account_id").alias("account_id")).agg(
         *_size_sums(), *_day_part_counts()
     )
-    payees = payments.groupBy(F.col("dest_account_id").alias("account_id")).agg(*_size_sums())
-    payees = join_lookup(payees, last_account_rows(tables.accounts), ["account_id"])
+    received = payments.selectExpr("dest_account_id AS account_id", "size")
+    payees = (
+        union_all([received, last_account_rows(tables.accounts)])
+        .groupBy("account_id")
+        .agg(*_size_sums(), F.max("opening_date").alias("opening_date"))
+    )
 
     # The amount is one piece of evidence seen from two sides, so each side counts half.
     signals = {
@@ -101,4 +105,4 @@ def _time_surprise(everybody: Row) -> Column:
 def _youth_surprise() -> Column:
     """How much younger the payee's account is than an established one."""
     age = days_between("dest_opening_date", "timestamp")
-    return F.when(age.isNotNull(), F.log(_ESTABLISHED_DAYS / F.greatest(age, F.lit(_BRAND_NEW_DAYS))))
+    return F.log(_ESTABLISHED_DAYS / F.when(age < _BRAND_NEW_DAYS, _BRAND_NEW_DAYS).otherwise(age))

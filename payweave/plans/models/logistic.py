@@ -69,7 +69,10 @@ def fit_logistic(labelled: DataFrame, features: Mapping[str, Column]) -> Logisti
 def fit_with_penalty(
     labelled: DataFrame, features: Mapping[str, Column], penalty: float
 ) -> LogisticModel:
-    """Like ``fit_logistic``, minimising mean log loss plus ``penalty`` times the squared weights."""
+    """Like ``fit_logistic``, but for an exactly stated objective.
+
+    It minimises the mean log loss plus ``penalty`` times the squared weights, intercept excepted.
+    """
     cells, base = _training_cells(labelled, features)
     if not base.saw_both_labels:
         return base

@@ -34,29 +34,31 @@ def round_trip_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
     sides = triangles.selectExpr("stack(3, x, y, y, z, z, x) AS (src, dst)").distinct()
     instants = materialize(join_lookup(payments, sides, _EDGE, "semi").distinct())
 
-    # A payment from x to y may be the first, second or third leg of a trip.
+    # A payment from x to y, at the time xy, may be the first, second or third leg of a trip.
     trips = join_lookup(triangles, instants.toDF("x", "y", "xy"), ["x", "y"], "inner").withColumn(
         "leg", F.explode(F.lit([1, 2, 3]))
     )
-    leg, xy, yz, zx = (F.col(name) for name in ("leg", "xy", "yz", "zx"))
+    leg, xy, yz = F.col("leg"), F.col("xy"), F.col("yz")
     # A later leg is the next payment after the one before it. The first leg is the earliest
     # payment that is still within the span of the third.
     trips = _first_from(trips, instants, "y", "z", _not_before(xy, opens_trip=leg == 3))
-    trips = _first_from(materialize(trips), instants, "z", "x", _not_before(yz, opens_trip=leg == 2))
+    trips = materialize(trips)
+    trips = _first_from(trips, instants, "z", "x", _not_before(yz, opens_trip=leg == 2))
 
     def trip(*fields: str) -> Column:
         names = ("account_a", "account_b", "account_c", "first", "second", "third")
         return F.struct(*(F.col(field).alias(name) for field, name in zip(fields, names)))
 
-    in_order = (
+    from_its_start = (
         F.when(leg == 1, trip("x", "y", "z", "xy", "yz", "zx"))
         .when(leg == 2, trip("z", "x", "y", "zx", "xy", "yz"))
         .otherwise(trip("y", "z", "x", "yz", "zx", "xy"))
     )
     return (
-        trips.select(in_order.alias("trip"))
+        trips.select(from_its_start.alias("trip"))
         .select("trip.*")
-        .where(F.expr("first < second AND second < third") & (F.col("third") <= F.col("first") + SPAN))
+        .where("first < second AND second < third")
+        .where(F.col("third") <= F.col("first") + SPAN)
         .groupBy("account_a", "account_b", "account_c")
         .agg(F.min("first").alias("first_started_at"))
     )

@@ -1,5 +1,7 @@
 WITH RECURSIVE reached (account_id, hops, origin_id) USING KEY (account_id) AS (
-    SELECT account_id, 0, account_id FROM account_flags WHERE risk_flag = 2 AND account_id IS NOT NULL
+    SELECT account_id, 0, account_id
+    FROM account_flags
+    WHERE risk_flag = 2 AND account_id IS NOT NULL
     UNION ALL
     SELECT p.dest_account_id, min(r.hops) + 1, min(r.origin_id)
     FROM reached r

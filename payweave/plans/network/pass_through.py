@@ -85,9 +85,12 @@ def _search_latest(outgoing: DataFrame, incoming: DataFrame) -> DataFrame:
     ranked, most = materialize_observed(
         numbered(incoming, _BAND, ["event_time", "in_seq"], "rank"), F.max("rank").alias("rank")
     )
+    arrivals = ranked.selectExpr(
+        *_BAND, "event_time AS time", "in_seq AS out_seq", "rank + 1 AS next_rank"
+    )
     searches = aggregate_as_of(
         outgoing,
-        ranked.selectExpr(*_BAND, "event_time AS time", "in_seq AS out_seq", "rank + 1 AS next_rank"),
+        arrivals,
         keys=_BAND,
         time="time",
         row_id="out_seq",

@@ -1,5 +1,7 @@
 WITH usable AS (
-    SELECT * FROM payments WHERE src_account_id <> dest_account_id AND isfinite(amount) AND amount > 0
+    SELECT *
+    FROM payments
+    WHERE src_account_id <> dest_account_id AND isfinite(amount) AND amount > 0
 )
 SELECT
     o.arrival_seq AS out_seq,

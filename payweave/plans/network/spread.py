@@ -83,7 +83,7 @@ def risk_propagation_rank(
 def fraud_money_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Follow the money of reported payments through every chain of payments made within a day.
 
-    Each payment that is reached has the fewest ``hops`` to it and the first origin at that distance.
+    A payment that is reached has the fewest ``hops`` to it and the first origin at that distance.
     """
     tables = Tables(spark, tables_dir)
     usable = without_nulls(tables.payments, "src_account_id", "dest_account_id", "timestamp")

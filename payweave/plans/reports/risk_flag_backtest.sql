@@ -1,5 +1,7 @@
 WITH parties AS (
-    SELECT arrival_seq, timestamp, fraud_flag, unnest([src_account_id, dest_account_id]) AS account_id
+    SELECT
+        arrival_seq, timestamp, fraud_flag,
+        unnest([src_account_id, dest_account_id]) AS account_id
     FROM unified
     WHERE timestamp IS NOT NULL
 ),

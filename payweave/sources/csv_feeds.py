@@ -107,12 +107,13 @@ def _scan(
         multiLine=dialect.line_breaks,
     )
     complaint = F.concat(F.lit("a line has more fields than the header of "), "line_no.file_path")
-    cells = [
-        null_if_marked(F.expr(f"nvl(field_{header.index(name)}, '')"), dialect.null_marks).alias(name)
-        for name in feed.columns
-    ]
+
+    def cell(name: str) -> Column:
+        text = F.nvl(f"field_{header.index(name)}", F.lit(""))
+        return null_if_marked(text, dialect.null_marks).alias(name)
+
     return (
         fields.withColumn("line_no", line_no())
         .where(F.assert_true(F.isnull("surplus"), complaint).isNull())
-        .select("line_no", *cells)
+        .select("line_no", *map(cell, feed.columns))
     )

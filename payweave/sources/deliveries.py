@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payweave.feeds import ACCOUNTS, PAYMENTS, RISK, Feed, require_columns
+from payweave.feeds import ACCOUNTS, RISK, Feed, require_columns
 from payweave.functions.times import moment
 from payweave.operators.joins import union_all
 from payweave.operators.lookups import last_account_rows
@@ -49,15 +49,14 @@ class DataFolder:
 
     A delivery is a headed CSV or a Parquet file, or a folder of such part files. Its name starts
     with the feed's file stem and ends in ``.csv`` or ``.parquet``; risk deliveries are named
-    ``risk_feed_batch_*.csv``. An account delivery is a whole snapshot. As Parquet it has the columns
-    of the snapshot table; as CSV it is dated by a ``yyyy-MM-dd`` in its name, or else its file time.
+    ``risk_feed_batch_*.csv``. An account delivery is a whole snapshot. As Parquet it has the
+    columns of the snapshot table; as CSV it is dated by a ``yyyy-MM-dd`` in its name, or else by
+    its file time.
 
     The streams carry only file names. Opening the files batch by batch is what allows every
     delivery its own column order, and a check of its columns.
     """
 
-    PAYMENT_SCHEMA = f"line_no {LINE_NO_TYPE}, {PAYMENTS.schema}"
-
     def __init__(self, spark: SparkSession, path: str, dialect: CsvDialect = STANDARD_DIALECT):
         if not files.exists(spark, path):
             raise FileNotFoundError(f"no data folder at {path}")
@@ -65,6 +64,13 @@ class DataFolder:
         self.path = path
         self.dialect = dialect
 
+    @staticmethod
+    def schema(feed: Feed) -> str:
+        """The schema of the rows that ``load`` gives."""
+        if feed is ACCOUNTS:
+            return TABLE_SCHEMAS["account_snapshots"]
+        return f"line_no {LINE_NO_TYPE}, {feed.schema}"
+
     def arrivals(self, feed: Feed) -> DataFrame:
         """A stream with the ``path`` of each of the feed's files."""
         pattern = RISK_BATCH_PATTERN if feed is RISK else f"{feed.file_stem}*.{{csv,parquet}}"
@@ -81,16 +87,22 @@ class DataFolder:
         paths = sorted(row.path for row in arrived.collect())
         parquet = [path for path in paths if path.endswith(".parquet")]
         csv = [path for path in paths if not path.endswith(".parquet")]
+        parts = [no_rows(self.spark, self.schema(feed))]
         if feed is ACCOUNTS:
-            parts = [no_rows(self.spark, TABLE_SCHEMAS["account_snapshots"])]
             parts += self._read_parquet(parquet, table_columns("account_snapshots"))
             parts += [self._read_csv_snapshot(csv)] if csv else []
         else:
-            parts = [no_rows(self.spark, f"line_no {LINE_NO_TYPE}, {feed.schema}")]
             parts += self._read_parquet(parquet, list(feed.columns), line_no().alias("line_no"))
             parts += [read_csv_feed(self.spark, feed, csv, self.dialect)] if csv else []
         return union_all(parts)
 
+    def main_risk_file(self) -> DataFrame | None:
+        """The rows of the risk provider's main file, if the folder has one."""
+        path = f"{self.path}/{RISK.file_name}"
+        if not files.exists(self.spark, path):
+            return None
+        return read_csv_feed(self.spark, RISK, [path], self.dialect)
+
     def _read_parquet(self, paths: list[str], names: list[str], *more: Column) -> list[DataFrame]:
         if not paths:
             return []

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payweave.feeds import FEEDS, NUMBER, TEXT, TIME, Feed
+from payweave.feeds import COLUMN_TYPES, FEEDS, NUMBER, TEXT, TIME, Feed
 from payweave.functions.csv_text import split_record
 from payweave.functions.parsing import (
     ascii_lower,
@@ -21,6 +21,8 @@ from payweave.functions.parsing import (
 from payweave.operators.joins import join_lookup
 
 NOT_BLANK = "line_text <> ''"
+REJECTED_SCHEMA = "line_id bigint, file_id bigint, feed string, reason string, line_text string"
+
 _UNREADABLE = {TIME: "bad_time", NUMBER: "bad_amount"}
 
 
@@ -43,19 +45,20 @@ def describe_headers(files: DataFrame, repair: bool = False) -> DataFrame:
 
 
 def line_cells(
-    files: DataFrame, lines: DataFrame, names: Sequence[str], repair: bool = False
+    headers: DataFrame, lines: DataFrame, names: Sequence[str], keep_strays: bool = True
 ) -> DataFrame:
     """Every non-blank line with its file's ``feed`` and the text of the named columns.
 
-    A cell is null for a null mark, and where the column is not one of the feed's own.
-    ``header_fault`` and ``line_fault`` say what, if anything, is wrong with the layout.
+    ``headers`` comes from ``describe_headers``; strays are the lines of other files. A cell is null
+    for a null mark, and where the column is not one of the feed's own. ``header_fault`` and
+    ``line_fault`` say what, if anything, is wrong with the layout.
     """
     positions = [
         f"IF(array_contains(required, '{name}'), INT(array_position(names, '{name}')) - 1, NULL)"
         f" AS {name}_at"
         for name in names
     ]
-    layouts = describe_headers(files, repair).selectExpr(
+    layouts = headers.selectExpr(
         "file_id",
         "feed",
         "array_size(names) AS width",
@@ -68,7 +71,7 @@ def line_cells(
                          WHEN array_size(fields) <> width THEN 'field_count' END"""
     records = lines.select("line_id", "file_id", "line_text").where(NOT_BLANK)
     return (
-        join_lookup(records, layouts, ["file_id"])
+        join_lookup(records, layouts, ["file_id"], "left" if keep_strays else "inner")
         .withColumn("fields", split_record(F.col("line_text")))
         .select(
             *records.columns,
@@ -81,9 +84,11 @@ def line_cells(
 
 
 def parse_lines(
-    files: DataFrame, lines: DataFrame, feeds: Sequence[Feed] = FEEDS, repair: bool = False
+    files: DataFrame, lines: DataFrame, feed: Feed | None = None, repair: bool = False
 ) -> DataFrame:
-    """Every non-blank line with the typed columns of ``feeds``, or the reason it cannot load.
+    """Every non-blank line with the typed columns of its file's feed, or why it cannot load.
+
+    With a ``feed``, just the lines of the given files are taken, and all are read as that feed.
 
     ``reason`` is null for a good line, else the first of ``unknown_feed``, ``missing_column``,
     ``bad_quoting``, ``field_count``, ``bad_time`` and ``bad_amount`` that applies; only such lines
@@ -91,7 +96,9 @@ def parse_lines(
 
     Materialize the result before filtering it, or each filter parses the lines again.
     """
-    kinds = {name: kind for feed in feeds for name, kind in feed.columns.items()}
+    kinds = feed.columns if feed else COLUMN_TYPES
+    if feed:
+        files = files.withColumn("feed", F.lit(feed.name))
 
     def value(name: str) -> Column:
         text = F.col(name)
@@ -107,7 +114,7 @@ def parse_lines(
         if kinds[name] == kind
     ]
     return (
-        line_cells(files, lines, list(kinds), repair)
+        line_cells(describe_headers(files, repair), lines, list(kinds), keep_strays=not feed)
         .withColumns({column: value(name) for name, column in parsed.items()})
         .withColumn("reason", F.coalesce("header_fault", "line_fault", *map(F.expr, value_faults)))
         .selectExpr(
@@ -132,15 +139,17 @@ def accepted_schema(feed: Feed) -> str:
     return f"line_id bigint, file_id bigint, {feed.schema}"
 
 
-REJECTED_SCHEMA = "line_id bigint, file_id bigint, feed string, reason string, line_text string"
-
-
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The lines that cannot load, with the columns of ``REJECTED_SCHEMA``."""
     bad = parsed.where("reason IS NOT NULL")
     return bad.select("line_id", "file_id", "feed", "reason", "line_text")
 
 
+def files_of(files: DataFrame, feed: Feed) -> DataFrame:
+    """The files that were delivered for a feed."""
+    return files.where(F.col("feed") == feed.name)
+
+
 def lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The lines that belong to the given files."""
     return join_lookup(lines, files.select("file_id"), ["file_id"], "semi")

@@ -30,10 +30,14 @@ def find_bursts(payments: DataFrame) -> DataFrame:
     follows_on = F.col("first") < F.lag("last").over(in_order) + _GAP
     burst_slots = (
         slotted.groupBy(*_PAYER, "slot")
-        .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), row_count().alias("n"))
+        .agg(
+            F.min("timestamp").alias("first"),
+            F.max("timestamp").alias("last"),
+            row_count().alias("rows"),
+        )
         .withColumn("starts_at", F.when(follows_on, None).otherwise(F.col("first")))
         .withColumn("first_timestamp", F.max("starts_at").over(in_order))
-        .withColumn("size", F.sum("n").over(Window.partitionBy(*_PAYER, "first_timestamp")))
+        .withColumn("size", F.sum("rows").over(Window.partitionBy(*_PAYER, "first_timestamp")))
         .where(F.col("size") >= MIN_PAYMENTS)
         .select(*_PAYER, "slot", "first_timestamp")
     )

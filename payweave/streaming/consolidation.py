@@ -7,17 +7,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from payweave.concurrency import run_together
-from payweave.feeds import ACCOUNTS, CONTEXT_SCHEMA, FRAUD, PAYMENTS, RISK
-from payweave.operators.enrich import consolidate
+from payweave.feeds import CONTEXT_SCHEMA, FEEDS, PAYMENTS, Feed
+from payweave.operators.enrich import consolidate, unified_columns
 from payweave.operators.lookups import highest_risk
 from payweave.plans.consolidation.batch_run import ConsolidationRun
 from payweave.plans.consolidation.summary import summary_metrics
+from payweave.plans.defaults import PREVIEW_ROWS
 from payweave.sinks.csv_export import export_unless_empty
-from payweave.sources.csv_feeds import STANDARD_DIALECT, CsvDialect, read_csv_feed
+from payweave.sources.csv_feeds import STANDARD_DIALECT, CsvDialect
 from payweave.sources.deliveries import DataFolder
-from payweave.storage import files
 from payweave.storage.scratch import scratch_path
 from payweave.storage.tables import VersionedTable
+from payweave.streaming.job import StreamJob
 from payweave.streaming.state import CurrentAccounts, LabelRelease, PaymentLog, RiskState
 
 logger = logging.getLogger(__name__)
@@ -39,6 +40,7 @@ class IncrementalConsolidation:
         self.accounts = CurrentAccounts(spark, f"{state_dir}/accounts")
         self.risk = RiskState(spark, f"{state_dir}/risk")
         self.labels = LabelRelease(spark, f"{state_dir}/labels")
+        self._jobs = (self.payments, self.accounts, self.risk, self.labels)
         self.versions = VersionedTable(
             spark, f"{state_dir}/unified", f"{log_schema}, {CONTEXT_SCHEMA}"
         )
@@ -51,26 +53,48 @@ class IncrementalConsolidation:
         reports: DataFrame | None = None,
     ) -> None:
         """Take in what is new on each of the given streams, side by side."""
-        jobs = (self.payments, self.accounts, self.risk, self.labels)
-        streams = (payments, snapshots, risk_batches, reports)
+        given = zip(self._jobs, (payments, snapshots, risk_batches, reports))
         run_together(
-            self.spark,
-            *(partial(job.catch_up, rows) for job, rows in zip(jobs, streams) if rows is not None),
+            self.spark, *(partial(job.catch_up, rows) for job, rows in given if rows is not None)
         )
 
-    def publish(self, as_of: datetime | None = None, risk: DataFrame | None = None) -> int:
+    def publish(self, as_of: datetime | None = None) -> int:
         """Store the next version of the unified table, whole or not at all; return its number.
 
-        Only the labels due at ``as_of`` count, if it is given. ``risk`` replaces the risk state.
+        Only the labels due at ``as_of`` count, if it is given.
         """
         unified = consolidate(
             self.payments.result(),
             self.accounts.result().drop("snapshot_at"),
-            self.risk.result() if risk is None else risk,
+            self._risk_flags(),
             self.labels.result(as_of),
         )
         return self.versions.publish(unified)
 
+    def _risk_flags(self) -> DataFrame:
+        return self.risk.result()
+
+
+class FolderConsolidation(IncrementalConsolidation):
+    """An incremental consolidation of the deliveries to one data folder."""
+
+    def __init__(self, folder: DataFolder, state_dir: str):
+        super().__init__(folder.spark, state_dir, folder.schema(PAYMENTS))
+        self.folder = folder
+
+    def take_in(self) -> None:
+        """Take in the files that were delivered since the last time."""
+
+        def catch_up(job: StreamJob, feed: Feed) -> None:
+            job.catch_up(self.folder.arrivals(feed), load=partial(self.folder.load, feed))
+
+        run_together(self.spark, *(partial(catch_up, *pair) for pair in zip(self._jobs, FEEDS)))
+
+    def _risk_flags(self) -> DataFrame:
+        # The main risk file stays out of the state, so that it stops counting once a batch arrives.
+        main_file = None if self.risk.has_deliveries() else self.folder.main_risk_file()
+        return self.risk.result() if main_file is None else highest_risk(main_file)
+
 
 def run_streaming_consolidation(
     spark: SparkSession,
@@ -87,34 +111,14 @@ def run_streaming_consolidation(
     resumes where this one stopped. ``sources.deliveries.DataFolder`` describes the folder.
     """
     folder = DataFolder(spark, data_dir, dialect)
-    state = IncrementalConsolidation(
-        spark, state_dir or scratch_path(spark, "state"), DataFolder.PAYMENT_SCHEMA
-    )
-    intake = (
-        (state.payments, PAYMENTS),
-        (state.accounts, ACCOUNTS),
-        (state.risk, RISK),
-        (state.labels, FRAUD),
-    )
-    run_together(
-        spark,
-        *(
-            partial(job.catch_up, folder.arrivals(feed), load=partial(folder.load, feed))
-            for job, feed in intake
-        ),
-    )
-
-    # The main risk file stays out of the state, so that it stops counting once a batch arrives.
-    main_file, fallback = f"{data_dir}/{RISK.file_name}", None
-    if not state.risk.has_deliveries() and files.exists(spark, main_file):
-        logger.info("There are no risk batch files; using %s", main_file)
-        fallback = highest_risk(read_csv_feed(spark, RISK, [main_file], dialect))
-
-    unified = state.versions.read(state.publish(as_of or datetime.now(), fallback))
+    consolidation = FolderConsolidation(folder, state_dir or scratch_path(spark, "state"))
+    consolidation.take_in()
+    unified = consolidation.versions.read(consolidation.publish(as_of or datetime.now()))
     summary, _ = run_together(
         spark,
         lambda: unified.agg(*summary_metrics()).first().asDict(),
         lambda: export_unless_empty(unified, output, order="line_no" if ordered else None),
     )
     logger.info("Consolidated %s: %s", data_dir, summary)
-    return ConsolidationRun(unified, "line_no", summary)
+    preview = unified.orderBy("line_no").limit(PREVIEW_ROWS)
+    return ConsolidationRun(unified_columns(unified), unified_columns(preview), summary)

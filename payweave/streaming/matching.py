@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from payweave.concurrency import run_together
 from payweave.feeds import FRAUD, PAYMENTS
+from payweave.functions.measures import row_count
 from payweave.operators.joins import join_lookup, union_all, without_nulls
 from payweave.storage.tables import AppendTable
 from payweave.streaming.job import StreamJob
@@ -22,7 +23,7 @@ _NOTICE_PAYMENT = (
 class FirstDeliveries(StreamJob):
     """Each payment as it first arrived. Rows without an id cannot be told apart and all stay.
 
-    Micro-batches must come in ``arrival_seq`` order.
+    Within a micro-batch the lowest ``arrival_seq`` wins; a stored payment is never replaced.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str):
@@ -33,16 +34,20 @@ class FirstDeliveries(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         arrived = batch.select("arrival_seq", *PAYMENTS.columns)
         ids = arrived.select("payment_id", "arrival_seq")
-        stored = self._payments.read(before=number).select(ids.columns)
+        stored = self._payments.read(before=number).select("payment_id")
         known = join_lookup(stored, ids.select("payment_id").distinct(), ["payment_id"], "semi")
         # Few ids repeat, so the wide rows usually meet this lookup without being shuffled.
         repeated = (
-            ids.unionByName(known)
+            union_all([ids, known.withColumn("is_stored", F.lit(True))])
             .groupBy("payment_id")
-            .agg(F.min("arrival_seq").alias("first_seq"), F.count("*").alias("copies"))
+            .agg(
+                row_count().alias("copies"),
+                F.min("arrival_seq").alias("first_seq"),
+                F.bool_or("is_stored").alias("is_stored"),
+            )
             .where("copies > 1")
         )
-        is_copy = F.col("arrival_seq") > F.col("first_seq")
+        is_copy = F.expr("is_stored OR arrival_seq > first_seq")
         firsts = join_lookup(arrived, repeated, ["payment_id"], "anti", condition=is_copy)
         self._payments.append(firsts, number)
 

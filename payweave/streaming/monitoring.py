@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from payweave.functions.measures import row_count, total
 from payweave.functions.times import period_start
@@ -11,6 +12,9 @@ from payweave.plans.defaults import FRESHNESS_GOAL, FRESHNESS_MINUTES
 from payweave.storage.tables import UpsertTable, VersionedTable
 from payweave.streaming.job import StreamJob
 
+# These aggregates have a group per chunk or quarter hour, however many payments there are.
+_STATE_PARTITIONS = 4
+
 
 class _StoredAggregate(StreamJob):
     """A streaming aggregation whose changed groups are upserted into a table after every batch."""
@@ -19,6 +23,16 @@ class _StoredAggregate(StreamJob):
         super().__init__(spark, state_dir)
         self._groups = UpsertTable(spark, f"{state_dir}/groups", schema, [key])
 
+    def start(self, *streams: DataFrame, **options) -> StreamingQuery:
+        # Spark makes a state store per shuffle partition, and fixes their number at the start.
+        setting = "spark.sql.shuffle.partitions"
+        usual = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, _STATE_PARTITIONS)
+        try:
+            return super().start(*streams, **options)
+        finally:
+            self.spark.conf.set(setting, usual)
+
     def apply(self, batch: DataFrame, number: int) -> None:
         if number <= self._groups.last_number():
             # The rows are stored already, but the batch must still run to advance Spark's state.
@@ -76,9 +90,9 @@ class HeavyPayees(StreamJob):
     """The payees that receive a large share of all payments, from a fixed number of counters.
 
     The state is a Misra-Gries summary, merged with each batch as in Agarwal et al., "Mergeable
-    Summaries" (2012). A count is too low by less than ``total_rows / counters``, and never too
-    high. So every payee with at least ``min_share`` is listed, and none below that by ``1 /
-    counters`` or more.
+    Summaries" (2012). A count is never too high, and too low by less than a share of
+    ``1 / counters``. Every payee with at least ``min_share`` is listed, and none that misses it by
+    that much.
     """
 
     def __init__(

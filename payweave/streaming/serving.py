@@ -50,13 +50,13 @@ class ServingBatches(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         tables = Tables(self.spark, self.tables_dir)
-        last_instant = F.col("batch_end") - MICROSECOND
+        closing = F.col("batch_end") - MICROSECOND
         labelled, timeline = run_together(
             self.spark,
             lambda: attach_labels_received_before(batch, tables.fraud_reports, "batch_end"),
-            lambda: timeline_for(batch, last_instant, tables.account_snapshots, tables.risk_batches),
+            lambda: timeline_for(batch, closing, tables.account_snapshots, tables.risk_batches),
         )
-        enriched = attach_parties_as_of(labelled, timeline, last_instant)
+        enriched = attach_parties_as_of(labelled, timeline, closing)
         self._served.append(unified_columns(enriched, "batch_end", "arrival_seq"), number)
 
     def result(self) -> DataFrame:

@@ -34,7 +34,10 @@ _OFFSETS = [
 _CELLS = {
     "amount": ["10", "-2.5", " 3e2 ", ".5", "7.", "NaN", ""],
     "time": ["2025-03-09 02:30:00", "2025-01-02", "2024-02-29 23:59:59.000001", "NA", ""],
-    "text": ["A1", "A2", "A3", "P1", " A1", '"A1"', '"a,""b"""', '"two\nlines"', '""', "null", "\\"],
+    "text": [
+        *("A1", "A2", "A3", "P1", " A1"),
+        *('"A1"', '"a,""b"""', '"two\nlines"', '""', "null", "\\"),
+    ],
     "risk_flag": ["0", "1", '"2"', "1.0", "9", "high", ""],
 }
 _BAD_CELLS = {

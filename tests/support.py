@@ -49,7 +49,8 @@ def payment(
 ) -> tuple:
     """A row of the payments table; its id is ``P<seq>`` and it arrives at once, unless given."""
     payment_id = f"P{seq}" if payment_id == "" else payment_id
-    return (seq, payment_id, src, dest, "ref", amount, time, chunk, received or time or "2025-01-01")
+    received = received or time or "2025-01-01"
+    return (seq, payment_id, src, dest, "ref", amount, time, chunk, received)
 
 
 def write_files(folder: Path, **texts: str) -> str:

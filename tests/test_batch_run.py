@@ -31,7 +31,7 @@ def run(spark, tmp_path):
 def test_export_report_and_warnings(run, tmp_path, caplog):
     outcome = run()
     assert exported_records(tmp_path / "out") == EXPORT_RECORDS
-    assert [row.payment_id for row in outcome.preview(3).collect()] == ["T1", "T2", "T2"]
+    assert [row.payment_id for row in outcome.preview.collect()] == ["T1", "T2", "T2", "T3", "T4"]
     assert outcome.summary == {
         "total_rows": 6,
         "first_timestamp": at("2024-03-01 09:00"),

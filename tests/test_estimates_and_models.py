@@ -35,7 +35,7 @@ def tables_dir(request):
 
 def accuracy(scores, tables_dir):
     labels = dict(rows_of(run_sql(tables_dir, f"SELECT arrival_seq, {IS_FRAUD} FROM payments")))
-    return area_under_roc([row.score for row in scores], [labels[row.arrival_seq] for row in scores])
+    return area_under_roc(*zip(*((row.score, labels[row.arrival_seq]) for row in scores)))
 
 
 def test_active_account_estimates(stressed, tables_dir):

@@ -164,7 +164,8 @@ def test_a_late_payment_unites_two_bursts(feed):
         start = at("2025-01-01")
         return [payment(m, dest=f"B{m // 60}", time=start + timedelta(minutes=m)) for m in minutes]
 
-    assert feed(PayerBursts, at_minutes(0, 29, 58, 87, 116, 146, 150, 155, 185)).result().count() == 2
+    job = feed(PayerBursts, at_minutes(0, 29, 58, 87, 116, 146, 150, 155, 185))
+    assert_rows(job.result().select("payment_count"), [(5,), (3,)])
     job = feed(PayerBursts, at_minutes(130), crash=True)
     assert_rows(job.result(), [("A", at("2025-01-01"), at("2025-01-01 02:35"), 9, 3, 90.0)])
 
@@ -187,7 +188,8 @@ def test_heavy_payees_keep_their_bounds_with_few_counters(feed, spark, tmp_path)
     payees = [key for i, payee in enumerate(payees) for key in [payee] + ["steady"] * (i % 8 == 0)]
     rows = [payment(seq, dest=payee) for seq, payee in enumerate(payees)]
     for start in range(0, len(rows), 1200):
-        job = feed(HeavyPayees, rows[start:][:1200], crash=start == 1200, min_share=0.1, counters=40)
+        part = rows[start : start + 1200]
+        job = feed(HeavyPayees, part, crash=start == 1200, min_share=0.1, counters=40)
 
     counts = Counter(filter(None, payees))
     listed = job.result().collect()
