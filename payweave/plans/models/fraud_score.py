@@ -3,12 +3,12 @@
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payweave.concurrency import run_together
 from payweave.feeds import ROLES
-from payweave.functions.measures import finite_positive
+from payweave.functions.measures import finite_positive, percent, row_count
 from payweave.functions.parsing import CLEAN, CONFIRMED
 from payweave.functions.times import moment
 from payweave.operators.enrich import attach_labels, attach_parties, party_context
@@ -22,6 +22,7 @@ from payweave.sources.tables import Tables
 from payweave.storage.scratch import materialize, scratch_path
 
 TRAINING_CUTOFF = datetime(2025, 5, 1)
+SCORE_BANDS = 20
 
 _AMOUNT_STEPS = (0, 20, 50, 100, 250, 1000)
 _AGE_STEPS_DAYS = (90, 180)
@@ -84,6 +85,36 @@ def fraud_score_model(
     )
 
 
+def calibration(scored: DataFrame, bands: int = SCORE_BANDS) -> DataFrame:
+    """Compare ``score`` with ``fraud_flag`` in equal score bands, each named by its ``min_score``.
+
+    ``alert_pct``, ``precision`` and ``recall`` are those of alerting from the band upwards.
+    """
+    band = F.least(F.floor(F.col("score") * bands), F.lit(bands - 1))
+    counts = scored.groupBy((band / bands).alias("min_score")).agg(
+        row_count().alias("payment_count"),
+        F.count_if("fraud_flag").alias("fraud_count"),
+        F.sum("score").alias("expected_frauds"),
+    )
+    upwards, overall = Window.orderBy(F.desc("min_score")), Window.partitionBy()
+    payments, frauds = F.sum("payment_count"), F.sum("fraud_count")
+    return counts.withColumns(
+        {
+            "alert_pct": percent(payments.over(upwards), payments.over(overall)),
+            "precision": frauds.over(upwards) / payments.over(upwards),
+            "recall": F.try_divide(frauds.over(upwards), frauds.over(overall)),
+        }
+    )
+
+
+def fraud_score_calibration(
+    spark: SparkSession, tables_dir: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
+    """How the model's scores after its cutoff match the reports, for choosing an alert level."""
+    labels = reported_ids(Tables(spark, tables_dir).fraud_reports)
+    return calibration(attach_labels(fraud_score_model(spark, tables_dir, cutoff=cutoff), labels))
+
+
 def fraud_scorecard_fit(
     spark: SparkSession,
     tables_dir: str,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from payweave.feeds import PAYMENTS
 from payweave.functions.measures import row_count
-from payweave.functions.parsing import loose_id, repair_risk_flag
+from payweave.functions.parsing import CLEAN, loose_id, repair_risk_flag
 from payweave.operators.enrich import by_party
 from payweave.operators.joins import join_lookup, union_all, without_nulls
 from payweave.operators.lookups import last_account_rows, report_rank
@@ -55,6 +55,19 @@ def conflicting_lookup_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).where("value_count > 1")
 
 
+def risk_source_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accounts that the provider's main file and its batches flag differently.
+
+    These are the cause wherever the batch and the streaming run disagree on risk. A flag is null
+    if that source does not mention the account, which counts as clean.
+    """
+    tables = Tables(spark, tables_dir)
+    main = highest_risk(tables.risk_feed).withColumnRenamed("risk_flag", "main_flag")
+    batches = highest_risk(tables.risk_batches).withColumnRenamed("risk_flag", "batch_flag")
+    both = without_nulls(main.join(batches, "account_id", "full"), "account_id")
+    return both.where(f"nvl(main_flag, {CLEAN}) <> nvl(batch_flag, {CLEAN})")
+
+
 def orphan_fraud_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports that match no payment; ``near_match`` if only case or outer spaces prevent it."""
     tables = Tables(spark, tables_dir)

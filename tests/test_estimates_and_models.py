@@ -13,6 +13,8 @@ from payweave.plans.features.velocity import payer_velocity_features
 from payweave.plans.models.anomalies import payment_anomaly_scores
 from payweave.plans.models.fraud_score import (
     TRAINING_CUTOFF,
+    calibration,
+    fraud_score_calibration,
     fraud_score_model,
     fraud_scorecard_fit,
 )
@@ -23,7 +25,16 @@ from payweave.plans.specs import spec_sql
 from payweave.sources.deliveries import read_table_stream
 from payweave.streaming.serving import MODEL_CUTOFFS, FraudScoring
 from tests.awkward_tables import awkward_tables
-from tests.support import area_under_roc, assert_rows, at, payment, rows_of, run_sql, write_tables
+from tests.support import (
+    area_under_roc,
+    assert_rows,
+    at,
+    frame,
+    payment,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 
 IS_FRAUD = "(payment_id IN (SELECT payment_id FROM fraud_reports)) IS TRUE"
 
@@ -119,6 +130,22 @@ def test_fraud_scores_rank_held_out_frauds_and_the_model_is_stored(spark, sample
     assert ModelStore(spark, str(tmp_path)).load(TRAINING_CUTOFF).weights["dest_flagged"] > 0
 
 
+def test_calibration_bands_and_alert_levels(spark):
+    rows = [(0.0, False), (0.2, True), (0.1, False), (0.5, False), (0.75, True), (1.0, True)]
+    expected = [
+        (0.0, 3, 1, 0.3, 100.0, 3 / 6, 1.0),
+        (0.5, 1, 0, 0.5, 50.0, 2 / 3, 2 / 3),
+        (0.75, 2, 2, 1.75, 100 / 3, 1.0, 2 / 3),
+    ]
+    assert_rows(calibration(frame(spark, "score double, fraud_flag boolean", rows), 4), expected)
+
+
+def test_the_model_expects_about_as_many_frauds_as_follow(spark, large_sample_dir):
+    # In the smaller sample a handful of mule accounts decides the total.
+    bands = fraud_score_calibration(spark, large_sample_dir).toPandas()
+    assert bands.expected_frauds.sum() == pytest.approx(bands.fraud_count.sum(), rel=0.1)
+
+
 def without_the_future(tables, end, payment_time, report_time):
     """The tables less every row whose time, at the given places, is after ``end``."""
     places = {

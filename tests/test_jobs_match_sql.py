@@ -19,6 +19,7 @@ def test_only_estimates_and_models_lack_sql():
         "account_segments",
         "approx_active_accounts",
         "approx_amount_quantiles",
+        "fraud_score_calibration",
         "fraud_score_model",
         "fraud_scorecard_fit",
         "payment_anomaly_scores",
