@@ -13,7 +13,7 @@ from payweave.functions.measures import row_count
 from payweave.operators.joins import join_lookup, union_all
 from payweave.storage.scratch import materialize, materialize_counted
 
-_LEVELS_PER_TABLE = 12
+_HOPS_PER_PRUNING = 8
 _STEPS_PER_PLAN = 5
 
 
@@ -59,24 +59,33 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def breadth_first(
-    seeds: DataFrame, key: str, expand: Callable[[DataFrame], DataFrame]
+    seeds: DataFrame,
+    steps: DataFrame,
+    key: str,
+    expand: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
     """Everything that can be reached from the seeds, each once, with the fewest ``hops`` needed.
 
-    ``expand`` maps a frontier to its successors, one row per ``key`` and with the seeds' columns.
-    The search runs until nothing new is reached, however deep that is.
+    Each row of ``steps`` is a way to reach its ``key``. ``expand(frontier, steps)`` gives what
+    those reach from a frontier, one row per key and with the seeds' columns. The search runs until
+    nothing new is reached. Steps to what is already reached are dropped on the way, so that a long
+    tail of hops no longer reads the whole graph.
     """
     frontier, size = materialize_counted(seeds)
-    levels = [frontier.withColumn("hops", F.lit(0))]
+    settled, recent = [], [frontier.withColumn("hops", F.lit(0))]
     hops = 0
     while size:
-        if len(levels) > _LEVELS_PER_TABLE:
-            levels = [materialize(union_all(levels))]
-        seen = union_all(levels).select(key)
-        frontier, size = materialize_counted(join_lookup(expand(frontier), seen, [key], "anti"))
+        reached = union_all(recent)
+        if len(recent) < _HOPS_PER_PRUNING:
+            successors = join_lookup(expand(frontier, steps), reached.select(key), [key], "anti")
+        else:
+            settled.append(materialize(reached))
+            steps = materialize(join_lookup(steps, settled[-1].select(key), [key], "anti"))
+            successors, recent = expand(frontier, steps), []
+        frontier, size = materialize_counted(successors)
         hops += 1
-        levels.append(frontier.withColumn("hops", F.lit(hops)))
-    return union_all(levels)
+        recent.append(frontier.withColumn("hops", F.lit(hops)))
+    return union_all(settled + recent)
 
 
 def personalized_page_rank(

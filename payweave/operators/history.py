@@ -48,9 +48,32 @@ def merge_adjacent(periods: DataFrame) -> DataFrame:
     )
 
 
-def account_periods(snapshots: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    """The longest periods during which the snapshots listed an account with one opening date."""
-    return merge_adjacent(snapshot_periods(snapshots, only))
+def snapshot_changes(snapshots: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Each time that a snapshot ``added``, ``changed`` or ``removed`` an account.
+
+    The first snapshot adds all its accounts. A date is null where the account is absent.
+    """
+    in_order = Window.partitionBy("account_id").orderBy("valid_from")
+    listings = snapshot_periods(snapshots, only).withColumns(
+        {
+            "was_listed": F.lag("valid_to").over(in_order).eqNullSafe(F.col("valid_from")),
+            "stays_listed": F.lead("valid_from").over(in_order).eqNullSafe(F.col("valid_to")),
+            "previous_date": F.lag("opening_date").over(in_order),
+        }
+    )
+    at_start_and_end = """stack(2,
+        valid_from,
+        CASE WHEN NOT was_listed THEN 'added'
+             WHEN NOT previous_date <=> opening_date THEN 'changed' END,
+        IF(was_listed, previous_date, NULL),
+        opening_date,
+        valid_to, IF(stays_listed, NULL, 'removed'), opening_date, NULL
+    ) AS (snapshot_at, change, old_opening_date, new_opening_date)"""
+    return (
+        listings.selectExpr("account_id", at_start_and_end)
+        .where("change IS NOT NULL")
+        .select("snapshot_at", "account_id", "change", "old_opening_date", "new_opening_date")
+    )
 
 
 def flag_onsets(risk_batches: DataFrame) -> DataFrame:
@@ -90,14 +113,8 @@ def party_timeline(
 
     Folding the two histories into one lets payments take a single join for each party.
     """
-    date_changes = (
-        account_periods(snapshots, only)
-        .selectExpr(
-            "account_id",
-            "stack(2, valid_from, 1, opening_date, valid_to, 0, NULL) AS (at, is_start, date)",
-        )
-        .where("at IS NOT NULL")
-        .selectExpr("account_id", "at AS valid_from", "struct(at, is_start, date) AS date_change")
+    date_changes = snapshot_changes(snapshots, only).selectExpr(
+        "account_id", "snapshot_at AS valid_from", "snapshot_at", "new_opening_date"
     )
     flags = risk_periods(_of_accounts(risk_batches, only))
     flag_changes = flags.where(F.col("risk_flag") > CLEAN).drop("valid_to")
@@ -106,7 +123,7 @@ def party_timeline(
         union_all([date_changes, flag_changes])
         .select(
             "account_id",
-            F.max("date_change").over(so_far)["date"].alias("opening_date"),
+            F.max_by("new_opening_date", "snapshot_at").over(so_far).alias("opening_date"),
             F.max("risk_flag").over(so_far).alias("risk_flag"),
             "valid_from",
             F.lead("valid_from").over(so_far).alias("valid_to"),

@@ -46,17 +46,25 @@ def join_recent(
 
     A probe meets only the events of its own time block and of the one before.
     """
-    block = time_block("event_time", span)
     age = F.col("time") - F.col("event_time")
     return join_lookup(
         probes.withColumn("_block", time_block("time", span)),
-        events.withColumn("_block", F.explode(F.array(block, block + 1))),
+        _in_reached_blocks(events, span),
         [*keys, "_block"],
         "inner",
         condition=age.between(1, span // MICROSECOND),
     ).drop("_block")
 
 
+def near_events(
+    probes: DataFrame, events: DataFrame, keys: Sequence[str], span: timedelta
+) -> DataFrame:
+    """A cheap superset of the probes that have recent events, whether keys are crowded or not."""
+    blocks = _in_reached_blocks(events, span).select(*keys, "_block").distinct()
+    placed = probes.withColumn("_block", time_block("time", span))
+    return join_lookup(placed, blocks, blocks.columns, "semi").drop("_block")
+
+
 def recent_minimum(
     probes: DataFrame,
     events: DataFrame,
@@ -76,6 +84,11 @@ def recent_minimum(
     return candidates.groupBy(probes.columns).agg(F.min(value).alias(value))
 
 
+def _in_reached_blocks(events: DataFrame, span: timedelta) -> DataFrame:
+    block = time_block("event_time", span)
+    return events.withColumn("_block", F.explode(F.array(block, block + 1)))
+
+
 def _block_minima(
     probes: DataFrame,
     events: DataFrame,

@@ -5,23 +5,27 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payweave.concurrency import run_together
+from payweave.feeds import ACCOUNTS, UNIFIED_SCHEMA
 from payweave.functions.times import moment
-from payweave.operators.enrich import consolidate, unified_columns
+from payweave.operators.differences import Context, mark_differences
+from payweave.operators.enrich import attach_labels, attach_parties, party_context, unified_columns
 from payweave.operators.joins import join_lookup, union_all
 from payweave.operators.lookups import (
+    LABEL_SCHEMA,
     highest_risk,
     last_account_rows,
     latest_labels,
     newest_snapshot,
 )
-from payweave.plans.consolidation.unified import Lookups, mark_differences
 from payweave.sources.tables import Tables
 from payweave.storage.files import escape_glob
 from payweave.storage.scratch import scratch_path
-from payweave.storage.tables import AppendTable, number_for, time_of
+from payweave.storage.tables import AppendTable, VersionedTable, number_for, time_of
 
 FIRST_BUILD = datetime(2025, 6, 30, 20)
 
+_PARTY_SCHEMA = f"{ACCOUNTS.schema}, risk_flag int"
 _REPORT_SCHEMA = (
     "refreshed_at timestamp_ntz, payment_date date, "
     "inserted bigint, updated bigint, unchanged bigint, rewritten boolean"
@@ -31,42 +35,78 @@ _REPORT_SCHEMA = (
 class GoldTable:
     """The unified table as plain Parquet under ``<path>/unified``, one folder per payment date.
 
-    A refresh finds the accounts and labels that changed since the last one, and from them the dates
-    to rewrite. It records that plan, rebuilds those dates from the raw tables, and then records
-    that it finished. An interrupted refresh is therefore made good by whichever runs next.
+    A refresh compares the accounts and labels with those that the last one stored, to find the
+    dates to rewrite. It records that plan, rebuilds those dates from the raw tables, and then
+    records that it finished. An interrupted refresh is therefore made good by whichever runs next.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.data_path = f"{path}/unified"
+        self._parties = VersionedTable(spark, f"{path}/parties", _PARTY_SCHEMA)
+        self._labels = VersionedTable(spark, f"{path}/labels", LABEL_SCHEMA)
         self._plans = AppendTable(spark, f"{path}/planned_refreshes", _REPORT_SCHEMA)
         self._finished = AppendTable(spark, f"{path}/finished_refreshes", _REPORT_SCHEMA)
 
     def read(self) -> DataFrame:
         """The stored rows, with ``arrival_seq`` and ``payment_date``."""
-        return self.spark.read.parquet(escape_glob(self.data_path))
+        schema = f"arrival_seq bigint, {UNIFIED_SCHEMA}, payment_date date"
+        return self.spark.read.schema(schema).parquet(escape_glob(self.data_path))
 
     def refresh(self, tables: Tables, at: datetime) -> DataFrame:
         """Bring the table up to what was received before ``at``, and report on every date."""
         number = number_for(at)
-        finished = self._finished.commits()
-        if number not in finished:
-            previous = max(finished, default=None)
-            if previous is not None and previous > number:
-                raise ValueError(f"the table was already refreshed at {time_of(previous)}")
-            since = None if previous is None else time_of(previous)
-            self._plans.append(_plan_refresh(tables, since, at), number)
-            self._rewrite_planned_dates(tables, since, at)
+        if not self._finished.has(number):
+            since = max(map(time_of, self._finished.commits()), default=None)
+            if since and since > at:
+                raise ValueError(f"the table was already refreshed at {since}")
+            payments = tables.payments.where(F.col("received_at") < moment(at))
+            payments = payments.withColumn("payment_date", F.to_date("timestamp"))
+            self._store_context(tables, at)
+            self._plans.append(self._plan(payments, since, at), number)
+            self._rewrite_planned_dates(payments, since, at)
             self._finished.append(self._plans.read_commit(number), number)
         return self._finished.read_commit(number)
 
-    def _rewrite_planned_dates(self, tables: Tables, since: datetime | None, at: datetime) -> None:
-        payments = _payments_before(tables, at)
-        if since is not None:
+    def _store_context(self, tables: Tables, at: datetime) -> None:
+        received = F.col("received_at") < moment(at)
+        snapshots = tables.account_snapshots.where(F.col("snapshot_at") < moment(at))
+        risk = highest_risk(tables.risk_batches.where(received))
+        parties = party_context(last_account_rows(newest_snapshot(snapshots)), risk)
+        labels = latest_labels(tables.fraud_reports.where(received))
+        run_together(
+            self.spark,
+            lambda: self._parties.publish(parties, number_for(at)),
+            lambda: self._labels.publish(labels, number_for(at)),
+        )
+
+    def _context(self, at: datetime) -> Context:
+        return Context(self._parties.read(number_for(at)), self._labels.read(number_for(at)))
+
+    def _plan(self, payments: DataFrame, since: datetime | None, at: datetime) -> DataFrame:
+        is_new, differs = F.lit(True), F.lit(False)
+        if since:
+            payments = mark_differences(payments, self._context(since), self._context(at))
+            is_new = F.col("received_at") >= moment(since)
+            differs = F.expr("opening_differs OR risk_differs OR label_differs")
+        counts = payments.groupBy("payment_date").agg(
+            F.count_if(is_new).alias("inserted"),
+            F.count_if(~is_new & differs).alias("updated"),
+            F.count_if(~is_new & ~differs).alias("unchanged"),
+        )
+        return counts.select(
+            moment(at).alias("refreshed_at"), "*", F.expr("inserted + updated > 0 AS rewritten")
+        )
+
+    def _rewrite_planned_dates(
+        self, payments: DataFrame, since: datetime | None, at: datetime
+    ) -> None:
+        if since:
             unfinished = self._plans.read().where(F.col("refreshed_at") > moment(since))
             dates = unfinished.where("rewritten").select("payment_date")
             payments = join_lookup(payments, dates, ["payment_date"], "semi", match_nulls=True)
-        rows = consolidate(payments, *_lookups_before(tables, at))
+        context = self._context(at)
+        rows = attach_labels(attach_parties(payments, context.parties), context.labels)
         (
             unified_columns(rows, "payment_date", "arrival_seq")
             .hint("rebalance", "payment_date")
@@ -87,37 +127,3 @@ def daily_gold_refresh(
     gold = GoldTable(spark, store_dir or scratch_path(spark, "gold"))
     reports = [gold.refresh(tables, built_at + timedelta(days=day)) for day in range(days + 1)]
     return union_all(reports).where(F.col("refreshed_at") > moment(built_at))
-
-
-def _payments_before(tables: Tables, at: datetime) -> DataFrame:
-    received = tables.payments.where(F.col("received_at") < moment(at))
-    return received.withColumn("payment_date", F.to_date("timestamp"))
-
-
-def _lookups_before(tables: Tables, at: datetime) -> Lookups:
-    received = F.col("received_at") < moment(at)
-    snapshots = tables.account_snapshots.where(F.col("snapshot_at") < moment(at))
-    return (
-        last_account_rows(newest_snapshot(snapshots)),
-        highest_risk(tables.risk_batches.where(received)),
-        latest_labels(tables.fraud_reports.where(received)),
-    )
-
-
-def _plan_refresh(tables: Tables, since: datetime | None, at: datetime) -> DataFrame:
-    payments = _payments_before(tables, at)
-    if since is None:
-        is_new, differs = F.lit(True), F.lit(False)
-    else:
-        old, new = _lookups_before(tables, since), _lookups_before(tables, at)
-        payments = mark_differences(payments, old, new)
-        is_new = F.col("received_at") >= moment(since)
-        differs = F.expr("opening_differs OR risk_differs OR label_differs")
-    counts = payments.groupBy("payment_date").agg(
-        F.count_if(is_new).alias("inserted"),
-        F.count_if(~is_new & differs).alias("updated"),
-        F.count_if(~is_new & ~differs).alias("unchanged"),
-    )
-    return counts.select(
-        moment(at).alias("refreshed_at"), "*", F.expr("inserted + updated > 0 AS rewritten")
-    )

@@ -2,12 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payweave.functions.parsing import CLEAN
-from payweave.operators.enrich import attach_parties, consolidate, party_context, unified_columns
-from payweave.operators.joins import join_lookup, union_all
+from payweave.operators.differences import Context, mark_differences
+from payweave.operators.enrich import consolidate, party_context, unified_columns
+from payweave.operators.joins import union_all
 from payweave.operators.lookups import (
     highest_risk,
     last_account_rows,
@@ -18,10 +18,8 @@ from payweave.operators.lookups import (
 from payweave.plans.defaults import LABEL_CUTOFF, PREVIEW_ROWS
 from payweave.sources.tables import Tables
 
-Lookups = tuple[DataFrame, DataFrame, DataFrame]
 
-
-def batch_lookups(tables: Tables) -> Lookups:
+def batch_lookups(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Accounts, risk and labels as the batch run sees them: main files and all reports."""
     return (
         last_account_rows(tables.accounts),
@@ -68,30 +66,6 @@ def absent_feed_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unified_columns(stacked, "absent_feed", "arrival_seq")
 
 
-def mark_differences(payments: DataFrame, old: Lookups, new: Lookups) -> DataFrame:
-    """Say for each payment whether two sets of lookups give it a different context.
-
-    Adds ``opening_differs``, ``risk_differs`` and ``label_differs``. The lookups are compared
-    first, so that the payments are joined only to the keys that differ.
-    """
-    parties = _differing_keys(
-        party_context(*old[:2]),
-        party_context(*new[:2]),
-        "account_id",
-        opening_differs=F.col("opening_date"),
-        risk_differs=F.nullif("risk_flag", F.lit(CLEAN)),
-    )
-    labels = _differing_keys(
-        old[2], new[2], "payment_id", label_differs=F.struct("fraud_type", "fraud_reported_date")
-    )
-    return join_lookup(attach_parties(payments, parties), labels, ["payment_id"]).select(
-        *payments.columns,
-        F.expr("(src_opening_differs OR dest_opening_differs) IS TRUE AS opening_differs"),
-        F.expr("(src_risk_differs OR dest_risk_differs) IS TRUE AS risk_differs"),
-        F.expr("label_differs IS TRUE AS label_differs"),
-    )
-
-
 def batch_stream_reconciliation(
     spark: SparkSession, tables_dir: str, cutoff: datetime = LABEL_CUTOFF
 ) -> DataFrame:
@@ -101,23 +75,15 @@ def batch_stream_reconciliation(
     snapshot, the risk batches and the reports that are due at the cutoff.
     """
     tables = Tables(spark, tables_dir)
-    streamed = (
-        last_account_rows(newest_snapshot(tables.account_snapshots)),
-        highest_risk(tables.risk_batches),
+    accounts, risk, labels = batch_lookups(tables)
+    batch = Context(party_context(accounts, risk), labels)
+    newest_accounts = last_account_rows(newest_snapshot(tables.account_snapshots))
+    streamed = Context(
+        party_context(newest_accounts, highest_risk(tables.risk_batches)),
         latest_labels(reports_due(tables.fraud_reports, cutoff)),
     )
     return (
-        mark_differences(tables.payments, batch_lookups(tables), streamed)
+        mark_differences(tables.payments, batch, streamed)
         .where("opening_differs OR risk_differs OR label_differs")
         .select("arrival_seq", "payment_id", "opening_differs", "risk_differs", "label_differs")
     )
-
-
-def _differing_keys(old: DataFrame, new: DataFrame, key: str, **values: Column) -> DataFrame:
-    """The keys with a value that differs, and a flag per value; an absent key has nulls."""
-    before, after = (
-        side.select(key, *(value.alias(f"{age}_{name}") for name, value in values.items()))
-        for age, side in (("old", old), ("new", new))
-    )
-    flags = [f"NOT old_{name} <=> new_{name} AS {name}" for name in values]
-    return before.join(after, key, "full").selectExpr(key, *flags).where(" OR ".join(values))

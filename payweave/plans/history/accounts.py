@@ -1,11 +1,11 @@
 """The history that lies in the daily account snapshots."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payweave.feeds import ACCOUNTS
 from payweave.functions.times import moment
-from payweave.operators.history import account_periods, merge_adjacent, snapshot_periods
+from payweave.operators.history import merge_adjacent, snapshot_changes, snapshot_periods
 from payweave.sources.tables import Tables
 from payweave.storage.scratch import scratch_path
 from payweave.storage.tables import UpsertTable, number_for, time_of
@@ -52,23 +52,5 @@ def account_history(
 def account_snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The accounts that each snapshot adds, removes or gives another opening date."""
     snapshots = Tables(spark, tables_dir).account_snapshots
-    in_order = Window.partitionBy("account_id").orderBy("valid_from")
-    periods = account_periods(snapshots).withColumns(
-        {
-            "follows_on": F.lag("valid_to").over(in_order).eqNullSafe(F.col("valid_from")),
-            "is_followed": F.lead("valid_from").over(in_order).eqNullSafe(F.col("valid_to")),
-            "previous_date": F.lag("opening_date").over(in_order),
-        }
-    )
-    # A period begins with an addition or a change, and ends in a removal unless another follows.
-    boundaries = """stack(2,
-        valid_from, IF(follows_on, 'changed', 'added'), IF(follows_on, previous_date, NULL),
-            opening_date,
-        IF(is_followed, NULL, valid_to), 'removed', opening_date, NULL
-    ) AS (snapshot_at, change, old_opening_date, new_opening_date)"""
     first_snapshot = snapshots.agg(F.min("snapshot_at")).scalar()
-    return (
-        periods.selectExpr("account_id", boundaries)
-        .where(F.col("snapshot_at") > first_snapshot)
-        .select("snapshot_at", "account_id", "change", "old_opening_date", "new_opening_date")
-    )
+    return snapshot_changes(snapshots).where(F.col("snapshot_at") > first_snapshot)

@@ -9,7 +9,13 @@ from payweave.concurrency import run_together
 from payweave.feeds import ACCOUNTS, FEEDS, FRAUD, PAYMENTS, RISK, UNIFIED_SCHEMA
 from payweave.operators.enrich import consolidate, unified_columns
 from payweave.operators.joins import union_all
-from payweave.operators.lookups import highest_risk, last_account_rows, latest_labels
+from payweave.operators.lookups import (
+    FLAG_SCHEMA,
+    LABEL_SCHEMA,
+    highest_risk,
+    last_account_rows,
+    latest_labels,
+)
 from payweave.plans.landing.bronze import BronzeTable
 from payweave.sources.landing import (
     REJECTED_SCHEMA,
@@ -25,8 +31,8 @@ from payweave.storage.tables import VersionedTable
 _SILVER_SCHEMAS = {
     "payments": accepted_schema(PAYMENTS),
     "accounts": ACCOUNTS.schema,
-    "risk": "account_id string, risk_flag int",
-    "labels": f"{FRAUD.schema}, fraud_flag boolean",
+    "risk": FLAG_SCHEMA,
+    "labels": LABEL_SCHEMA,
     "rejected": REJECTED_SCHEMA,
 }
 _LOOKUP_KEYS = {"accounts": "account_id", "risk": "account_id", "labels": "payment_id"}

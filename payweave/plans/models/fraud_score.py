@@ -1,9 +1,8 @@
 """Supervised fraud models: a point-in-time score for payments, and a scorecard for people."""
 
-from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payweave.concurrency import run_together
@@ -17,7 +16,7 @@ from payweave.operators.lookups import highest_risk, last_account_rows, reported
 from payweave.plans.defaults import LABEL_CUTOFF
 from payweave.plans.features.habits import attach_last_activity
 from payweave.plans.labels.training_set import is_mature
-from payweave.plans.models.logistic import INTERCEPT, ModelStore, fit_logistic, fit_with_penalty
+from payweave.plans.models.logistic import ModelStore, fit_logistic, fit_with_penalty
 from payweave.sources.tables import Tables
 from payweave.storage.scratch import materialize, scratch_path
 
@@ -29,7 +28,7 @@ _AGE_STEPS_DAYS = (90, 180)
 _NIGHT = "hour(timestamp) < 6"
 
 
-def context_features() -> dict[str, Column]:
+def context_features() -> dict[str, str]:
     """Yes-or-no features of a payment and its parties' opening dates and flags.
 
     Steps stand in for amounts and ages: they bend where fraud does, and ignore extreme values.
@@ -43,17 +42,17 @@ def context_features() -> dict[str, Column]:
         features[f"{role}_undated"] = f"{role}_opening_date IS NULL"
         features[f"{role}_flagged"] = f"{role}_risk_flag > {CLEAN}"
         features[f"{role}_confirmed"] = f"{role}_risk_flag = {CONFIRMED}"
-    return {name: F.expr(feature) for name, feature in features.items()}
+    return features
 
 
-def behaviour_features() -> dict[str, Column]:
+def behaviour_features() -> dict[str, str]:
     """Yes-or-no features of the payer's latest activity, from ``attach_last_activity``."""
-    just_received = F.expr("timestamp - last_received.timestamp <= INTERVAL 12 HOURS")
+    just_received = "timestamp - last_received.timestamp <= INTERVAL 12 HOURS"
+    nearly_all = "try_divide(amount, last_received.amount) BETWEEN 0.8 AND 1"
     return {
-        "in_burst": F.expr("timestamp - last_sent_at <= INTERVAL 10 MINUTES"),
+        "in_burst": "timestamp - last_sent_at <= INTERVAL 10 MINUTES",
         "just_received": just_received,
-        "passes_on": just_received
-        & F.try_divide("amount", "last_received.amount").between(0.8, 1.0),
+        "passes_on": f"{just_received} AND {nearly_all}",
     }
 
 
@@ -81,7 +80,7 @@ def fraud_score_model(
     model = fit_logistic(attach_labels(described.where(is_mature(cutoff)), labels), features)
     ModelStore(spark, store_dir or scratch_path(spark, "models")).save(cutoff, model)
     return described.where(is_scored).select(
-        "arrival_seq", "payment_id", model.probability(features).alias("score")
+        "arrival_seq", "payment_id", model.probability().alias("score")
     )
 
 
@@ -132,14 +131,13 @@ def fraud_scorecard_fit(
     parties = party_context(last_account_rows(tables.accounts), highest_risk(tables.risk_feed))
     labels = reported_ids(reports_due(tables.fraud_reports, cutoff))
     features = {
-        "log_amount": F.log1p("amount"),
-        "night": F.expr(_NIGHT),
-        "src_flagged": F.col("src_risk_flag") > CLEAN,
-        "dest_flagged": F.col("dest_risk_flag") > CLEAN,
-        "young_payee": F.expr("timestamp < dest_opening_date + INTERVAL 90 DAYS"),
+        "log_amount": "log1p(amount)",
+        "night": _NIGHT,
+        "src_flagged": f"src_risk_flag > {CLEAN}",
+        "dest_flagged": f"dest_risk_flag > {CLEAN}",
+        "young_payee": "timestamp < dest_opening_date + INTERVAL 90 DAYS",
     }
     labelled = attach_labels(attach_parties(payments, parties), labels)
     model = fit_with_penalty(labelled, features, penalty)
-    if not model.saw_both_labels:
-        model = replace(model, weights=dict.fromkeys([INTERCEPT, *features]))
-    return model.to_rows(spark).select("term", F.col("weight").cast("double"), "row_count")
+    weight = F.when(F.lit(model.saw_both_labels), F.col("weight"))
+    return model.to_rows(spark).select("term", weight.alias("weight"), "row_count")

@@ -18,11 +18,20 @@ from payweave.storage.tables import VersionedTable, cutoff_path
 
 INTERCEPT = "intercept"
 
+_SCHEMA = "term string, expression string, weight double, row_count bigint, fraud_count bigint"
+
+# Each feature's name and SQL expression. Booleans count as 1 and 0, and null as 0.
+Features = Mapping[str, str]
+
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """A weight per feature and for the intercept, and the size of the set they were fitted on."""
+    """The expression and the weight of each term, and the size of the set they were fitted on.
 
+    A model carries its own expressions, so it scores as it was trained even after they are changed.
+    """
+
+    terms: Features
     weights: Mapping[str, float]
     row_count: int
     fraud_count: int
@@ -31,30 +40,29 @@ class LogisticModel:
     def saw_both_labels(self) -> bool:
         return 0 < self.fraud_count < self.row_count
 
-    def probability(self, features: Mapping[str, Column]) -> Column:
-        """The fraud probability of a row, given the feature expressions that it was fitted with."""
-        terms = [
-            _as_number(features[name]) * weight
-            for name, weight in self.weights.items()
-            if name != INTERCEPT
-        ]
-        return 1 / (1 + F.exp(-sum(terms, F.lit(self.weights[INTERCEPT]))))
+    def probability(self) -> Column:
+        """The fraud probability of a row."""
+        parts = [f"{self.weights[name]!r}D * {_as_number(sql)}" for name, sql in self.terms.items()]
+        return F.expr(f"1 / (1 + exp(-({' + '.join(parts)})))")
 
     def to_rows(self, spark: SparkSession) -> DataFrame:
-        """One row per ``term``, with its ``weight`` and the two counts."""
-        terms = F.map_from_arrays(F.lit(list(self.weights)), F.lit(list(self.weights.values())))
+        """One row per ``term``, with its ``expression``, its ``weight`` and the two counts."""
+        terms = F.arrays_zip(
+            F.lit(list(self.terms)).alias("term"),
+            F.lit(list(self.terms.values())).alias("expression"),
+            F.lit([self.weights[name] for name in self.terms]).alias("weight"),
+        )
         return spark.range(1, numPartitions=1).select(
-            F.explode(terms).alias("term", "weight"),
+            F.inline(terms),
             F.lit(self.row_count).cast("bigint").alias("row_count"),
             F.lit(self.fraud_count).cast("bigint").alias("fraud_count"),
         )
 
 
-def fit_logistic(labelled: DataFrame, features: Mapping[str, Column]) -> LogisticModel:
+def fit_logistic(labelled: DataFrame, features: Features) -> LogisticModel:
     """Fit ``fraud_flag`` by Newton's method, with about a standard normal prior on each weight.
 
-    Features are not scaled, and a null one counts as 0. Unless both labels occur, the model is just
-    a smoothed base rate.
+    Features are not scaled. Unless both labels occur, the model is just a smoothed base rate.
     """
     cells, base = _training_cells(labelled, features)
     if not base.saw_both_labels:
@@ -66,9 +74,7 @@ def fit_logistic(labelled: DataFrame, features: Mapping[str, Column]) -> Logisti
     return replace(base, weights=_weights(fitted, features))
 
 
-def fit_with_penalty(
-    labelled: DataFrame, features: Mapping[str, Column], penalty: float
-) -> LogisticModel:
+def fit_with_penalty(labelled: DataFrame, features: Features, penalty: float) -> LogisticModel:
     """Like ``fit_logistic``, but for an exactly stated objective.
 
     It minimises the mean log loss plus ``penalty`` times the squared weights, intercept excepted.
@@ -96,39 +102,39 @@ class ModelStore:
 
     def load(self, cutoff: datetime) -> LogisticModel | None:
         """The newest model for a cutoff, if there is one."""
-        terms = self._table(cutoff).read().collect()
-        if not terms:
+        rows = self._table(cutoff).read().collect()
+        if not rows:
             return None
-        weights = {row.term: row.weight for row in terms}
-        return LogisticModel(weights, terms[0].row_count, terms[0].fraud_count)
+        terms = {row.term: row.expression for row in rows}
+        weights = {row.term: row.weight for row in rows}
+        return LogisticModel(terms, weights, rows[0].row_count, rows[0].fraud_count)
 
     def _table(self, cutoff: datetime) -> VersionedTable:
-        schema = "term string, weight double, row_count bigint, fraud_count bigint"
-        return VersionedTable(self.spark, cutoff_path(self.path, cutoff), schema)
+        return VersionedTable(self.spark, cutoff_path(self.path, cutoff), _SCHEMA)
 
 
-def _training_cells(
-    labelled: DataFrame, features: Mapping[str, Column]
-) -> tuple[DataFrame, LogisticModel]:
+def _training_cells(labelled: DataFrame, features: Features) -> tuple[DataFrame, LogisticModel]:
     """The ``rows`` and ``frauds`` per distinct feature vector, and the model of the base rate.
 
     The input is read only once; the solver's iterations run over these far fewer cells.
     """
+    values = [F.expr(_as_number(sql)).alias(name) for name, sql in features.items()]
     cells, counts = materialize_observed(
-        labelled.groupBy(*(_as_number(value).alias(name) for name, value in features.items())).agg(
+        labelled.groupBy(values).agg(
             row_count().alias("rows"), F.count_if("fraud_flag").alias("frauds")
         ),
         F.expr("coalesce(sum(rows), 0) AS row_count"),
         F.expr("coalesce(sum(frauds), 0) AS fraud_count"),
     )
     frauds, others = counts["fraud_count"], counts["row_count"] - counts["fraud_count"]
-    base = LogisticModel({INTERCEPT: math.log((frauds + 1) / (others + 1))}, **counts)
+    weights = {INTERCEPT: math.log((frauds + 1) / (others + 1)), **dict.fromkeys(features, 0.0)}
+    base = LogisticModel({INTERCEPT: "1", **features}, weights, **counts)
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(cells), base
 
 
-def _weights(fitted: Model, features: Mapping[str, Column]) -> dict[str, float]:
+def _weights(fitted: Model, features: Features) -> dict[str, float]:
     return {INTERCEPT: fitted.intercept, **dict(zip(features, map(float, fitted.coefficients)))}
 
 
-def _as_number(feature: Column) -> Column:
-    return F.zeroifnull(feature.cast("double"))
+def _as_number(sql: str) -> str:
+    return f"coalesce(DOUBLE({sql}), 0)"

@@ -11,7 +11,7 @@ from payweave.functions.times import epoch_micros
 from payweave.operators.graph import breadth_first, connected_components, personalized_page_rank
 from payweave.operators.joins import join_lookup, without_nulls
 from payweave.operators.lookups import highest_risk, reported_ids
-from payweave.operators.recent import recent_minimum
+from payweave.operators.recent import near_events, recent_minimum
 from payweave.sources.tables import Tables
 from payweave.storage.scratch import materialize, materialize_observed
 
@@ -38,20 +38,21 @@ def mule_rings(
 def hops_from_confirmed_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many payments downstream of a confirmed risky account each account lies, and of which."""
     tables = Tables(spark, tables_dir)
-    edges = materialize(_transfers(tables.payments).distinct())
+    edges = materialize(_transfers(tables.payments).distinct().toDF("src", "account_id"))
     confirmed = highest_risk(without_nulls(tables.risk_feed, "account_id")).where(
         F.col("risk_flag") == CONFIRMED
     )
 
-    def payees(frontier: DataFrame) -> DataFrame:
+    def payees(frontier: DataFrame, steps: DataFrame) -> DataFrame:
         return (
-            join_lookup(edges, frontier.withColumnRenamed("account_id", "src"), ["src"], "inner")
-            .groupBy(F.col("dst").alias("account_id"))
+            join_lookup(steps, frontier.withColumnRenamed("account_id", "src"), ["src"], "inner")
+            .groupBy("account_id")
             .agg(F.min("origin_id").alias("origin_id"))
         )
 
     seeds = confirmed.selectExpr("account_id", "account_id AS origin_id")
-    return breadth_first(seeds, "account_id", payees).select("account_id", "hops", "origin_id")
+    reached = breadth_first(seeds, edges, "account_id", payees)
+    return reached.select("account_id", "hops", "origin_id")
 
 
 def risk_propagation_rank(
@@ -94,20 +95,21 @@ def fraud_money_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
         "dest_account_id",
         epoch_micros(F.col("timestamp")).alias("time"),
     )
+    payer = ["src_account_id"]
 
-    def onward(frontier: DataFrame) -> DataFrame:
-        credits = frontier.selectExpr(
-            "dest_account_id AS src_account_id", "time AS event_time", "origin_seq"
-        )
-        return recent_minimum(
-            payments, credits, ["src_account_id"], ONWARD_SPAN, "arrival_seq", "origin_seq"
-        )
+    def credits(rows: DataFrame, *keep: str) -> DataFrame:
+        return rows.selectExpr("dest_account_id AS src_account_id", "time AS event_time", *keep)
 
+    def onward(frontier: DataFrame, steps: DataFrame) -> DataFrame:
+        traced = credits(frontier, "origin_seq")
+        return recent_minimum(steps, traced, payer, ONWARD_SPAN, "arrival_seq", "origin_seq")
+
+    # Most payments follow no credit at all, so the hops need not read them again and again.
+    followers = materialize(near_events(payments, credits(payments), payer, ONWARD_SPAN))
     origins = join_lookup(payments, reported_ids(tables.fraud_reports), ["payment_id"], "semi")
     seeds = origins.withColumn("origin_seq", F.col("arrival_seq"))
-    return breadth_first(seeds, "arrival_seq", onward).select(
-        "arrival_seq", "payment_id", "dest_account_id", "hops", "origin_seq"
-    )
+    reached = breadth_first(seeds, followers, "arrival_seq", onward)
+    return reached.select("arrival_seq", "payment_id", "dest_account_id", "hops", "origin_seq")
 
 
 def _transfers(payments: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from payweave.functions.measures import row_count
 from payweave.functions.parsing import CLEAN, loose_id, repair_risk_flag
 from payweave.operators.enrich import by_party
 from payweave.operators.joins import join_lookup, union_all, without_nulls
-from payweave.operators.lookups import last_account_rows, report_rank
+from payweave.operators.lookups import highest_risk, last_account_rows, report_rank
 from payweave.sources.tables import Tables
 
 

@@ -108,9 +108,8 @@ class FraudScoring(StreamJob):
         payments = self._context.read_commit(number)
         needed = payments.agg(F.collect_set("model_cutoff")).first()[0]
         models = run_together(self.spark, *(partial(self._model, tables, at) for at in needed))
-        features = context_features()
         scores = [
-            F.when(F.col("model_cutoff") == moment(cutoff), model.probability(features))
+            F.when(F.col("model_cutoff") == moment(cutoff), model.probability())
             for cutoff, model in zip(needed, models)
         ]
         score = F.coalesce(*scores, F.lit(None).cast("double")).alias("score")

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from payweave.feeds import FRAUD
 from payweave.functions.times import moment
 from payweave.operators.joins import union_all
-from payweave.operators.lookups import highest_risk, latest_labels, reports_due
+from payweave.operators.lookups import (
+    FLAG_SCHEMA,
+    LABEL_SCHEMA,
+    highest_risk,
+    latest_labels,
+    reports_due,
+)
 from payweave.sources.tables import TABLE_SCHEMAS
 from payweave.storage.tables import AppendTable, UpsertTable, VersionedTable
 from payweave.streaming.job import StreamJob
@@ -72,8 +78,9 @@ class RiskState(StreamJob):
 
     def __init__(self, spark: SparkSession, state_dir: str):
         super().__init__(spark, state_dir)
-        schema = "account_id string, risk_flag int"
-        self._flags = UpsertTable(spark, f"{state_dir}/flags", schema, ["account_id"], highest_risk)
+        self._flags = UpsertTable(
+            spark, f"{state_dir}/flags", FLAG_SCHEMA, ["account_id"], merge=highest_risk
+        )
 
     def apply(self, batch: DataFrame, number: int) -> None:
         self._flags.upsert(highest_risk(batch), number)
@@ -93,9 +100,8 @@ class LabelState(StreamJob):
 
     def __init__(self, spark: SparkSession, state_dir: str):
         super().__init__(spark, state_dir)
-        schema = f"{FRAUD.schema}, fraud_flag boolean"
         self._labels = UpsertTable(
-            spark, f"{state_dir}/labels", schema, ["payment_id"], latest_labels
+            spark, f"{state_dir}/labels", LABEL_SCHEMA, ["payment_id"], merge=latest_labels
         )
 
     def apply(self, batch: DataFrame, number: int) -> None:

@@ -37,11 +37,13 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(spark):
 
 
 def test_search_follows_a_cycle_to_its_end(spark):
-    def successors(frontier):
-        return frontier.select(F.expr("IF(node = 15, 0, node + 1) AS node"))
+    def successors(frontier, steps):
+        return steps.join(frontier.toDF("src"), "src").select("node").distinct()
 
-    reached = breadth_first(frame(spark, "node bigint", [(0,)]), "node", successors)
-    assert_rows(reached, [(node, node) for node in range(16)])
+    edges = [(node, node + 1) for node in range(11)] + [(11, 0), (9, 3), (10, 9)]
+    steps = frame(spark, "src bigint, node bigint", edges)
+    reached = breadth_first(frame(spark, "node bigint", [(0,)]), steps, "node", successors)
+    assert_rows(reached, [(node, node) for node in range(12)])
 
 
 @pytest.mark.parametrize("steps", [0, 7])
