@@ -1,9 +1,13 @@
 """Sums and rates as all reports define them."""
 
+import math
+from itertools import pairwise
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LARGE_UNIT = float(2**40)
+_DIGIT_BITS = 40
+_BASE = 2.0**_DIGIT_BITS
 _FRACTION_UNITS = 1e9
 
 
@@ -32,17 +36,20 @@ def percent(part: Column, whole: Column) -> Column:
     return F.try_divide(part * 100.0, whole)
 
 
-def split_amount(amount: Column) -> list[Column]:
-    """Split a finite amount into whole numbers: units of 2**40, of one and of a billionth.
+def split_amount(amount: Column, largest: float) -> list[Column]:
+    """Split a finite amount into whole numbers: billionths, then digits to the base 2**40.
 
     Doubles add whole numbers without error. So an amount that is added to a running total and
-    later subtracted leaves nothing behind, even if it dwarfs its neighbours.
+    later subtracted leaves nothing behind, even if it dwarfs its neighbours. ``largest`` bounds the
+    amounts' size and sets the number of digits; for ordinary money one is enough.
     """
-    large = F.rint(amount / _LARGE_UNIT)
-    whole = F.rint(amount)
-    return [large, whole - large * _LARGE_UNIT, F.rint((amount - whole) * _FRACTION_UNITS)]
+    digits = max(math.frexp(largest)[1], 0) // _DIGIT_BITS + 1
+    units = [F.rint(amount / _BASE**place) for place in range(digits)]
+    lower_digits = [here - above * _BASE for here, above in pairwise(units)]
+    return [F.rint((amount - units[0]) * _FRACTION_UNITS), *lower_digits, units[-1]]
 
 
-def join_amount(large: Column, whole: Column, fraction: Column) -> Column:
+def join_amount(fraction: Column, *digits: Column) -> Column:
     """Turn totals of the parts that ``split_amount`` gives back into one amount."""
-    return large * _LARGE_UNIT + whole + fraction / _FRACTION_UNITS
+    whole = [digit * _BASE**place for place, digit in enumerate(digits)]
+    return sum(whole, fraction / _FRACTION_UNITS)

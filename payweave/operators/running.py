@@ -17,7 +17,8 @@ from payweave.operators.joins import join_lookup, union_all
 from payweave.session import min_slice_rows
 from payweave.storage.scratch import materialize, materialize_observed
 
-# MAX_SLICES bounds the sample and the two broadcast tables (cuts and offsets) for any input.
+# Bounds the sample and the two broadcast tables, of cuts and of offsets, for any input. Beyond it
+# the slices simply grow.
 MAX_SLICES = 100_000
 _COMFORTABLE_SLICE_ROWS = 5_000_000
 _SAMPLES_PER_SLICE = 32
@@ -152,6 +153,7 @@ def _with_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame | None:
         .where("_slice > 0")
         .groupBy("_key", "_slice")
         .agg(F.min("_place").alias("_place"))
+        .limit(MAX_SLICES)
         .groupBy("_key")
         .agg(F.sort_array(F.collect_list("_place")).alias("_cuts")),
         F.max(F.size("_cuts")).alias("most_cuts"),

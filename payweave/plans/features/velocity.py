@@ -8,7 +8,7 @@ task; so there a payment enters a running total at its timestamp and leaves it o
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payweave.functions.measures import finite, join_amount, row_count, split_amount
@@ -17,14 +17,13 @@ from payweave.operators.joins import union_all, without_nulls
 from payweave.operators.recent import crowded_keys, split_crowded, time_block
 from payweave.operators.running import aggregate_as_of, sum_of
 from payweave.sources.tables import Tables
-from payweave.storage.scratch import materialize
+from payweave.storage.scratch import materialize, materialize_observed
 
 Spans = Mapping[str, timedelta]
 
 PAYER_SPANS = {"1h": timedelta(hours=1), "24h": timedelta(hours=24), "7d": timedelta(days=7)}
 PAYEE_SPANS = {"7d": timedelta(days=7)}
 
-_AMOUNT_PARTS = ("large", "whole", "fraction")
 _ACCOUNT = ["account_id"]
 _ROW = ["arrival_seq", "account_id", "event_time"]
 
@@ -58,7 +57,7 @@ def trailing_totals(
     quiet, busy = split_crowded(placed, crowded)
     parts = [_by_sliding_windows(quiet, spans, count_payers)]
     if busy is not None:
-        parts.append(_by_running_totals(materialize(busy), spans, count_payers))
+        parts.append(_by_running_totals(busy, spans, count_payers))
     unplaced = payments.where(F.isnull(account) | F.isnull("timestamp")).select("arrival_seq")
     return union_all([*parts, unplaced])
 
@@ -77,7 +76,10 @@ def _by_sliding_windows(payments: DataFrame, spans: Spans, count_payers: bool) -
 
 
 def _by_running_totals(payments: DataFrame, spans: Spans, count_payers: bool) -> DataFrame:
-    changes = [_entries_and_exits(payments, spans)]
+    payments, found = materialize_observed(payments, F.max(F.abs("amount")).alias("largest"))
+    split = split_amount(F.col("amount"), found["largest"] or 0.0)
+    amount_parts = {f"part{place}": part for place, part in enumerate(split)}
+    changes = [_entries_and_exits(payments, spans, {"count": F.lit(1), **amount_parts})]
     if count_payers:
         changes += [materialize(_payer_changes(payments, *span)) for span in spans.items()]
     events = union_all(changes)
@@ -91,14 +93,13 @@ def _by_running_totals(payments: DataFrame, spans: Spans, count_payers: bool) ->
         **{name: sum_of(name) for name in events.columns if name not in _ROW},
     )
     for span in spans:
-        parts = [f"{part}_{span}" for part in _AMOUNT_PARTS]
+        parts = [f"{part}_{span}" for part in amount_parts]
         totals = totals.withColumn(f"amount_{span}", join_amount(*map(F.col, parts))).drop(*parts)
     return totals.drop("account_id", "event_time")
 
 
-def _entries_and_exits(payments: DataFrame, spans: Spans) -> DataFrame:
-    """The changes that each payment makes to the count and the amount of every span."""
-    measures = {"count": F.lit(1), **dict(zip(_AMOUNT_PARTS, split_amount(F.col("amount"))))}
+def _entries_and_exits(payments: DataFrame, spans: Spans, measures: dict[str, Column]) -> DataFrame:
+    """The changes that each payment makes to every span's total of each measure."""
     # Step 0 enters all spans; step n leaves the n-th.
     delays = [0, *(length // MICROSECOND for length in spans.values())]
     return (

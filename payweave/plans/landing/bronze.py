@@ -7,11 +7,12 @@ from payweave.functions.measures import row_count
 from payweave.operators.joins import join_lookup, union_all
 from payweave.operators.running import numbered
 from payweave.sources.landing import NOT_BLANK
-from payweave.sources.tables import TABLE_SCHEMAS, Tables, table_columns
+from payweave.sources.tables import TABLE_SCHEMAS, Tables, column_names
 from payweave.storage.scratch import materialize, scratch_path
 from payweave.storage.tables import AppendTable
 
-_SCHEMA = f"{TABLE_SCHEMAS['landing_files']}, line_id bigint, line_text string, arrival_date date"
+_FILE_SCHEMA = TABLE_SCHEMAS["landing_files"]
+_SCHEMA = f"{_FILE_SCHEMA}, line_id bigint, line_text string, arrival_date date"
 _PARTITIONS = ("feed", "arrival_date")
 
 # A file's fingerprint is this many words, each taken from this many hex digits of a SHA-256.
@@ -29,7 +30,7 @@ class BronzeTable:
 
     def files(self) -> DataFrame:
         """One row per landed file."""
-        return self._table.read().where("line_id IS NULL").select(table_columns("landing_files"))
+        return self._table.read().where("line_id IS NULL").select(column_names(_FILE_SCHEMA))
 
     def lines(self) -> DataFrame:
         """Every landed line, blank ones included; one ahead of its file has no file columns."""

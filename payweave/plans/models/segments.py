@@ -44,5 +44,7 @@ def account_segments(spark: SparkSession, tables_dir: str, segments: int = 8) ->
         tol=_SETTLED * math.sqrt(spread["variance"]),
         maxIter=100,
         seed=0,
+        # The block solver fails when there are fewer distinct points than segments.
+        solver="row",
     )
     return clustering.fit(points).transform(points).drop("features")

@@ -6,7 +6,7 @@ A delivery must appear in one step, by a rename or an object upload, and never c
 import re
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payweave.feeds import ACCOUNTS, RISK, Feed, require_columns
@@ -21,7 +21,7 @@ from payweave.sources.csv_feeds import (
     line_no,
     read_csv_feed,
 )
-from payweave.sources.tables import TABLE_SCHEMAS, table_columns
+from payweave.sources.tables import TABLE_SCHEMAS, column_names
 from payweave.storage import files
 from payweave.storage.tables import no_rows
 
@@ -88,12 +88,12 @@ class DataFolder:
         parquet = [path for path in paths if path.endswith(".parquet")]
         csv = [path for path in paths if not path.endswith(".parquet")]
         parts = [no_rows(self.spark, self.schema(feed))]
-        if feed is ACCOUNTS:
-            parts += self._read_parquet(parquet, table_columns("account_snapshots"))
-            parts += [self._read_csv_snapshot(csv)] if csv else []
-        else:
-            parts += self._read_parquet(parquet, list(feed.columns), line_no().alias("line_no"))
-            parts += [read_csv_feed(self.spark, feed, csv, self.dialect)] if csv else []
+        if parquet:
+            parts.append(self._read_parquet(feed, parquet))
+        if csv and feed is ACCOUNTS:
+            parts.append(self._read_csv_snapshot(csv))
+        elif csv:
+            parts.append(read_csv_feed(self.spark, feed, csv, self.dialect))
         return union_all(parts)
 
     def main_risk_file(self) -> DataFrame | None:
@@ -103,15 +103,13 @@ class DataFolder:
             return None
         return read_csv_feed(self.spark, RISK, [path], self.dialect)
 
-    def _read_parquet(self, paths: list[str], names: list[str], *more: Column) -> list[DataFrame]:
-        if not paths:
-            return []
-        rows = self.spark.read.parquet(*map(files.escape_glob, paths))
-        require_columns(rows.columns, names, _delivery_of(paths[0]))
-        for delivery in {_delivery_of(path) for path in paths} - {_delivery_of(paths[0])}:
+    def _read_parquet(self, feed: Feed, paths: list[str]) -> DataFrame:
+        schema = self.schema(feed) if feed is ACCOUNTS else feed.schema
+        for delivery in sorted({_delivery_of(path) for path in paths}):
             columns = self.spark.read.parquet(files.escape_glob(delivery)).columns
-            require_columns(columns, names, delivery)
-        return [rows.select(*names, *more)]
+            require_columns(columns, column_names(schema), delivery)
+        rows = self.spark.read.schema(schema).parquet(*map(files.escape_glob, paths))
+        return rows if feed is ACCOUNTS else rows.withColumn("line_no", line_no())
 
     def _read_csv_snapshot(self, paths: list[str]) -> DataFrame:
         """The newest of the deliveries, read whole even if only some of its parts are new."""

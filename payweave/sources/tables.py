@@ -22,9 +22,9 @@ TABLE_SCHEMAS = {
 }
 
 
-def table_columns(name: str) -> list[str]:
-    """The column names of a raw table, in order."""
-    return [field.split()[0] for field in TABLE_SCHEMAS[name].split(",")]
+def column_names(schema: str) -> list[str]:
+    """The names in a flat schema, in order."""
+    return [field.split()[0] for field in schema.split(",")]
 
 
 class Tables:
@@ -37,8 +37,9 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         """Open a table by name."""
         table = self.spark.read.parquet(f"{escape_glob(self.folder)}/{name}.parquet")
-        require_columns(table.columns, table_columns(name), f"table {name}")
-        return table.select(table_columns(name))
+        required = column_names(TABLE_SCHEMAS[name])
+        require_columns(table.columns, required, f"table {name}")
+        return table.select(required)
 
     @cached_property
     def payments(self) -> DataFrame:

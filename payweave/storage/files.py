@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 
 from payweave.functions.times import EPOCH
 
+# The write option that decides whether a finished folder gets a ``_SUCCESS`` file.
+SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def escape_glob(path: str) -> str:
     """Make a literal path safe to use where a glob pattern is expected."""

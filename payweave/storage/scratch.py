@@ -14,7 +14,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from payweave.functions.measures import row_count
-from payweave.storage.files import OwnFolder, escape_glob
+from payweave.storage.files import SUCCESS_MARKER_OPTION, OwnFolder, escape_glob
 
 _application_folders: dict[str, OwnFolder] = {}
 _scoped_folder: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
@@ -54,7 +54,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return a scan of the written copy."""
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.parquet(path)
+    rows.write.option(SUCCESS_MARKER_OPTION, False).parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 

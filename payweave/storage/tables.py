@@ -70,9 +70,8 @@ class _NumberedWrites:
         number = self.next_number() if number is None else number
         if not self.has(number):
             attempt = f"{self.path}/commit={number:019d}-{uuid4().hex[:8]}"
-            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-                attempt, partitionBy=list(partition_by)
-            )
+            writer = rows.write.option(files.SUCCESS_MARKER_OPTION, True)
+            writer.parquet(attempt, partitionBy=list(partition_by))
         return number
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:

@@ -1,7 +1,8 @@
 """Helpers for writing small tables and comparing results."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -9,8 +10,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from payweave.plans.specs import spec_sql
 from payweave.session import MAX_JOIN_PARTNERS, MIN_SLICE_ROWS
 from payweave.sources.tables import TABLE_SCHEMAS
 
@@ -122,6 +125,28 @@ def assert_matches_sql(result: DataFrame, tables_dir: str, sql: str) -> None:
     assert_rows(actual, rows_of(expected))
 
 
+def compare_with_sql(
+    spark: SparkSession, jobs: Mapping[str, Callable], tables_dir: str
+) -> dict[str, Future]:
+    """Compare each job with its SQL; an outcome's ``result()`` raises if they differ.
+
+    On small tables Spark mostly waits for planning, so several jobs run at once.
+    """
+
+    def compare(job: Callable) -> None:
+        assert_matches_sql(job(spark, tables_dir), tables_dir, spec_sql(job))
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, job) for name, job in jobs.items()}
+
+
+def selected(request: pytest.FixtureRequest, jobs: Mapping[str, Callable]) -> dict[str, Callable]:
+    """The jobs that some test of this session has as its ``name`` parameter."""
+    tests = [item for item in request.session.items if hasattr(item, "callspec")]
+    names = {test.callspec.params.get("name") for test in tests}
+    return {name: job for name, job in jobs.items() if name in names}
+
+
 def area_under_roc(scores: Sequence[float], labels: Sequence[bool]) -> float:
     """The chance that a positive scores above a negative, ties counting half."""
     table = pa.table({"score": scores, "label": labels}).to_pandas()

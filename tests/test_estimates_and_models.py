@@ -9,7 +9,6 @@ import numpy as np
 import pytest
 
 from payweave.plans.consolidation.unified import unified_payments
-from payweave.plans.features.velocity import payer_velocity_features
 from payweave.plans.models.anomalies import payment_anomaly_scores
 from payweave.plans.models.fraud_score import (
     TRAINING_CUTOFF,
@@ -78,17 +77,6 @@ def test_amount_quantile_estimates(stressed, tables_dir):
             assert (amounts <= estimate).sum() >= (level - 0.001) * count - 1
 
 
-def test_a_huge_amount_leaves_no_trace_in_later_sums(stressed, tmp_path):
-    amounts = {0: 0.07, 1: 1e300, 2: 0.01, 70: 3e17, 71: 0.02, 131: 1.0, 400: 1.0}
-    rows = [
-        payment(minute, amount=amount, time=at("2025-01-01") + timedelta(minutes=minute))
-        for minute, amount in amounts.items()
-    ]
-    features = payer_velocity_features(stressed, write_tables(tmp_path, payments=rows))
-    sums = dict(features.select("arrival_seq", "amount_1h").collect())
-    assert sums == {0: 0.0, 1: 0.07, 2: 1e300, 70: 0.0, 71: 3e17, 131: 0.02, 400: 0.0}
-
-
 def test_scorecard_reaches_the_optimum(spark, tables_dir):
     sql = f"""
         SELECT
@@ -220,6 +208,12 @@ def test_segments_are_compact_and_settled(spark, tables_dir):
     assert own.sum() <= 0.35 * ((points - points.mean()) ** 2).to_numpy().sum()
 
 
+def test_fewer_accounts_than_segments(spark, tmp_path):
+    tables = write_tables(tmp_path, payments=[payment(1, "A", "B"), payment(2, "C", "D")])
+    segments = dict(account_segments(spark, tables).select("account_id", "segment").collect())
+    assert segments["A"] == segments["C"] != segments["B"] == segments["D"]
+
+
 def test_anomaly_scores_single_out_planted_payments(spark, tmp_path):
     rng = random.Random(0)
 

@@ -4,14 +4,17 @@ import pytest
 
 from payweave.plans.catalog import batch_jobs
 from payweave.plans.specs import spec_sql
-from tests.support import assert_matches_sql
+from tests.support import STRESS_SETTINGS, compare_with_sql, selected, settings
 
 JOBS = batch_jobs()
-EXACT_JOBS = [name for name, job in JOBS.items() if spec_sql(job)]
+EXACT_JOBS = {name: job for name, job in JOBS.items() if spec_sql(job)}
 
 
-def check(name, spark, tables_dir):
-    assert_matches_sql(JOBS[name](spark, tables_dir), tables_dir, spec_sql(JOBS[name]))
+@pytest.fixture(scope="module", params=["awkward_dir", "sample_dir", "empty_dir"])
+def outcomes(request, spark):
+    tables_dir = request.getfixturevalue(request.param)
+    with settings(spark, STRESS_SETTINGS if request.param == "awkward_dir" else {}):
+        return compare_with_sql(spark, selected(request, EXACT_JOBS), tables_dir)
 
 
 def test_only_estimates_and_models_lack_sql():
@@ -27,15 +30,5 @@ def test_only_estimates_and_models_lack_sql():
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_awkward_tables_with_hot_keys_split(name, stressed, awkward_dir):
-    check(name, stressed, awkward_dir)
-
-
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_realistic_tables(name, spark, sample_dir):
-    check(name, spark, sample_dir)
-
-
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_empty_tables(name, spark, empty_dir):
-    check(name, spark, empty_dir)
+def test_job_matches_its_sql(name, outcomes):
+    outcomes[name].result()

@@ -20,8 +20,9 @@ from payweave.operators.running import (
     running,
     sum_of,
 )
+from payweave.plans.features.velocity import payer_velocity_features
 from payweave.session import MAX_JOIN_PARTNERS
-from tests.support import assert_rows, frame, settings
+from tests.support import assert_rows, at, frame, payment, settings, write_tables
 
 
 def skewed_rows(seed, count, times):
@@ -115,3 +116,16 @@ def test_recent_minimum_is_the_same_paired_or_scanned(stressed, partners, crowde
         probe_rows = frame(stressed, "id bigint, key string, time bigint", probes)
         assert (crowded_keys(event_rows, ["key"], span) is not None) == crowded
         assert_rows(recent_minimum(probe_rows, event_rows, ["key"], span, "id", "value"), expected)
+
+
+@pytest.mark.parametrize("partners", ["1000", "1"], ids=["sliding windows", "running totals"])
+def test_huge_amounts_leave_no_trace_in_later_sums(spark, tmp_path, partners):
+    amounts = {0: 0.07, 1: 1e300, 2: 1e22, 3: 0.01, 70: 3e17, 71: 0.02, 131: 1.0, 400: 1.0}
+    rows = [
+        payment(minute, amount=amount, time=at("2025-01-01") + timedelta(minutes=minute))
+        for minute, amount in amounts.items()
+    ]
+    with settings(spark, {MAX_JOIN_PARTNERS: partners}):
+        features = payer_velocity_features(spark, write_tables(tmp_path, payments=rows))
+    sums = dict(features.select("arrival_seq", "amount_1h").collect())
+    assert sums == {0: 0.0, 1: 0.07, 2: 1e300, 3: 1e300, 70: 0.0, 71: 3e17, 131: 0.02, 400: 0.0}
