@@ -13,7 +13,10 @@ from payweave.functions.measures import row_count
 from payweave.operators.joins import join_lookup, union_all
 from payweave.storage.scratch import materialize, materialize_counted
 
-_HOPS_PER_PRUNING = 8
+# A search drops its spent steps after this many hops, or when a frontier is this large beside them.
+_PRUNE_AFTER_HOPS = 10
+_PRUNE_FROM_SHARE = 0.3
+
 _STEPS_PER_PLAN = 5
 
 
@@ -72,16 +75,18 @@ def breadth_first(
     tail of hops no longer reads the whole graph.
     """
     frontier, size = materialize_counted(seeds)
+    steps, step_count = materialize_counted(steps)
     settled, recent = [], [frontier.withColumn("hops", F.lit(0))]
     hops = 0
     while size:
         reached = union_all(recent)
-        if len(recent) < _HOPS_PER_PRUNING:
-            successors = join_lookup(expand(frontier, steps), reached.select(key), [key], "anti")
-        else:
+        if len(recent) >= _PRUNE_AFTER_HOPS or size >= _PRUNE_FROM_SHARE * step_count:
             settled.append(materialize(reached))
-            steps = materialize(join_lookup(steps, settled[-1].select(key), [key], "anti"))
+            remaining = join_lookup(steps, settled[-1].select(key), [key], "anti")
+            steps, step_count = materialize_counted(remaining)
             successors, recent = expand(frontier, steps), []
+        else:
+            successors = join_lookup(expand(frontier, steps), reached.select(key), [key], "anti")
         frontier, size = materialize_counted(successors)
         hops += 1
         recent.append(frontier.withColumn("hops", F.lit(hops)))

@@ -78,7 +78,7 @@ def recent_minimum(
     quiet_events, busy_events = split_crowded(events, crowded)
     candidates = join_recent(probes, quiet_events, keys, span).select(*probes.columns, value)
     if crowded is not None:
-        busy_probes = materialize(split_crowded(probes, crowded)[1])
+        busy_probes = materialize(near_events(probes, busy_events, keys, span))
         scanned = _block_minima(busy_probes, busy_events, keys, span, row_id, value)
         candidates = candidates.unionByName(scanned)
     return candidates.groupBy(probes.columns).agg(F.min(value).alias(value))

@@ -7,21 +7,14 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from payweave.concurrency import run_together
 from payweave.feeds import FEEDS
 from payweave.operators.enrich import consolidate, unified_columns
-from payweave.operators.lookups import (
-    highest_risk,
-    invalid_flags,
-    last_account_rows,
-    latest_labels,
-    reports_due,
-)
+from payweave.operators.lookups import highest_risk, last_account_rows, latest_labels, reports_due
 from payweave.plans.consolidation.summary import summary_metrics
 from payweave.plans.defaults import PREVIEW_ROWS
-from payweave.reporting import log_rows
+from payweave.reporting import warn_of_invalid_flags
 from payweave.sinks.csv_export import write_unified_csv
 from payweave.sources.csv_feeds import STANDARD_DIALECT, CsvDialect, read_csv_feed
 from payweave.storage.scratch import materialize_counted, materialize_observed
@@ -38,12 +31,6 @@ class ConsolidationRun:
     summary: dict[str, Any]
 
 
-def warn_of_invalid_flags(risk: DataFrame) -> None:
-    """Log the flag values that repair is about to turn into 0, most frequent first."""
-    invalid = invalid_flags(risk).orderBy(F.desc("row_count"), "risk_flag")
-    log_rows(logger, logging.WARNING, "Invalid risk flag, counted as 0", invalid)
-
-
 def run_batch_consolidation(
     spark: SparkSession,
     data_dir: str,

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from payweave.feeds import ACCOUNTS, FRAUD, PAYMENTS, RISK, RISK_BATCH_PREFIX, Feed
 from payweave.operators.joins import join_lookup, union_all
 from payweave.operators.lookups import highest_risk, last_account_rows, latest_labels
-from payweave.plans.consolidation.batch_run import warn_of_invalid_flags
-from payweave.reporting import log_rows
+from payweave.reporting import log_rows, warn_of_invalid_flags
 from payweave.sources.landing import (
     accepted_lines,
     accepted_schema,
@@ -23,8 +22,6 @@ from payweave.sources.tables import Tables
 from payweave.storage.scratch import materialize, scratch_path
 from payweave.storage.tables import AppendTable, VersionedTable
 
-logger = logging.getLogger(__name__)
-
 FILE_REPORT_SCHEMA = (
     "file_id bigint, folder string, file_name string, line_count bigint, accepted boolean, "
     "missing_columns array<string>, bad_line_id bigint, bad_line_reason string"
@@ -53,8 +50,8 @@ def load_files(
     folder = store_dir or scratch_path(spark, "load")
     reports = VersionedTable(spark, f"{folder}/file_report", FILE_REPORT_SCHEMA)
     report = reports.read(reports.publish(_file_report(headers, parsed)))
-    log_rows(logger, logging.INFO, f"Loaded {feed.name} file", report.where("accepted"))
-    log_rows(logger, logging.WARNING, f"Rejected {feed.name} file", report.where("NOT accepted"))
+    log_rows(logging.INFO, f"Loaded {feed.name} file", report.where("accepted"))
+    log_rows(logging.WARNING, f"Rejected {feed.name} file", report.where("NOT accepted"))
     return FileLoad(lines_of(accepted_lines(parsed, feed), report.where("accepted")), report)
 
 
@@ -77,7 +74,7 @@ def load_account_files(
     """Each delivered account file, reduced to the last row of every account in it."""
     rows = _load_feed(Tables(spark, tables_dir), ACCOUNTS, store_dir)
     accounts = last_account_rows(rows, within=["file_id"], order="line_id")
-    log_rows(logger, logging.INFO, "Distinct accounts", accounts.groupBy("file_id").count())
+    log_rows(logging.INFO, "Distinct accounts", accounts.groupBy("file_id").count())
     return accounts
 
 

@@ -38,7 +38,7 @@ def mule_rings(
 def hops_from_confirmed_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many payments downstream of a confirmed risky account each account lies, and of which."""
     tables = Tables(spark, tables_dir)
-    edges = materialize(_transfers(tables.payments).distinct().toDF("src", "account_id"))
+    edges = _transfers(tables.payments).distinct().toDF("src", "account_id")
     confirmed = highest_risk(without_nulls(tables.risk_feed, "account_id")).where(
         F.col("risk_flag") == CONFIRMED
     )
@@ -105,7 +105,7 @@ def fraud_money_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
         return recent_minimum(steps, traced, payer, ONWARD_SPAN, "arrival_seq", "origin_seq")
 
     # Most payments follow no credit at all, so the hops need not read them again and again.
-    followers = materialize(near_events(payments, credits(payments), payer, ONWARD_SPAN))
+    followers = near_events(payments, credits(payments), payer, ONWARD_SPAN)
     origins = join_lookup(payments, reported_ids(tables.fraud_reports), ["payment_id"], "semi")
     seeds = origins.withColumn("origin_seq", F.col("arrival_seq"))
     reached = breadth_first(seeds, followers, "arrival_seq", onward)

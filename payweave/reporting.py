@@ -3,11 +3,16 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from payweave.operators.lookups import invalid_flags
+
+logger = logging.getLogger(__name__)
 
 MAX_LOGGED_ROWS = 100
 
 
-def log_rows(logger: logging.Logger, level: int, title: str, rows: DataFrame) -> None:
+def log_rows(level: int, title: str, rows: DataFrame) -> None:
     """Log a line per row, and a note if there are more than fit. Free if the level is off."""
     if not logger.isEnabledFor(level):
         return
@@ -16,3 +21,9 @@ def log_rows(logger: logging.Logger, level: int, title: str, rows: DataFrame) ->
         logger.log(level, "%s: %s", title, row.asDict())
     if len(shown) > MAX_LOGGED_ROWS:
         logger.log(level, "%s: further cases are not logged", title)
+
+
+def warn_of_invalid_flags(risk: DataFrame) -> None:
+    """Log the flag values that repair is about to turn into 0, most frequent first."""
+    invalid = invalid_flags(risk).orderBy(F.desc("row_count"), "risk_flag")
+    log_rows(logging.WARNING, "Invalid risk flag, counted as 0", invalid)

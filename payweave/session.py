@@ -1,5 +1,8 @@
 """The Spark settings that the jobs are designed for, and the library's own tuning settings."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -9,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     # Skew is measured in compressed bytes, and the rows of a hot key compress unusually well.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96m",
+    # Where a lookup's partitions measure small, hash them and spare the payments a sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Above 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every column expression makes plans slow to build.
@@ -25,6 +30,22 @@ def session_builder(app_name: str = "payweave") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the duration of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def min_slice_rows(spark: SparkSession) -> int:
     """The number of rows below which a group is not worth spreading over several tasks."""
     return int(spark.conf.get(MIN_SLICE_ROWS, "250000"))

@@ -51,8 +51,11 @@ def modified_at(spark: SparkSession, path: str) -> datetime:
 def first_line(spark: SparkSession, path: str) -> str:
     """The first non-empty line of a UTF-8 file, read without a Spark job; empty if it has none."""
     system, location = _locate(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = None if path.endswith(".csv") else codecs(system.getConf()).getCodec(location)
+    stream = codec.createInputStream(system.open(location)) if codec else system.open(location)
     java_io = spark._jvm.java.io
-    reader = java_io.BufferedReader(java_io.InputStreamReader(system.open(location), "UTF-8"))
+    reader = java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8"))
     try:
         while (line := reader.readLine()) == "":
             pass

@@ -36,6 +36,7 @@ class ServingBatches(StreamJob):
     """Unified rows in quarter-hour batches, with the context that was known when each batch closed.
 
     The account, risk and report tables in ``tables_dir`` are opened anew for every micro-batch.
+    Start the job with ``every="15 minutes"``, which Spark aligns with the clock's quarter hours.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, tables_dir: str):

@@ -4,9 +4,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from payweave.session import session_builder
+from payweave.session import session_builder, settings
 from tests.awkward_tables import awkward_tables
-from tests.support import STRESS_SETTINGS, settings, write_tables
+from tests.support import STRESS_SETTINGS, write_tables
 
 
 @pytest.fixture(scope="session")

@@ -1,19 +1,23 @@
 """The batch run from CSV feeds to the CSV export."""
 
+import gzip
+from itertools import product
+
 import pytest
 from pyspark.errors import PySparkException
 
-from payweave.feeds import ACCOUNTS, RISK, AbsentFeedError, MissingColumnsError
+from payweave.feeds import ACCOUNTS, CONTEXT_COLUMNS, RISK, AbsentFeedError, MissingColumnsError
 from payweave.operators.enrich import consolidate
-from payweave.operators.lookups import highest_risk, last_account_rows
+from payweave.operators.lookups import FLAG_SCHEMA, LABEL_SCHEMA, highest_risk, last_account_rows
 from payweave.plans.consolidation.batch_run import run_batch_consolidation
 from payweave.plans.consolidation.export import unified_csv_export
 from payweave.plans.consolidation.unified import batch_lookups
+from payweave.session import settings
 from payweave.sinks.csv_export import export_unless_empty
 from payweave.sources.csv_feeds import CsvDialect, read_csv_feed, risk_paths
-from payweave.sources.tables import Tables
+from payweave.sources.tables import TABLE_SCHEMAS, Tables
 from tests.edge_feeds import EXPORT_RECORDS, FEEDS, exported_records
-from tests.support import assert_rows, at, frame, settings, write_files
+from tests.support import assert_rows, at, frame, payment, write_files
 
 PAYMENT_HEADER = FEEDS["payment_transactions"].splitlines()[0] + "\n"
 
@@ -116,6 +120,13 @@ def test_the_last_row_wins_across_the_splits_of_a_file(spark, tmp_path):
         assert_rows(last_account_rows(rows), [("A", at("2000-01-01"))])
 
 
+def test_part_files_may_be_compressed_and_differ_in_layout(spark, tmp_path):
+    (tmp_path / "part-1.csv.gz").write_bytes(gzip.compress(b"opening_date,account_id\n,A\n,B\n"))
+    write_files(tmp_path, **{"part-2": "account_id,opening_date\nA,2024-01-01\n"})
+    accounts = last_account_rows(read_csv_feed(spark, ACCOUNTS, [str(tmp_path)]))
+    assert_rows(accounts, [("A", at("2024-01-01")), ("B", None)])
+
+
 def test_another_time_format_and_short_lines(spark, tmp_path):
     write_files(tmp_path, accounts="account_id,opening_date\nA,02/03/2024\nB,2024-01-01\nC\n")
     rows = read_csv_feed(spark, ACCOUNTS, [str(tmp_path)], CsvDialect(time_format="dd/MM/yyyy"))
@@ -144,6 +155,24 @@ def test_absent_feeds_must_be_allowed(spark, empty_dir):
         consolidate(tables.payments, None, batch_lookups(tables)[1], None)
 
 
+@pytest.mark.parametrize("present", list(product([True, False], repeat=3)), ids=str)
+def test_each_absent_feed_affects_only_its_own_columns(spark, present):
+    day = at("2024-01-01")
+    lookups = [
+        frame(spark, ACCOUNTS.schema, [("A", day)]),
+        frame(spark, FLAG_SCHEMA, [("B", 2)]),
+        frame(spark, LABEL_SCHEMA, [("P1", "mule", day, True)]),
+    ]
+    payments = frame(spark, TABLE_SCHEMAS["payments"], [payment(1)])
+    given = [lookup if is_present else None for lookup, is_present in zip(lookups, present)]
+    dates = (day, None) if present[0] else (None, None)
+    flags = (0, 2) if present[1] else (0, 0)
+    label = (True, "mule", day) if present[2] else (False, None, None)
+    unified = consolidate(payments, *given, allow_absent=True)
+    assert unified.dtypes[-7:] == list(CONTEXT_COLUMNS.items())
+    assert_rows(unified.select(*CONTEXT_COLUMNS), [dates + flags + label])
+
+
 def test_a_raw_table_must_have_its_columns(spark, tmp_path):
     frame(spark, "account_id string", []).write.parquet(str(tmp_path / "accounts.parquet"))
     with pytest.raises(MissingColumnsError, match="line_no, opening_date"):

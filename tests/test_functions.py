@@ -21,7 +21,8 @@ from payweave.functions.parsing import (
     year_first,
 )
 from payweave.functions.times import EPOCH, MICROSECOND, epoch_micros, period_start, week_start
-from tests.support import at, frame, settings
+from payweave.session import settings
+from tests.support import at, frame
 
 
 def evaluate(spark, function, kind, values):

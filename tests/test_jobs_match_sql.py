@@ -4,7 +4,8 @@ import pytest
 
 from payweave.plans.catalog import batch_jobs
 from payweave.plans.specs import spec_sql
-from tests.support import STRESS_SETTINGS, compare_with_sql, selected, settings
+from payweave.session import settings
+from tests.support import STRESS_SETTINGS, compare_with_sql, selected
 
 JOBS = batch_jobs()
 EXACT_JOBS = {name: job for name, job in JOBS.items() if spec_sql(job)}

@@ -9,7 +9,7 @@ from payweave.operators.lookups import highest_risk
 from payweave.plans.consolidation.summary import fraud_rate
 from payweave.plans.consolidation.unified import unified_payments
 from payweave.plans.reports.fraud import top_fraud_payees
-from tests.support import settings
+from payweave.session import settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 

@@ -21,8 +21,8 @@ from payweave.operators.running import (
     sum_of,
 )
 from payweave.plans.features.velocity import payer_velocity_features
-from payweave.session import MAX_JOIN_PARTNERS
-from tests.support import assert_rows, at, frame, payment, settings, write_tables
+from payweave.session import MAX_JOIN_PARTNERS, settings
+from tests.support import assert_rows, at, frame, payment, write_tables
 
 
 def skewed_rows(seed, count, times):
