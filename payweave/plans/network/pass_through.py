@@ -16,7 +16,7 @@ from payweave.operators.joins import join_lookup
 from payweave.operators.recent import crowded_keys, join_recent, split_crowded
 from payweave.operators.running import aggregate_as_of, max_of, numbered
 from payweave.sources.tables import Tables
-from payweave.storage.scratch import materialize_observed
+from payweave.storage.scratch import materialize, materialize_observed
 
 SPAN = timedelta(hours=24)
 MIN_SHARE = 0.9
@@ -68,62 +68,65 @@ def pass_through_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _funding_candidates(outgoing: DataFrame, incoming: DataFrame) -> DataFrame:
     """Funding pairs, among them each outgoing payment's latest in every band."""
     crowded = crowded_keys(incoming, _BAND, SPAN)
-    quiet, busy = split_crowded(incoming, crowded)
-    pairs = join_recent(outgoing, quiet, _BAND, SPAN).where(_funds("in_amount")).select(_MATCH)
-    if busy is None:
+    quiet_out, busy_out = split_crowded(outgoing, crowded)
+    quiet_in, busy_in = split_crowded(incoming, crowded)
+    pairs = join_recent(quiet_out, quiet_in, _BAND, SPAN).where(_funds("in_amount")).select(_MATCH)
+    if crowded is None:
         return pairs
-    return pairs.unionByName(_search_latest(split_crowded(outgoing, crowded)[1], busy))
+    return pairs.unionByName(_search_latest(materialize(busy_out), materialize(busy_in)))
 
 
 def _search_latest(outgoing: DataFrame, incoming: DataFrame) -> DataFrame:
     """Each outgoing payment's latest funding in a band, in a logarithmic number of steps.
 
     A band's incoming payments are numbered in time order and grouped into runs of 16, runs of runs
-    and so on. A payment goes down these levels, keeping the latest run that lies wholly before it
-    and holds a funding amount. At each level it looks at the parts of that run and of its own.
+    and so on. Most payments find their funding in their own lowest run. The others go down from the
+    top, keeping the latest run that lies wholly before them and holds a funding amount.
     """
     ranked, most = materialize_observed(
         numbered(incoming, _BAND, ["event_time", "in_seq"], "rank"), F.max("rank").alias("rank")
     )
-    arrivals = ranked.selectExpr(
-        *_BAND, "event_time AS time", "in_seq AS out_seq", "rank + 1 AS next_rank"
-    )
-    searches = aggregate_as_of(
+    placed = aggregate_as_of(
         outgoing,
-        arrivals,
+        ranked.selectExpr(*_BAND, "event_time AS time", "in_seq AS out_seq", "rank"),
         keys=_BAND,
         time="time",
-        row_id="out_seq",
         inclusive=False,
-        own_rank=max_of("next_rank"),
-    ).where("own_rank IS NOT NULL")
-    identity = searches.columns
-    searches = searches.withColumn("found", F.lit(None).cast("bigint"))
-
+        row_id="out_seq",
+        last_rank=max_of("rank"),
+    )
+    searches = placed.where("last_rank IS NOT NULL").withColumn("found", F.lit(None).cast("bigint"))
+    nearby = materialize(_search_level(searches, ranked, 0))
+    distant = nearby.where("found IS NULL")
     for shift in reversed(range(0, (most["rank"] + 1).bit_length(), _FANOUT_BITS)):
-        runs = (
-            ranked.groupBy(*_BAND, F.shiftright("rank", shift).alias("run"))
-            .agg(F.min("in_amount").alias("least"), F.max("in_amount").alias("greatest"))
-            .withColumn("parent", F.shiftright("run", _FANOUT_BITS))
-        )
-        parents = F.array_compact(F.array("found", F.shiftright("own_rank", shift + _FANOUT_BITS)))
-        earlier = F.col("run") < F.shiftright("own_rank", shift)
-        searches = (
-            join_lookup(
-                searches.withColumn("parent", F.explode(parents)),
-                runs,
-                [*_BAND, "parent"],
-                condition=earlier & (_funds("least") | _funds("greatest")),
-            )
-            .groupBy(identity)
-            .agg(F.max("run").alias("found"))
-        )
+        distant = _search_level(distant, ranked, shift)
 
+    found = nearby.unionByName(distant).withColumnRenamed("found", "rank").where("rank IS NOT NULL")
     recent = F.col("time") - F.col("event_time") <= SPAN // MICROSECOND
-    found = searches.withColumnRenamed("found", "rank")
     return join_lookup(found, ranked, [*_BAND, "rank"], "inner", condition=recent).select(_MATCH)
 
 
+def _search_level(searches: DataFrame, ranked: DataFrame, shift: int) -> DataFrame:
+    """Set ``found`` to the best run of ``2**shift`` ranks.
+
+    The candidates are the parts of the run found one level up, and of the payment's own run there.
+    """
+    runs = (
+        ranked.groupBy(*_BAND, F.shiftright("rank", shift).alias("run"))
+        .agg(F.min("in_amount").alias("least"), F.max("in_amount").alias("greatest"))
+        .withColumn("parent", F.shiftright("run", _FANOUT_BITS))
+    )
+    own_run = F.shiftright(F.col("last_rank") + 1, shift)
+    parents = F.explode(F.array("found", F.shiftright(own_run, _FANOUT_BITS)))
+    visits = searches.withColumn("parent", parents).where("parent IS NOT NULL")
+    holds_funding = (F.col("run") < own_run) & (_funds("least") | _funds("greatest"))
+    return (
+        join_lookup(visits, runs, [*_BAND, "parent"], condition=holds_funding)
+        .groupBy(searches.drop("found").columns)
+        .agg(F.max("run").alias("found"))
+    )
+
+
 def _funds(in_amount: str) -> Column:
     return F.col("out_amount").between(F.col(in_amount) * MIN_SHARE, F.col(in_amount))
 
