@@ -14,7 +14,7 @@ from payweave.operators.enrich import consolidate, unified_columns
 from payweave.operators.lookups import highest_risk, last_account_rows, latest_labels, reports_due
 from payweave.plans.consolidation.summary import summary_metrics
 from payweave.plans.defaults import PREVIEW_ROWS
-from payweave.reporting import warn_of_invalid_flags
+from payweave.reporting import log_rows, warn_of_invalid_flags
 from payweave.sinks.csv_export import write_unified_csv
 from payweave.sources.csv_feeds import STANDARD_DIALECT, CsvDialect, read_csv_feed
 from payweave.storage.scratch import materialize_counted, materialize_observed
@@ -57,6 +57,10 @@ def run_batch_consolidation(
     lookups, sizes = zip(
         *run_together(spark, *(partial(materialize_counted, rows) for rows in reduced.values()))
     )
+    _, flags, labels = lookups
+    log_rows(logging.INFO, "Accounts per risk flag", flags.groupBy("risk_flag").count())
+    log_rows(logging.INFO, "Reported payments per type", labels.groupBy("fraud_type").count())
+
     unified, figures = materialize_observed(
         consolidate(payments if ordered else payments.drop("line_no"), *lookups), *summary_metrics()
     )

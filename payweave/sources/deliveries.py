@@ -40,8 +40,8 @@ def read_table_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Spark insists on an existing folder unless the path is a pattern.
-    folder, _, name = files.escape_glob(inbox.rstrip("/")).rpartition("/")
-    return reader.parquet(f"{folder or '.'}/{{{name}}}")
+    folder, slash, name = files.escape_glob(inbox.rstrip("/")).rpartition("/")
+    return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 
 class DataFolder:

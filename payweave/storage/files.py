@@ -14,7 +14,7 @@ SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 def escape_glob(path: str) -> str:
     """Make a literal path safe to use where a glob pattern is expected."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:

@@ -21,7 +21,7 @@ def local_path(rows) -> Path:
 
 
 def test_a_repeated_append_adds_nothing(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path / "odd [name]"), SCHEMA)
+    table = AppendTable(spark, str(tmp_path / "odd, [name]"), SCHEMA)
     assert_rows(table.read(), [])
     for number, value in [(0, 1), (1, 2), (1, 3)]:
         table.append(frame(spark, SCHEMA, [("a", value)]), number)

@@ -39,7 +39,7 @@ from tests.support import (
 
 def deliver(spark, folder: Path, table: str, rows):
     """Add a file, with its columns reversed, to a table's inbox and return the inbox's stream."""
-    inbox = folder / "inbox" / table
+    inbox = folder / f"{table}, [inbox]"
     inbox.mkdir(parents=True, exist_ok=True)
     data = arrow_table(TABLE_SCHEMAS[table], rows)
     path = inbox / f"{len(list(inbox.iterdir()))}.parquet"
