@@ -1,7 +1,7 @@
 """Score payments by how unusual they are for their accounts, without any labels.
 
-Each signal is a surprise on a log scale, so the signals add up. An account is judged by its other
-payments, never by the one being scored, and one with few payments mostly by everybody's.
+Each signal is a surprise on a log scale, so the signals add up. What is usual for an account comes
+from its other payments, never from the one being scored, and mostly from everybody's if it has few.
 """
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession

@@ -17,15 +17,16 @@ BASELINE_DAYS = 7
 
 
 def feed_volume_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each feed's rows per calendar day, judged against the median of its last seven active days.
+    """Each feed's rows per calendar day, set against the median of its last seven active days.
 
     A day is ``low`` below half that baseline, ``high`` above twice it, and ``silent`` without rows.
     """
     tables = Tables(spark, tables_dir)
-    active_days = union_all(
+    arrivals = union_all(
         tables.read(feed).select(F.lit(feed).alias("feed"), F.to_date("received_at").alias("day"))
         for feed in ("payments", "risk_batches", "fraud_reports")
-    ).groupBy("feed", "day").count()
+    )
+    active_days = arrivals.groupBy("feed", "day").count()
 
     in_order = Window.partitionBy("feed").orderBy("day")
     latest_counts = F.collect_list("count").over(in_order.rowsBetween(1 - BASELINE_DAYS, 0))
