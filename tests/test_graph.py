@@ -41,7 +41,8 @@ def test_search_follows_a_cycle_to_its_end(spark):
         return steps.join(frontier.toDF("src"), "src").select("node").distinct()
 
     edges = [(node, node + 1) for node in range(11)] + [(11, 0), (9, 3), (10, 9)]
-    steps = frame(spark, "src bigint, node bigint", edges)
+    unreachable = [(node, node + 1) for node in range(100, 200)]
+    steps = frame(spark, "src bigint, node bigint", edges + unreachable)
     reached = breadth_first(frame(spark, "node bigint", [(0,)]), steps, "node", successors)
     assert_rows(reached, [(node, node) for node in range(12)])
 

@@ -57,6 +57,16 @@ def test_a_funding_is_found_behind_many_near_misses(spark, tmp_path):
     assert_rows(found.select("out_seq", "in_seq"), [(3, 2), (4, 1)])
 
 
+def test_money_is_traced_to_the_end_of_a_long_chain(spark, tmp_path):
+    chain = [payment(hop, f"A{hop}", f"A{hop + 1}", time=after(24 * hop)) for hop in range(12)]
+    too_late = payment(12, "A12", "A13", time=after(24 * 12, 1))
+    tables = write_tables(
+        tmp_path, payments=[*chain, too_late], fraud_reports=[("P0", None, None, START)]
+    )
+    traced = fraud_money_trace(spark, tables).select("arrival_seq", "hops", "origin_seq")
+    assert_rows(traced, [(hop, hop, 0) for hop in range(12)])
+
+
 def test_a_round_trip_may_take_exactly_three_days(spark, tmp_path):
     rows = [
         payment(1, "A", "B", time=after(0, -1)),
