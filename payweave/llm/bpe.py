@@ -5,6 +5,7 @@ import os
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -15,12 +16,16 @@ from payweave.llm.documents import text_bytes
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
+# A code point that no decoded text holds. It stands between texts that are split in one call.
+_BREAK = "\ud800"
 # How byte-level tokenizers cut a text into words. No merge crosses a word's edge.
-_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_WORD = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}\ud800]+|\s+(?![^\s\ud800])|\s+"
+)
 # The bytes with which a white-space character can begin in UTF-8.
 _SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 
-_NO_MERGE = np.iinfo(np.int32).max
+_NO_MERGE = np.iinfo(np.uint32).max
 _ID = np.dtype("<i4")
 _CACHE_BYTES = 96 << 20
 _CACHE_ENTRY_OVERHEAD = 130
@@ -70,13 +75,12 @@ class Vocabulary:
 
         self._byte_ids = np.array([ids[symbol] for symbol in symbols], _ID)
         self._merged_ids = np.array([ids[left + right] for left, right in merges], _ID)
-        pairs = np.array([ids[left] << 32 | ids[right] for left, right in merges], np.int64)
-        self._pair_ranks = np.argsort(pairs).astype(np.int32)
-        self._pairs = pairs[self._pair_ranks]
+        self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in merges], "int64")
 
         self._specials = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
         names = sorted((name.decode() for name in self._specials), key=len, reverse=True)
-        self._special_names = regex.compile(f"({'|'.join(map(regex.escape, names)) or '(?!)'})")
+        self._special = regex.compile("|".join(map(regex.escape, names)) or "(?!)")
+        self._word = regex.compile(f"{self._special.pattern}|{_WORD}")
         self._opens_word = np.ones(256, bool)
         self._opens_word[[*_SPACE_LEADS, *(name[0] for name in self._specials)]] = False
 
@@ -128,7 +132,7 @@ class Vocabulary:
 
     def _chunk_ids(self, chunks: list[bytes]) -> list[bytes]:
         """The ids of each chunk, packed into bytes."""
-        words = [word for chunk in chunks for word in self._words(chunk)]
+        words = self._words(chunks)
         word_offsets = offsets_of(np.fromiter(map(len, words), np.int64))
         id_at = self._merge(np.frombuffer(b"".join(words), np.uint8), word_offsets)
         for number, word in enumerate(words):
@@ -140,13 +144,10 @@ class Vocabulary:
         packed = cut_bytes(id_at[bounds], np.searchsorted(bounds, chunk_offsets) * _ID.itemsize)
         return packed.to_numpy(zero_copy_only=False).tolist()
 
-    def _words(self, chunk: bytes) -> list[bytes]:
-        parts = self._special_names.split(chunk.decode(errors="surrogateescape"))
-        return [
-            word.encode(errors="surrogateescape")
-            for number, part in enumerate(parts)
-            for word in ([part] if number % 2 else _WORD.findall(part))
-        ]
+    def _words(self, chunks: list[bytes]) -> list[bytes]:
+        text = _BREAK.join([chunk.decode("utf-8", "surrogateescape") for chunk in chunks])
+        text = self._special.sub(lambda match: f"{_BREAK}{match[0]}{_BREAK}", text)
+        return [word.encode("utf-8", "surrogateescape") for word in self._word.findall(text)]
 
     def _merge(self, data: np.ndarray, word_offsets: np.ndarray) -> np.ndarray:
         """For each byte of some words, the id of the token that begins there, or else -1.
@@ -159,7 +160,7 @@ class Vocabulary:
         bounds, parts = np.arange(len(data)), self._byte_ids[data]
         ends_word = np.zeros(len(data), bool)
         ends_word[word_offsets[1:] - 1] = True
-        ranks, stale = np.empty(len(data), np.int32), bounds
+        ranks, stale = np.empty(len(data), np.uint32), bounds
         while len(parts):
             fresh = self._rank(parts[stale], parts[(stale + 1) % len(parts)])
             ranks[stale] = np.where(ends_word[stale], _NO_MERGE, fresh)
@@ -171,16 +172,15 @@ class Vocabulary:
             at = _without_overlaps(np.flatnonzero(stays & (ranks == least)))
             parts[at], ends_word[at] = self._merged_ids[ranks[at]], ends_word[at + 1]
             stays[at + 1] = False
-            merged_bounds = bounds[at]
-            bounds, parts, ranks, ends_word = (a[stays] for a in (bounds, parts, ranks, ends_word))
-            merged = np.searchsorted(bounds, merged_bounds)
+            kept = np.flatnonzero(stays)
+            bounds, parts, ranks, ends_word = (a[kept] for a in (bounds, parts, ranks, ends_word))
+            merged = np.searchsorted(kept, at)
             stale = np.concatenate([merged - 1, merged])
         return id_at
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pairs = left.astype(np.int64) << 32 | right
-        at = np.searchsorted(self._pairs, pairs) % len(self._pairs)
-        return np.where(self._pairs[at] == pairs, self._pair_ranks[at], _NO_MERGE)
+        ranks = self._pairs.get_indexer(left.astype(np.int64) << 32 | right)
+        return np.where(ranks < 0, _NO_MERGE, ranks)
 
 
 def _without_overlaps(places: np.ndarray) -> np.ndarray:

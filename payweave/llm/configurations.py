@@ -8,18 +8,20 @@ capacity alone, not on the number of pieces.
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Mapping
+from itertools import compress
 
 import numpy as np
 
 Configuration = tuple[int, ...]
 
-_PRICING_STEPS = 40
-_UPDATES_PER_PRICING = 100
-_PRICE_RATE = 0.05
-_USAGE_RATE = 12.0
-# A configuration enters at the first share of its scarcest length, and leaves below the second.
-_ENTRY_SHARE, _EXIT_SHARE = 1e-2, 1e-4
-_ROUND_UP_FROM = (0.1, 0.3, 0.5, 0.7, 0.9, 1.0)
+# One pricing step per entry: how sharply the use of a configuration answers to its worth.
+_SHARPNESS = np.geomspace(5, 50, 40)
+_UPDATES_PER_PRICING = 40
+# The part of each price correction that lasts. The rest acts once and damps oscillation.
+_LASTING_SHARE = 0.07
+# The use at which a configuration enters, and its least use, as shares of the most it can have.
+_ENTRY_SHARE, _IDLE_SHARE = 3e-3, 1e-4
+_ROUND_UP_FROM = (0.25, 0.5, 0.75, 1.0)
 
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> dict[Configuration, int]:
@@ -43,17 +45,17 @@ def solve_relaxation(histogram: Mapping[int, int], capacity: int) -> dict[Config
     demand = np.zeros(capacity + 1)
     demand[list(histogram)] = list(histogram.values())
     prices = np.where(demand > 0, np.arange(capacity + 1) / capacity, 0)
-    usage = {(n,) * (capacity // n): histogram[n] / (capacity // n) for n in sorted(histogram)}
-    for _ in range(_PRICING_STEPS):
-        usage = {c: x for c, x in usage.items() if x > _EXIT_SHARE * _scarcity(c, histogram)}
-        for configuration in _profitable_configurations(prices):
-            usage.setdefault(configuration, _ENTRY_SHARE * _scarcity(configuration, histogram))
-        usage, prices = _reweighted(usage, prices, demand)
-    return usage
 
+    def entering(configurations: list[Configuration], share: float) -> dict[Configuration, float]:
+        return {c: share * min(map(histogram.get, c)) / len(c) for c in configurations}
 
-def _scarcity(configuration: Configuration, histogram: Mapping[int, int]) -> float:
-    return min(map(histogram.get, configuration)) / len(configuration)
+    # The start: each length on its own, and with the few long partners that convex prices favour.
+    usage = entering([(length,) * (capacity // length) for length in sorted(histogram)], 0.1)
+    usage |= entering(_profitable_configurations(3 * prices**1.05), 1.0)
+    for sharpness in _SHARPNESS:
+        usage = entering(_profitable_configurations(prices), _ENTRY_SHARE) | usage
+        usage, prices = _reweighted(usage, prices, demand, sharpness)
+    return _reweighted(usage, prices, demand, _SHARPNESS[-1])[0]
 
 
 def _profitable_configurations(prices: np.ndarray) -> list[Configuration]:
@@ -77,20 +79,27 @@ def _profitable_configurations(prices: np.ndarray) -> list[Configuration]:
 
 
 def _reweighted(
-    usage: dict[Configuration, float], prices: np.ndarray, demand: np.ndarray
+    usage: dict[Configuration, float], prices: np.ndarray, demand: np.ndarray, sharpness: float
 ) -> tuple[dict[Configuration, float], np.ndarray]:
+    """Uses and prices after some updates, without the configurations that are idle and too cheap."""
     entries = [(at, n, c.count(n)) for at, c in enumerate(usage) for n in set(c)]
     owners, lengths, copies = np.array(entries).T.copy()
     amounts = np.array(list(usage.values()))
-    least_prices = np.where(demand > 0, 1e-3 * np.arange(len(demand)) / len(demand), 0)
+    firsts = np.flatnonzero(np.diff(owners, prepend=-1))
+    most = np.minimum.reduceat(demand[lengths] / copies, firsts)
+    # No piece can be much dearer than its share of a sequence that holds only its like.
+    ceiling = 1.02 * (demand > 0) / ((len(demand) - 1) // np.arange(len(demand)).clip(1))
     for _ in range(_UPDATES_PER_PRICING):
         covered = np.bincount(lengths, copies * amounts[owners], len(demand))
-        factors = np.exp(_PRICE_RATE * np.clip(1 - covered / np.maximum(demand, 1), -1, 1))
-        prices = np.maximum(prices * factors, least_prices)
-        # Answering the prices of one step ahead damps the oscillation between the two sides.
-        worth = np.bincount(owners, copies * (prices * factors)[lengths])
-        amounts *= np.exp(np.clip(_USAGE_RATE * (worth - 1), -0.5, 0.5))
-    return dict(zip(usage, amounts.tolist())), prices
+        shortage = np.log((demand + 1e-9) / (covered + 1e-9)).clip(-2, 2)
+        correction = np.exp(shortage / sharpness)
+        worth = np.bincount(owners, copies * (prices * correction)[lengths])
+        prices = np.clip(prices * correction**_LASTING_SHARE, ceiling / 100, ceiling)
+        growth = np.exp(sharpness * (worth - 1))
+        amounts = np.clip(amounts * growth, _IDLE_SHARE * most, 2 * most)
+    single_length = np.bincount(owners) == 1
+    stays = (amounts > 2 * _IDLE_SHARE * most) | (growth > 0.75) | single_length
+    return dict(compress(zip(usage, amounts.tolist()), stays)), prices
 
 
 def _rounded(
