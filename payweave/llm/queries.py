@@ -6,7 +6,18 @@ A query takes the folder that holds ``documents.parquet`` or ``embeddings.parque
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payweave.llm import bpe, packing, secrets, sharding
+from payweave.llm import (
+    bpe,
+    embeddings,
+    language,
+    licenses,
+    packing,
+    quality,
+    secrets,
+    sharding,
+    simhash,
+    substrings,
+)
 from payweave.llm.documents import text_bytes
 from payweave.storage.scratch import materialize
 
@@ -71,3 +82,67 @@ def packing_layout(docs: DataFrame) -> DataFrame:
     pieces = packing.cut_pieces(docs, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
     digests = pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
     return packing.place_pieces(digests, SEQUENCE_TOKENS)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier one has."""
+    return substrings.find_repeated_passages(read_documents(spark, tables_dir)).select(
+        "doc_id",
+        F.col("deduped_text").alias("text"),
+        F.size("passages").cast("long").alias("n_passages"),
+        "removed_words",
+        "passages",
+    )
+
+
+def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's links and group among those of its label, at a cosine of 0.98 or more."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    return embeddings.near_duplicate_vectors(vectors, min_cosine=0.98)
+
+
+def simhash_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's fingerprint of 3-word shingles, and its group at up to 3 differing bits."""
+    docs = read_documents(spark, tables_dir)
+    groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_distance=3)
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's language, by a model that never saw the ``held_out`` quarter of them."""
+    docs = read_documents(spark, tables_dir)
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
+    model = language.fit_language_model(docs.where(fold != 2))
+    return language.identify_languages(docs, model).select(
+        "doc_id", fold.eqNullSafe(2).alias("held_out"), "lang_pred", "score"
+    )
+
+
+def license_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's licences and their terms, with the places of the four base phrases."""
+    base = F.filter("notices", lambda notice: notice["phrase"].isin(*licenses.BASE_PHRASES))
+    return licenses.scan_licenses(read_documents(spark, tables_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["word"]).alias("first_word"),
+        F.array_max(base["word"]).alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(base["label"])), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+        "terms",
+    )
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality. Texts that are very short or mostly repeats fail in any case."""
+    docs = read_documents(spark, tables_dir)
+    signals = materialize(quality.with_signals(docs).select("doc_id", *quality.SIGNALS))
+    base_failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
+    return quality.with_quality(signals, quality.fit_label_model(signals)).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        base_failed.alias("base_failed"),
+        (~base_failed & F.col("kept")).alias("kept"),
+        "quality",
+    )
