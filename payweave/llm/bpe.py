@@ -2,6 +2,9 @@
 
 import json
 import os
+import sys
+import unicodedata
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -10,6 +13,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from payweave.llm.batches import cut_bytes, flat_bytes, offsets_of, with_batch_columns
 from payweave.llm.documents import text_bytes
@@ -81,6 +85,7 @@ class Vocabulary:
         names = sorted((name.decode() for name in self._specials), key=len, reverse=True)
         self._special = regex.compile("|".join(map(regex.escape, names)) or "(?!)")
         self._word = regex.compile(f"{self._special.pattern}|{_WORD}")
+        self._stand_ins = _stand_ins_for_new_letters()
         self._opens_word = np.ones(256, bool)
         self._opens_word[[*_SPACE_LEADS, *(name[0] for name in self._specials)]] = False
 
@@ -102,6 +107,7 @@ class Vocabulary:
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut[spaces] = self._opens_word[data[spaces + 1]]
+        is_cut[text_offsets - 1] = False
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = cut_bytes(data, cuts).dictionary_encode()
@@ -134,7 +140,7 @@ class Vocabulary:
         """The ids of each chunk, packed into bytes."""
         words = self._words(chunks)
         word_offsets = offsets_of(np.fromiter(map(len, words), np.int64))
-        id_at = self._merge(np.frombuffer(b"".join(words), np.uint8), word_offsets)
+        id_at = self._merge(np.frombuffer(b"".join(chunks), np.uint8), word_offsets)
         for number, word in enumerate(words):
             if word in self._specials:
                 id_at[word_offsets[number] : word_offsets[number + 1]] = -1
@@ -146,6 +152,7 @@ class Vocabulary:
 
     def _words(self, chunks: list[bytes]) -> list[bytes]:
         text = _BREAK.join([chunk.decode("utf-8", "surrogateescape") for chunk in chunks])
+        text = text.translate(self._stand_ins)
         text = self._special.sub(lambda match: f"{_BREAK}{match[0]}{_BREAK}", text)
         return [word.encode("utf-8", "surrogateescape") for word in self._word.findall(text)]
 
@@ -194,3 +201,20 @@ def _byte_symbols() -> list[str]:
     substitutes = map(chr, range(256, 512))
     visible = (chr(byte).isprintable() and byte != ord(" ") for byte in range(256))
     return [chr(byte) if shown else next(substitutes) for byte, shown in enumerate(visible)]
+
+
+@cache
+def _stand_ins_for_new_letters() -> dict[int, str]:
+    """A symbol of the same size for each letter or digit too new for the tokenizers library.
+
+    That library splits a text as if they were symbols, and ids must not depend on which of the two
+    packages knows the later version of Unicode.
+    """
+    symbols = {len(symbol.encode()): symbol for symbol in "¤€😀"}
+    letters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    splitter = ByteLevel(add_prefix_space=False)
+    return {
+        ord(letter): symbols[len(letter.encode())]
+        for letter in letters
+        if unicodedata.category(letter) == "Cn" and len(splitter.pre_tokenize_str(f"!{letter}")) == 1
+    }
