@@ -35,9 +35,9 @@ _MAX_RULES = 12
 _SYMBOLS = list(b"#*$%&|<>")
 _MARKS = [byte for byte in range(33, 127) if not chr(byte).isalpha()]
 _UNCOUNTED = [*b" \t\n\v\f\r", *range(0x80, 0xC0)]
-# Made-up votes (bad, none, good) per rule on bad and on good texts. They say that rules are better
-# than chance, which tells the two classes apart and decides where there are few texts.
-_PRIOR_VOTES = np.array([[6.0, 3.0, 1.0], [0.5, 3.0, 6.5]])
+# Made-up votes (bad, none, good) per rule on bad and on good texts. They tell the classes apart and
+# decide where there are few texts: a rule sees only some kinds of junk, and rarely errs otherwise.
+_PRIOR_VOTES = np.array([[4.0, 2.0, 4.0], [0.3, 2.0, 7.7]])
 
 
 class Rule(NamedTuple):
@@ -92,7 +92,7 @@ def with_signals(docs: DataFrame) -> DataFrame:
 
 
 def fit_label_model(
-    signals: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, steps: int = 200
+    signals: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, steps: int = 1000
 ) -> LabelModel:
     """Learn from the votes on all rows, repeated ones included; no rows give the prior.
 
