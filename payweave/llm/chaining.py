@@ -106,8 +106,9 @@ def align_chain(
     alignment has that identity, and holds all the equal words that adjoin its anchors.
     """
     edit_cost = 1 / (1 - min_identity) - 1e-9
-    first, edits = chain[0], 0
+    first, edits = None, 0
     for last, following in zip(chain, [*chain[1:], None]):
+        first = first or last
         if following:
             gap = target[last.target_end : following.target]
             bridge = _bridge(gap, source[last.source_end : following.source], edit_cost)
@@ -127,7 +128,7 @@ def align_chain(
         )
         edits += edits_behind + edits_ahead
         yield Alignment(first.target - behind, last.target_end + ahead, edits)
-        first, edits = following, 0
+        first, edits = None, 0
 
 
 def _gap(earlier: Anchor, later: Anchor) -> int:

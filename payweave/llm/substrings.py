@@ -1,18 +1,21 @@
 """Cut passages that an earlier document already has, exactly or with a few words changed.
 
-1. Every text gives seeds: of each 12 consecutive 12-word k-mers, the one with the least hash.
+1. Every text gives seeds: of each 12 consecutive 12-word k-mers, the one with the least hash. A
+   seed counts once per text; where it comes again is only noted, as an echo.
 2. Each seed is joined to its first occurrence in the corpus and to no other, so the matches grow
    with the corpus however many documents share a passage. Neighbouring matches merge into anchors.
 3. A passage's seeds may all have occurred earlier in scattered fragments, which would hide its
    first whole occurrence. Wherever that is possible, the full-length windows are joined as well.
-4. Each document's anchors are chained per source, and the chains are aligned word by word.
+4. Each document's anchors are chained per source, and the chains are aligned word by word. What
+   they align to is then looked up in the rest of the text, which finds the echoes.
 
 Every exact repeat of ``min_words`` is found, and a fuzzy one wherever it shares a seed. No group is
 larger than one document's anchors.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -34,11 +37,27 @@ _WORD_HASH = np.dtype("<u4")
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 _SEEDS = "hashes array<long>, places array<int>"
+_ECHOES = "echoes array<struct<start: int, end: int>>"
 _ANCHORS = "array<struct<target: int, source: int, length: int>>"
 _KEY = "struct<unnamed: boolean, doc_id: long, digest: long>"
 _PASSAGES = "array<struct<first_word: int, n_words: int, source_id: long, edits: int>>"
-# Each step is written out, so its shuffle files can go as soon as it ends.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # Each step is written out, so its shuffle files can go as soon as it ends.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Where a lookup's partitions measure small, hash them and spare the seeds a sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
+
+class _Passage(NamedTuple):
+    first_word: int
+    n_words: int
+    source_id: int | None
+    edits: int
+
+    @property
+    def end(self) -> int:
+        return self.first_word + self.n_words
 
 
 def find_repeated_passages(
@@ -56,12 +75,14 @@ def find_repeated_passages(
     if min_words < _SEED_WORDS + _SEED_CHOICES - 1 or not 0 < min_identity < 1:
         raise ValueError("passages need 23 words or more, and an identity between 0 and 1")
     texts = docs.select(document_key().alias("key"), text_bytes().alias("bytes"))
-    with settings(docs.sparkSession, _FREE_SHUFFLES):
-        anchors = _anchors(with_row_columns(texts, F.col("bytes"), _seeds, _SEEDS), _SEED_WORDS)
-        long_anchors = _anchors(_doubtful_windows(texts, anchors, min_words), min_words)
+    with settings(docs.sparkSession, _STEP_SETTINGS):
+        seeded = with_row_columns(texts, F.col("bytes"), _seeds, f"{_SEEDS}, {_ECHOES}")
+        seeded = materialize(seeded.drop("bytes"))
+        anchors = _anchors(seeded, _SEED_WORDS)
+        long_anchors = _anchors(_doubtful_windows(texts, seeded, anchors, min_words), min_words)
         chains = _chains_with_excerpts(texts, anchors.unionByName(long_anchors), min_words)
 
-    def cut(work: dict | None) -> tuple[list[tuple], int, bytes | None]:
+    def cut(work: dict | None) -> tuple[list[_Passage], int, bytes | None]:
         if work is None:
             return [], 0, None
         passages = _passages(work["bytes"], work["chains"], min_words, min_identity)
@@ -93,9 +114,7 @@ def remove_repeated_passages(
 
 def _anchors(seeded: DataFrame, seed_words: int) -> DataFrame:
     """The ``anchor``s between each document ``key`` and the ``source_key`` that had a seed first."""
-    seeds = materialize(seeded.select("key", "hashes", "places")).select(
-        "key", F.inline(F.arrays_zip("hashes", "places")).alias("hash", "place")
-    )
+    seeds = seeded.select("key", F.inline(F.arrays_zip("hashes", "places")).alias("hash", "place"))
     firsts = (
         seeds.groupBy("hash")
         .agg(F.min(F.struct("key", "place")).alias("first"), F.count("*").alias("count"))
@@ -103,7 +122,7 @@ def _anchors(seeded: DataFrame, seed_words: int) -> DataFrame:
     )
     matches = (
         join_lookup(seeds, materialize(firsts.drop("count")), ["hash"], "inner")
-        .where("struct(key, place) <> first")
+        .where("key <> first.key")
         .selectExpr("key", "first.key AS source_key", "place", "first.place - place AS shift")
     )
     diagonal = "PARTITION BY key, source_key, shift ORDER BY place"
@@ -122,33 +141,41 @@ def _anchors(seeded: DataFrame, seed_words: int) -> DataFrame:
     )
 
 
-def _doubtful_windows(texts: DataFrame, anchors: DataFrame, min_words: int) -> DataFrame:
-    """As seeds, the windows of ``min_words`` that may repeat although no one anchor says so."""
+def _doubtful_windows(
+    texts: DataFrame, seeded: DataFrame, anchors: DataFrame, min_words: int
+) -> DataFrame:
+    """As seeds, the windows of ``min_words`` that may repeat although no one anchor says so.
 
-    def starts(found: list[dict]) -> tuple[list[int]]:
-        return (_doubtful_starts([Anchor(**anchor) for anchor in found], min_words),)
+    Anchors and echoes cover such a window, but for less than one choice of seeds at each end.
+    """
+    slack = _SEED_CHOICES - 1
 
     def windows(work: dict) -> tuple[np.ndarray, np.ndarray]:
         hashes = _window_hashes(_word_hashes(work["bytes"]), min_words)
-        places = np.array(work["starts"], np.int32)
-        places = places[places < len(hashes)]
-        return hashes[places], places
-
-    per_document = anchors.groupBy("key").agg(F.collect_list("anchor").alias("anchors"))
-    doubtful = with_row_columns(per_document, F.col("anchors"), starts, "starts array<int>")
-    doubtful = materialize(doubtful.where("size(starts) > 0").select("key", "starts"))
-    return with_row_columns(texts.join(doubtful, "key"), F.struct("bytes", "starts"), windows, _SEEDS)
-
-
-def _doubtful_starts(anchors: list[Anchor], min_words: int) -> list[int]:
-    """A repeated window is covered by anchors, but for fewer than one choice of seeds per end."""
-    slack = _SEED_CHOICES - 1
-    starts: set[int] = set()
-    for start, end in _merged((anchor.target, anchor.target_end) for anchor in anchors):
-        starts.update(range(max(start - slack, 0), end + slack - min_words + 1))
-    for anchor in anchors:
-        starts.difference_update(range(anchor.target, anchor.target_end - min_words + 1))
-    return sorted(starts)
+        doubtful = np.zeros(len(hashes), bool)
+        for start, end in _merged((span["start"], span["end"]) for span in work["spans"]):
+            doubtful[max(start - slack, 0) : max(end + slack - min_words + 1, 0)] = True
+        for span in work["spans"]:
+            if span["is_anchor"]:
+                doubtful[span["start"] : max(span["end"] - min_words + 1, 0)] = False
+        distinct, firsts = np.unique(hashes[doubtful], return_index=True)
+        return distinct, np.flatnonzero(doubtful)[firsts].astype(np.int32)
+
+    anchored = anchors.selectExpr(
+        "key", "anchor.target AS start", "anchor.target + anchor.length AS end", "true AS is_anchor"
+    )
+    covered = (
+        anchored.unionByName(seeded.selectExpr("key", "inline(echoes)", "false AS is_anchor"))
+        .groupBy("key")
+        .agg(
+            F.collect_list(F.struct("start", "end", "is_anchor")).alias("spans"),
+            F.expr("sum(end - start) AS words"),
+        )
+        .where(F.col("words") >= min_words - 2 * slack)
+    )
+    chosen = texts.join(materialize(covered), "key")
+    windowed = with_row_columns(chosen, F.struct("bytes", "spans"), windows, _SEEDS)
+    return materialize(windowed.select("key", "hashes", "places"))
 
 
 def _chains_with_excerpts(texts: DataFrame, anchors: DataFrame, reach: int) -> DataFrame:
@@ -165,10 +192,8 @@ def _chains_with_excerpts(texts: DataFrame, anchors: DataFrame, reach: int) -> D
         )
         return (list(chains),)
 
-    per_document = (
-        anchors.where("key <> source_key")
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("source_key", "anchor")).alias("anchors"))
+    per_document = anchors.groupBy("key").agg(
+        F.collect_list(F.struct("source_key", "anchor")).alias("anchors")
     )
     schema = f"chains array<struct<source_key: {_KEY}, start: int, end: int, anchors: {_ANCHORS}>>"
     chained = with_row_columns(per_document, F.col("anchors"), chains_of, schema)
@@ -184,16 +209,19 @@ def _chains_with_excerpts(texts: DataFrame, anchors: DataFrame, reach: int) -> D
     words = sources.groupBy(F.col("key").alias("source_key")).agg(F.first("words").alias("words"))
     width = _WORD_HASH.itemsize
     excerpt = F.expr(f"substring(words, {width} * start + 1, {width} * (end - start)) AS words")
-    chain = F.struct("anchors", "source_key", "start", excerpt)
+    chain = F.struct("source_key", "anchors", "start", excerpt)
     excerpts = join_lookup(chains, words, ["source_key"], "inner").select("key", chain.alias("chain"))
     return materialize(excerpts.groupBy("key").agg(F.sort_array(F.collect_list("chain"))))
 
 
-def _passages(text: bytes, chains: list[dict], min_words: int, min_identity: float) -> list[tuple]:
-    """The long alignments of a text's chains in text order, but for those within another."""
-    target, found = _word_hashes(text).tolist(), []
+def _passages(text: bytes, chains: list[dict], min_words: int, min_identity: float) -> list[_Passage]:
+    """The long alignments of a text's chains and their echoes, but for those within another."""
+    words = _word_hashes(text)
+    target, found, excerpts = words.tolist(), [], []
     for chain in chains:
-        source = np.frombuffer(chain["words"], _WORD_HASH).tolist()
+        excerpt, source_id = np.frombuffer(chain["words"], _WORD_HASH), chain["source_key"]["doc_id"]
+        excerpts.append((excerpt, source_id))
+        source = excerpt.tolist()
         anchors = [
             Anchor(anchor["target"], anchor["source"] - chain["start"], anchor["length"])
             for anchor in chain["anchors"]
@@ -202,51 +230,79 @@ def _passages(text: bytes, chains: list[dict], min_words: int, min_identity: flo
         anchors = [
             a for a in anchors if target[a.target : a.target_end] == source[a.source : a.source_end]
         ]
-        if anchors:
-            alignments = align_chain(target, source, anchors, min_identity, min_words)
-            source_id = chain["source_key"]["doc_id"]
-            found += [(a.start, a.end - a.start, source_id, a.edits) for a in alignments]
-
-    passages, covered_to = [], 0
-    for passage in sorted(found, key=lambda passage: (passage[0], -passage[1], passage[3])):
-        first_word, length, _, _ = passage
-        if length >= min_words and first_word + length > covered_to:
+        for start, end, edits in align_chain(target, source, anchors, min_identity, min_words):
+            if end - start >= min_words:
+                found.append(_Passage(start, end - start, source_id, edits))
+    excerpts += [(words[p.first_word : p.end], p.source_id) for p in found if p.edits]
+    found += _echoes(words, found, excerpts, min_words)
+
+    passages: list[_Passage] = []
+    for passage in sorted(found, key=lambda p: (p.first_word, -p.n_words, p.edits)):
+        if not passages or passage.end > passages[-1].end:
             passages.append(passage)
-            covered_to = first_word + length
     return passages
 
 
-def _without(text: bytes, passages: list[tuple]) -> tuple[int, bytes | None]:
+def _echoes(
+    words: np.ndarray,
+    found: list[_Passage],
+    excerpts: list[tuple[np.ndarray, int | None]],
+    min_words: int,
+) -> list[_Passage]:
+    """The runs of windows outside the passages found that one of the excerpts has word for word."""
+    is_open = np.ones(max(len(words) - min_words + 1, 0), bool)
+    for passage in found:
+        is_open[passage.first_word : passage.end - min_words + 1] = False
+    if not is_open.any():
+        return []
+    hashes = [_window_hashes(excerpt, min_words) for excerpt, _ in excerpts]
+    known, firsts = np.unique(np.concatenate(hashes), return_index=True)
+    owners = np.repeat(np.arange(len(hashes)), list(map(len, hashes)))[firsts]
+    windows = _window_hashes(words, min_words)
+    places = np.searchsorted(known, windows)
+    matched = is_open & (places < np.searchsorted(known, windows, "right"))
+    runs = np.flatnonzero(np.diff(matched, prepend=False, append=False)).reshape(-1, 2)
+    return [
+        _Passage(first, stop - 1 + min_words - first, excerpts[owners[places[first]]][1], 0)
+        for first, stop in runs.tolist()
+    ]
+
+
+def _without(text: bytes, passages: list[_Passage]) -> tuple[int, bytes | None]:
     """The number of words in the passages, and the text without them and the space after them."""
     if not passages:
         return 0, None
     spaces = _IS_SPACE[np.frombuffer(b" " + text, np.uint8)]
     word_starts = np.append(np.flatnonzero(spaces[:-1] & ~spaces[1:]), len(text))
-    spans = list(_merged((first, first + length) for first, length, _, _ in passages))
+    spans = _merged((passage.first_word, passage.end) for passage in passages)
     cuts = [0, *word_starts[np.ravel(spans)], len(text)]
     kept = b"".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
     return sum(end - start for start, end in spans), kept
 
 
-def _merged(spans: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     """The stretches that one or more spans cover without a gap."""
-    (start, end), *later = sorted(spans)
-    for next_start, next_end in later:
-        if next_start > end:
-            yield start, end
-            start = next_start
-        end = max(end, next_end)
-    yield start, end
+    stretches: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if stretches and start <= stretches[-1][1]:
+            stretches[-1] = (stretches[-1][0], max(end, stretches[-1][1]))
+        else:
+            stretches.append((start, end))
+    return stretches
 
 
-def _seeds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+def _seeds(text: bytes) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int]]]:
+    """A text's distinct seeds, their first places, and the stretches that their echoes cover."""
     hashes = _window_hashes(_word_hashes(text), _SEED_WORDS)
-    if len(hashes) < _SEED_CHOICES:
-        return hashes[:0], np.empty(0, np.int32)
-    choices = sliding_window_view(hashes, _SEED_CHOICES).argmin(axis=1)
     chosen = np.zeros(len(hashes), bool)
-    chosen[choices + np.arange(len(choices))] = True
-    return hashes[chosen], np.flatnonzero(chosen).astype(np.int32)
+    if len(hashes) >= _SEED_CHOICES:
+        choices = sliding_window_view(hashes, _SEED_CHOICES).argmin(axis=1)
+        chosen[choices + np.arange(len(choices))] = True
+    distinct, firsts = np.unique(hashes[chosen], return_index=True)
+    places = np.flatnonzero(chosen)[firsts]
+    chosen[places] = False
+    echoes = _merged((place, place + _SEED_WORDS) for place in np.flatnonzero(chosen).tolist())
+    return distinct, places.astype(np.int32), echoes
 
 
 def _word_hashes(text: bytes) -> np.ndarray:
