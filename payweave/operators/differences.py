@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payweave.functions.parsing import CLEAN
-from payweave.operators.enrich import attach_parties
-from payweave.operators.joins import join_lookup
+from payweave.operators.enrich import attach_context
 from payweave.operators.lookups import report_rank
 
 
@@ -32,7 +31,7 @@ def mark_differences(payments: DataFrame, old: Context, new: Context) -> DataFra
         risk_differs=F.nullif("risk_flag", F.lit(CLEAN)),
     )
     labels = _differing_keys(old.labels, new.labels, "payment_id", label_differs=report_rank())
-    return join_lookup(attach_parties(payments, parties), labels, ["payment_id"]).select(
+    return attach_context(payments, parties, labels).select(
         *payments.columns,
         F.expr("(src_opening_differs OR dest_opening_differs) IS TRUE AS opening_differs"),
         F.expr("(src_risk_differs OR dest_risk_differs) IS TRUE AS risk_differs"),
@@ -40,6 +39,12 @@ def mark_differences(payments: DataFrame, old: Context, new: Context) -> DataFra
     )
 
 
+def affected_payments(payments: DataFrame, old: Context, new: Context) -> DataFrame:
+    """The payments, unchanged, that the two versions give different values."""
+    marked = mark_differences(payments, old, new)
+    return marked.where("opening_differs OR risk_differs OR label_differs").select(payments.columns)
+
+
 def _differing_keys(old: DataFrame, new: DataFrame, key: str, **values: Column) -> DataFrame:
     """The keys with a value that differs, and a flag per value; an absent key has nulls."""
     before, after = (

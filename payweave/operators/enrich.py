@@ -1,11 +1,14 @@
 """Give payments their account, risk and fraud context."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payweave.feeds import CONTEXT_COLUMNS, ROLES, TEXT, TIME, UNIFIED_COLUMNS, AbsentFeedError
 from payweave.functions.parsing import CLEAN
-from payweave.operators.joins import join_lookup, union_all
+from payweave.operators.hot_keys import join_lookups
+from payweave.operators.joins import union_all
 
 
 def consolidate(
@@ -25,12 +28,7 @@ def consolidate(
     if absent and not allow_absent:
         raise AbsentFeedError(f"cannot consolidate without these feeds: {', '.join(absent)}")
 
-    enriched = payments
-    parties = party_context(accounts, risk)
-    if parties is not None:
-        enriched = attach_parties(enriched, parties)
-    if labels is not None:
-        enriched = attach_labels(enriched, labels)
+    enriched = attach_context(payments, party_context(accounts, risk), labels)
     if absent:
         enriched = _with_default_context(enriched)
     return enriched.select(*payments.columns, *CONTEXT_COLUMNS)
@@ -47,26 +45,43 @@ def party_context(accounts: DataFrame | None, risk: DataFrame | None) -> DataFra
     )
 
 
-def attach_party(payments: DataFrame, lookup: DataFrame, role: str) -> DataFrame:
-    """Add the columns of a per-account lookup for one party, prefixed with its role.
+def attach_context(
+    payments: DataFrame,
+    parties: DataFrame | None,
+    labels: DataFrame | None,
+    roles: Sequence[str] = ROLES,
+) -> DataFrame:
+    """Add the columns of a per-account lookup, prefixed with each role, and of a label table.
 
-    A party that the lookup does not know gets nulls, and a clean ``risk_flag``.
+    A party that the lookup does not know gets nulls, and a clean ``risk_flag``. A false
+    ``fraud_flag`` means "no report yet".
     """
-    for_role = lookup.toDF(*(f"{role}_{name}" for name in lookup.columns))
-    joined = join_lookup(payments, for_role, [f"{role}_account_id"])
-    return joined.fillna({f"{role}_risk_flag": CLEAN}) if "risk_flag" in lookup.columns else joined
+    lookups = {
+        f"{role}_account_id": parties.toDF(*(f"{role}_{name}" for name in parties.columns))
+        for role in (() if parties is None else roles)
+    }
+    if labels is not None:
+        lookups["payment_id"] = labels
+    added = {name for lookup in lookups.values() for name in lookup.columns}
+    defaults = {f"{role}_risk_flag": CLEAN for role in ROLES} | {"fraud_flag": False}
+    return join_lookups(payments, lookups).withColumns(
+        {name: F.coalesce(name, F.lit(value)) for name, value in defaults.items() if name in added}
+    )
+
+
+def attach_party(payments: DataFrame, lookup: DataFrame, role: str) -> DataFrame:
+    """``attach_context`` for one party only."""
+    return attach_context(payments, lookup, None, [role])
 
 
 def attach_parties(payments: DataFrame, lookup: DataFrame) -> DataFrame:
-    """``attach_party`` for the payer and for the payee."""
-    for role in ROLES:
-        payments = attach_party(payments, lookup, role)
-    return payments
+    """``attach_context`` for payer and payee, without labels."""
+    return attach_context(payments, lookup, None)
 
 
 def attach_labels(payments: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add the columns of a label table. A false ``fraud_flag`` means "no report yet"."""
-    return join_lookup(payments, labels, ["payment_id"]).fillna({"fraud_flag": False})
+    """``attach_context`` for labels only."""
+    return attach_context(payments, None, labels)
 
 
 def unified_columns(enriched: DataFrame, *leading: str) -> DataFrame:

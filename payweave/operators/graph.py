@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from payweave.functions.measures import row_count
 from payweave.operators.joins import join_lookup, union_all
-from payweave.storage.scratch import materialize, materialize_counted
+from payweave.storage.scratch import materialize, materialize_counted, release
 
 # A search drops its spent steps after this many hops, or when a frontier is this large beside them.
 _PRUNE_AFTER_HOPS = 10
@@ -30,10 +30,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where("src <> dst").selectExpr(
         "greatest(src, dst) AS high", "least(src, dst) AS low"
     )
-    while True:
-        links = materialize(_small_star(_large_star(links)))
-        if _are_stars(links):
-            break
+    links = materialize(_small_star(_large_star(links)))
+    while not _are_stars(links):
+        superseded, links = links, materialize(_small_star(_large_star(links)))
+        release(superseded)
     centres = links.selectExpr("low AS node", "low AS component").distinct()
     return links.selectExpr("high AS node", "low AS component").unionByName(centres)
 
@@ -83,7 +83,8 @@ def breadth_first(
         if len(recent) >= _PRUNE_AFTER_HOPS or size >= _PRUNE_FROM_SHARE * step_count:
             settled.append(materialize(reached))
             remaining = join_lookup(steps, settled[-1].select(key), [key], "anti")
-            steps, step_count = materialize_counted(remaining)
+            superseded, (steps, step_count) = steps, materialize_counted(remaining)
+            release(superseded)
             successors, recent = expand(frontier, steps), []
         else:
             successors = join_lookup(expand(frontier, steps), reached.select(key), [key], "anti")

@@ -8,11 +8,12 @@ size follows the number of deliveries and not the volume of data.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payweave.feeds import ROLES
+from payweave.feeds import FRAUD, ROLES
 from payweave.functions.parsing import CLEAN, CONFIRMED, SUSPICIOUS, repair_risk_flag
 from payweave.functions.times import moment
 from payweave.operators.enrich import by_party
-from payweave.operators.joins import join_lookup, union_all, without_nulls
+from payweave.operators.hot_keys import join_lookups
+from payweave.operators.joins import join_lookup, narrowed_to, union_all, without_nulls
 from payweave.operators.lookups import last_account_rows, report_rank, reported_ids
 from payweave.operators.running import aggregate_as_of, max_of
 from payweave.storage.scratch import materialize
@@ -142,23 +143,36 @@ def timeline_for(
         in_force = snapshots.where(taken_at <= moment(first)).agg(F.max(taken_at)).scalar()
         snapshots = snapshots.where(taken_at.between(F.nvl(in_force, moment(first)), moment(last)))
     parties = by_party(payments).select("account_id").distinct()
-    return party_timeline(snapshots, risk_batches, only=parties)
+    return party_timeline(snapshots, narrowed_to(risk_batches, parties, "account_id"), only=parties)
 
 
 def attach_parties_as_of(payments: DataFrame, periods: DataFrame, at: Column) -> DataFrame:
     """For payer and payee, add the values of the account's period that holds the time ``at``.
 
-    Without such a period, or with a null time, the values are null and the flag is clean.
+    Without such a period the values are null and the flag is clean. A period without a start holds
+    all times before its end, and is the only kind that holds a null time.
     """
-    in_period = (F.col("valid_from") <= at) & (F.isnull("valid_to") | (at < F.col("valid_to")))
-    own_columns = [name for name in periods.columns if name not in ("valid_from", "valid_to")]
+    lookups, conditions = {}, {}
     for role in ROLES:
-        for_role = periods.withColumnsRenamed({name: f"{role}_{name}" for name in own_columns})
-        payments = join_lookup(payments, for_role, [f"{role}_account_id"], condition=in_period)
-        payments = payments.drop("valid_from", "valid_to")
-        if "risk_flag" in own_columns:
-            payments = payments.fillna({f"{role}_risk_flag": CLEAN})
-    return payments
+        start, end = F.col(f"{role}_valid_from"), F.col(f"{role}_valid_to")
+        key = f"{role}_account_id"
+        lookups[key] = periods.toDF(*(f"{role}_{name}" for name in periods.columns))
+        conditions[key] = (start.isNull() | (start <= at)) & F.coalesce(at < end, F.lit(True))
+    bounds = [f"{role}_{bound}" for role in ROLES for bound in ("valid_from", "valid_to")]
+    joined = join_lookups(payments, lookups, conditions).drop(*bounds)
+    clean = {f"{role}_risk_flag": CLEAN for role in ROLES}
+    return joined.fillna(clean) if "risk_flag" in periods.columns else joined
+
+
+def first_flag_arrivals(risk_batches: DataFrame) -> DataFrame:
+    """When each account first got each repaired flag, which is all that its history depends on."""
+    flag = repair_risk_flag(F.col("risk_flag")).alias("risk_flag")
+    return risk_batches.groupBy("account_id", flag).agg(F.min("received_at").alias("received_at"))
+
+
+def first_report_arrivals(reports: DataFrame) -> DataFrame:
+    """Each distinct report with the time at which it first arrived."""
+    return reports.groupBy(*FRAUD.columns).agg(F.min("received_at").alias("received_at"))
 
 
 def attach_labels_received_before(payments: DataFrame, reports: DataFrame, time: str) -> DataFrame:

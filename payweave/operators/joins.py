@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The size of the Bloom filter of ``narrowed_to``, in words of 64 bits.
+_FILTER_WORDS = 1 << 21
+
 
 def join_lookup(
     facts: DataFrame,
@@ -34,6 +37,19 @@ def join_lookup(
     return facts.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def narrowed_to(history: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose key is wanted, and a few others, without shuffling it.
+
+    The wanted keys become a Bloom filter of fixed size, which can be broadcast however many they
+    are. An exact join afterwards handles only what is left.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS))
+    bits = F.expr(f"shiftleft(1L, hash(`{key}`)) | shiftleft(1L, shiftright(hash(`{key}`), 6))")
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return history.join(F.broadcast(words), passes, "semi")
+
+
 def without_nulls(rows: DataFrame, *names: str) -> DataFrame:
     """The rows that have a value in every named column.
 

@@ -11,14 +11,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payweave.feeds import FRAUD
+from payweave.feeds import ACCOUNTS, FRAUD
 from payweave.functions.measures import row_count
 from payweave.functions.parsing import parse_risk_flag, repair_risk_flag
 from payweave.functions.times import moment
 
-# The schemas of what ``highest_risk`` and ``latest_labels`` give, for tables that store them.
+# The schemas of what ``highest_risk``, ``latest_labels`` and ``enrich.party_context`` give.
 FLAG_SCHEMA = "account_id string, risk_flag int"
 LABEL_SCHEMA = f"{FRAUD.schema}, fraud_flag boolean"
+PARTY_SCHEMA = f"{ACCOUNTS.schema}, risk_flag int"
 
 
 def last_account_rows(

@@ -6,28 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payweave.concurrency import run_together
-from payweave.feeds import ACCOUNTS, UNIFIED_SCHEMA
+from payweave.feeds import UNIFIED_SCHEMA
 from payweave.functions.times import moment
 from payweave.operators.differences import Context, mark_differences
-from payweave.operators.enrich import attach_labels, attach_parties, party_context, unified_columns
+from payweave.operators.enrich import attach_context, party_context, unified_columns
 from payweave.operators.joins import join_lookup, union_all
 from payweave.operators.lookups import (
     LABEL_SCHEMA,
+    PARTY_SCHEMA,
     highest_risk,
     last_account_rows,
     latest_labels,
     newest_snapshot,
 )
+from payweave.operators.unseen import unseen_rows
 from payweave.sources.tables import Tables
 from payweave.storage.files import escape_glob
 from payweave.storage.scratch import scratch_path
-from payweave.storage.tables import AppendTable, VersionedTable, number_for, time_of
+from payweave.storage.tables import AppendTable, VersionedTable
 
 FIRST_BUILD = datetime(2025, 6, 30, 20)
 
-_PARTY_SCHEMA = f"{ACCOUNTS.schema}, risk_flag int"
 _REPORT_SCHEMA = (
-    "refreshed_at timestamp_ntz, payment_date date, "
+    "attempt bigint, refreshed_at timestamp_ntz, payment_date date, "
     "inserted bigint, updated bigint, unchanged bigint, rewritten boolean"
 )
 
@@ -35,18 +36,22 @@ _REPORT_SCHEMA = (
 class GoldTable:
     """The unified table as plain Parquet under ``<path>/unified``, one folder per payment date.
 
-    A refresh compares the accounts and labels with those that the last one stored, to find the
-    dates to rewrite. It records that plan, rebuilds those dates from the raw tables, and then
-    records that it finished. An interrupted refresh is therefore made good by whichever runs next.
+    A refresh compares the payments, accounts and labels with those that the last one stored, to
+    find the dates to rewrite. It records that plan, rebuilds those dates from the raw tables, and
+    then records that it finished. An interrupted refresh is therefore made good by whichever runs
+    next. Each attempt has a number of its own, so a retry also sees what has landed meanwhile.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.data_path = f"{path}/unified"
-        self._parties = VersionedTable(spark, f"{path}/parties", _PARTY_SCHEMA)
+        self._parties = VersionedTable(spark, f"{path}/parties", PARTY_SCHEMA)
         self._labels = VersionedTable(spark, f"{path}/labels", LABEL_SCHEMA)
         self._plans = AppendTable(spark, f"{path}/planned_refreshes", _REPORT_SCHEMA)
         self._finished = AppendTable(spark, f"{path}/finished_refreshes", _REPORT_SCHEMA)
+        self._inserted = AppendTable(
+            spark, f"{path}/inserted", "attempt bigint, payment_date date, arrival_seq bigint"
+        )
 
     def read(self) -> DataFrame:
         """The stored rows, with ``arrival_seq`` and ``payment_date``."""
@@ -55,20 +60,27 @@ class GoldTable:
 
     def refresh(self, tables: Tables, at: datetime) -> DataFrame:
         """Bring the table up to what was received before ``at``, and report on every date."""
-        number = number_for(at)
-        if not self._finished.has(number):
-            since = max(map(time_of, self._finished.commits()), default=None)
+        finished = self._finished.read()
+        since, is_done = finished.agg(
+            F.max("refreshed_at"), F.bool_or(F.col("refreshed_at") == moment(at))
+        ).first()
+        if not is_done:
             if since and since > at:
                 raise ValueError(f"the table was already refreshed at {since}")
+            last = self._finished.last_number()
+            attempt = max(self._parties.next_number(), self._labels.next_number())
             payments = tables.payments.where(F.col("received_at") < moment(at))
             payments = payments.withColumn("payment_date", F.to_date("timestamp"))
-            self._store_context(tables, at)
-            self._plans.append(self._plan(payments, since, at), number)
-            self._rewrite_planned_dates(payments, since, at)
-            self._finished.append(self._plans.read_commit(number), number)
-        return self._finished.read_commit(number)
-
-    def _store_context(self, tables: Tables, at: datetime) -> None:
+            self._store_context(tables, at, attempt)
+            stamps = {"attempt": F.lit(attempt).cast("bigint"), "refreshed_at": moment(at)}
+            new = self._new_payments(payments, last).withColumn("attempt", stamps["attempt"])
+            self._inserted.append(new, attempt)
+            self._plans.append(self._plan(payments, last, attempt).withColumns(stamps), attempt)
+            self._rewrite_planned_dates(payments, last, attempt)
+            self._finished.append(self._plans.read_commit(attempt), attempt)
+        return self._finished.read().where(F.col("refreshed_at") == moment(at)).drop("attempt")
+
+    def _store_context(self, tables: Tables, at: datetime, attempt: int) -> None:
         received = F.col("received_at") < moment(at)
         snapshots = tables.account_snapshots.where(F.col("snapshot_at") < moment(at))
         risk = highest_risk(tables.risk_batches.where(received))
@@ -76,37 +88,44 @@ class GoldTable:
         labels = latest_labels(tables.fraud_reports.where(received))
         run_together(
             self.spark,
-            lambda: self._parties.publish(parties, number_for(at)),
-            lambda: self._labels.publish(labels, number_for(at)),
+            lambda: self._parties.publish(parties, attempt),
+            lambda: self._labels.publish(labels, attempt),
         )
 
-    def _context(self, at: datetime) -> Context:
-        return Context(self._parties.read(number_for(at)), self._labels.read(number_for(at)))
-
-    def _plan(self, payments: DataFrame, since: datetime | None, at: datetime) -> DataFrame:
+    def _context(self, attempt: int) -> Context:
+        return Context(self._parties.read(attempt), self._labels.read(attempt))
+
+    def _new_payments(self, payments: DataFrame, last: int) -> DataFrame:
+        """The rows that no finished refresh has inserted, whenever they were stamped."""
+        offered = payments.select("payment_date", "arrival_seq")
+        if last < 0:
+            return offered
+        attempts = self._finished.read().select("attempt").distinct()
+        stored = join_lookup(self._inserted.read(), attempts, ["attempt"], "semi")
+        # Inside a struct, the null date is a group like any other.
+        day = F.struct("payment_date")
+        sides = (rows.withColumn("day", day) for rows in (offered, stored))
+        return unseen_rows(*sides, "day", "arrival_seq").drop("day")
+
+    def _plan(self, payments: DataFrame, last: int, attempt: int) -> DataFrame:
         is_new, differs = F.lit(True), F.lit(False)
-        if since:
-            payments = mark_differences(payments, self._context(since), self._context(at))
-            is_new = F.col("received_at") >= moment(since)
+        if last >= 0:
+            new = self._inserted.read_commit(attempt).select("arrival_seq", "attempt")
+            marked = mark_differences(payments, self._context(last), self._context(attempt))
+            payments, is_new = join_lookup(marked, new, ["arrival_seq"]), F.isnotnull("attempt")
             differs = F.expr("opening_differs OR risk_differs OR label_differs")
         counts = payments.groupBy("payment_date").agg(
             F.count_if(is_new).alias("inserted"),
             F.count_if(~is_new & differs).alias("updated"),
             F.count_if(~is_new & ~differs).alias("unchanged"),
         )
-        return counts.select(
-            moment(at).alias("refreshed_at"), "*", F.expr("inserted + updated > 0 AS rewritten")
-        )
+        return counts.withColumn("rewritten", F.expr("inserted + updated > 0"))
 
-    def _rewrite_planned_dates(
-        self, payments: DataFrame, since: datetime | None, at: datetime
-    ) -> None:
-        if since:
-            unfinished = self._plans.read().where(F.col("refreshed_at") > moment(since))
-            dates = unfinished.where("rewritten").select("payment_date")
+    def _rewrite_planned_dates(self, payments: DataFrame, last: int, attempt: int) -> None:
+        if last >= 0:
+            dates = self._plans.read_range(last, attempt).where("rewritten").select("payment_date")
             payments = join_lookup(payments, dates, ["payment_date"], "semi", match_nulls=True)
-        context = self._context(at)
-        rows = attach_labels(attach_parties(payments, context.parties), context.labels)
+        rows = attach_context(payments, *self._context(attempt))
         (
             unified_columns(rows, "payment_date", "arrival_seq")
             .hint("rebalance", "payment_date")

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from payweave.feeds import ACCOUNTS
 from payweave.functions.times import moment
 from payweave.operators.history import merge_adjacent, snapshot_changes, snapshot_periods
-from payweave.sources.tables import Tables
-from payweave.storage.scratch import scratch_path
-from payweave.storage.tables import UpsertTable, number_for, time_of
+from payweave.operators.unseen import unseen_rows
+from payweave.sources.tables import TABLE_SCHEMAS, Tables
+from payweave.storage.scratch import materialize, scratch_path
+from payweave.storage.tables import AppendTable, UpsertTable, sorted_by
 
 _SCHEMA = f"{ACCOUNTS.schema}, valid_from timestamp_ntz, valid_to timestamp_ntz"
 
@@ -18,26 +19,37 @@ class AccountHistory:
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = UpsertTable(spark, path, _SCHEMA, keys=["account_id", "valid_from"])
+        self._applied = AppendTable(
+            spark,
+            f"{path}/snapshots",
+            TABLE_SCHEMAS["account_snapshots"],
+            compact=sorted_by("snapshot_at"),
+        )
 
     def read(self) -> DataFrame:
         """All periods; the current ones have a null ``valid_to``."""
         return self._table.read()
 
     def merge(self, snapshots: DataFrame) -> None:
-        """Apply the snapshots that are newer than the last one applied, and ignore the others.
+        """Apply the snapshot rows that were not applied before, however late or split they come.
 
-        Only the periods that begin or end are written.
+        The history is worked out again from the earliest snapshot that gains rows, and only the
+        periods that differ are written.
         """
-        last_number = self._table.last_number()
-        if last_number >= 0:
-            snapshots = snapshots.where(F.col("snapshot_at") > moment(time_of(last_number)))
-        oldest, newest = snapshots.agg(F.min("snapshot_at"), F.max("snapshot_at")).first()
-        if newest is None:
+        if self._applied.last_number() >= 0:
+            snapshots = unseen_rows(snapshots, self._applied.read(), "snapshot_at", "line_no")
+        if not snapshots.isEmpty():
+            self._applied.append(snapshots)
+        done, number = self._table.last_number(), self._applied.last_number()
+        if number == done:
             return
-        current = self.read().where("valid_to IS NULL").withColumn("valid_to", moment(oldest))
-        periods = merge_adjacent(current.unionByName(snapshot_periods(snapshots)))
-        changed = periods.where((F.col("valid_from") >= moment(oldest)) | F.isnotnull("valid_to"))
-        self._table.upsert(changed, number_for(newest))
+
+        since = moment(self._applied.read_range(done, number).agg(F.min("snapshot_at")).first()[0])
+        stored = self.read().where(F.isnull("valid_to") | (F.col("valid_to") >= since))
+        begun = stored.where(F.col("valid_from") < since).withColumn("valid_to", since)
+        later = snapshot_periods(self._applied.read().where(F.col("snapshot_at") >= since))
+        periods = materialize(merge_adjacent(begun.unionByName(later)))
+        self._table.upsert(periods.subtract(stored), number, remove=stored.subtract(periods))
 
 
 def account_history(

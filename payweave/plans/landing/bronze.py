@@ -6,18 +6,16 @@ from pyspark.sql import functions as F
 from payweave.functions.measures import row_count
 from payweave.operators.joins import join_lookup, union_all
 from payweave.operators.running import numbered
-from payweave.sources.landing import NOT_BLANK
+from payweave.operators.unseen import unseen_rows
+from payweave.sources.landing import NOT_BLANK, lines_of
 from payweave.sources.tables import TABLE_SCHEMAS, Tables, column_names
-from payweave.storage.scratch import materialize, scratch_path
+from payweave.storage.scratch import materialize, materialize_counted, scratch_path
 from payweave.storage.tables import AppendTable
 
 _FILE_SCHEMA = TABLE_SCHEMAS["landing_files"]
 _SCHEMA = f"{_FILE_SCHEMA}, line_id bigint, line_text string, arrival_date date"
 _PARTITIONS = ("feed", "arrival_date")
 
-# A file's fingerprint is this many words, each taken from this many hex digits of a SHA-256.
-_FINGERPRINT_WORDS, _WORD_DIGITS = 3, 15
-
 
 class BronzeTable:
     """Raw lines with their file's name, header and arrival time, by feed and arrival date.
@@ -26,32 +24,35 @@ class BronzeTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = AppendTable(spark, path, _SCHEMA)
+        self._table = AppendTable(spark, path, _SCHEMA, _PARTITIONS)
 
-    def files(self) -> DataFrame:
-        """One row per landed file."""
-        return self._table.read().where("line_id IS NULL").select(column_names(_FILE_SCHEMA))
+    def files(self, version: int | None = None) -> DataFrame:
+        """One row per file landed up to a version, by default the newest."""
+        landed = self._table.read(None if version is None else version + 1)
+        return landed.where("line_id IS NULL").select(column_names(_FILE_SCHEMA))
 
     def lines(self) -> DataFrame:
         """Every landed line, blank ones included; one ahead of its file has no file columns."""
         return self._table.read().where("line_id IS NOT NULL")
 
+    def lines_added(self, version: int) -> DataFrame:
+        """The lines that one version landed."""
+        return self._table.read_commit(version).where("line_id IS NOT NULL")
+
     def land(self, files: DataFrame, lines: DataFrame) -> int:
-        """Add the deliveries that are not landed yet, and return the table's version.
+        """Add the files and lines that are not landed yet, and return the table's version.
 
-        A file's lines come all at once, but may come before or after the file's own row.
+        A file's lines may come in several parts, and before or after the file's own row.
         """
-        rows = union_all([files, join_lookup(lines, files, ["file_id"])])
-        version = self._table.next_number() - 1
-        if version:
-            is_line = F.isnotnull("line_id").alias("is_line")
-            landed = self._table.read().select("file_id", is_line).distinct()
-            rows = join_lookup(rows.select("*", is_line), landed, landed.columns, "anti")
-            rows = rows.drop("is_line")
-            if rows.isEmpty():
-                return version
+        version, new_files = self._table.last_number(), files
+        if version >= 0:
+            new_files = join_lookup(files, self.files().select("file_id"), ["file_id"], "anti")
+            lines = unseen_rows(lines, self.lines(), "file_id", "line_id")
+        rows = union_all([new_files, join_lookup(lines, files, ["file_id"])])
+        if version >= 0 and rows.isEmpty():
+            return version
         dated = rows.withColumn("arrival_date", F.to_date("received_at"))
-        return self._table.append(dated.hint("rebalance", *_PARTITIONS), partition_by=_PARTITIONS)
+        return self._table.append(dated.hint("rebalance", *_PARTITIONS))
 
 
 def delivery_ledger(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -63,14 +64,7 @@ def delivery_ledger(files: DataFrame, lines: DataFrame) -> DataFrame:
         row_count().alias("line_count"),
         (row_count() - F.count_if(F.expr(NOT_BLANK))).alias("blank_count"),
     )
-    content = ["feed", "header", "fingerprint"]
-    described = join_lookup(files, materialize(_fingerprints(lines)), ["file_id"])
-    originals = (
-        described.where("fingerprint IS NOT NULL")
-        .groupBy(content)
-        .agg(F.min("file_id").alias("original_id"))
-    )
-    matched = join_lookup(described, originals, content, match_nulls=True)
+    matched = join_lookup(files, _duplicates(files, lines), ["file_id"])
     return join_lookup(matched, counts, ["file_id"]).selectExpr(
         "file_id",
         "folder",
@@ -78,7 +72,7 @@ def delivery_ledger(files: DataFrame, lines: DataFrame) -> DataFrame:
         "feed",
         "coalesce(line_count, 0) AS line_count",
         "coalesce(blank_count, 0) AS blank_count",
-        "nullif(original_id, file_id) AS duplicate_of",
+        "duplicate_of",
     )
 
 
@@ -92,16 +86,46 @@ def bronze_delivery_ledger(
     return delivery_ledger(tables.landing_files, tables.landing_lines)
 
 
+def _duplicates(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each ``file_id`` that repeats a delivery, with the first such file as ``duplicate_of``.
+
+    Fingerprints only name candidates, which are compared line by line with the first of their
+    group. Those that differ from it may still equal each other, and form the next candidates.
+    """
+    content = ["feed", "header", "fingerprint"]
+    candidates = materialize(_fingerprints(lines).join(files, "file_id").select("file_id", *content))
+    confirmed = []
+    while True:
+        firsts = candidates.groupBy(content).agg(F.min("file_id").alias("duplicate_of"))
+        claimed = join_lookup(candidates, firsts, content, match_nulls=True)
+        claims = materialize(claimed.where("file_id <> duplicate_of"))
+        refuted, count = materialize_counted(_differing(claims, lines))
+        confirmed.append(join_lookup(claims, refuted, ["file_id"], "anti"))
+        if count < 2:
+            return union_all(confirmed).select("file_id", "duplicate_of")
+        candidates = join_lookup(claims, refuted, ["file_id"], "semi").drop("duplicate_of")
+
+
+def _differing(claims: DataFrame, lines: DataFrame) -> DataFrame:
+    """The claimed duplicates that have some line which their original does not have in that place."""
+    pairs = claims.select("file_id", "duplicate_of")
+    involved = pairs.select(F.explode(F.array("file_id", "duplicate_of")).alias("file_id"))
+    placed = materialize(_placed(materialize(lines_of(lines, involved))))
+    copies = join_lookup(placed, pairs, ["file_id"], "inner")
+    originals = placed.withColumnRenamed("file_id", "duplicate_of")
+    return join_lookup(copies, originals, originals.columns, "anti").select("file_id").distinct()
+
+
 def _fingerprints(lines: DataFrame) -> DataFrame:
-    """A 180-bit digest of each file's non-blank lines in order.
+    """The number and a checksum of each file's non-blank lines in order.
 
     Each line is hashed together with its place, so the hashes can be combined in any order and no
     file has to be put together in one task.
     """
+    fingerprint = F.array(row_count(), F.bit_xor(F.xxhash64("place", "line_text")))
+    return _placed(lines).groupBy("file_id").agg(fingerprint.alias("fingerprint"))
+
+
+def _placed(lines: DataFrame) -> DataFrame:
     placed = numbered(lines.where(NOT_BLANK), ["file_id"], ["line_id"], "place")
-    hashed = placed.select("file_id", F.expr("sha2(concat(place, ':', line_text), 256) AS digest"))
-    words = [
-        F.conv(F.substring("digest", word * _WORD_DIGITS + 1, _WORD_DIGITS), 16, 10).cast("bigint")
-        for word in range(_FINGERPRINT_WORDS)
-    ]
-    return hashed.groupBy("file_id").agg(F.array(*map(F.bit_xor, words)).alias("fingerprint"))
+    return placed.select("file_id", "place", "line_text")

@@ -7,24 +7,32 @@ from pyspark.sql import functions as F
 
 from payweave.concurrency import run_together
 from payweave.feeds import FEEDS, PAYMENTS, Feed
+from payweave.operators.joins import union_all
+from payweave.operators.unseen import unseen_rows
 from payweave.sources.landing import (
+    NOT_BLANK,
     REJECTED_SCHEMA,
     accepted_lines,
     accepted_schema,
-    files_of,
+    lines_of,
     parse_lines,
     rejected_lines,
 )
 from payweave.sources.tables import Tables
-from payweave.storage.scratch import materialize, scratch_path
+from payweave.storage.scratch import materialize, materialize_counted, scratch_path
 from payweave.storage.tables import UpsertTable
 
 
 class LineStore:
-    """One typed table per feed and a dead-letter table, all keyed by ``line_id``."""
+    """One typed table per feed and a dead-letter table, all keyed by ``line_id``.
+
+    Every non-blank line is in exactly one of them. A line is stored in its new table before it
+    leaves the dead letters, so an interruption loses none.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
+        self.path = path
         self.dead_letters = UpsertTable(spark, f"{path}/dead_letters", REJECTED_SCHEMA, ["line_id"])
         self.typed = {
             feed.name: UpsertTable(spark, f"{path}/{feed.name}", accepted_schema(feed), ["line_id"])
@@ -32,30 +40,43 @@ class LineStore:
         }
 
     def route(self, files: DataFrame, lines: DataFrame, feed: Feed | None = None) -> None:
-        """Put each non-blank line into its feed's table or, with a reason, among the dead letters.
+        """Put each unseen line into its feed's table or, with a reason, among the dead letters.
 
-        With a ``feed``, the lines of all other files are left out.
+        Lines that had come ahead of their file are judged again once it is there. With a ``feed``,
+        the lines of all other files are left out.
         """
-        parsed = materialize(parse_lines(files_of(files, feed) if feed else files, lines, feed))
         feeds = [feed] if feed else FEEDS
-        run_together(
-            self.spark,
-            partial(self.dead_letters.upsert, rejected_lines(parsed)),
-            *(partial(self.typed[f.name].upsert, accepted_lines(parsed, f)) for f in feeds),
-        )
+        known_files = files.where(F.col("feed").isin([own.name for own in feeds]))
+        lines = (lines_of(lines, known_files) if feed else lines).where(NOT_BLANK)
+        early = lines_of(self.dead_letters.read().where("reason = 'unknown_feed'"), known_files)
+        if self.dead_letters.last_number() >= 0:
+            tables = [self.dead_letters, *(self.typed[own.name] for own in feeds)]
+            stored = union_all(table.read().select("file_id", "line_id") for table in tables)
+            unseen = unseen_rows(lines, stored, "file_id", "line_id")
+            lines = unseen.unionByName(early.select(lines.columns))
+
+        parsed, count = materialize_counted(parse_lines(files, lines, feed))
+        if count:
+            run_together(
+                self.spark,
+                *(partial(self.typed[f.name].upsert, accepted_lines(parsed, f)) for f in feeds),
+            )
+            self.dead_letters.upsert(rejected_lines(parsed), remove=early)
 
     def replay(self, files: DataFrame, feed: Feed = PAYMENTS) -> DataFrame:
         """Try a feed's dead letters again, allowing for renamed headers and day-first times.
 
-        The lines that now load are moved to the feed's table and returned. They are stored before
-        they leave the dead letters, so an interruption loses none.
+        The lines that now load move to the feed's table. Returns all lines recovered so far.
         """
+        path = f"{self.path}/recovered_{feed.name}"
+        recoveries = UpsertTable(self.spark, path, accepted_schema(feed), ["line_id"])
         letters = self.dead_letters.read().where(F.col("feed") == feed.name)
-        parsed = materialize(parse_lines(files, letters, feed, repair=True))
-        recovered = accepted_lines(parsed, feed)
-        self.typed[feed.name].upsert(recovered)
-        self.dead_letters.remove(recovered)
-        return recovered
+        recovered = accepted_lines(materialize(parse_lines(files, letters, feed, repair=True)), feed)
+        if not recovered.isEmpty():
+            targets = (self.typed[feed.name], recoveries)
+            run_together(self.spark, *(partial(table.upsert, recovered) for table in targets))
+            self.dead_letters.remove(recovered)
+        return recoveries.read()
 
 
 def dead_letter_lines(

@@ -7,33 +7,27 @@ from pyspark.sql import functions as F
 
 from payweave.concurrency import run_together
 from payweave.feeds import ACCOUNTS, FEEDS, FRAUD, PAYMENTS, RISK, UNIFIED_SCHEMA
-from payweave.operators.enrich import consolidate, unified_columns
+from payweave.operators.differences import Context, affected_payments
+from payweave.operators.enrich import attach_context, party_context, unified_columns
 from payweave.operators.joins import union_all
-from payweave.operators.lookups import (
-    FLAG_SCHEMA,
-    LABEL_SCHEMA,
-    highest_risk,
-    last_account_rows,
-    latest_labels,
-)
+from payweave.operators.lookups import FLAG_SCHEMA, LABEL_SCHEMA, highest_risk, latest_labels
 from payweave.plans.landing.bronze import BronzeTable
 from payweave.sources.landing import (
     REJECTED_SCHEMA,
     accepted_lines,
     accepted_schema,
+    lines_of,
     parse_lines,
     rejected_lines,
 )
 from payweave.sources.tables import Tables
-from payweave.storage.scratch import materialize_counted, materialize_observed, scratch_path
-from payweave.storage.tables import VersionedTable
+from payweave.storage.scratch import materialize, materialize_observed, scratch_path
+from payweave.storage.tables import AppendTable, UpsertTable, VersionedTable
 
-_SILVER_SCHEMAS = {
-    "payments": accepted_schema(PAYMENTS),
-    "accounts": ACCOUNTS.schema,
+_LOOKUP_SCHEMAS = {
+    "accounts": f"{ACCOUNTS.schema}, line_id bigint",
     "risk": FLAG_SCHEMA,
     "labels": LABEL_SCHEMA,
-    "rejected": REJECTED_SCHEMA,
 }
 _LOOKUP_KEYS = {"accounts": "account_id", "risk": "account_id", "labels": "payment_id"}
 _GOLD_SCHEMA = f"line_id bigint, {UNIFIED_SCHEMA}"
@@ -46,61 +40,85 @@ class LayerCheckError(RuntimeError):
 class Layers:
     """Bronze (raw lines), silver (typed and reduced feeds) and gold (the unified table).
 
-    Silver and gold take the version number of the bronze table that they were built from, so a
-    refresh without new deliveries writes nothing.
+    Each bronze version is taken through silver and gold on its own and under its own number. So a
+    refresh parses only the new lines and writes only the gold rows that are new or change, a
+    refresh without deliveries writes nothing, and an interrupted one resumes where it stopped.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.bronze = BronzeTable(spark, f"{path}/bronze")
-        self.silver = {
+        self.payments = AppendTable(spark, f"{path}/silver/payments", accepted_schema(PAYMENTS))
+        self.rejected = UpsertTable(spark, f"{path}/silver/rejected", REJECTED_SCHEMA, ["line_id"])
+        self.lookups = {
             name: VersionedTable(spark, f"{path}/silver/{name}", schema)
-            for name, schema in _SILVER_SCHEMAS.items()
+            for name, schema in _LOOKUP_SCHEMAS.items()
         }
-        self.gold = VersionedTable(spark, f"{path}/gold", _GOLD_SCHEMA)
+        self.gold = UpsertTable(spark, f"{path}/gold", _GOLD_SCHEMA, ["line_id"])
 
     def refresh(self, files: DataFrame, lines: DataFrame) -> DataFrame:
         """Take new deliveries through all layers and return the gold table."""
-        version = self.bronze.land(files, lines)
-        if not self.gold.has(version):
+        newest = self.bronze.land(files, lines)
+        for version in range(max(self.gold.last_number(), 0) + 1, newest + 1):
             self._build_silver(version)
             self._build_gold(version)
-        return self.gold.read(version)
+        return self.gold.read(newest)
 
     def _build_silver(self, version: int) -> None:
-        lines = self.bronze.lines()
+        files = self.bronze.files(version)
+        # Lines that came ahead of their file are parsed again once it is there.
+        early = lines_of(self.rejected.read(version - 1).where("feed IS NULL"), files)
+        lines = union_all(
+            rows.select("line_id", "file_id", "line_text")
+            for rows in (self.bronze.lines_added(version), early)
+        )
         known_feed = F.col("feed").isin([feed.name for feed in FEEDS])
         parsed, outcomes = materialize_observed(
-            parse_lines(self.bronze.files(), lines),
+            parse_lines(files, lines),
             F.count_if(F.isnull("reason") & known_feed).alias("accepted"),
             F.count("reason").alias("rejected"),
         )
         check_line_balance(lines, **outcomes)
+
+        def with_stored(name: str, rows: DataFrame) -> DataFrame:
+            return union_all([self.lookups[name].read(version - 1), rows])
+
+        accounts = with_stored("accounts", accepted_lines(parsed, ACCOUNTS)).groupBy("account_id")
         contents = {
-            "payments": accepted_lines(parsed, PAYMENTS),
-            "accounts": last_account_rows(accepted_lines(parsed, ACCOUNTS), order="line_id"),
-            "risk": highest_risk(accepted_lines(parsed, RISK)),
-            "labels": latest_labels(accepted_lines(parsed, FRAUD)),
-            "rejected": rejected_lines(parsed),
+            "accounts": accounts.agg(
+                F.max_by("opening_date", "line_id").alias("opening_date"),
+                F.max("line_id").alias("line_id"),
+            ),
+            "risk": highest_risk(with_stored("risk", highest_risk(accepted_lines(parsed, RISK)))),
+            "labels": latest_labels(with_stored("labels", accepted_lines(parsed, FRAUD))),
         }
         run_together(
             self.spark,
-            *(partial(self.silver[name].publish, rows, version) for name, rows in contents.items()),
+            partial(self.payments.append, accepted_lines(parsed, PAYMENTS), version),
+            partial(self.rejected.upsert, rejected_lines(parsed), version, remove=early),
+            *(partial(self.lookups[key].publish, rows, version) for key, rows in contents.items()),
         )
 
     def _build_gold(self, version: int) -> None:
-        payments = self.silver["payments"].read(version)
-        lookups = {name: self.silver[name].read(version) for name in _LOOKUP_KEYS}
-        enriched = unified_columns(consolidate(payments, *lookups.values()), "line_id")
-        (gold, gold_rows), silver_rows, _ = run_together(
-            self.spark,
-            partial(materialize_counted, enriched),
-            payments.count,
-            partial(check_unique_keys, lookups),
-        )
-        if gold_rows != silver_rows:
-            raise LayerCheckError(f"{silver_rows} silver payments gave {gold_rows} gold rows")
-        self.gold.publish(gold, version)
+        context, payments = self._context(version), self.payments.read_commit(version)
+        if version > 1:
+            earlier, before = self.payments.read(before=version), self._context(version - 1)
+            payments = payments.unionByName(materialize(affected_payments(earlier, before, context)))
+
+        def check(gold: DataFrame) -> None:
+            lookups = {name: table.read(version) for name, table in self.lookups.items()}
+            gold_rows, silver_rows, _ = run_together(
+                self.spark, gold.count, payments.count, partial(check_unique_keys, lookups)
+            )
+            if gold_rows != silver_rows:
+                raise LayerCheckError(f"{silver_rows} silver payments gave {gold_rows} gold rows")
+
+        enriched = unified_columns(attach_context(payments, *context), "line_id")
+        self.gold.upsert(enriched, version, check=check)
+
+    def _context(self, version: int) -> Context:
+        accounts, risk, labels = (table.read(version) for table in self.lookups.values())
+        return Context(party_context(accounts.drop("line_id"), risk), labels)
 
 
 def check_line_balance(bronze_lines: DataFrame, accepted: int, rejected: int) -> None:

@@ -1,6 +1,5 @@
 """Load delivered files strictly: a file with any fault is rejected whole."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +8,10 @@ from pyspark.sql import functions as F
 from payweave.feeds import ACCOUNTS, FRAUD, PAYMENTS, RISK, RISK_BATCH_PREFIX, Feed
 from payweave.operators.joins import join_lookup, union_all
 from payweave.operators.lookups import highest_risk, last_account_rows, latest_labels
-from payweave.reporting import log_rows, warn_of_invalid_flags
+from payweave.operators.unseen import complete_groups
+from payweave.reporting import Reports
 from payweave.sources.landing import (
+    NOT_BLANK,
     accepted_lines,
     accepted_schema,
     describe_headers,
@@ -20,12 +21,7 @@ from payweave.sources.landing import (
 )
 from payweave.sources.tables import Tables
 from payweave.storage.scratch import materialize, scratch_path
-from payweave.storage.tables import AppendTable, VersionedTable
-
-FILE_REPORT_SCHEMA = (
-    "file_id bigint, folder string, file_name string, line_count bigint, accepted boolean, "
-    "missing_columns array<string>, bad_line_id bigint, bad_line_reason string"
-)
+from payweave.storage.tables import UpsertTable
 
 
 @dataclass(frozen=True)
@@ -36,45 +32,44 @@ class FileLoad:
     report: DataFrame
 
 
-def load_files(
-    files: DataFrame, lines: DataFrame, feed: Feed, store_dir: str | None = None
-) -> FileLoad:
-    """Load files as one feed, and report on each in ``<store_dir>/file_report``.
+def load_files(files: DataFrame, lines: DataFrame, feed: Feed, reports: Reports) -> FileLoad:
+    """Load files as one feed, and publish a ``file_report`` with a row for each.
 
     The report names all the columns that a rejected file lacks, or else its first bad line.
     """
-    spark = files.sparkSession
     parsed = materialize(parse_lines(files, lines, feed))
     headers = describe_headers(files.withColumn("feed", F.lit(feed.name)))
-
-    folder = store_dir or scratch_path(spark, "load")
-    reports = VersionedTable(spark, f"{folder}/file_report", FILE_REPORT_SCHEMA)
-    report = reports.read(reports.publish(_file_report(headers, parsed)))
-    log_rows(logging.INFO, f"Loaded {feed.name} file", report.where("accepted"))
-    log_rows(logging.WARNING, f"Rejected {feed.name} file", report.where("NOT accepted"))
+    report = reports.publish("file_report", _file_report(headers, parsed))
+    reports.warn(f"Rejected {feed.name} files", "file_report", report.where("NOT accepted"))
     return FileLoad(lines_of(accepted_lines(parsed, feed), report.where("accepted")), report)
 
 
 def load_payment_files(
     spark: SparkSession, tables_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Append the delivered payment files that are not loaded yet to one typed table."""
-    tables = Tables(spark, tables_dir)
-    folder = store_dir or scratch_path(spark, "payment-files")
-    stored = AppendTable(spark, f"{folder}/payments", accepted_schema(PAYMENTS))
-    loaded = stored.read().select("file_id").distinct()
-    fresh = join_lookup(files_of(tables.landing_files, PAYMENTS), loaded, ["file_id"], "anti")
-    stored.append(load_files(fresh, tables.landing_lines, PAYMENTS, folder).rows)
-    return stored.read()
+    """Add the delivered payment files that are not fully loaded yet to one typed table.
+
+    A file that has gained lines is judged again as a whole, and leaves the table if one is bad.
+    """
+    tables, reports = Tables(spark, tables_dir), _reports(spark, store_dir)
+    path, schema = f"{reports.folder}/payments", accepted_schema(PAYMENTS)
+    table = UpsertTable(spark, path, schema, ["line_id"])
+    lines, stored = tables.landing_lines.where(NOT_BLANK), table.read()
+    loaded = complete_groups(lines, stored, "file_id", "line_id")
+    pending = join_lookup(files_of(tables.landing_files, PAYMENTS), loaded, ["file_id"], "anti")
+    load = load_files(pending, lines, PAYMENTS, reports)
+    table.upsert(load.rows, remove=lines_of(stored, load.report.where("NOT accepted")))
+    return table.read()
 
 
 def load_account_files(
     spark: SparkSession, tables_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Each delivered account file, reduced to the last row of every account in it."""
-    rows = _load_feed(Tables(spark, tables_dir), ACCOUNTS, store_dir)
-    accounts = last_account_rows(rows, within=["file_id"], order="line_id")
-    log_rows(logging.INFO, "Distinct accounts", accounts.groupBy("file_id").count())
+    reports = _reports(spark, store_dir)
+    rows = _load_feed(Tables(spark, tables_dir), ACCOUNTS, reports)
+    accounts = materialize(last_account_rows(rows, within=["file_id"], order="line_id"))
+    reports.publish("accounts_per_file", accounts.groupBy("file_id").count())
     return accounts
 
 
@@ -82,8 +77,9 @@ def load_risk_files(
     spark: SparkSession, tables_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Each delivered risk file, reduced to the highest repaired flag of every account in it."""
-    rows = _load_feed(Tables(spark, tables_dir), RISK, store_dir)
-    warn_of_invalid_flags(rows)
+    reports = _reports(spark, store_dir)
+    rows = _load_feed(Tables(spark, tables_dir), RISK, reports)
+    reports.warn_of_invalid_flags(rows)
     return highest_risk(rows, within=["file_id"])
 
 
@@ -91,7 +87,7 @@ def load_fraud_files(
     spark: SparkSession, tables_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Each delivered report file, reduced to the latest report on every payment in it."""
-    rows = _load_feed(Tables(spark, tables_dir), FRAUD, store_dir)
+    rows = _load_feed(Tables(spark, tables_dir), FRAUD, _reports(spark, store_dir))
     return latest_labels(rows, within=["file_id"])
 
 
@@ -121,15 +117,19 @@ def risk_batch_discovery(
     """
     tables = Tables(spark, tables_dir)
     chosen = materialize(choose_risk_files(tables.landing_files))
-    rows = load_files(chosen, tables.landing_lines, RISK, store_dir).rows
+    rows = load_files(chosen, tables.landing_lines, RISK, _reports(spark, store_dir)).rows
     located = join_lookup(rows, chosen.select("file_id", "folder", "source"), ["file_id"])
     folded = highest_risk(located, within=["folder", "source"])
     return folded.select("folder", "account_id", "risk_flag", "source")
 
 
-def _load_feed(tables: Tables, feed: Feed, store_dir: str | None) -> DataFrame:
+def _reports(spark: SparkSession, store_dir: str | None) -> Reports:
+    return Reports(spark, store_dir or scratch_path(spark, "load"))
+
+
+def _load_feed(tables: Tables, feed: Feed, reports: Reports) -> DataFrame:
     files = files_of(tables.landing_files, feed)
-    return load_files(files, tables.landing_lines, feed, store_dir).rows
+    return load_files(files, tables.landing_lines, feed, reports).rows
 
 
 def _file_report(headers: DataFrame, parsed: DataFrame) -> DataFrame:

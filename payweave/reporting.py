@@ -1,29 +1,53 @@
-"""Put findings into the log without letting their number flood it."""
+"""Keep a job's findings whole, as tables, and point to them in the log."""
 
 import logging
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from payweave.operators.lookups import invalid_flags
+from payweave.storage.files import escape_glob
+from payweave.storage.tables import VersionedTable, ddl
 
 logger = logging.getLogger(__name__)
 
-MAX_LOGGED_ROWS = 100
-
-
-def log_rows(level: int, title: str, rows: DataFrame) -> None:
-    """Log a line per row, and a note if there are more than fit. Free if the level is off."""
-    if not logger.isEnabledFor(level):
-        return
-    shown = rows.take(MAX_LOGGED_ROWS + 1)
-    for row in shown[:MAX_LOGGED_ROWS]:
-        logger.log(level, "%s: %s", title, row.asDict())
-    if len(shown) > MAX_LOGGED_ROWS:
-        logger.log(level, "%s: further cases are not logged", title)
-
-
-def warn_of_invalid_flags(risk: DataFrame) -> None:
-    """Log the flag values that repair is about to turn into 0, most frequent first."""
-    invalid = invalid_flags(risk).orderBy(F.desc("row_count"), "risk_flag")
-    log_rows(logging.WARNING, "Invalid risk flag, counted as 0", invalid)
+_EXAMPLES_PER_WARNING = 5
+
+
+class Reports:
+    """A folder of named reports. Every run adds a version of each report that it makes."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store all rows of a report, log its size and place, and return the stored copy."""
+        table = VersionedTable(self.spark, f"{self.folder}/{name}", ddl(rows))
+        stored = table.read(table.publish(rows))
+        if logger.isEnabledFor(logging.INFO):
+            logger.info("Report %s has %d rows: %s", name, stored.count(), self.location(name))
+        return stored
+
+    def warn(self, finding: str, name: str, cases: DataFrame) -> None:
+        """If there are cases, log how many, which report lists them all, and some examples."""
+        if count := cases.count():
+            examples = [row.asDict() for row in cases.take(_EXAMPLES_PER_WARNING)]
+            logger.warning(
+                "%s: %d, all listed in %s. Examples: %s",
+                *(finding, count, self.location(name), examples),
+            )
+
+    def warn_of_invalid_flags(self, risk: DataFrame) -> None:
+        """Report the flag values that repair is about to turn into 0."""
+        name = "invalid_risk_flags"
+        self.warn("Invalid risk flags, counted as 0", name, self.publish(name, invalid_flags(risk)))
+
+    def location(self, name: str) -> str:
+        """The Parquet folder that holds a report's newest version."""
+        for _, folder in VersionedTable(self.spark, f"{self.folder}/{name}", "").writes():
+            return folder
+        raise FileNotFoundError(f"there is no report {name} in {self.folder}")
+
+    def read(self, name: str) -> DataFrame:
+        """A report's newest version."""
+        return self.spark.read.parquet(escape_glob(self.location(name)))

@@ -1,13 +1,11 @@
 """File metadata through Hadoop, so that every path may be local, HDFS or an object store."""
 
 import re
-from datetime import datetime, timedelta
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-from payweave.functions.times import EPOCH
-
 # The write option that decides whether a finished folder gets a ``_SUCCESS`` file.
 SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -23,6 +21,13 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def matching_backwards(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The same from the last name to the first, fetching only as many as the caller takes."""
+    system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
+    for status in reversed(system.globStatus(location) or []):
+        yield status.getPath().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)
@@ -42,10 +47,10 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return [path] if is_file(spark, path) else matching(spark, path, "[!_.]*")
 
 
-def modified_at(spark: SparkSession, path: str) -> datetime:
-    """When a file or folder last changed, in UTC."""
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless there is one."""
     system, location = _locate(spark, path)
-    return EPOCH + timedelta(milliseconds=system.getFileStatus(location).getModificationTime())
+    system.createNewFile(location)
 
 
 def first_line(spark: SparkSession, path: str) -> str:

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -17,6 +18,7 @@ from payweave.functions.measures import row_count
 from payweave.storage.files import SUCCESS_MARKER_OPTION, OwnFolder, escape_glob
 
 _application_folders: dict[str, OwnFolder] = {}
+_step_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 _scoped_folder: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -50,12 +52,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and return a scan of the written copy."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "step")
-    rows.write.option(SUCCESS_MARKER_OPTION, False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once and return a scan of the written copy, by default in their session."""
+    spark = session or rows.sparkSession
+    folder = OwnFolder(spark, scratch_path(spark, "step"))
+    rows.write.option(SUCCESS_MARKER_OPTION, False).parquet(folder.path, mode="append")
+    written = spark.read.schema(rows.schema).parquet(escape_glob(folder.path))
+    _step_folders[written] = folder
+    return written
+
+
+def release(written: DataFrame) -> None:
+    """Remove the files of a result of ``materialize`` that nothing will read any more."""
+    _step_folders.pop(written).remove()
 
 
 def materialize_observed(rows: DataFrame, *metrics: Column) -> tuple[DataFrame, dict[str, Any]]:

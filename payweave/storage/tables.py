@@ -1,21 +1,31 @@
 """Stored Parquet tables that are safe to write from a job that may be retried.
 
-Every write goes to a new numbered folder, and counts once Spark has put its ``_SUCCESS`` marker
-there. Readers therefore never see half a write, a repeated number is ignored, and nothing that a
-reader may be using is changed or removed.
+Every write goes to a new numbered folder, and counts once it has a ``_SUCCESS`` marker.
+Readers therefore never see half a write, a repeated number is ignored, and nothing that a
+reader may be using is changed or removed. Opening a table looks only at its newest folders, so the
+cost does not grow with the number of writes.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+import math
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import datetime
+from itertools import groupby, islice
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payweave.functions.times import MICROSECOND
-from payweave.operators.joins import join_lookup
+from payweave.operators.joins import join_lookup, union_all
 from payweave.storage import files
 
+Check = Callable[[DataFrame], None]
+
+# Beyond the first so many numbers, each so many share a subfolder, which keeps listings short.
+_NUMBERS_PER_SHELF = 256
+# An append-only table folds so many writes into one, and those again, on up to so many levels.
+WRITES_PER_FOLD, _FOLD_LEVELS = 16, 3
+
 
 def ddl(rows: DataFrame) -> str:
     """The schema of a DataFrame in the form that the tables take."""
@@ -32,73 +42,141 @@ def cutoff_path(folder: str, cutoff: datetime) -> str:
     return f"{folder}/cutoff={cutoff.isoformat().replace(':', '')}"
 
 
-def number_for(time: datetime) -> int:
-    """A write number that rises with time, for tables whose writes each cover a moment."""
-    return (time - datetime.min) // MICROSECOND
-
-
-def time_of(number: int) -> datetime:
-    """The inverse of ``number_for``."""
-    return datetime.min + number * MICROSECOND
-
-
 class _NumberedWrites:
-    """A folder of subfolders named ``commit=<number>-<attempt>``."""
+    """A folder of subfolders named ``[shelf=<first number>/]commit=<number>-<attempt>``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
         self.schema = schema
 
-    def commits(self) -> dict[int, str]:
-        """The folder of each completed write, by rising number."""
-        completed: dict[int, str] = {}
-        for marker in files.matching(self.spark, self.path, "commit=*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            completed.setdefault(int(folder.rpartition("commit=")[2].partition("-")[0]), folder)
-        return completed
+    def writes(self, after: int = -1, until: int | None = None) -> Iterator[tuple[int, str]]:
+        """The number and folder of each completed write in a range, from the newest back."""
+        highest = math.inf if until is None else until
+        for folder in self._attempts(highest):
+            number = _number_in(folder)
+            if number <= after:
+                return
+            if number <= highest and files.exists(self.spark, f"{folder}/_SUCCESS"):
+                highest = number - 1
+                yield number, folder
 
     def has(self, number: int) -> bool:
         """Whether the write with this number was completed."""
-        return bool(files.matching(self.spark, self.path, f"commit={number:019d}-*/_SUCCESS"))
+        return any(self.writes(number - 1, number))
+
+    def last_number(self, until: int | None = None) -> int:
+        """The number of the newest completed write, or -1 before the first."""
+        return next((number for number, _ in self.writes(until=until)), -1)
 
     def next_number(self) -> int:
         """One more than the highest completed number, starting at 1."""
-        return max(self.commits(), default=0) + 1
+        return max(self.last_number(), 0) + 1
 
-    def _write(self, rows: DataFrame, number: int | None, partition_by: Sequence[str]) -> int:
-        number = self.next_number() if number is None else number
-        if not self.has(number):
-            attempt = f"{self.path}/commit={number:019d}-{uuid4().hex[:8]}"
-            writer = rows.write.option(files.SUCCESS_MARKER_OPTION, True)
-            writer.parquet(attempt, partitionBy=list(partition_by))
-        return number
+    def _attempts(self, highest: float) -> Iterator[str]:
+        for entry in files.matching_backwards(self.spark, self.path, "{commit,shelf}=*"):
+            if entry.rpartition("/")[2].startswith("commit="):
+                yield entry
+            elif _number_in(entry) <= highest:
+                yield from files.matching_backwards(self.spark, entry, "commit=*")
+
+    def _write(
+        self,
+        rows: DataFrame,
+        number: int,
+        partition_by: Sequence[str] = (),
+        check: Check | None = None,
+    ) -> None:
+        first = number - number % _NUMBERS_PER_SHELF
+        shelf = f"{self.path}/shelf={first:019d}" if first else self.path
+        attempt = f"{shelf}/commit={number:019d}-{uuid4().hex[:8]}"
+        writer = rows.write.option(files.SUCCESS_MARKER_OPTION, False)
+        writer.parquet(attempt, partitionBy=list(partition_by))
+        if check:
+            check(self._scan([attempt]).drop("commit"))
+        files.create_empty(self.spark, f"{attempt}/_SUCCESS")
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
-        paths = [files.escape_glob(folder) for folder in folders]
         schema = f"{self.schema}, commit string"
-        if not paths:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        scans = [
+            self.spark.read.schema(schema)
+            .option("basePath", shelf)
+            .parquet(*map(files.escape_glob, on_shelf))
+            for shelf, on_shelf in groupby(sorted(folders), lambda path: path.rpartition("/")[0])
+        ]
+        return union_all(scans) if scans else no_rows(self.spark, schema)
+
+
+def _number_in(folder: str) -> int:
+    return int(re.search(r"=(\d+)[^/]*$", folder)[1])
 
 
 class AppendTable(_NumberedWrites):
-    """A table that only grows: its rows are those of all its writes."""
+    """A table that only grows: its rows are those of all its writes.
+
+    Older writes are folded into large ones, which reads then use instead. ``compact`` lays out, or
+    reduces, the rows of such a fold. The folded writes stay, as a reader may be using them.
+    """
 
-    def append(
-        self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()
-    ) -> int:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        compact: Callable[[DataFrame], DataFrame] | None = None,
+    ):
+        super().__init__(spark, path, schema)
+        self._partition_by = partition_by
+        self._compact = compact or (lambda rows: rows.hint("rebalance", *partition_by))
+        self._folds = [
+            _NumberedWrites(spark, f"{path}/_fold{level + 1}", schema)
+            for level in range(_FOLD_LEVELS)
+        ]
+
+    def append(self, rows: DataFrame, number: int | None = None) -> int:
         """Add the rows under a number, by default the next, unless that number is taken."""
-        return self._write(rows, number, partition_by)
+        number = self.next_number() if number is None else number
+        if not self.has(number):
+            if number <= self._folds[0].last_number():
+                raise ValueError(f"{self.path} is already folded beyond write {number}")
+            self._fold(number - 1)
+            self._write(rows, number, self._partition_by)
+        return number
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or only those written under a number below ``before``."""
-        wanted = [path for n, path in self.commits().items() if before is None or n < before]
-        return self._scan(wanted).drop("commit")
+        levels = self._unfolded(None if before is None else before - 1)
+        return self._scan(folder for level in levels for folder in level.values()).drop("commit")
+
+    def read_range(self, after: int, until: int) -> DataFrame:
+        """The rows of the writes with numbers above ``after``, up to and with ``until``."""
+        return self._scan(folder for _, folder in self.writes(after, until)).drop("commit")
 
     def read_commit(self, number: int) -> DataFrame:
         """The rows of one completed write."""
-        return self._scan([self.commits()[number]]).drop("commit")
+        return self.read_range(number - 1, number)
+
+    def _unfolded(self, until: int | None) -> list[dict[int, str]]:
+        """Per level, from the plain writes up, the writes that no higher level holds yet."""
+        levels, covered = [], -1
+        for level in [*reversed(self._folds), self]:
+            levels.insert(0, dict(level.writes(covered, until)))
+            covered = max(levels[0], default=covered)
+        return levels
+
+    def _fold(self, until: int) -> None:
+        for level, target in enumerate(self._folds):
+            writes = self._unfolded(until)[level]
+            if len(writes) < WRITES_PER_FOLD:
+                return
+            rows = self._compact(self._scan(writes.values()).drop("commit"))
+            target._write(rows, max(writes), self._partition_by)
+
+
+def sorted_by(column: str) -> Callable[[DataFrame], DataFrame]:
+    """A layout for folds, in which a filter on the column skips most files by their statistics."""
+    return lambda rows: rows.orderBy(column, F.xxhash64(*rows.columns))
 
 
 class VersionedTable(_NumberedWrites):
@@ -106,12 +184,15 @@ class VersionedTable(_NumberedWrites):
 
     def publish(self, rows: DataFrame, version: int | None = None) -> int:
         """Store the rows as a version, by default the next, unless that version exists."""
-        return self._write(rows, version, ())
+        version = self.next_number() if version is None else version
+        if not self.has(version):
+            self._write(rows, version)
+        return version
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it stood at a version, by default the newest; empty before the first."""
-        older = [path for n, path in self.commits().items() if version is None or n <= version]
-        return self._scan(older[-1:]).drop("commit")
+        newest = islice(self.writes(until=version), 1)
+        return self._scan(folder for _, folder in newest).drop("commit")
 
 
 class UpsertTable:
@@ -135,18 +216,23 @@ class UpsertTable:
         self._merge = merge
         self._compact_every = compact_every
         self._base = VersionedTable(spark, f"{path}/base", schema)
-        self._changes = AppendTable(spark, f"{path}/changes", f"{schema}, is_removal boolean")
+        self._changes = _NumberedWrites(spark, f"{path}/changes", f"{schema}, is_removal boolean")
 
     def last_number(self) -> int:
         """The number of the newest completed write, or -1 before the first."""
-        return max([*self._base.commits(), *self._changes.commits()], default=-1)
+        return max(self._base.last_number(), self._changes.last_number())
 
     def upsert(
-        self, rows: DataFrame, number: int | None = None, remove: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        number: int | None = None,
+        remove: DataFrame | None = None,
+        check: Check | None = None,
     ) -> None:
         """In one write, take out the keys in ``remove`` and store ``rows``, one per key.
 
         Numbers must rise; a write whose number has been passed is a retry and is ignored.
+        ``check`` sees the rows once they are written, and by raising keeps them from counting.
         """
         if remove is not None and self._merge:
             raise ValueError("rows cannot be removed from a table that has a merge function")
@@ -156,13 +242,13 @@ class UpsertTable:
         if number <= last:
             return
         if last < 0:
-            self._base.publish(rows, number)
+            self._base._write(rows, number, check=check)
             return
         changes = rows.withColumn("is_removal", F.lit(False))
         if remove is not None:
             removals = remove.select(*self.keys, F.lit(True).alias("is_removal"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._changes.append(changes, number)
+        self._changes._write(changes, number, check=check)
         if len(pending) + 1 >= self._compact_every:
             self._base.publish(self.read(), number)
 
@@ -170,9 +256,9 @@ class UpsertTable:
         """Take out the rows with these keys."""
         self.upsert(self._base.read().limit(0), remove=keys)
 
-    def read(self) -> DataFrame:
-        """The current rows; none before the first write."""
-        base_version, pending = self._layout()
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows after the write with a number, by default the newest; none before the first."""
+        base_version, pending = self._layout(version)
         base = self._base.read(base_version)
         if not pending:
             return base
@@ -185,8 +271,7 @@ class UpsertTable:
         untouched = join_lookup(base, latest.select(self.keys), self.keys, "anti", match_nulls=True)
         return untouched.unionByName(latest.where("NOT is_removal").drop("is_removal"))
 
-    def _layout(self) -> tuple[int, dict[int, str]]:
+    def _layout(self, until: int | None = None) -> tuple[int, dict[int, str]]:
         """The newest base version, and the changes that are not folded into it yet."""
-        base_version = max(self._base.commits(), default=-1)
-        changes = self._changes.commits()
-        return base_version, {n: path for n, path in changes.items() if n > base_version}
+        base_version = self._base.last_number(until)
+        return base_version, dict(self._changes.writes(base_version, until))

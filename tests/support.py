@@ -1,9 +1,9 @@
 """Helpers for writing small tables and comparing results."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -68,6 +68,24 @@ def stored_files(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*"))
 
 
+def rows_in(files: Iterable[Path]) -> int:
+    """The number of rows in some Parquet files."""
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+def landed(*files: tuple) -> dict[str, list[tuple]]:
+    """The two landing tables for files of (folder, name, feed, header, *lines), a day apart.
+
+    Files are numbered from 1, and their lines from 1000 times that number.
+    """
+    tables = {"landing_files": [], "landing_lines": []}
+    for file_id, (folder, name, feed, header, *lines) in enumerate(files, start=1):
+        received = datetime(2025, 1, 1) + timedelta(days=file_id)
+        tables["landing_files"].append((file_id, folder, name, feed, header, received))
+        tables["landing_lines"] += [(n, file_id, x) for n, x in enumerate(lines, 1000 * file_id)]
+    return tables
+
+
 def arrow_table(schema: str, rows: Sequence[Sequence]) -> pa.Table:
     """Rows of values as a table; times may be given as ISO text."""
     fields = [field.split() for field in schema.split(",")]

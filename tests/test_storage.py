@@ -9,7 +9,8 @@ from pyspark.errors import PySparkException
 
 from payweave.concurrency import run_together
 from payweave.operators.lookups import highest_risk
-from payweave.storage.scratch import materialize, scratch_scope, shared_folder
+from payweave.storage import files, tables
+from payweave.storage.scratch import materialize, release, scratch_scope, shared_folder
 from payweave.storage.tables import AppendTable, UpsertTable, VersionedTable
 from tests.support import assert_rows, frame, stored_files
 
@@ -64,6 +65,7 @@ def test_upserts_and_removals(spark, tmp_path, compact_every):
     table.upsert(rows(("c", 3), ("d", 3)), remove=rows(("b", 0), ("c", 0)))
     table.remove(rows(("d", 0)))
     assert_rows(table.read(), [("a", None), ("c", 3), (None, 2)])
+    assert_rows(table.read(1), [("a", None), ("b", 1), ("c", 1), (None, 2)])
     assert first_files < stored_files(tmp_path)
 
 
@@ -75,6 +77,63 @@ def test_a_merge_function_decides_instead_of_recency(spark, tmp_path):
     assert_rows(table.read(), [("A", 2)])
 
 
+def test_a_failed_check_keeps_a_write_from_counting(spark, tmp_path):
+    def refuse(written):
+        raise ValueError(f"{written.count()} rows")
+
+    table = UpsertTable(spark, str(tmp_path), "id bigint", ["id"])
+    with pytest.raises(ValueError, match="2 rows"):
+        table.upsert(spark.range(2), check=refuse)
+    assert table.last_number() == -1
+
+
+def test_folds_replace_old_writes_even_after_a_crash_in_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "WRITES_PER_FOLD", 2)
+    table = AppendTable(spark, str(tmp_path), SCHEMA, ["key"], tables.sorted_by("value"))
+    crashing = AppendTable(
+        spark, str(tmp_path), SCHEMA, ["key"], lambda rows: rows.where("raise_error('broken')")
+    )
+    numbers = range(253, 260)
+    for number in numbers:
+        rows = frame(spark, SCHEMA, [("a", number)])
+        if number == 255:
+            with pytest.raises(PySparkException, match="broken"):
+                crashing.append(rows, number)
+        table.append(rows, number)
+    table.append(frame(spark, SCHEMA, [("again", 0)]), 253)
+    assert_rows(table.read().select("value"), [(number,) for number in numbers])
+    assert_rows(table.read(before=256).select("value"), [(253,), (254,), (255,)])
+    assert len(table.read().inputFiles()) == 3
+    with pytest.raises(ValueError, match="already folded"):
+        table.append(rows, 7)
+
+
+def test_opening_a_table_costs_no_more_after_thousands_of_writes(spark, tmp_path, monkeypatch):
+    def markers_checked(count: int) -> int:
+        """Lay out the folders that so many empty appends leave, and open the table."""
+        for level, stride in [("", 1), ("_fold1", 16), ("_fold2", 256)]:
+            for number in range(stride - 1, count, stride):
+                shelf = f"shelf={number - number % 256:019d}" if number >= 256 else ""
+                folder = tmp_path / str(count) / level / shelf / f"commit={number:019d}-0"
+                folder.mkdir(parents=True)
+                (folder / "_SUCCESS").touch()
+        checked, exists = [], files.exists
+        with monkeypatch.context() as patch:
+            patch.setattr(files, "exists", lambda *args: checked.append(args) or exists(*args))
+            table = AppendTable(spark, str(tmp_path / str(count)), SCHEMA)
+            assert table.read().isEmpty() and table.next_number() == count
+        return len(checked)
+
+    assert markers_checked(3000) <= 2 * markers_checked(30)
+
+
+def test_a_released_result_frees_its_files(spark):
+    written = materialize(spark.range(3))
+    file = local_path(written)
+    release(written)
+    assert not file.exists()
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = Path(urlparse(shared_folder(spark)).path)
     assert shared in local_path(materialize(spark.range(3))).parents
