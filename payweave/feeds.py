@@ -82,3 +82,12 @@ def require_columns(present: Iterable[str], required: Iterable[str], source: str
     missing = [name for name in required if name not in known]
     if missing:
         raise MissingColumnsError(f"{source} lacks required columns: {', '.join(missing)}")
+
+
+def settings_per_feed(entries: Iterable[str]) -> dict[str, str]:
+    """Values by feed name, from ``FEED=VALUE`` entries; a bare value holds for all other feeds."""
+    given = dict(entry.split("=", 1) if "=" in entry else ("", entry) for entry in entries)
+    names = [feed.name for feed in FEEDS]
+    if unknown := given.keys() - {"", *names}:
+        raise ValueError(f"unknown feeds: {', '.join(sorted(unknown))}")
+    return {name: value for name in names if (value := given.get(name, given.get("")))}

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from payweave.functions.times import EPOCH, MICROSECOND, moment
+
 # The field values that mean "no value" in a delivered CSV file.
 NULL_MARKS = ("", "NA", "N/A", "NULL", "null", "NaN")
 
@@ -36,6 +38,13 @@ def parse_time(text: Column) -> Column:
     return F.when(well_shaped, text.try_cast("timestamp_ntz"))
 
 
+def parse_time_as(text: Column, pattern: str) -> Column:
+    """The time in text of a Spark datetime pattern without a zone; null unless it is a real one."""
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    time = moment(EPOCH) + F.lit(MICROSECOND) * F.unix_micros(instant)
+    return F.when(F.year(time).between(1, 9999), time)
+
+
 def year_first(text: Column) -> Column:
     """Rewrite ``dd/MM/yyyy HH:mm:ss`` for ``parse_time``, leaving other text alone."""
     day_first = rf"\A([0-9]{{2}})/([0-9]{{2}})/([0-9]{{4}}) ({_CLOCK})\z"

@@ -14,10 +14,10 @@ from payweave.operators.enrich import consolidate, unified_columns
 from payweave.operators.lookups import highest_risk, last_account_rows, latest_labels, reports_due
 from payweave.plans.consolidation.summary import summary_metrics
 from payweave.plans.defaults import PREVIEW_ROWS
-from payweave.reporting import log_rows, warn_of_invalid_flags
-from payweave.sinks.csv_export import write_unified_csv
-from payweave.sources.csv_feeds import STANDARD_DIALECT, CsvDialect, read_csv_feed
-from payweave.storage.scratch import materialize_counted, materialize_observed
+from payweave.reporting import Reports
+from payweave.sinks.csv_export import require_replaceable, write_unified_csv
+from payweave.sources.csv_feeds import STANDARD_DIALECT, CsvDialect, feed_path, read_csv_feed
+from payweave.storage.scratch import materialize, materialize_counted, materialize_observed
 
 logger = logging.getLogger(__name__)
 
@@ -38,17 +38,27 @@ def run_batch_consolidation(
     as_of: datetime | None = None,
     ordered: bool = False,
     dialect: CsvDialect = STANDARD_DIALECT,
+    report_dir: str | None = None,
 ) -> ConsolidationRun:
     """Consolidate the four CSV feeds in ``data_dir`` and export the result to ``output``.
 
     Every report counts unless ``as_of`` sets a cutoff. ``ordered`` keeps the payments' file order
     in the export, which costs a sort. The table is built in full before ``output`` is touched, so
     a missing feed, a missing column or malformed text fails the run and leaves the last export.
+
+    The invalid flags and the counts per flag and fraud type go to ``report_dir``, which by default
+    lies beside the export as ``<output>_reports``.
     """
-    payments, accounts, risk, reports = (
-        read_csv_feed(spark, feed, [f"{data_dir}/{feed.file_name}"], dialect) for feed in FEEDS
+    require_replaceable(spark, output)
+    findings = Reports(spark, report_dir or f"{output.rstrip('/')}_reports")
+    payments, accounts, risk, reports = run_together(
+        spark,
+        *(
+            partial(read_csv_feed, spark, feed, [feed_path(spark, data_dir, feed)], dialect)
+            for feed in FEEDS
+        ),
     )
-    warn_of_invalid_flags(risk)
+    risk = materialize(risk.drop("line_no"))
     reduced = {
         "accounts": last_account_rows(accounts),
         "risk_accounts": highest_risk(risk),
@@ -58,16 +68,17 @@ def run_batch_consolidation(
         *run_together(spark, *(partial(materialize_counted, rows) for rows in reduced.values()))
     )
     _, flags, labels = lookups
-    log_rows(logging.INFO, "Accounts per risk flag", flags.groupBy("risk_flag").count())
-    log_rows(logging.INFO, "Reported payments per type", labels.groupBy("fraud_type").count())
-
-    unified, figures = materialize_observed(
-        consolidate(payments if ordered else payments.drop("line_no"), *lookups), *summary_metrics()
+    enriched = consolidate(payments, *lookups)
+    (unified, figures), *_ = run_together(
+        spark,
+        partial(materialize_observed, enriched, *summary_metrics()),
+        partial(findings.warn_of_invalid_flags, risk),
+        partial(findings.publish, "accounts_per_risk_flag", flags.groupBy("risk_flag").count()),
+        partial(findings.publish, "payments_per_fraud_type", labels.groupBy("fraud_type").count()),
     )
     write_unified_csv(unified, output, order="line_no" if ordered else None)
 
     summary = {**figures, **dict(zip(reduced, sizes))}
     logger.info("Exported the unified table to %s: %s", output, summary)
-    first_rows = consolidate(payments.orderBy("line_no").limit(PREVIEW_ROWS), *lookups)
-    preview = unified_columns(first_rows.orderBy("line_no"))
+    preview = unified_columns(unified.orderBy("line_no").limit(PREVIEW_ROWS))
     return ConsolidationRun(unified_columns(unified), preview, summary)

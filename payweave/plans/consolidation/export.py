@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payweave.concurrency import run_together
 from payweave.operators.enrich import unified_columns
-from payweave.operators.running import numbered
 from payweave.plans.consolidation.unified import enriched_payments, unified_payments
 from payweave.sinks.csv_export import (
-    csv_record,
+    export_numbered,
     export_unless_empty,
     read_unified_csv,
     write_unified_csv,
@@ -23,12 +21,7 @@ def unified_csv_export(
     output = export_dir or scratch_path(spark, "export")
     enriched = enriched_payments(Tables(spark, tables_dir))
     unified = materialize(unified_columns(enriched, "arrival_seq"))
-    placed, _ = run_together(
-        spark,
-        lambda: numbered(unified, [], ["arrival_seq"], "position"),
-        lambda: export_unless_empty(unified, output, order="arrival_seq"),
-    )
-    return placed.select("position", csv_record().alias("line"))
+    return export_numbered(unified, output, "arrival_seq")
 
 
 def sink_unified_csv(

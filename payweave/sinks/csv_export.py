@@ -2,12 +2,15 @@
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payweave.feeds import UNIFIED_COLUMNS, UNIFIED_SCHEMA
 from payweave.functions.csv_text import amount_cell, boolean_cell, date_cell, time_cell
 from payweave.storage import files
+from payweave.storage.scratch import materialize
+from payweave.storage.tables import no_rows
 
 logger = logging.getLogger(__name__)
 
@@ -39,29 +42,46 @@ def csv_cells() -> list[Column]:
     ]
 
 
-def csv_record() -> Column:
-    """A unified row as the record that ``write_unified_csv`` writes for it."""
-    return F.to_csv(F.struct(*csv_cells()), CSV_OPTIONS)
-
-
 def write_unified_csv(unified: DataFrame, output: str, order: str | None = None) -> None:
     """Write a folder of headed part files, replacing an earlier export there.
 
     With ``order``, the rows are sorted by that column within and across the files, taken in name
     order. A path that holds anything but an export is refused.
     """
-    _require_replaceable(unified.sparkSession, output)
-    rows = unified.orderBy(order) if order else unified
-    rows.select(csv_cells()).write.options(**CSV_OPTIONS).csv(output, "overwrite", header=True)
+    _write_cells((unified.orderBy(order) if order else unified).select(csv_cells()), output)
+
+
+def export_numbered(unified: DataFrame, output: str, order: str) -> DataFrame:
+    """Export the rows in order, and return each record as ``line`` with its ``position`` from 1.
+
+    The rows are sorted and formatted once; the files and the result both come from that. An empty
+    table leaves earlier output alone.
+    """
+    if not _has_rows(unified, output):
+        return no_rows(unified.sparkSession, "position bigint, line string")
+    cells = unified.orderBy(order).select(csv_cells()).persist(StorageLevel.DISK_ONLY)
+    try:
+        _write_cells(cells, output)
+        records = materialize(
+            cells.select(
+                F.spark_partition_id().alias("part"),
+                F.monotonically_increasing_id().alias("place"),
+                F.to_csv(F.struct("*"), CSV_OPTIONS).alias("line"),
+            )
+        )
+    finally:
+        cells.unpersist()
+    # There is one row per part file, so no more than there are shuffle partitions.
+    parts = records.groupBy("part").agg(F.count("*").alias("size"), F.max("place").alias("last"))
+    shifts = parts.selectExpr("part", "sum(size) OVER (ORDER BY part) - last AS shift")
+    return records.join(F.broadcast(shifts), "part").selectExpr("place + shift AS position", "line")
 
 
 def export_unless_empty(unified: DataFrame | None, output: str, order: str | None = None) -> bool:
     """Like ``write_unified_csv``, but an absent or empty table leaves earlier output alone."""
-    if unified is None or unified.isEmpty():
-        logger.warning("There are no consolidated payments; %s is left as it was", output)
-        return False
-    write_unified_csv(unified, output, order)
-    return True
+    if has_rows := _has_rows(unified, output):
+        write_unified_csv(unified, output, order)
+    return has_rows
 
 
 def read_unified_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -79,8 +99,21 @@ def read_unified_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _require_replaceable(spark: SparkSession, output: str) -> None:
+def require_replaceable(spark: SparkSession, output: str) -> None:
+    """Fail unless the path is free or holds an earlier export."""
     entries = files.matching(spark, output, "*")
     exported = files.matching(spark, output, "{part-*.csv,.*.crc,_SUCCESS,_temporary}")
     if files.is_file(spark, output) or set(entries) - set(exported):
         raise FileExistsError(f"{output} holds something other than an earlier CSV export")
+
+
+def _has_rows(unified: DataFrame | None, output: str) -> bool:
+    if unified is None or unified.isEmpty():
+        logger.warning("There are no consolidated payments; %s is left as it was", output)
+        return False
+    return True
+
+
+def _write_cells(cells: DataFrame, output: str) -> None:
+    require_replaceable(cells.sparkSession, output)
+    cells.write.options(**CSV_OPTIONS).csv(output, "overwrite", header=True)

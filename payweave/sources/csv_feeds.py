@@ -1,24 +1,34 @@
 """Read feeds that arrive as headed CSV, binding columns by name.
 
-Spark binds CSV columns by position and assumes one layout per scan. Senders reorder and add
-columns, so files are grouped by their header and each group is scanned with its own layout.
+Senders reorder and add columns, so files are grouped by their header and each group is scanned with
+its own layout. A large file is read by many tasks; see ``csv_records``.
 """
 
 import csv
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payweave.feeds import NUMBER, RISK, RISK_BATCH_PREFIX, TEXT, Feed, require_columns
-from payweave.functions.parsing import NULL_MARKS, null_if_marked, parse_number, parse_time
+from payweave.functions.csv_text import split_record
+from payweave.functions.parsing import (
+    NULL_MARKS,
+    null_if_marked,
+    parse_number,
+    parse_time,
+    parse_time_as,
+)
 from payweave.operators.joins import union_all
+from payweave.sources.csv_records import fault, read_records
 from payweave.storage import files
 
-RISK_BATCH_PATTERN = f"{RISK_BATCH_PREFIX}*.csv"
+CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2")
+ANY_CSV_ENDING = f"{{{','.join(CSV_ENDINGS)}}}"
+RISK_BATCH_PATTERN = f"{RISK_BATCH_PREFIX}*{ANY_CSV_ENDING}"
 LINE_NO_TYPE = "struct<file_path: string, file_block_start: bigint, record: bigint>"
 
 _HEADER_READERS = 32
@@ -28,13 +38,13 @@ _HEADER_READERS = 32
 class CsvDialect:
     """How a sender's files depart from the standard format.
 
-    ``line_breaks`` allows line breaks inside quoted fields, at the price of one task per file;
-    turn it off to let Spark split large files. ``time_format`` is a Spark datetime pattern that is
-    tried on times that are not ISO text. ``null_marks`` are the field values that mean "no value".
+    ``time_format`` is a Spark datetime pattern that is tried on times that are not ISO text, and
+    ``time_formats`` has such patterns for single feeds, by name. ``null_marks`` are the field
+    values that mean "no value".
     """
 
-    line_breaks: bool = True
     time_format: str | None = None
+    time_formats: Mapping[str, str] = field(default_factory=dict)
     null_marks: Sequence[str] = NULL_MARKS
 
 
@@ -47,8 +57,8 @@ def read_csv_feed(
     """Every row of the given files, or folders of part files, with the feed's typed columns.
 
     The added ``line_no`` sorts the rows by file name and then by place in the file. A missing path
-    or column raises at once. Surplus fields, or a malformed time or amount, fail the job that
-    reads them; fields that a short line lacks are null.
+    or column, or an unclosed quote, raises at once. Other bad quoting, surplus fields, or a
+    malformed time or amount fail the job that reads them; fields that a short line lacks are null.
     """
     found = [file for path in paths for file in files.data_files(spark, path)]
     if not found:
@@ -62,7 +72,7 @@ def read_csv_feed(
         require_columns(header, feed.columns, file)
         layouts[header].append(file)
     text = union_all(_scan(spark, feed, *layout, dialect) for layout in layouts.items())
-    return with_types(text, feed, dialect.time_format)
+    return with_types(text, feed, dialect.time_formats.get(feed.name, dialect.time_format))
 
 
 def with_types(text: DataFrame, feed: Feed, time_format: str | None = None) -> DataFrame:
@@ -75,7 +85,7 @@ def with_types(text: DataFrame, feed: Feed, time_format: str | None = None) -> D
         else:
             readings = [parse_time(cell), parse_time(F.replace(cell, F.lit("T"), F.lit(" ")))]
             if time_format:
-                readings.append(F.to_timestamp_ntz(cell, F.lit(time_format)))
+                readings.append(parse_time_as(cell, time_format))
         complaint = F.concat(F.lit(f"malformed {name} in the {feed.name} feed: "), cell)
         return F.when(cell.isNotNull(), F.coalesce(*readings, F.raise_error(complaint)))
 
@@ -84,36 +94,32 @@ def with_types(text: DataFrame, feed: Feed, time_format: str | None = None) -> D
     )
 
 
-def line_no() -> Column:
-    """On a file scan: a value that sorts rows by file name and then by place in the file."""
-    record = F.monotonically_increasing_id().alias("record")
-    return F.struct("_metadata.file_path", "_metadata.file_block_start", record)
+def feed_path(spark: SparkSession, data_dir: str, feed: Feed) -> str:
+    """Where a folder has a feed's main file, which may be compressed, or where it ought to be."""
+    found = files.matching(spark, data_dir, f"{feed.file_stem}{ANY_CSV_ENDING}")
+    return next(iter(found), f"{data_dir}/{feed.file_name}")
 
 
 def risk_paths(spark: SparkSession, data_dir: str) -> list[str]:
     """A folder's risk batch files or, only if there are none, its main risk file."""
-    return files.matching(spark, data_dir, RISK_BATCH_PATTERN) or [f"{data_dir}/{RISK.file_name}"]
+    return files.matching(spark, data_dir, RISK_BATCH_PATTERN) or [feed_path(spark, data_dir, RISK)]
 
 
 def _scan(
     spark: SparkSession, feed: Feed, header: tuple[str, ...], paths: list[str], dialect: CsvDialect
 ) -> DataFrame:
-    positions = [f"field_{index} string" for index in range(len(header))]
-    fields = spark.read.csv(
-        [files.escape_glob(path) for path in paths],
-        schema=", ".join([*positions, "surplus string"]),
-        header=True,
-        escape='"',
-        multiLine=dialect.line_breaks,
-    )
-    complaint = F.concat(F.lit("a line has more fields than the header of "), "line_no.file_path")
-
     def cell(name: str) -> Column:
-        text = F.nvl(f"field_{header.index(name)}", F.lit(""))
+        text = F.nvl(F.get("fields", header.index(name)), F.lit(""))
         return null_if_marked(text, dialect.null_marks).alias(name)
 
+    # As a filter the check runs even for a job that reads none of the fields.
+    width = F.nvl(F.array_size("fields"), fault("bad quoting"))
+    is_sound = F.when(width <= len(header), True).otherwise(fault("more fields than the header"))
+    line_no = F.struct("file_path", "file_block_start", F.col("line").alias("record"))
     return (
-        fields.withColumn("line_no", line_no())
-        .where(F.assert_true(F.isnull("surplus"), complaint).isNull())
-        .select("line_no", *map(cell, feed.columns))
+        read_records(spark, paths)
+        # A generator keeps the optimizer from splitting each record again for the check.
+        .withColumn("fields", F.explode(F.array(split_record(F.col("text")))))
+        .where(is_sound)
+        .select(line_no.alias("line_no"), *map(cell, feed.columns))
     )

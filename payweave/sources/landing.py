@@ -4,7 +4,7 @@ Headers are resolved once per file into column positions. Lines are then parsed
 so one huge file is shared by many tasks and a bad line never affects another.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from payweave.functions.parsing import (
     null_if_marked,
     parse_number,
     parse_time,
+    parse_time_as,
     year_first,
 )
 from payweave.operators.joins import join_lookup
@@ -84,7 +85,11 @@ def line_cells(
 
 
 def parse_lines(
-    files: DataFrame, lines: DataFrame, feed: Feed | None = None, repair: bool = False
+    files: DataFrame,
+    lines: DataFrame,
+    feed: Feed | None = None,
+    repair: bool = False,
+    time_formats: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Every non-blank line with the typed columns of its file's feed, or why it cannot load.
 
@@ -93,6 +98,7 @@ def parse_lines(
     ``reason`` is null for a good line, else the first of ``unknown_feed``, ``missing_column``,
     ``bad_quoting``, ``field_count``, ``bad_time`` and ``bad_amount`` that applies; only such lines
     keep their ``line_text``. ``repair`` also accepts renamed headers and day-first times.
+    ``time_formats`` has, by feed name, a further Spark pattern that the feed's times may follow.
 
     Materialize the result before filtering it, or each filter parses the lines again.
     """
@@ -104,7 +110,12 @@ def parse_lines(
         text = F.col(name)
         if kinds[name] == NUMBER:
             return parse_number(text)
-        return parse_time(year_first(text) if repair else text)
+        other_readings = [
+            F.when(F.col("feed") == own.name, parse_time_as(text, time_formats[own.name]))
+            for own in FEEDS
+            if name in own.columns and own.name in (time_formats or {})
+        ]
+        return F.coalesce(parse_time(year_first(text) if repair else text), *other_readings)
 
     parsed = {name: f"{name}_value" for name, kind in kinds.items() if kind != TEXT}
     value_faults = [

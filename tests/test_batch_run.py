@@ -1,6 +1,9 @@
 """The batch run from CSV feeds to the CSV export."""
 
+import csv
 import gzip
+import io
+import random
 from itertools import product
 
 import pytest
@@ -12,9 +15,11 @@ from payweave.operators.lookups import FLAG_SCHEMA, LABEL_SCHEMA, highest_risk,
 from payweave.plans.consolidation.batch_run import run_batch_consolidation
 from payweave.plans.consolidation.export import unified_csv_export
 from payweave.plans.consolidation.unified import batch_lookups
+from payweave.reporting import Reports
 from payweave.session import settings
 from payweave.sinks.csv_export import export_unless_empty
 from payweave.sources.csv_feeds import CsvDialect, read_csv_feed, risk_paths
+from payweave.sources.csv_records import UnclosedQuoteError
 from payweave.sources.tables import TABLE_SCHEMAS, Tables
 from tests.edge_feeds import EXPORT_RECORDS, FEEDS, exported_records
 from tests.support import assert_rows, at, frame, payment, write_files
@@ -32,7 +37,7 @@ def run(spark, tmp_path):
     return run_with
 
 
-def test_export_report_and_warnings(run, tmp_path, caplog):
+def test_export_report_and_warnings(spark, run, tmp_path, caplog):
     outcome = run()
     assert exported_records(tmp_path / "out") == EXPORT_RECORDS
     assert [row.payment_id for row in outcome.preview.collect()] == ["T1", "T2", "T2", "T3", "T4"]
@@ -55,6 +60,9 @@ def test_export_report_and_warnings(run, tmp_path, caplog):
         "reported_payments": 5,
     }
     assert "'7'" in caplog.text and "'high'" in caplog.text
+    reports = Reports(spark, str(tmp_path / "out_reports"))
+    assert_rows(reports.read("invalid_risk_flags"), [("7", 1), ("high", 1), (None, 1)])
+    assert_rows(reports.read("payments_per_fraud_type"), [("mule", 3), ("takeover", 1), (None, 1)])
 
 
 def test_a_cutoff_shows_the_report_that_was_due(run):
@@ -100,6 +108,8 @@ def test_malformed_text_fails_the_run_and_keeps_the_last_export(run, tmp_path):
     for stem, line, message in faults:
         with pytest.raises(PySparkException, match=message):
             run(**{stem: f"{FEEDS[stem]}{line}\n"})
+    with pytest.raises(UnclosedQuoteError, match="external_risk_feed.csv"):
+        run(external_risk_feed='account_id,risk_flag\nA,"1\nB,2\nC,2\n')
     assert exported_records(tmp_path / "out") == EXPORT_RECORDS
 
 
@@ -115,11 +125,40 @@ def test_the_last_row_wins_across_the_splits_of_a_file(spark, tmp_path):
     days = [f"{year}-01-01" for year in range(2999, 1999, -1)]
     write_files(tmp_path, big="account_id,opening_date\n" + "".join(f"A,{day}\n" for day in days))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "900"}):
-        rows = read_csv_feed(spark, ACCOUNTS, [str(tmp_path)], CsvDialect(line_breaks=False))
+        rows = read_csv_feed(spark, ACCOUNTS, [str(tmp_path)])
         assert rows.select("line_no.file_block_start").distinct().count() > 10
         assert_rows(last_account_rows(rows), [("A", at("2000-01-01"))])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_file_with_quoted_line_breaks_is_split_and_keeps_text_and_order(spark, tmp_path, line_end):
+    rng, parts = random.Random(0), ["a", "é", ",", '"', "\n", "\r\n", "\n\n", " ", "b" * 30]
+    rows = [(f"A{n}", "x" + "".join(rng.choices(parts, k=n % 7))) for n in range(600)]
+    rows[300] = ("long", "line\n" * 1000)
+    text = io.StringIO()
+    csv.writer(text, lineterminator=line_end).writerows([(), RISK.columns, *rows[:9], (), *rows[9:]])
+    write_files(tmp_path, big=text.getvalue())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        read = sorted(read_csv_feed(spark, RISK, [str(tmp_path)]).collect())
+    assert len({row.line_no.file_block_start for row in read}) > 10
+    assert [row[1:] for row in read] == rows
+
+
+@pytest.mark.parametrize(
+    ("lines", "message"),
+    # Files corrupted on purpose, for this test.
+    [
+        ('\nA,"oops\nB,2\nC,"oops\n', "bad quoting in line 4 of .*broken.csv"),
+        ('\nA,1\nB,"2"x\n', "bad quoting in line 3 of .*broken.csv"),
+        ("\rA,1\rB,2\r", "must end in LF or CRLF in .*broken.csv"),
+    ],
+)
+def test_no_record_is_swallowed_even_if_no_field_is_read(spark, tmp_path, lines, message):
+    write_files(tmp_path, broken=f"account_id,risk_flag{lines}")
+    with pytest.raises(PySparkException, match=message):
+        read_csv_feed(spark, RISK, [str(tmp_path)]).count()
+
+
 def test_part_files_may_be_compressed_and_differ_in_layout(spark, tmp_path):
     (tmp_path / "part-1.csv.gz").write_bytes(gzip.compress(b"opening_date,account_id\n,A\n,B\n"))
     write_files(tmp_path, **{"part-2": "account_id,opening_date\nA,2024-01-01\n"})
