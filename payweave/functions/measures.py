@@ -1,14 +1,15 @@
 """Sums and rates as all reports define them."""
 
 import math
-from itertools import pairwise
+from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_DIGIT_BITS = 40
-_BASE = 2.0**_DIGIT_BITS
-_FRACTION_UNITS = 1e9
+# Digits of this size can be summed over 2**35 rows in a bigint.
+_DIGIT_BITS = 28
+# The exponents of the lowest and highest bit that a double can have, and the bits that it holds.
+_LOWEST_BIT, _HIGHEST_BIT, _PRECISION = -1074, 1023, 53
 
 
 def finite(amount: Column) -> Column:
@@ -36,20 +37,31 @@ def percent(part: Column, whole: Column) -> Column:
     return F.try_divide(part * 100.0, whole)
 
 
-def split_amount(amount: Column, largest: float) -> list[Column]:
-    """Split a finite amount into whole numbers: billionths, then digits to the base 2**40.
+def digit_units(rows: DataFrame, amount: str) -> list[float]:
+    """The place values, from the highest down, of the digits that a column of finite amounts needs.
 
-    Doubles add whole numbers without error. So an amount that is added to a running total and
-    later subtracted leaves nothing behind, even if it dwarfs its neighbours. ``largest`` bounds the
-    amounts' size and sets the number of digits; for ordinary money one is enough.
+    Every double is a whole multiple of 2**-1074, and so a whole number with digits at fixed places.
+    Ordinary money needs four of them.
     """
-    digits = max(math.frexp(largest)[1], 0) // _DIGIT_BITS + 1
-    units = [F.rint(amount / _BASE**place) for place in range(digits)]
-    lower_digits = [here - above * _BASE for here, above in pairwise(units)]
-    return [F.rint((amount - units[0]) * _FRACTION_UNITS), *lower_digits, units[-1]]
+    exponents = rows.agg(F.collect_set(F.floor(F.log2(F.abs(amount))))).first()[0]
+    places = {
+        (bit - _LOWEST_BIT) // _DIGIT_BITS
+        for exponent in exponents or [0]
+        for bit in range(exponent - _PRECISION, exponent + 2)
+        if _LOWEST_BIT <= bit <= _HIGHEST_BIT
+    }
+    return [math.ldexp(1, _LOWEST_BIT + _DIGIT_BITS * n) for n in sorted(places, reverse=True)]
 
 
-def join_amount(fraction: Column, *digits: Column) -> Column:
-    """Turn totals of the parts that ``split_amount`` gives back into one amount."""
-    whole = [digit * _BASE**place for place, digit in enumerate(digits)]
-    return sum(whole, fraction / _FRACTION_UNITS)
+def split_amount(amount: Column, units: Sequence[float]) -> list[Column]:
+    """A finite amount's digits at the ``digit_units``, which lose nothing of it.
+
+    Digits add without error. So a sum does not depend on the order of its terms, and an amount that
+    enters a running total and later leaves it leaves nothing behind.
+    """
+    return [(amount % (unit * 2**_DIGIT_BITS) / unit).cast("bigint") for unit in units]
+
+
+def join_amount(digits: Sequence[Column], units: Sequence[float]) -> Column:
+    """Turn totals of the digits that ``split_amount`` gives back into one amount; null counts as 0."""
+    return sum((F.zeroifnull(digit) * unit for digit, unit in zip(digits, units)), F.lit(0.0))

@@ -114,9 +114,8 @@ def default_fraud_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def project_unified(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 13 columns of the unified table, with the rows in arrival order."""
-    enriched = enriched_payments(Tables(spark, tables_dir))
-    return enriched.orderBy("arrival_seq").select(*UNIFIED_COLUMNS)
+    """The 13 columns of the unified table in their fixed order."""
+    return enriched_payments(Tables(spark, tables_dir)).select(*UNIFIED_COLUMNS)
 
 
 def _payments(spark: SparkSession, tables_dir: str) -> DataFrame:

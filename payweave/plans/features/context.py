@@ -1,14 +1,14 @@
 """What was known about a payment's parties at the time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payweave.feeds import ROLES
 from payweave.functions.parsing import CLEAN
-from payweave.operators.enrich import attach_parties, by_party
+from payweave.operators.enrich import by_party
 from payweave.operators.history import attach_parties_as_of, party_timeline
 from payweave.operators.joins import join_lookup, union_all, without_nulls
-from payweave.operators.lookups import first_report_dates, highest_risk
+from payweave.operators.lookups import first_report_dates
 from payweave.operators.running import aggregate_as_of, sum_of
 from payweave.sources.tables import Tables
 from payweave.storage.scratch import materialize
@@ -21,9 +21,8 @@ def point_in_time_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     tables = Tables(spark, tables_dir)
     timeline = party_timeline(tables.account_snapshots, tables.risk_batches)
-    known = attach_parties_as_of(tables.payments, timeline, F.col("timestamp"))
-    today = highest_risk(tables.risk_batches).where(F.col("risk_flag") > CLEAN)
-    return attach_parties(known, today.withColumnRenamed("risk_flag", "final_flag")).selectExpr(
+    periods = _with_final_flags(timeline)
+    return attach_parties_as_of(tables.payments, periods, F.col("timestamp")).selectExpr(
         "arrival_seq",
         "payment_id",
         "src_opening_date",
@@ -35,6 +34,18 @@ def point_in_time_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _with_final_flags(timeline: DataFrame) -> DataFrame:
+    """Add each account's last flag to its periods, and a period for when nothing was known yet."""
+    account = Window.partitionBy("account_id")
+    periods = timeline.withColumn("final_flag", F.max("risk_flag").over(account))
+    unknown = (
+        timeline.groupBy("account_id")
+        .agg(F.min("valid_from").alias("valid_to"), F.max("risk_flag").alias("final_flag"))
+        .where(F.col("final_flag") > CLEAN)
+    )
+    return union_all([periods, unknown])
+
+
 def known_fraud_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each payment, how many other frauds had been reported on its payer and on its payee."""
     tables = Tables(spark, tables_dir)

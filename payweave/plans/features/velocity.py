@@ -3,21 +3,23 @@
 A span includes its start and excludes the payment's own instant. Most accounts are served by plain
 sliding windows. Those would add up a busy account's whole week again for every row, and in one
 task; so there a payment enters a running total at its timestamp and leaves it one span later.
+Both ways add the amounts' exact digits, so they give the very same sums.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payweave.functions.measures import finite, join_amount, row_count, split_amount
+from payweave.concurrency import run_together
+from payweave.functions.measures import digit_units, finite, join_amount, row_count, split_amount
 from payweave.functions.times import MICROSECOND, epoch_micros
 from payweave.operators.joins import union_all, without_nulls
 from payweave.operators.recent import crowded_keys, split_crowded, time_block
 from payweave.operators.running import aggregate_as_of, sum_of
 from payweave.sources.tables import Tables
-from payweave.storage.scratch import materialize, materialize_observed
+from payweave.storage.scratch import materialize
 
 Spans = Mapping[str, timedelta]
 
@@ -53,17 +55,30 @@ def trailing_totals(
         finite(F.col("amount")).alias("amount"),
         *([F.col("src_account_id").alias("payer")] if count_payers else []),
     )
-    crowded = crowded_keys(placed, _ACCOUNT, max(spans.values()))
+    crowded, units = run_together(
+        payments.sparkSession,
+        lambda: crowded_keys(placed, _ACCOUNT, max(spans.values())),
+        lambda: digit_units(placed, "amount"),
+    )
     quiet, busy = split_crowded(placed, crowded)
-    parts = [_by_sliding_windows(quiet, spans, count_payers)]
+    parts = [_by_sliding_windows(quiet, spans, units, count_payers)]
     if busy is not None:
-        parts.append(_by_running_totals(busy, spans, count_payers))
+        parts.append(_by_running_totals(busy, spans, units, count_payers))
     unplaced = payments.where(F.isnull(account) | F.isnull("timestamp")).select("arrival_seq")
     return union_all([*parts, unplaced])
 
 
-def _by_sliding_windows(payments: DataFrame, spans: Spans, count_payers: bool) -> DataFrame:
+def amount_digits(units: Sequence[float]) -> dict[str, Column]:
+    """The digits of ``amount`` as named columns."""
+    digits = split_amount(F.col("amount"), units)
+    return {f"digit{place}": digit for place, digit in enumerate(digits)}
+
+
+def _by_sliding_windows(
+    payments: DataFrame, spans: Spans, units: Sequence[float], count_payers: bool
+) -> DataFrame:
     in_order = Window.partitionBy(_ACCOUNT).orderBy("event_time")
+    digits = amount_digits(units)
     features = []
     for span, length in spans.items():
         frame = in_order.rangeBetween(-(length // MICROSECOND), -1)
@@ -71,15 +86,16 @@ def _by_sliding_windows(payments: DataFrame, spans: Spans, count_payers: bool) -
         if count_payers:
             payers = F.size(F.collect_set("payer").over(frame))
             features.append(payers.cast("bigint").alias(f"payers_{span}"))
-        features.append(F.zeroifnull(F.sum("amount").over(frame)).alias(f"amount_{span}"))
-    return payments.select("arrival_seq", *features)
+        sums = [F.sum(digit).over(frame) for digit in digits]
+        features.append(join_amount(sums, units).alias(f"amount_{span}"))
+    return payments.withColumns(digits).select("arrival_seq", *features)
 
 
-def _by_running_totals(payments: DataFrame, spans: Spans, count_payers: bool) -> DataFrame:
-    payments, found = materialize_observed(payments, F.max(F.abs("amount")).alias("largest"))
-    split = split_amount(F.col("amount"), found["largest"] or 0.0)
-    amount_parts = {f"part{place}": part for place, part in enumerate(split)}
-    changes = [_entries_and_exits(payments, spans, {"count": F.lit(1), **amount_parts})]
+def _by_running_totals(
+    payments: DataFrame, spans: Spans, units: Sequence[float], count_payers: bool
+) -> DataFrame:
+    payments, digits = materialize(payments), amount_digits(units)
+    changes = [_entries_and_exits(payments, spans, {"count": F.lit(1), **digits})]
     if count_payers:
         changes += [materialize(_payer_changes(payments, *span)) for span in spans.items()]
     events = union_all(changes)
@@ -93,8 +109,9 @@ def _by_running_totals(payments: DataFrame, spans: Spans, count_payers: bool) ->
         **{name: sum_of(name) for name in events.columns if name not in _ROW},
     )
     for span in spans:
-        parts = [f"{part}_{span}" for part in amount_parts]
-        totals = totals.withColumn(f"amount_{span}", join_amount(*map(F.col, parts))).drop(*parts)
+        sums = [f"{digit}_{span}" for digit in digits]
+        amount = join_amount([F.col(name) for name in sums], units)
+        totals = totals.withColumn(f"amount_{span}", amount).drop(*sums)
     return totals.drop("account_id", "event_time")
 
 

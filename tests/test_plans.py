@@ -3,11 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from payweave.operators.enrich import attach_parties
+from payweave.operators.joins import join_lookup, narrowed_to
 from payweave.operators.lookups import highest_risk
+from payweave.plans.consolidation.export import unified_csv_export
+from payweave.plans.consolidation.steps import project_unified
 from payweave.plans.consolidation.summary import fraud_rate
 from payweave.plans.consolidation.unified import unified_payments
+from payweave.plans.features.context import point_in_time_context
 from payweave.plans.reports.fraud import top_fraud_payees
 from payweave.session import settings
 
@@ -30,10 +35,27 @@ def test_the_unified_table_takes_three_joins_and_forces_no_broadcast(spark, samp
     assert not re.search("Broadcast|Cartesian|Python|Window|SinglePartition", text)
 
 
-def test_a_hot_account_is_split_in_both_party_joins(spark, plan):
-    hot_or_own = "STRING(IF(id < 40000, 0, id))"
-    payments = spark.range(120_000, numPartitions=12).selectExpr(
-        f"{hot_or_own} AS src_account_id", f"{hot_or_own} AS dest_account_id", "md5(STRING(id))"
+@pytest.mark.parametrize("hot_key", ["'7'", "STRING(NULL)"])
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_no_task_gets_much_of_a_join_whose_hot_rows_are_exact_copies(spark, hot_key, shuffled):
+    ids = spark.range(90_000, numPartitions=1)
+    key = f"IF(id % 3 = 0, {hot_key}, STRING(id))"
+    payments = (ids.repartition(40, "id") if shuffled else ids).selectExpr(
+        f"{key} AS src_account_id", f"{key} AS dest_account_id"
+    )
+    risk = spark.range(5, 9).selectExpr("STRING(id) AS account_id", "'1' AS risk_flag")
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "10"}
+    with settings(spark, NO_BROADCAST | plain):
+        joined = attach_parties(payments, highest_risk(risk)).groupBy(F.spark_partition_id())
+        tasks = joined.agg(F.count("*"), F.expr("sum(src_risk_flag + dest_risk_flag)")).collect()
+    _, rows, flags = zip(*tasks)
+    assert sum(rows) == 90_000 and max(rows) < 0.15 * 90_000
+    assert sum(flags) == 2 * (3 + 30_000 * (hot_key == "'7'"))
+
+
+def test_other_lookup_joins_have_the_shape_that_adaptive_execution_splits(spark, plan):
+    facts = spark.range(120_000, numPartitions=12).selectExpr(
+        "STRING(IF(id < 40000, 0, id)) AS account_id", "md5(STRING(id))"
     )
     risk = spark.range(1000).selectExpr("STRING(id) AS account_id", "'1' AS risk_flag")
     small_limits = {
@@ -43,9 +65,34 @@ def test_a_hot_account_is_split_in_both_party_joins(spark, plan):
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
     with settings(spark, NO_BROADCAST | small_limits):
-        joined = attach_parties(payments, highest_risk(risk))
+        joined = join_lookup(facts, highest_risk(risk), ["account_id"])
         assert joined.toArrow().num_rows == 120_000
-        assert plan(joined).count("skew=true") == 2
+        assert "skew=true" in plan(joined)
+
+
+def test_history_is_narrowed_to_a_batch_without_being_shuffled(spark, plan):
+    with settings(spark, NO_BROADCAST):
+        narrowed = narrowed_to(spark.range(200_000), spark.range(0, 200_000, 100), "id")
+        assert not re.search(r"hashpartitioning\(id|SortMergeJoin", plan(narrowed))
+        found = set(narrowed.toArrow()["id"].to_pylist())
+    assert found >= set(range(0, 200_000, 100)) and len(found) < 2020
+
+
+def test_point_in_time_context_joins_the_payments_twice(spark, sample_dir, plan):
+    assert len(re.findall(r"\w+Join", plan(point_in_time_context(spark, sample_dir)))) == 2
+
+
+def test_the_projection_sorts_nothing(spark, sample_dir, plan):
+    assert "rangepartitioning" not in plan(project_unified(spark, sample_dir))
+
+
+def test_the_ordered_export_sorts_the_payments_once(spark, awkward_dir, plan, monkeypatch):
+    frames, sorts = type(spark.range(1)), []
+    order_by = frames.orderBy
+    monkeypatch.setattr(frames, "orderBy", lambda *args: sorts.append(args[1:]) or order_by(*args))
+    text = plan(unified_csv_export(spark, awkward_dir))
+    assert sorts == [("arrival_seq",)]
+    assert set(re.findall(r"Sort \[(\w+)", text)) == {"part"}
 
 
 def test_only_the_needed_columns_are_read(spark, sample_dir, plan):
