@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from payweave.feeds import settings_per_feed
 from payweave.plans.catalog import batch_jobs
 from payweave.plans.consolidation.batch_run import ConsolidationRun, run_batch_consolidation
 from payweave.session import session_builder
@@ -15,6 +16,7 @@ from payweave.sources.csv_feeds import CsvDialect
 from payweave.sources.deliveries import read_table_stream
 from payweave.streaming.bursts import PayerBursts
 from payweave.streaming.consolidation import run_streaming_consolidation
+from payweave.streaming.intake import FileIntake
 from payweave.streaming.matching import FirstDeliveries, ReportNotices
 from payweave.streaming.monitoring import HeavyPayees, IngestProgress, WindowVolume
 from payweave.streaming.serving import FraudScoring, ServingBatches
@@ -32,6 +34,7 @@ STREAM_JOBS = {
     "risk_state": RiskState,
     "label_state": LabelState,
     "label_release": LabelRelease,
+    "file_intake": FileIntake,
     "ingest_progress": IngestProgress,
     "window_volume": WindowVolume,
     "heavy_payees": HeavyPayees,
@@ -66,11 +69,12 @@ def _parser() -> argparse.ArgumentParser:
         run.add_argument("output", help="the folder to export the unified table to")
         run.add_argument("--as-of", type=datetime.fromisoformat, help="the label cutoff")
         run.add_argument("--ordered", action="store_true", help="keep the payments' file order")
-        run.add_argument("--time-format", help="a Spark pattern for times that are not ISO text")
         run.add_argument(
-            "--split-files",
-            action="store_true",
-            help="read large CSV files in parallel; no field may hold a line break",
+            "--time-format",
+            action="append",
+            default=[],
+            metavar="[FEED=]PATTERN",
+            help="a Spark pattern for times that are not ISO text, for one feed or for all",
         )
     stream.add_argument("--state-dir", help="where to keep state, so that the next run resumes")
 
@@ -84,6 +88,7 @@ def _parser() -> argparse.ArgumentParser:
         options = _add_job(jobs, name, job)
         options.add_argument("state_dir", help="where the job keeps its checkpoint and tables")
         options.add_argument("--every", help='keep running at an interval such as "15 minutes"')
+        options.add_argument("--files-per-batch", type=int, help="the most files per micro-batch")
     return parser
 
 
@@ -130,7 +135,9 @@ def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a streaming job on the files that are added to the raw tables."""
     job = _call(arguments.job, spark, arguments)
     streams = [
-        read_table_stream(spark, f"{arguments.tables_dir}/{table}.parquet", table)
+        read_table_stream(
+            spark, f"{arguments.tables_dir}/{table}.parquet", table, arguments.files_per_batch
+        )
         for table in job.inputs
     ]
     job.start(*streams, every=arguments.every).awaitTermination()
@@ -145,7 +152,7 @@ def _call(function: Callable, spark: SparkSession, arguments: argparse.Namespace
 
 
 def _dialect(arguments: argparse.Namespace) -> CsvDialect:
-    return CsvDialect(line_breaks=not arguments.split_files, time_format=arguments.time_format)
+    return CsvDialect(time_formats=settings_per_feed(arguments.time_format))
 
 
 def _show_run(run: ConsolidationRun) -> None:

@@ -1,32 +1,57 @@
 """Feeds as streams of delivered files.
 
-A delivery must appear in one step, by a rename or an object upload, and never change afterwards.
+A delivery must appear in one step, by a rename or an object upload. Each is either taken or refused
+by name; none is passed over in silence.
 """
 
+import logging
 import re
+from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from payweave.feeds import ACCOUNTS, RISK, Feed, require_columns
+from payweave.feeds import ACCOUNTS, FEEDS, RISK, RISK_BATCH_PREFIX, Feed
 from payweave.functions.times import moment
 from payweave.operators.joins import union_all
 from payweave.operators.lookups import last_account_rows
 from payweave.sources.csv_feeds import (
+    CSV_ENDINGS,
     LINE_NO_TYPE,
     RISK_BATCH_PATTERN,
     STANDARD_DIALECT,
     CsvDialect,
-    line_no,
+    feed_path,
     read_csv_feed,
 )
-from payweave.sources.tables import TABLE_SCHEMAS, column_names
+from payweave.sources.seen_files import MAX_FILES_PER_BATCH
+from payweave.sources.tables import TABLE_SCHEMAS
 from payweave.storage import files
 from payweave.storage.tables import no_rows
 
-# Bounds the list of file names that is handled per micro-batch.
-MAX_FILES_PER_BATCH = 10_000
+logger = logging.getLogger(__name__)
+
+# The time of a snapshot without a date, which every later delivery outranks.
+UNDATED = datetime(1900, 1, 1)
+
+_ENDINGS = (*CSV_ENDINGS, ".parquet")
+_UNREADABLE_ENDINGS = (".7z", ".bz2", ".gz", ".lz4", ".snappy", ".tar", ".xz", ".zip", ".zst")
+_PREFIXES = [RISK_BATCH_PREFIX if feed is RISK else feed.file_stem for feed in FEEDS]
+# By default a file stream skips files that are a week older than the newest it has seen.
+_MAX_FILE_AGE = "36500d"
+# Values that no sender uses. The Parquet reader is told to give them for a column that a file lacks.
+_ABSENT = {
+    "bigint": "-9223372036854775783L",
+    "double": "-1.2345678987654321E-301D",
+    "string": "'<payweave: no such column>'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '1601-02-03 04:05:06.070809'",
+}
+
+
+class RefusedDeliveryError(ValueError):
+    """A delivery cannot be taken in as it is."""
 
 
 def read_table_stream(
@@ -34,29 +59,51 @@ def read_table_stream(
 ) -> DataFrame:
     """Stream the Parquet files that arrive anywhere below ``inbox``, with a raw table's schema.
 
-    Columns are bound by name. ``inbox`` may also be a single file, or not exist yet.
+    Columns are bound by name, and a file that lacks one fails its micro-batch. ``inbox`` may also
+    be a single file, or not exist yet. A file must never change once it is there.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(_marking_absence(TABLE_SCHEMAS[table])).options(
+        recursiveFileLookup=True, maxFileAge=_MAX_FILE_AGE
+    )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Spark insists on an existing folder unless the path is a pattern.
     folder, slash, name = files.escape_glob(inbox.rstrip("/")).rpartition("/")
-    return reader.parquet(f"{folder}{slash}{{{name}}}")
+    return _with_all_columns(reader.parquet(f"{folder}{slash}{{{name}}}"))
+
+
+def _marking_absence(schema: str) -> StructType:
+    fields = StructType.fromDDL(schema)
+    for field in fields:
+        field.metadata = {"EXISTS_DEFAULT": _ABSENT[field.dataType.simpleString()]}
+    return fields
+
+
+def _with_all_columns(scan: DataFrame) -> DataFrame:
+    """Make a scan that marks absent columns fail on them, in the tasks that read the files."""
+    absent = (F.when(F.col(name) == F.expr(_ABSENT[kind]), name) for name, kind in scan.dtypes)
+    missing = F.concat_ws(", ", *absent)
+    complaint = F.concat("_metadata.file_path", F.lit(" lacks required columns: "), missing)
+    checked = scan.where(F.assert_true(missing == "", complaint).isNull())
+    return checked.select([F.col(name).cast(kind).alias(name) for name, kind in scan.dtypes])
 
 
 class DataFolder:
     """A folder into which all four feeds deliver.
 
     A delivery is a headed CSV or a Parquet file, or a folder of such part files. Its name starts
-    with the feed's file stem and ends in ``.csv`` or ``.parquet``; risk deliveries are named
-    ``risk_feed_batch_*.csv``. An account delivery is a whole snapshot. As Parquet it has the
-    columns of the snapshot table; as CSV it is dated by a ``yyyy-MM-dd`` in its name, or else by
-    its file time.
+    with the feed's file stem and ends in ``.csv``, ``.csv.gz``, ``.csv.bz2`` or ``.parquet``; risk
+    deliveries are CSV files named ``risk_feed_batch_*``. An account delivery is a whole snapshot,
+    and the only kind that may be overwritten. As Parquet it has the columns of the snapshot table;
+    as CSV it may be dated by a ``yyyy-MM-dd`` in its name.
 
     The streams carry only file names. Opening the files batch by batch is what allows every
-    delivery its own column order, and a check of its columns.
+    delivery its own column order.
     """
 
+    # Matches every name that a sender may have meant as a delivery.
+    PATTERN = f"{{{','.join(_PREFIXES)}}}*"
+
     def __init__(self, spark: SparkSession, path: str, dialect: CsvDialect = STANDARD_DIALECT):
         if not files.exists(spark, path):
             raise FileNotFoundError(f"no data folder at {path}")
@@ -73,11 +120,12 @@ class DataFolder:
 
     def arrivals(self, feed: Feed) -> DataFrame:
         """A stream with the ``path`` of each of the feed's files."""
-        pattern = RISK_BATCH_PATTERN if feed is RISK else f"{feed.file_stem}*.{{csv,parquet}}"
+        endings = ",".join(_ENDINGS)
+        pattern = RISK_BATCH_PATTERN if feed is RISK else f"{feed.file_stem}*{{{endings}}}"
         return (
             self.spark.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
+            .options(maxFilesPerTrigger=MAX_FILES_PER_BATCH, maxFileAge=_MAX_FILE_AGE)
             .load(f"{files.escape_glob(self.path)}/{pattern}")
             .select("path")
         )
@@ -90,39 +138,66 @@ class DataFolder:
         parts = [no_rows(self.spark, self.schema(feed))]
         if parquet:
             parts.append(self._read_parquet(feed, parquet))
-        if csv and feed is ACCOUNTS:
-            parts.append(self._read_csv_snapshot(csv))
-        elif csv:
+        if csv:
             parts.append(read_csv_feed(self.spark, feed, csv, self.dialect))
         return union_all(parts)
 
     def main_risk_file(self) -> DataFrame | None:
         """The rows of the risk provider's main file, if the folder has one."""
-        path = f"{self.path}/{RISK.file_name}"
+        path = feed_path(self.spark, self.path, RISK)
         if not files.exists(self.spark, path):
             return None
         return read_csv_feed(self.spark, RISK, [path], self.dialect)
 
+    def vet(self, changed: Iterable[Row]) -> list[str]:
+        """The account deliveries among new or changed files, in their order.
+
+        Refuses archives that cannot be read, and any other delivery whose size has changed: its
+        rows are stored already, and a stream would not open it again.
+        """
+        snapshots: dict[str, None] = {}
+        for file in changed:
+            delivery = _delivery_of(file.path)
+            name = delivery.rpartition("/")[2]
+            readable = CSV_ENDINGS if name.startswith(RISK_BATCH_PREFIX) else _ENDINGS
+            if not (name.startswith(tuple(_PREFIXES)) and name.endswith(readable)):
+                if name.endswith(_UNREADABLE_ENDINGS):
+                    raise RefusedDeliveryError(f"{delivery} is packed in a way that cannot be read")
+                logger.warning("%s is not named like a delivery and is left out", delivery)
+            elif name.startswith(ACCOUNTS.file_stem):
+                snapshots[delivery] = snapshots.pop(delivery, None)
+            elif file.earlier_size not in (None, file.size):
+                raise RefusedDeliveryError(
+                    f"{file.path} changed after it was taken in; deliver new rows under a new name"
+                )
+            elif file.earlier_size is not None:
+                logger.warning("%s was written again, and is not read again", file.path)
+        return list(snapshots)
+
+    def csv_snapshot(self, delivery: str) -> DataFrame:
+        """The accounts of a CSV delivery, read whole, as rows of the snapshot table."""
+        accounts = last_account_rows(read_csv_feed(self.spark, ACCOUNTS, [delivery], self.dialect))
+        stamps = {"line_no": F.lit(0).cast("bigint"), "snapshot_at": moment(date_in(delivery))}
+        return accounts.withColumns(stamps)
+
+    def parquet_snapshots(self, deliveries: list[str]) -> DataFrame:
+        """The rows of account deliveries in Parquet."""
+        return self._read_parquet(ACCOUNTS, deliveries)
+
     def _read_parquet(self, feed: Feed, paths: list[str]) -> DataFrame:
-        schema = self.schema(feed) if feed is ACCOUNTS else feed.schema
-        for delivery in sorted({_delivery_of(path) for path in paths}):
-            columns = self.spark.read.parquet(files.escape_glob(delivery)).columns
-            require_columns(columns, column_names(schema), delivery)
-        rows = self.spark.read.schema(schema).parquet(*map(files.escape_glob, paths))
-        return rows if feed is ACCOUNTS else rows.withColumn("line_no", line_no())
+        schema = _marking_absence(self.schema(feed) if feed is ACCOUNTS else feed.schema)
+        scan = self.spark.read.schema(schema).parquet(*map(files.escape_glob, paths))
+        place = F.expr("struct(_metadata.file_path, 0L, _metadata.row_index)").cast(LINE_NO_TYPE)
+        rows = _with_all_columns(scan)
+        return rows if feed is ACCOUNTS else rows.withColumn("line_no", place)
 
-    def _read_csv_snapshot(self, paths: list[str]) -> DataFrame:
-        """The newest of the deliveries, read whole even if only some of its parts are new."""
-        deliveries = {_delivery_of(path) for path in paths}
-        taken_at, newest = max((self._snapshot_time(path), path) for path in deliveries)
-        accounts = last_account_rows(read_csv_feed(self.spark, ACCOUNTS, [newest], self.dialect))
-        return accounts.withColumns({"line_no": F.lit(0), "snapshot_at": moment(taken_at)})
 
-    def _snapshot_time(self, delivery: str) -> datetime:
-        day = re.search(r"\d{4}-\d{2}-\d{2}", delivery.rpartition("/")[2])
-        return datetime.fromisoformat(day[0]) if day else files.modified_at(self.spark, delivery)
+def date_in(delivery: str) -> datetime:
+    """The date in a delivery's name, or ``UNDATED``."""
+    day = re.search(r"\d{4}-\d{2}-\d{2}", delivery.rpartition("/")[2])
+    return datetime.fromisoformat(day[0]) if day else UNDATED
 
 
 def _delivery_of(file: str) -> str:
     folder = file.rpartition("/")[0]
-    return folder if folder.endswith((".csv", ".parquet")) else file
+    return folder if folder.endswith(_ENDINGS) else file

@@ -9,7 +9,7 @@ from payweave.functions.measures import row_count, total
 from payweave.functions.times import moment, period_start
 from payweave.operators.joins import join_lookup, without_nulls
 from payweave.storage.scratch import materialize_observed
-from payweave.storage.tables import AppendTable, UpsertTable
+from payweave.storage.tables import AppendTable, UpsertTable, sorted_by
 from payweave.streaming.job import StreamJob
 
 GAP_MINUTES = 30
@@ -65,6 +65,7 @@ class PayerBursts(StreamJob):
             spark,
             f"{state_dir}/payments",
             "src_account_id string, dest_account_id string, amount double, timestamp timestamp_ntz",
+            compact=sorted_by("timestamp"),
         )
         self._bursts = UpsertTable(
             spark,

@@ -7,17 +7,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from payweave.concurrency import run_together
-from payweave.feeds import CONTEXT_SCHEMA, FEEDS, PAYMENTS, Feed
-from payweave.operators.enrich import consolidate, unified_columns
-from payweave.operators.lookups import highest_risk
+from payweave.feeds import CONTEXT_SCHEMA, FRAUD, PAYMENTS, RISK, Feed
+from payweave.operators.differences import Context, affected_payments
+from payweave.operators.enrich import attach_context, party_context, unified_columns
+from payweave.operators.lookups import LABEL_SCHEMA, PARTY_SCHEMA, highest_risk
 from payweave.plans.consolidation.batch_run import ConsolidationRun
 from payweave.plans.consolidation.summary import summary_metrics
 from payweave.plans.defaults import PREVIEW_ROWS
 from payweave.sinks.csv_export import export_unless_empty
 from payweave.sources.csv_feeds import STANDARD_DIALECT, CsvDialect
-from payweave.sources.deliveries import DataFolder
-from payweave.storage.scratch import scratch_path
-from payweave.storage.tables import VersionedTable
+from payweave.sources.deliveries import UNDATED, DataFolder, date_in
+from payweave.sources.seen_files import SeenFiles
+from payweave.storage.scratch import materialize_counted, scratch_path, scratch_scope
+from payweave.storage.tables import UpsertTable, VersionedTable
 from payweave.streaming.job import StreamJob
 from payweave.streaming.state import CurrentAccounts, LabelRelease, PaymentLog, RiskState
 
@@ -29,20 +31,22 @@ _LOG_SCHEMA = f"arrival_seq bigint, {PAYMENTS.schema}"
 class IncrementalConsolidation:
     """The four feeds' state, and the versions of the unified table that were published from it.
 
-    Feeds are taken in independently and in any order. Each version joins the whole payment log to
+    Feeds are taken in independently and in any order. Each version is the whole payment log with
     the state of that moment, so late labels, raised flags and new snapshots restate old payments.
-    A feed that has not arrived leaves its columns at their defaults.
+    Only the new and the restated rows are written. A feed that has not arrived leaves its columns
+    at their defaults. The first column of ``log_schema`` must tell the payment rows apart.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, log_schema: str = _LOG_SCHEMA):
+        self.state_dir = state_dir
         self.spark = spark
         self.payments = PaymentLog(spark, f"{state_dir}/payments", log_schema)
         self.accounts = CurrentAccounts(spark, f"{state_dir}/accounts")
         self.risk = RiskState(spark, f"{state_dir}/risk")
         self.labels = LabelRelease(spark, f"{state_dir}/labels")
         self._jobs = (self.payments, self.accounts, self.risk, self.labels)
-        self.versions = VersionedTable(
-            spark, f"{state_dir}/unified", f"{log_schema}, {CONTEXT_SCHEMA}"
+        self.versions = UpsertTable(
+            spark, f"{state_dir}/unified", f"{log_schema}, {CONTEXT_SCHEMA}", log_schema.split()[:1]
         )
 
     def catch_up(
@@ -61,15 +65,51 @@ class IncrementalConsolidation:
     def publish(self, as_of: datetime | None = None) -> int:
         """Store the next version of the unified table, whole or not at all; return its number.
 
-        Only the labels due at ``as_of`` count, if it is given.
+        Only the labels due at ``as_of`` count, if it is given. If no row would differ from the
+        last version, nothing is written and its number is returned.
         """
-        unified = consolidate(
-            self.payments.result(),
-            self.accounts.result().drop("snapshot_at"),
-            self._risk_flags(),
-            self.labels.result(as_of),
-        )
-        return self.versions.publish(unified)
+        last, log = self.versions.last_number(), self.payments.log
+        logged = log.last_number()
+        accounts, risk, labels = self.lookups(as_of).values()
+        context = Context(party_context(accounts, risk), labels)
+        with scratch_scope(self.spark):
+            payments = log.read(before=logged + 1)
+            if last >= 0:
+                *lookups, position = (table.read() for table in self._inputs_of(last))
+                published = position.first().id
+                restated, count = materialize_counted(
+                    affected_payments(log.read(before=published + 1), Context(*lookups), context)
+                )
+                if not count and logged == published:
+                    return last
+                payments = restated.unionByName(log.read_range(published, logged))
+
+            version = max(last, 0) + 1
+            parties, labels, position = self._inputs_of(version)
+            run_together(
+                self.spark,
+                partial(parties.publish, context.parties),
+                partial(labels.publish, context.labels),
+                partial(position.publish, self.spark.range(logged, logged + 1, 1, 1)),
+            )
+            self.versions.upsert(attach_context(payments, parties.read(), labels.read()), version)
+        return version
+
+    def lookups(self, as_of: datetime | None = None) -> dict[str, DataFrame]:
+        """The current accounts and flags and the labels that are due, as the report names them."""
+        return {
+            "accounts": self.accounts.result().drop("snapshot_at"),
+            "risk_accounts": self._risk_flags(),
+            "reported_payments": self.labels.result(as_of),
+        }
+
+    def _inputs_of(self, version: int) -> list[VersionedTable]:
+        """What a version was built from. Of several attempts at it, the last one succeeded."""
+        schemas = {"parties": PARTY_SCHEMA, "labels": LABEL_SCHEMA, "log_position": "id bigint"}
+        return [
+            VersionedTable(self.spark, f"{self.state_dir}/inputs/{version}/{name}", schema)
+            for name, schema in schemas.items()
+        ]
 
     def _risk_flags(self) -> DataFrame:
         return self.risk.result()
@@ -81,6 +121,7 @@ class FolderConsolidation(IncrementalConsolidation):
     def __init__(self, folder: DataFolder, state_dir: str):
         super().__init__(folder.spark, state_dir, folder.schema(PAYMENTS))
         self.folder = folder
+        self._files = SeenFiles(folder.spark, f"{state_dir}/files")
 
     def take_in(self) -> None:
         """Take in the files that were delivered since the last time."""
@@ -88,7 +129,37 @@ class FolderConsolidation(IncrementalConsolidation):
         def catch_up(job: StreamJob, feed: Feed) -> None:
             job.catch_up(self.folder.arrivals(feed), load=partial(self.folder.load, feed))
 
-        run_together(self.spark, *(partial(catch_up, *pair) for pair in zip(self._jobs, FEEDS)))
+        run_together(
+            self.spark,
+            self._vet_and_take_snapshots,
+            partial(catch_up, self.payments, PAYMENTS),
+            partial(catch_up, self.risk, RISK),
+            partial(catch_up, self.labels, FRAUD),
+        )
+
+    def _vet_and_take_snapshots(self) -> None:
+        with scratch_scope(self.spark):
+            for changed in self._files.changes(self.folder.path, self.folder.PATTERN):
+                self._take_snapshots(self.folder.vet(changed))
+
+    def _take_snapshots(self, deliveries: list[str]) -> None:
+        """Apply account deliveries, which are listed in their order of arrival.
+
+        Dated snapshots rank by date. An undated one replaces all that came before it and gives way
+        to all that come after it. A CSV snapshot with the current date replaces the current one.
+        """
+        is_csv = {path: not path.endswith(".parquet") for path in deliveries}
+        undated = [path for path in deliveries if is_csv[path] and date_in(path) == UNDATED]
+        if undated:
+            self.accounts.replace(self.folder.csv_snapshot(undated[-1]))
+            deliveries = deliveries[deliveries.index(undated[-1]) + 1 :]
+        if parquet := [path for path in deliveries if not is_csv[path]]:
+            self.accounts.add(self.folder.parquet_snapshots(parquet))
+        newest = max(filter(is_csv.get, reversed(deliveries)), key=date_in, default=None)
+        if newest and date_in(newest) >= self.accounts.taken_at():
+            self.accounts.replace(self.folder.csv_snapshot(newest))
+        elif newest:
+            logger.warning("%s is older than the current snapshot and is left out", newest)
 
     def _risk_flags(self) -> DataFrame:
         # The main risk file stays out of the state, so that it stops counting once a batch arrives.
@@ -113,12 +184,16 @@ def run_streaming_consolidation(
     folder = DataFolder(spark, data_dir, dialect)
     consolidation = FolderConsolidation(folder, state_dir or scratch_path(spark, "state"))
     consolidation.take_in()
-    unified = consolidation.versions.read(consolidation.publish(as_of or datetime.now()))
-    summary, _ = run_together(
+    cutoff = as_of or datetime.now()
+    unified = consolidation.versions.read(consolidation.publish(cutoff))
+    lookups = consolidation.lookups(cutoff)
+    figures, _, *sizes = run_together(
         spark,
         lambda: unified.agg(*summary_metrics()).first().asDict(),
         lambda: export_unless_empty(unified, output, order="line_no" if ordered else None),
+        *(rows.count for rows in lookups.values()),
     )
+    summary = figures | dict(zip(lookups, sizes))
     logger.info("Consolidated %s: %s", data_dir, summary)
     preview = unified.orderBy("line_no").limit(PREVIEW_ROWS)
     return ConsolidationRun(unified_columns(unified), unified_columns(preview), summary)

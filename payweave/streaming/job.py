@@ -2,14 +2,19 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from payweave.session import settings
 from payweave.storage.scratch import scratch_scope
 
 BatchLoader = Callable[[DataFrame], DataFrame]
 
+# A query copies the session's settings when it starts, so starts must not overlap.
+_START_LOCK = Lock()
+
 
 class StreamJob(ABC):
     """Folds a stream into stored tables under ``state_dir``.
@@ -20,6 +25,7 @@ class StreamJob(ABC):
 
     # The raw tables whose rows the job takes, in the order of the streams given to ``start``.
     inputs = ("payments",)
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
@@ -37,6 +43,10 @@ class StreamJob(ABC):
         """Streaming operators to run before ``apply``; by default none."""
         return stream
 
+    def state_settings(self) -> dict[str, str]:
+        """Settings for Spark's state store, which hold for good from the job's first start."""
+        return {}
+
     def start(
         self, *streams: DataFrame, every: str | None = None, load: BatchLoader | None = None
     ) -> StreamingQuery:
@@ -50,14 +60,15 @@ class StreamJob(ABC):
                 self.apply(load(batch) if load else batch, number)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.transform(*streams)
-            .writeStream.outputMode("update")
+            .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.state_dir}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(handle)
-            .start()
         )
+        with _START_LOCK, settings(self.spark, self.state_settings()):
+            return writer.start()
 
     def catch_up(self, *streams: DataFrame, load: BatchLoader | None = None) -> None:
         """Process everything that has arrived since the last run, and stop."""

@@ -1,51 +1,79 @@
 """Recognise arriving rows among everything that came before, however long ago.
 
-History stays in Parquet and not in Spark's state store, which without a watermark would have to
-hold every payment for ever. Only the ids of a batch are looked up in it.
+What must be remembered is keyed state in Spark's RocksDB store, which lives on disk and is looked up
+key by key. So a micro-batch costs the same whatever the length of the history. There is no
+watermark: nothing expires, and no row is too late.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payweave.concurrency import run_together
 from payweave.feeds import FRAUD, PAYMENTS
 from payweave.functions.measures import row_count
 from payweave.operators.joins import join_lookup, union_all, without_nulls
-from payweave.storage.tables import AppendTable
+from payweave.sources.tables import column_names
+from payweave.storage.scratch import materialize
+from payweave.storage.tables import AppendTable, sorted_by
 from payweave.streaming.job import StreamJob
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# The copies of one payment are dealt over so many keys, and its reports are repeated under each.
+_LANES = 8
 _NOTICE_PAYMENT = (
     "arrival_seq bigint, payment_id string, src_account_id string, dest_account_id string, "
     "amount double"
 )
 
 
-class FirstDeliveries(StreamJob):
+class _KeyedHistory(StreamJob):
+    """A job with a state store per partition; ``state_partitions`` of 0 means one per core."""
+
+    def __init__(self, spark: SparkSession, state_dir: str, state_partitions: int):
+        super().__init__(spark, state_dir)
+        self._partitions = state_partitions or spark.sparkContext.defaultParallelism
+
+    def state_settings(self) -> dict[str, str]:
+        return {
+            "spark.sql.shuffle.partitions": str(self._partitions),
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        }
+
+    def _evaluated(self, batch: DataFrame) -> DataFrame:
+        """Run the micro-batch exactly once; even a repeated one must run, to advance the state."""
+        return materialize(batch, self.spark)
+
+
+class FirstDeliveries(_KeyedHistory):
     """Each payment as it first arrived. Rows without an id cannot be told apart and all stay.
 
     Within a micro-batch the lowest ``arrival_seq`` wins; a stored payment is never replaced.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str):
-        super().__init__(spark, state_dir)
+    def __init__(self, spark: SparkSession, state_dir: str, state_partitions: int = 0):
+        super().__init__(spark, state_dir, state_partitions)
         schema = f"arrival_seq bigint, {PAYMENTS.schema}"
-        self._payments = AppendTable(spark, f"{state_dir}/payments", schema)
+        self._payments = AppendTable(
+            spark, f"{state_dir}/payments", schema, compact=sorted_by("timestamp")
+        )
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The rows, and for each of their ids one more row with its ``deliveries`` of all time."""
+        totals = stream.groupBy("payment_id").agg(row_count().alias("deliveries"))
+        return union_all([stream.select("arrival_seq", *PAYMENTS.columns), totals])
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        arrived = batch.select("arrival_seq", *PAYMENTS.columns)
-        ids = arrived.select("payment_id", "arrival_seq")
-        stored = self._payments.read(before=number).select("payment_id")
-        known = join_lookup(stored, ids.select("payment_id").distinct(), ["payment_id"], "semi")
+        batch = self._evaluated(batch)
+        arrived = batch.where("deliveries IS NULL").drop("deliveries")
         # Few ids repeat, so the wide rows usually meet this lookup without being shuffled.
         repeated = (
-            union_all([ids, known.withColumn("is_stored", F.lit(True))])
-            .groupBy("payment_id")
+            batch.groupBy("payment_id")
             .agg(
-                row_count().alias("copies"),
+                F.max("deliveries").alias("deliveries"),
                 F.min("arrival_seq").alias("first_seq"),
-                F.bool_or("is_stored").alias("is_stored"),
+                F.expr("max(deliveries) > count(arrival_seq) AS is_stored"),
             )
-            .where("copies > 1")
+            .where("deliveries > 1")
         )
         is_copy = F.expr("is_stored OR arrival_seq > first_seq")
         firsts = join_lookup(arrived, repeated, ["payment_id"], "anti", condition=is_copy)
@@ -55,7 +83,7 @@ class FirstDeliveries(StreamJob):
         return self._payments.read()
 
 
-class ReportNotices(StreamJob):
+class ReportNotices(_KeyedHistory):
     """A notice for each payment row and fraud report on it, issued once both have arrived.
 
     Micro-batches must come in ``received_at`` order. A report that comes again is the same report,
@@ -63,15 +91,10 @@ class ReportNotices(StreamJob):
     """
 
     inputs = ("payments", "fraud_reports")
+    output_mode = "append"
 
-    def __init__(self, spark: SparkSession, state_dir: str):
-        super().__init__(spark, state_dir)
-        self._payments = AppendTable(
-            spark, f"{state_dir}/payments", f"{_NOTICE_PAYMENT}, received_at timestamp_ntz"
-        )
-        self._reports = AppendTable(
-            spark, f"{state_dir}/reports", f"{FRAUD.schema}, reported_at timestamp_ntz"
-        )
+    def __init__(self, spark: SparkSession, state_dir: str, state_partitions: int = 0):
+        super().__init__(spark, state_dir, state_partitions)
         self._notices = AppendTable(
             spark,
             f"{state_dir}/notices",
@@ -80,33 +103,27 @@ class ReportNotices(StreamJob):
         )
 
     def transform(self, payments: DataFrame, reports: DataFrame) -> DataFrame:
-        """The two streams as one, in which a report is a row without an ``arrival_seq``."""
-        return without_nulls(union_all([payments, reports]), "payment_id")
+        """The new matches, and the batch's own reports as rows without an ``arrival_seq``."""
+        reports = without_nulls(reports, "payment_id").withColumnRenamed("received_at", "reported_at")
+        lanes = F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1)))
+        distinct = reports.dropDuplicates(list(FRAUD.columns)).withColumn("lane", lanes)
+        lane = F.pmod(F.hash("arrival_seq"), F.lit(_LANES)).alias("lane")
+        dealt = payments.select(*column_names(_NOTICE_PAYMENT), "received_at", lane)
+        return union_all([dealt.join(distinct, ["payment_id", "lane"]).drop("lane"), reports])
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        old_payments = self._payments.read(before=number)
-        old_reports = self._reports.read(before=number)
-        payments = batch.where("arrival_seq IS NOT NULL").select(old_payments.columns)
-        reports = (
+        batch, report = self._evaluated(batch), list(FRAUD.columns)
+        # Of a report's copies in one batch the stream keeps any, but the earliest must count.
+        earliest = (
             batch.where("arrival_seq IS NULL")
-            .groupBy(*FRAUD.columns)
-            .agg(F.min("received_at").alias("reported_at"))
+            .groupBy(report)
+            .agg(F.min("reported_at").alias("earliest"))
         )
-        unseen = join_lookup(reports, old_reports, list(FRAUD.columns), "anti", match_nulls=True)
-        run_together(
-            self.spark,
-            lambda: self._payments.append(payments, number),
-            lambda: self._reports.append(unseen, number),
-        )
-
-        new_payments = self._payments.read_commit(number)
-        new_reports = self._reports.read_commit(number)
-        pairs = [(new_payments, old_reports.unionByName(new_reports)), (old_payments, new_reports)]
-        notices = union_all(join_lookup(*pair, ["payment_id"], "inner") for pair in pairs)
-        matched_at = F.greatest("received_at", "reported_at")
-        self._notices.append(
-            notices.withColumn("matched_at", matched_at).drop("received_at", "reported_at"), number
+        matches = batch.where("arrival_seq IS NOT NULL")
+        notices = join_lookup(matches, earliest, report, match_nulls=True).withColumn(
+            "matched_at", F.greatest("received_at", F.least("reported_at", "earliest"))
         )
+        self._notices.append(notices.drop("received_at", "reported_at", "earliest"), number)
 
     def result(self) -> DataFrame:
         return self._notices.read()

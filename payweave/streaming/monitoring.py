@@ -1,23 +1,18 @@
 """Running figures on the payment stream."""
 
-from threading import Lock
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from payweave.functions.measures import row_count, total
 from payweave.functions.times import period_start
 from payweave.operators.joins import without_nulls
 from payweave.operators.running import running, sum_of
 from payweave.plans.defaults import FRESHNESS_GOAL, FRESHNESS_MINUTES
-from payweave.session import settings
 from payweave.storage.tables import UpsertTable, VersionedTable
 from payweave.streaming.job import StreamJob
 
 # These aggregates have a group per chunk or quarter hour, however many payments there are.
 _STATE_PARTITIONS = "4"
-_START_LOCK = Lock()
 
 
 class _StoredAggregate(StreamJob):
@@ -27,10 +22,9 @@ class _StoredAggregate(StreamJob):
         super().__init__(spark, state_dir)
         self._groups = UpsertTable(spark, f"{state_dir}/groups", schema, [key])
 
-    def start(self, *streams: DataFrame, **options) -> StreamingQuery:
-        # Spark makes a state store per shuffle partition, and fixes their number at the start.
-        with _START_LOCK, settings(self.spark, {"spark.sql.shuffle.partitions": _STATE_PARTITIONS}):
-            return super().start(*streams, **options)
+    def state_settings(self) -> dict[str, str]:
+        # Spark makes a state store per shuffle partition.
+        return {"spark.sql.shuffle.partitions": _STATE_PARTITIONS}
 
     def apply(self, batch: DataFrame, number: int) -> None:
         if number <= self._groups.last_number():

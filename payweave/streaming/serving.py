@@ -2,13 +2,16 @@
 
 Lookups are taken as of each payment's own arrival and not as of the run, so a backlog or a replay
 gives the rows that a punctual run would have given.
+
+Flags and reports are kept as reduced tables that take in only new files, and a micro-batch picks
+its own keys out of them without shuffling them.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payweave.concurrency import run_together
@@ -18,14 +21,19 @@ from payweave.operators.enrich import attach_labels, unified_columns
 from payweave.operators.history import (
     attach_labels_received_before,
     attach_parties_as_of,
+    first_flag_arrivals,
+    first_report_arrivals,
     timeline_for,
 )
+from payweave.operators.joins import narrowed_to
 from payweave.operators.lookups import reported_ids
 from payweave.plans.defaults import FRESHNESS_GOAL, FRESHNESS_MINUTES
 from payweave.plans.labels.training_set import is_mature
 from payweave.plans.models.fraud_score import context_features
 from payweave.plans.models.logistic import LogisticModel, ModelStore, fit_logistic
+from payweave.sources.seen_files import reduced_table
 from payweave.sources.tables import Tables
+from payweave.storage.scratch import materialize
 from payweave.storage.tables import AppendTable
 from payweave.streaming.job import StreamJob
 
@@ -54,8 +62,8 @@ class ServingBatches(StreamJob):
         closing = F.col("batch_end") - MICROSECOND
         labelled, timeline = run_together(
             self.spark,
-            lambda: attach_labels_received_before(batch, tables.fraud_reports, "batch_end"),
-            lambda: timeline_for(batch, closing, tables.account_snapshots, tables.risk_batches),
+            partial(self._with_labels, batch, tables),
+            partial(_timeline, batch, closing, tables, self.state_dir),
         )
         enriched = attach_parties_as_of(labelled, timeline, closing)
         self._served.append(unified_columns(enriched, "batch_end", "arrival_seq"), number)
@@ -63,6 +71,12 @@ class ServingBatches(StreamJob):
     def result(self) -> DataFrame:
         return self._served.read()
 
+    def _with_labels(self, batch: DataFrame, tables: Tables) -> DataFrame:
+        path = f"{self.state_dir}/reports"
+        reports = reduced_table(tables, "fraud_reports", first_report_arrivals, path)
+        relevant = materialize(narrowed_to(reports, batch, "payment_id"))
+        return attach_labels_received_before(batch, relevant, "batch_end")
+
 
 class FraudScoring(StreamJob):
     """A fraud score for each payment, from the model of the latest cutoff before its arrival.
@@ -102,7 +116,7 @@ class FraudScoring(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         tables = Tables(self.spark, self.tables_dir)
         arrival = F.col("received_at")
-        timeline = timeline_for(batch, arrival, tables.account_snapshots, tables.risk_batches)
+        timeline = _timeline(batch, arrival, tables, self.state_dir)
         known = attach_parties_as_of(batch, timeline, arrival)
         self._context.append(known.drop("src_account_id", "dest_account_id"), number)
 
@@ -129,3 +143,8 @@ class FraudScoring(StreamJob):
             model = fit_logistic(attach_labels(payments, labels), context_features())
             self.models.save(cutoff, model)
         return model
+
+
+def _timeline(batch: DataFrame, at: Column, tables: Tables, state_dir: str) -> DataFrame:
+    flags = reduced_table(tables, "risk_batches", first_flag_arrivals, f"{state_dir}/flags")
+    return timeline_for(batch, at, tables.account_snapshots, flags)

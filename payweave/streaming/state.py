@@ -17,7 +17,7 @@ from payweave.operators.lookups import (
     reports_due,
 )
 from payweave.sources.tables import TABLE_SCHEMAS
-from payweave.storage.tables import AppendTable, UpsertTable, VersionedTable
+from payweave.storage.tables import AppendTable, UpsertTable, VersionedTable, sorted_by
 from payweave.streaming.job import StreamJob
 
 
@@ -28,13 +28,13 @@ class PaymentLog(StreamJob):
         self, spark: SparkSession, state_dir: str, schema: str = TABLE_SCHEMAS["payments"]
     ):
         super().__init__(spark, state_dir)
-        self._log = AppendTable(spark, f"{state_dir}/log", schema)
+        self.log = AppendTable(spark, f"{state_dir}/log", schema, compact=sorted_by("timestamp"))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self._log.append(batch, number)
+        self.log.append(batch, number)
 
     def result(self) -> DataFrame:
-        return self._log.read()
+        return self.log.read()
 
 
 class CurrentAccounts(StreamJob):
@@ -67,6 +67,19 @@ class CurrentAccounts(StreamJob):
         )
         self._accounts.publish(accounts, number)
 
+    def add(self, snapshots: DataFrame) -> None:
+        """Apply snapshot rows that do not come from a stream."""
+        self.apply(snapshots, self._accounts.next_number())
+
+    def replace(self, snapshot: DataFrame) -> None:
+        """Make a whole snapshot, with one row per account, the current one whatever its time."""
+        self._accounts.publish(snapshot)
+
+    def taken_at(self) -> datetime:
+        """The time of the current snapshot; the earliest possible if there are no accounts."""
+        current = self._accounts.read().select("snapshot_at").first()
+        return current.snapshot_at if current else datetime.min
+
     def result(self) -> DataFrame:
         return self._accounts.read().select("account_id", "opening_date", "snapshot_at")
 
@@ -122,7 +135,9 @@ class LabelRelease(StreamJob):
 
     def __init__(self, spark: SparkSession, state_dir: str):
         super().__init__(spark, state_dir)
-        self._reports = AppendTable(spark, f"{state_dir}/reports", FRAUD.schema)
+        self._reports = AppendTable(
+            spark, f"{state_dir}/reports", FRAUD.schema, compact=sorted_by("fraud_reported_date")
+        )
 
     def apply(self, batch: DataFrame, number: int) -> None:
         self._reports.append(batch.select(*FRAUD.columns), number)

@@ -4,13 +4,20 @@ import pytest
 
 from payweave.cli import main
 from payweave.plans.catalog import batch_jobs
+from payweave.sources.tables import TABLE_SCHEMAS
+from payweave.streaming.state import PaymentLog
 from tests.edge_feeds import EXPORT_RECORDS, FEEDS, exported_records
-from tests.support import assert_rows, payment, write_files, write_tables
+from tests.support import assert_rows, frame, payment, write_files, write_tables
 
 
 def test_consolidate(spark, tmp_path, capsys):
-    data_dir = write_files(tmp_path / "data", **FEEDS)
-    main(["consolidate", data_dir, str(tmp_path / "out"), "--ordered"])
+    own_times = {
+        "account_details": FEEDS["account_details"].replace("2021-06-15", "06/15/2021"),
+        "historical_fraud_cases": FEEDS["historical_fraud_cases"].replace("2024-05-01", "01/05/2024"),
+    }
+    data_dir = write_files(tmp_path / "data", **FEEDS | own_times)
+    formats = ["--time-format", "accounts=MM/dd/yyyy", "--time-format", "dd/MM/yyyy"]
+    main(["consolidate", data_dir, str(tmp_path / "out"), "--ordered", *formats])
     assert exported_records(tmp_path / "out") == EXPORT_RECORDS
     assert "total_rows: 6" in capsys.readouterr().out
 
@@ -34,6 +41,14 @@ def test_follow(spark, tmp_path, capsys):
     assert "SHOP" in capsys.readouterr().out
 
 
+def test_follow_takes_a_backlog_in_bounded_batches(spark, tmp_path):
+    rows = frame(spark, TABLE_SCHEMAS["payments"], [payment(seq) for seq in range(5)])
+    rows.write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "payments.parquet"))
+    main(["follow", "payment_log", str(tmp_path), str(tmp_path / "state"), "--files-per-batch", "2"])
+    log = PaymentLog(spark, str(tmp_path / "state")).log
+    assert [log.read_commit(number).count() for number in range(3)] == [2, 2, 1]
+
+
 def test_help_describes_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["run", "--help"])

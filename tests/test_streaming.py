@@ -1,19 +1,28 @@
 """The streaming jobs. Each delivery is taken in by a new instance, as after a restart."""
 
+import gzip
+import os
 import random
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from payweave.feeds import MissingColumnsError
 from payweave.operators.joins import without_nulls
-from payweave.sources.deliveries import read_table_stream
+from payweave.sources.deliveries import DataFolder, RefusedDeliveryError, read_table_stream
 from payweave.sources.tables import TABLE_SCHEMAS
+from payweave.storage import tables as stored_tables
 from payweave.streaming.bursts import PayerBursts, find_bursts
-from payweave.streaming.consolidation import IncrementalConsolidation, run_streaming_consolidation
+from payweave.streaming.consolidation import (
+    FolderConsolidation,
+    IncrementalConsolidation,
+    run_streaming_consolidation,
+)
+from payweave.streaming.intake import FileIntake
 from payweave.streaming.matching import FirstDeliveries, ReportNotices
 from payweave.streaming.monitoring import HeavyPayees, IngestProgress, WindowVolume
 from payweave.streaming.serving import ServingBatches
@@ -30,12 +39,17 @@ from tests.support import (
     assert_rows,
     at,
     frame,
+    landed,
     payment,
+    rows_in,
     rows_of,
+    stored_files,
     write_files,
     write_tables,
 )
 
+PAYMENT_HEADER = FEEDS["payment_transactions"].splitlines()[0]
+
 
 def deliver(spark, folder: Path, table: str, rows):
     """Add a file, with its columns reversed, to a table's inbox and return the inbox's stream."""
@@ -84,6 +98,39 @@ def test_payment_log_keeps_every_row_once(feed):
     assert_rows(log, rows_of(arrow_table(TABLE_SCHEMAS["payments"], rows)))
 
 
+def test_a_crash_around_a_fold_loses_and_doubles_nothing(feed, monkeypatch):
+    monkeypatch.setattr(stored_tables, "WRITES_PER_FOLD", 2)
+    for seq in range(3):
+        log = feed(PaymentLog, [payment(seq)], crash=seq == 2).result()
+    assert_rows(log.select("arrival_seq"), [(0,), (1,), (2,)])
+    assert len(log.inputFiles()) == 2
+
+
+def test_a_file_with_an_old_time_is_still_taken(feed, spark, tmp_path):
+    feed(PaymentLog, [payment(1)])
+    stream = deliver(spark, tmp_path, "payments", [payment(2)])
+    os.utime(next(tmp_path.glob("payments*/1.parquet")), (1e9, 1e9))
+    job = PaymentLog(spark, str(tmp_path / "state"))
+    job.catch_up(stream)
+    assert job.result().count() == 2
+
+
+@pytest.mark.parametrize(
+    ("job_class", "row", "column"),
+    [(WindowVolume, payment(1), "amount"), (RiskState, ("A", "2", 1, "2025-01-01"), "risk_flag")],
+)
+def test_a_renamed_column_stops_the_stream_before_anything_is_stored(
+    spark, tmp_path, job_class, row, column
+):
+    (table,) = job_class.inputs
+    renamed = arrow_table(TABLE_SCHEMAS[table], [row]).rename_columns({column: f"{column}_v2"})
+    pq.write_table(renamed, tmp_path / "sent.parquet")
+    job = job_class(spark, str(tmp_path / "state"))
+    with pytest.raises(StreamingQueryException, match=f"sent.parquet lacks required columns: {column}"):
+        job.catch_up(read_table_stream(spark, str(tmp_path / "sent.parquet"), table))
+    assert job.result().isEmpty()
+
+
 def test_a_job_can_keep_running_at_an_interval(spark, tmp_path):
     job = PaymentLog(spark, str(tmp_path / "state"))
     query = job.start(deliver(spark, tmp_path, "payments", [payment(1)]), every="1 second")
@@ -159,6 +206,55 @@ def test_notices_in_either_order_and_only_once(feed):
     assert_rows(notices, [(1, "a", june), (2, None, june)])
 
 
+def test_the_earliest_copy_of_a_report_sets_the_time_of_its_notice(feed):
+    copies = [("P1", "a", None, f"2025-0{month}-01") for month in (4, 2, 3)]
+    notices = feed(ReportNotices, [payment(1)], copies).result()
+    assert_rows(notices.select("matched_at"), [(at("2025-02-01"),)])
+
+
+def test_files_are_taken_or_refused_in_bounded_steps(feed, spark, tmp_path, monkeypatch, caplog):
+    accounts, risk = "account_id,opening_date", "account_id,risk_flag"
+    # The third and sixth files are corrupted on purpose, for this test.
+    files = [
+        ("north", "a.csv", "accounts", accounts, "A,2020-01-01", "B,", "B,"),
+        ("north", "r.csv", "risk", risk, "A,2", ",1"),
+        ("north", "a.csv", "accounts", accounts, "C,01/02/2020 00:00:00"),
+        ("north", "r.csv", "risk", risk, "A,1", "NA,0", "B,1"),
+        ("south", "r.csv", "risk", risk, "A,1"),
+        ("south", "r.csv", "risk", "account_id"),
+        ("north", "a.csv", "accounts", accounts, "Z,2021-01-01", ""),
+        ("north", "p.csv", "payments", PAYMENT_HEADER, "P,A,B,x,1,09/03/2025 02:30:00"),
+    ]
+    rows = landed(*files)["landing_files"]
+    options = {"tables_dir": write_tables(tmp_path / "tables", **landed(*files)), "batch_size": 3}
+    feed(FileIntake, rows[:2], **options)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr("payweave.streaming.intake._with_state_sizes", None)
+        feed(FileIntake, rows[2:], **options)
+    write_tables(tmp_path / "tables", **landed((*files[0], "LATE,"), *files[1:]))
+    job = feed(FileIntake, [], **options)
+
+    assert_rows(
+        job.result().drop("folder", "feed"),
+        [
+            (1, True, 3, at("2020-01-01"), 2),
+            (2, True, 2, None, 2),
+            (3, False, 1, None, 2),
+            (4, True, 3, None, 3),
+            (5, True, 1, None, 1),
+            (6, False, 0, None, 1),
+            (7, True, 1, at("2021-01-01"), 1),
+            (8, True, 1, at("2025-03-09 02:30"), 1),
+        ],
+    )
+    reasons = [(3, "bad_time in line 3000"), (6, "missing columns: risk_flag")]
+    assert_rows(job.refusals().select("file_id", "reason"), reasons)
+    assert_rows(job.accounts.read(), [("north", "Z", at("2021-01-01"))])
+    flags = [("north", "A", 2), ("north", "B", 1), ("north", None, 1), ("south", "A", 1)]
+    assert_rows(job.flags.read(), flags)
+    assert "Files that gained lines after they were judged: 1" in caplog.text
+
+
 def test_a_late_payment_unites_two_bursts(feed):
     def at_minutes(*minutes):
         start = at("2025-01-01")
@@ -204,7 +300,7 @@ def test_heavy_payees_keep_their_bounds_with_few_counters(feed, spark, tmp_path)
 def test_served_rows_see_only_what_arrived_before_their_batch_closed(feed, tmp_path):
     closes = at("2025-01-01 00:15")
     tables = write_tables(
-        tmp_path / "tables",
+        tmp_path / "raw tables, [100%]",
         account_snapshots=[(1, "A", "2020-01-01", "2025-01-01"), (2, "Z", None, closes)],
         risk_batches=[("B", "1", 1, "2025-01-01 00:14:59"), ("B", "2", 2, closes)],
         fraud_reports=[("X", "mule", None, closes)],
@@ -236,6 +332,21 @@ def test_later_deliveries_restate_earlier_payments(spark, tmp_path):
         assert_rows(table.select("src_opening_date", "dest_risk_flag", "fraud_flag"), [expected])
 
 
+def test_a_late_label_rewrites_one_row_and_an_idle_run_nothing(spark, tmp_path):
+    consolidation, state = IncrementalConsolidation(spark, str(tmp_path / "state")), tmp_path / "state"
+    due = at("2025-03-01")
+    consolidation.catch_up(
+        payments=deliver(spark, tmp_path, "payments", [payment(seq) for seq in range(50)]),
+        reports=deliver(spark, tmp_path, "fraud_reports", [("P7", "mule", due, due)]),
+    )
+    assert consolidation.publish(at("2025-02-01")) == 1
+    written = stored_files(state)
+    assert consolidation.publish(at("2025-02-02")) == 1 and stored_files(state) == written
+    assert consolidation.publish(due) == 2
+    assert rows_in(stored_files(state / "unified") - written) == 1
+    assert_rows(consolidation.versions.read().groupBy("fraud_flag").count(), [(False, 49), (True, 1)])
+
+
 @pytest.fixture
 def run_folder(spark, tmp_path):
     def run(state="state", data="data", **files):
@@ -251,7 +362,9 @@ def run_folder(spark, tmp_path):
 
 
 def test_a_data_folder_gives_the_batch_table_and_then_resumes(run_folder, tmp_path):
-    assert run_folder(**FEEDS).summary["total_rows"] == 6
+    summary = run_folder(**FEEDS).summary
+    sizes = {"total_rows": 6, "accounts": 3, "risk_accounts": 5, "reported_payments": 4}
+    assert sizes.items() <= summary.items()
     # An undated report is never due.
     expected = EXPORT_RECORDS.replace("True,mule,\n", "False,,\n")
     assert exported_records(tmp_path / "out") == expected
@@ -277,6 +390,30 @@ def test_a_data_folder_gives_the_batch_table_and_then_resumes(run_folder, tmp_pa
     assert exported_records(tmp_path / "out") == exported
 
 
-def test_a_delivery_without_its_columns_stops_the_run(run_folder):
-    with pytest.raises(StreamingQueryException, match="lacks required columns: opening_date"):
-        run_folder(account_details="account_id,opened\nA,2020-01-01\n")
+def test_later_snapshots_win_and_compressed_deliveries_count(run_folder, tmp_path):
+    def opening_dates(**snapshots):
+        texts = {stem: f"account_id,opening_date\nA,{day}\n" for stem, day in snapshots.items()}
+        return rows_of(run_folder(**texts).table.selectExpr("year(src_opening_date)"))
+
+    (tmp_path / "data").mkdir()
+    packed = gzip.compress(f"{PAYMENT_HEADER}\nT1,A,B,x,1,2024-01-01\n".encode())
+    (tmp_path / "data/payment_transactions_2.csv.gz").write_bytes(packed)
+    assert opening_dates(account_details="2001-01-01") == [(2001,)]
+    assert opening_dates(**{f"account_details_{date.today()}": "2002-01-01"}) == [(2002,)]
+    assert opening_dates(account_details="2003-01-01") == [(2003,)]
+
+
+def test_deliveries_that_cannot_be_taken_are_refused_by_name(spark, tmp_path):
+    def take_in(name, **files):
+        folder = DataFolder(spark, write_files(tmp_path / name, **files))
+        FolderConsolidation(folder, str(tmp_path / f"{name}-state")).take_in()
+
+    with pytest.raises(MissingColumnsError, match="lacks required columns: opening_date"):
+        take_in("renamed", account_details="account_id,opened\nA,2020-01-01\n")
+    take_in("grown", risk_feed_batch_1="account_id,risk_flag\n")
+    with pytest.raises(RefusedDeliveryError, match="risk_feed_batch_1.csv changed"):
+        take_in("grown", risk_feed_batch_1="account_id,risk_flag\nA,2\n")
+    (tmp_path / "packed").mkdir()
+    (tmp_path / "packed/payment_transactions.csv.zip").write_bytes(b"PK")
+    with pytest.raises(RefusedDeliveryError, match="payment_transactions.csv.zip"):
+        take_in("packed")
