@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from payweave.llm.batches import with_row_columns
 from payweave.llm.chaining import Anchor, align_chain, collinear_chains
 from payweave.llm.documents import document_key, text_bytes, unused_name
-from payweave.operators.joins import join_lookup
+from payweave.operators.joins import join_lookup, union_all
 from payweave.session import settings
-from payweave.storage.scratch import materialize
+from payweave.storage.scratch import materialize, release
 
 # With no more k-mers per choice than words per k-mer, the seeds of a text leave no gaps.
 _SEED_WORDS = _SEED_CHOICES = 12
@@ -79,8 +79,11 @@ def find_repeated_passages(
         seeded = with_row_columns(texts, F.col("bytes"), _seeds, f"{_SEEDS}, {_ECHOES}")
         seeded = materialize(seeded.drop("bytes"))
         anchors = _anchors(seeded, _SEED_WORDS)
-        long_anchors = _anchors(_doubtful_windows(texts, seeded, anchors, min_words), min_words)
-        chains = _chains_with_excerpts(texts, anchors.unionByName(long_anchors), min_words)
+        involved = _involved_texts(texts, seeded, anchors, min_words)
+        release(seeded)
+        anchors = anchors.unionByName(_anchors(involved, min_words))
+        chains = _chains_with_excerpts(involved, anchors, min_words)
+        release(involved)
 
     def cut(work: dict | None) -> tuple[list[_Passage], int, bytes | None]:
         if work is None:
@@ -115,70 +118,78 @@ def remove_repeated_passages(
 def _anchors(seeded: DataFrame, seed_words: int) -> DataFrame:
     """The ``anchor``s between each document ``key`` and the ``source_key`` that had a seed first."""
     seeds = seeded.select("key", F.inline(F.arrays_zip("hashes", "places")).alias("hash", "place"))
-    firsts = (
+    firsts = materialize(
         seeds.groupBy("hash")
         .agg(F.min(F.struct("key", "place")).alias("first"), F.count("*").alias("count"))
         .where("count > 1")
+        .drop("count")
     )
-    matches = (
-        join_lookup(seeds, materialize(firsts.drop("count")), ["hash"], "inner")
+    diagonals = (
+        join_lookup(seeds, firsts, ["hash"], "inner")
         .where("key <> first.key")
-        .selectExpr("key", "first.key AS source_key", "place", "first.place - place AS shift")
+        .groupBy("key", F.expr("first.key AS source_key"), F.expr("first.place - place AS shift"))
+        .agg(F.sort_array(F.collect_set("place")).alias("places"))
     )
-    diagonal = "PARTITION BY key, source_key, shift ORDER BY place"
-    is_apart = f"(place - lag(place) OVER ({diagonal}) <= {seed_words}) IS NOT TRUE"
-    return materialize(
-        matches.withColumn("is_apart", F.expr(is_apart))
-        .withColumn("run", F.expr(f"count_if(is_apart) OVER ({diagonal})"))
-        .groupBy("key", "source_key", "shift", "run")
-        .agg(F.min("place").alias("target"), F.max("place").alias("last"))
-        .selectExpr(
-            "key",
-            "source_key",
-            f"struct(target, target + shift AS source, last - target + {seed_words} AS length)"
-            " AS anchor",
+
+    def apart_from(neighbour: str) -> str:
+        touches = f"abs(get(places, {neighbour}) - place) <= {seed_words}"
+        return f"filter(places, (place, at) -> ({touches}) IS NOT TRUE)"
+
+    runs = f"inline(arrays_zip({apart_from('at - 1')}, {apart_from('at + 1')})) AS (target, last)"
+    anchor = f"struct(target, target + shift AS source, last - target + {seed_words} AS length)"
+    anchors = materialize(
+        diagonals.selectExpr("key", "source_key", "shift", runs).select(
+            "key", "source_key", F.expr(anchor).alias("anchor")
         )
     )
+    release(firsts)
+    return anchors
 
 
-def _doubtful_windows(
+def _involved_texts(
     texts: DataFrame, seeded: DataFrame, anchors: DataFrame, min_words: int
 ) -> DataFrame:
-    """As seeds, the windows of ``min_words`` that may repeat although no one anchor says so.
+    """The hashed ``words`` of each text that may be a source, and its doubtful windows as seeds.
 
-    Anchors and echoes cover such a window, but for less than one choice of seeds at each end.
+    A window of ``min_words`` is doubtful if it may repeat although no one anchor says so. Anchors
+    and echoes then cover it, but for less than one choice of seeds at each end.
     """
     slack = _SEED_CHOICES - 1
 
-    def windows(work: dict) -> tuple[np.ndarray, np.ndarray]:
-        hashes = _window_hashes(_word_hashes(work["bytes"]), min_words)
-        doubtful = np.zeros(len(hashes), bool)
-        for start, end in _merged((span["start"], span["end"]) for span in work["spans"]):
+    def describe(work: dict) -> tuple[bytes, np.ndarray, np.ndarray]:
+        words, spans = _word_hashes(work["bytes"]), work["spans"]
+        doubtful = np.zeros(max(len(words) - min_words + 1, 0), bool)
+        for start, end in _merged((span["start"], span["end"]) for span in spans):
             doubtful[max(start - slack, 0) : max(end + slack - min_words + 1, 0)] = True
-        for span in work["spans"]:
+        for span in spans:
             if span["is_anchor"]:
                 doubtful[span["start"] : max(span["end"] - min_words + 1, 0)] = False
-        distinct, firsts = np.unique(hashes[doubtful], return_index=True)
-        return distinct, np.flatnonzero(doubtful)[firsts].astype(np.int32)
-
-    anchored = anchors.selectExpr(
-        "key", "anchor.target AS start", "anchor.target + anchor.length AS end", "true AS is_anchor"
-    )
-    covered = (
-        anchored.unionByName(seeded.selectExpr("key", "inline(echoes)", "false AS is_anchor"))
+        places = np.flatnonzero(doubtful).astype(np.int32)
+        hashes = _window_hashes(words if len(places) else words[:0], min_words)
+        distinct, firsts = np.unique(hashes[places], return_index=True)
+        return words.tobytes(), distinct, places[firsts]
+
+    anchored = "struct(anchor.target AS start, anchor.target + anchor.length AS end)"
+    echoes = seeded.select("key", F.explode("echoes").alias("span"))
+    mentions = [
+        anchors.select("key", F.expr(anchored).withField("is_anchor", F.lit(True)).alias("span")),
+        echoes.withColumn("span", F.col("span").withField("is_anchor", F.lit(False))),
+        anchors.selectExpr("source_key AS key", "true AS is_source"),
+    ]
+    may_matter = F.expr(f"any(is_source) OR sum(span.end - span.start) >= {min_words - 2 * slack}")
+    wanted = (
+        union_all(mentions)
         .groupBy("key")
-        .agg(
-            F.collect_list(F.struct("start", "end", "is_anchor")).alias("spans"),
-            F.expr("sum(end - start) AS words"),
-        )
-        .where(F.col("words") >= min_words - 2 * slack)
+        .agg(F.collect_set("span").alias("spans"), may_matter.alias("may_matter"))
+        .where("may_matter")
     )
-    chosen = texts.join(materialize(covered), "key")
-    windowed = with_row_columns(chosen, F.struct("bytes", "spans"), windows, _SEEDS)
-    return materialize(windowed.select("key", "hashes", "places"))
+    chosen = texts.dropDuplicates(["key"]).join(materialize(wanted), "key")
+    work, schema = F.struct("bytes", "spans"), f"words binary, {_SEEDS}"
+    described = with_row_columns(chosen, work, describe, schema)
+    return materialize(described.select("key", "words", "hashes", "places"))
 
 
-def _chains_with_excerpts(texts: DataFrame, anchors: DataFrame, reach: int) -> DataFrame:
+def _chains_with_excerpts(sources: DataFrame, anchors: DataFrame, reach: int) -> DataFrame:
     """Per document ``key``, its ``chains``, each with the source words that it can align to."""
 
     def chains_of(found: list[dict]) -> tuple[list[tuple]]:
@@ -199,14 +210,7 @@ def _chains_with_excerpts(texts: DataFrame, anchors: DataFrame, reach: int) -> D
     chained = with_row_columns(per_document, F.col("anchors"), chains_of, schema)
     chains = materialize(chained.select("key", F.inline("chains")))
 
-    wanted = materialize(chains.select(F.col("source_key").alias("key")).distinct())
-    sources = with_row_columns(
-        texts.join(wanted, "key", "semi"),
-        F.col("bytes"),
-        lambda text: (_word_hashes(text).tobytes(),),
-        "words binary",
-    )
-    words = sources.groupBy(F.col("key").alias("source_key")).agg(F.first("words").alias("words"))
+    words = sources.selectExpr("key AS source_key", "words")
     width = _WORD_HASH.itemsize
     excerpt = F.expr(f"substring(words, {width} * start + 1, {width} * (end - start)) AS words")
     chain = F.struct("source_key", "anchors", "start", excerpt)
