@@ -32,7 +32,7 @@ class LanguageModel(NamedTuple):
 
 
 def fit_language_model(
-    docs: DataFrame, max_documents: int = 4000, steps: int = 300
+    docs: DataFrame, max_documents: int = 4000, steps: int = 600
 ) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and a letter in their ``text``.
 
