@@ -2,11 +2,18 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 input tables. All but the last return the columns of ``documents``.
+
+Null, empty and letterless texts go in the first stage, and all but one of some repeated rows in the
+second. Ties go to the least id, with null ids last. Nulls elsewhere and further columns of any name
+pass through, texts of any length are read whole, and an empty table stays empty.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payweave.llm.documents import unused_name
 from payweave.llm.language import fit_language_model, keep_identified
 from payweave.llm.queries import packing_layout, read_documents
 from payweave.llm.secrets import redact_secrets
@@ -27,12 +34,12 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that an earlier document has, and drop texts of which nothing is left."""
-    return _recounted(remove_repeated_passages(docs))
+    return _edited(docs, remove_repeated_passages)
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret with a placeholder; all documents stay."""
-    return _recounted(redact_secrets(docs))
+    return _edited(docs, redact_secrets)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,5 +64,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _recounted(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("n_chars", F.length("text").cast("long"))
+def _edited(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an operator that changes texts, and correct ``n_chars`` where it has done so."""
+    before, digest = unused_name(docs, "before"), F.xxhash64("text")
+    n_chars = F.when(F.col(before) == digest, F.col("n_chars")).otherwise(F.length("text"))
+    return edit(docs.withColumn(before, digest)).withColumn("n_chars", n_chars).drop(before)
