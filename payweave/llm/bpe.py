@@ -72,7 +72,8 @@ class Vocabulary:
         file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
         spec = json.loads(file.read_text(encoding="utf-8"))
         splitter = spec["pre_tokenizer"] or {}
-        if spec["normalizer"] or splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"]:
+        is_plain = splitter.get("type") == "ByteLevel" and not splitter["add_prefix_space"]
+        if spec["normalizer"] or not is_plain:
             raise ValueError(f"{file} is not a plain byte-level BPE vocabulary")
         ids, symbols = spec["model"]["vocab"], _byte_symbols()
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
@@ -212,9 +213,10 @@ def _stand_ins_for_new_letters() -> dict[int, str]:
     """
     symbols = {len(symbol.encode()): symbol for symbol in "¤€😀"}
     letters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    recent = (letter for letter in letters if unicodedata.category(letter) == "Cn")
     splitter = ByteLevel(add_prefix_space=False)
     return {
         ord(letter): symbols[len(letter.encode())]
-        for letter in letters
-        if unicodedata.category(letter) == "Cn" and len(splitter.pre_tokenize_str(f"!{letter}")) == 1
+        for letter in recent
+        if len(splitter.pre_tokenize_str(f"!{letter}")) == 1
     }

@@ -167,7 +167,8 @@ def _furthest_points(
             score = words - edit_cost * edits
             best = max(best, score)
             if score > best - edit_cost * (_DROP_EDITS - 1):
-                for diagonal, start in ((shift - 1, words + 1), (shift, words + 1), (shift + 1, words)):
+                moves = (shift - 1, words + 1), (shift, words + 1), (shift + 1, words)
+                for diagonal, start in moves:
                     if successors.get(diagonal, -1) < start:
                         successors[diagonal] = start
         if not successors:

@@ -81,7 +81,7 @@ def _profitable_configurations(prices: np.ndarray) -> list[Configuration]:
 def _reweighted(
     usage: dict[Configuration, float], prices: np.ndarray, demand: np.ndarray, sharpness: float
 ) -> tuple[dict[Configuration, float], np.ndarray]:
-    """Uses and prices after some updates, without the configurations that are idle and too cheap."""
+    """Uses and prices after some updates, without configurations that are idle and too cheap."""
     entries = [(at, n, c.count(n)) for at, c in enumerate(usage) for n in set(c)]
     owners, lengths, copies = np.array(entries).T.copy()
     amounts = np.array(list(usage.values()))

@@ -96,9 +96,7 @@ def binary_code(unit: np.ndarray) -> tuple[bytes, float]:
     return np.packbits(rotated > 0).tobytes(), np.abs(rotated).sum() / math.sqrt(len(unit))
 
 
-def estimate_cosines(
-    codes: np.ndarray, factors: np.ndarray, units: np.ndarray
-) -> np.ndarray:
+def estimate_cosines(codes: np.ndarray, factors: np.ndarray, units: np.ndarray) -> np.ndarray:
     """Unbiased estimates of the cosine of each coded vector (rows) with each unit vector."""
     length = units.shape[1]
     signs = np.unpackbits(codes, axis=1, count=length) * 2.0 - 1
@@ -124,7 +122,7 @@ def _can_link() -> Column:
 def _bucketed_codes(
     nodes: DataFrame, min_cosine: float, miss_chance: float, block_rows: int
 ) -> DataFrame:
-    """Each node with its code, once per hash table, and with its ``cells`` in the earlier tables."""
+    """Each node once per hash table, with its code and its ``cells`` in the earlier tables."""
     same_side = 1 - math.acos(min_cosine) / math.pi
 
     def index(node: dict) -> tuple[bytes, float, list[int]]:
@@ -135,9 +133,8 @@ def _bucketed_codes(
         return *binary_code(unit), (sides @ (1 << np.arange(bits))).tolist()
 
     sized = join_lookup(nodes, materialize(nodes.groupBy("space").count()), ["space"])
-    coded = with_row_columns(
-        sized, F.struct("embedding", "count"), index, "code binary, factor double, cells array<long>"
-    )
+    schema = "code binary, factor double, cells array<long>"
+    coded = with_row_columns(sized, F.struct("embedding", "count"), index, schema)
     per_table = materialize(coded).select("*", F.posexplode("cells").alias("table", "cell"))
     return per_table.select(
         F.to_json(F.struct("space", "table", "cell")).alias("bucket"),
@@ -147,7 +144,7 @@ def _bucketed_codes(
 
 
 def _compare(block: pa.Table, other: pa.Table | None, min_cosine: float) -> pa.Table:
-    """Each linked node of a tile, with its number of links there and one node it is connected to."""
+    """Each linked node of a tile, with its number of links there and a node it is connected to."""
     tile = block if other is None else pa.concat_tables([block, other])
     units = _units(_matrix(tile["embedding"]))
     codes = np.frombuffer(b"".join(tile["code"].to_pylist()), np.uint8).reshape(len(tile), -1)
@@ -169,7 +166,7 @@ def _compare(block: pa.Table, other: pa.Table | None, min_cosine: float) -> pa.T
     left, right = left[linked], right[linked]
 
     copies = tile["copies"].to_numpy()
-    links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
+    links = np.bincount(np.append(left, right), copies[np.append(right, left)], len(tile))
     centres = np.arange(len(tile))
     leaves, roots = star_links(left, right)
     centres[leaves] = roots

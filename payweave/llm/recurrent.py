@@ -54,7 +54,7 @@ def loss_and_gradient(
 ) -> tuple[float, Network]:
     """The mean cross-entropy over all positions, by backpropagation through time."""
     passes = [list(_steps(network, n, symbols[order])) for n, order in enumerate(_DIRECTIONS)]
-    states = [np.stack([s.after for s in steps])[order] for steps, order in zip(passes, _DIRECTIONS)]
+    states = [np.stack([s.after for s in own])[order] for own, order in zip(passes, _DIRECTIONS)]
     probabilities = _softmax(sum(w @ h.swapaxes(1, 2) for w, h in zip(network.outputs, states)))
     truth = np.arange(probabilities.shape[1])[:, None] == classes
     real = (symbols != PADDING)[:, None]
@@ -64,7 +64,7 @@ def loss_and_gradient(
 
     gradient = Network(*map(np.zeros_like, network))
     for direction, order in enumerate(_DIRECTIONS):
-        gradient.outputs[direction] = np.tensordot(logit_slopes, states[direction], ([0, 1], [0, 1]))
+        gradient.outputs[direction] = (logit_slopes.swapaxes(1, 2) @ states[direction]).sum(axis=0)
         state_slopes = (logit_slopes @ network.outputs[direction])[order]
         gate_slopes = _unroll(
             network.recurrent[direction],

@@ -89,7 +89,7 @@ def redact_secrets(
 ) -> DataFrame:
     """The same rows and columns, with each stretch of secrets in ``text`` replaced.
 
-    Overlapping secrets share one placeholder. Null texts and texts without secrets stay as they are.
+    Overlapping secrets share a placeholder. Null texts and texts without secrets stay as they are.
     """
     row = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
     characters, secrets = F.split("text", ""), F.col("secrets")

@@ -116,7 +116,7 @@ def remove_repeated_passages(
 
 
 def _anchors(seeded: DataFrame, seed_words: int) -> DataFrame:
-    """The ``anchor``s between each document ``key`` and the ``source_key`` that had a seed first."""
+    """Each ``anchor`` between a document ``key`` and the ``source_key`` that had a seed first."""
     seeds = seeded.select("key", F.inline(F.arrays_zip("hashes", "places")).alias("hash", "place"))
     firsts = materialize(
         seeds.groupBy("hash")
@@ -213,17 +213,20 @@ def _chains_with_excerpts(sources: DataFrame, anchors: DataFrame, reach: int) ->
     words = sources.selectExpr("key AS source_key", "words")
     width = _WORD_HASH.itemsize
     excerpt = F.expr(f"substring(words, {width} * start + 1, {width} * (end - start)) AS words")
-    chain = F.struct("source_key", "anchors", "start", excerpt)
-    excerpts = join_lookup(chains, words, ["source_key"], "inner").select("key", chain.alias("chain"))
+    chain = F.struct("source_key", "anchors", "start", excerpt).alias("chain")
+    excerpts = join_lookup(chains, words, ["source_key"], "inner").select("key", chain)
     return materialize(excerpts.groupBy("key").agg(F.sort_array(F.collect_list("chain"))))
 
 
-def _passages(text: bytes, chains: list[dict], min_words: int, min_identity: float) -> list[_Passage]:
+def _passages(
+    text: bytes, chains: list[dict], min_words: int, min_identity: float
+) -> list[_Passage]:
     """The long alignments of a text's chains and their echoes, but for those within another."""
     words = _word_hashes(text)
     target, found, excerpts = words.tolist(), [], []
     for chain in chains:
-        excerpt, source_id = np.frombuffer(chain["words"], _WORD_HASH), chain["source_key"]["doc_id"]
+        excerpt = np.frombuffer(chain["words"], _WORD_HASH)
+        source_id = chain["source_key"]["doc_id"]
         excerpts.append((excerpt, source_id))
         source = excerpt.tolist()
         anchors = [

@@ -42,7 +42,7 @@ ODD_ROWS = [
     (None, prose(60, 7)),
     (None, prose(60, 8)),
     (None, None),
-    (-9, "İstanbul 😀 ǅ\x00\x1c\x85\xa0  x﻿ 漢字 ÀB ab\n\n12 ½"),
+    (-9, "İstanbul 😀 ǅ\x00\x1c\x85\xa0 \u2003x\ufeff 漢字 ÀB ab\n\n12 ½"),
     (2**62, prose(60_000, 9)),
     (10, "la " * 3000),
     (11, "x" * 20_001),

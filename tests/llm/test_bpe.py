@@ -13,7 +13,7 @@ from tests.llm.corpus import ODD_ROWS, documents, prose, sample_rows, with_clash
 from tests.support import assert_rows
 
 PARTS = [
-    *" \n\t\r\x1c\x85\xa0 　'.<|>0a漢😀é",
+    *" \n\t\r\x1c\x85\xa0\u2003\u3000'.<|>0a漢😀é",
     *("  ", "\n\n", "'s", "'ll", "'RE", "the", "aaa", "<|endoftext|>", "<|endof"),
 ]
 
@@ -56,14 +56,15 @@ def test_a_table_round_trips(spark, sample_dir, library_ids, tmp_path):
         (doc_id, len(ids := library_ids(text)), digest(",".join(map(str, ids))), digest(text or ""))
         for doc_id, text in rows
     ]
-    assert_rows(token_round_trip(spark, write_documents(tmp_path, rows, "ids", "decoded")), expected)
+    folder = write_documents(tmp_path, rows, "ids", "decoded")
+    assert_rows(token_round_trip(spark, folder), expected)
 
 
 def test_decoding_skips_unknown_ids_and_marks_broken_characters(spark, library_ids):
     half = library_ids("😀")[0]
     lists = f"array(NULL, array(), array(64, NULL, -1, 999999, 65), array({half}, 64))"
     decoded = bpe.decode(spark.sql(f"SELECT explode({lists}) AS ids"))
-    assert [row.decoded for row in decoded.collect()] == ["", "", "ab", "�a"]
+    assert [row.decoded for row in decoded.collect()] == ["", "", "ab", "\ufffda"]
 
 
 def test_other_columns_pass_through_and_an_empty_table_stays_empty(spark, tmp_path):

@@ -42,8 +42,8 @@ def test_backpropagation_agrees_with_finite_differences():
 
 
 def test_held_out_accuracy(spark, sample_dir):
-    judged = predicted_languages(spark, sample_dir).join(read_documents(spark, sample_dir), "doc_id")
-    rows = judged.drop("text").collect()
+    truth = read_documents(spark, sample_dir).select("doc_id", "lang")
+    rows = predicted_languages(spark, sample_dir).join(truth, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     assert all(0 <= row.score <= 1 for row in rows)
     assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) >= 0.98
@@ -86,6 +86,7 @@ def test_an_even_mix_of_languages_is_rejected(spark, model):
 def test_without_labels_or_rows(spark, tmp_path):
     docs = documents(spark, ODD_ROWS)
     blank = fit_language_model(docs)
-    assert_rows(identify_languages(docs, blank).select("lang_pred", "score").distinct(), [("und", 0.0)])
+    verdicts = identify_languages(docs, blank).select("lang_pred", "score")
+    assert_rows(verdicts.distinct(), [("und", 0.0)])
     assert_rows(keep_identified(docs, blank).select("doc_id", "text"), WITH_LETTERS)
     assert predicted_languages(spark, write_documents(tmp_path, [])).collect() == []

@@ -30,7 +30,8 @@ def brute_force(doc_id, text) -> tuple:
 
 def test_base_phrases_equal_a_search_at_every_word(spark, sample_dir, tmp_path):
     rng, gaps = random.Random(0), [" ", "-", ",\n ", "_", "\xa0", ""]
-    texts = ("".join(rng.choice(FRAGMENTS) + rng.choice(gaps) for _ in range(50)) for _ in range(300))
+    parts = [fragment + gap for fragment in FRAGMENTS for gap in gaps]
+    texts = ("".join(rng.choices(parts, k=50)) for _ in range(300))
     rows = [*enumerate(texts), *ODD_ROWS, *sample_rows(sample_dir), (7, "cc by " * 20_000)]
     found = license_findings(spark, write_documents(tmp_path, rows, "labels", "score"))
     assert_rows(found.select(found.columns[:6]), [brute_force(*row) for row in rows])
@@ -61,7 +62,7 @@ def test_tags_are_evaluated_and_outrank_notices(spark):
     tag = "é // SPDX-License-Identifier:"
     cases = [
         (f"{tag} MIT OR GPL-3.0-only", ["gpl", "mit"], "permissive"),
-        (f"{tag} MIT AND (GPL-2.0 OR CC-BY-NC-4.0)", ["cc-by", "cc-by-nc", "gpl", "mit"], "copyleft"),
+        (f"{tag} MIT AND (GPL OR CC-BY-NC-4.0)", ["cc-by", "cc-by-nc", "gpl", "mit"], "copyleft"),
         (f"{tag} GPL-2.0 WITH Classpath-exception-2.0", ["gpl"], "weak_copyleft"),
         (f"{tag} ISC\nAND the GNU General Public License", ["gpl", "isc"], "permissive"),
         (f"{tag} MIT {tag} LicenseRef-own", ["mit", "other"], "unknown"),

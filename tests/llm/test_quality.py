@@ -67,5 +67,6 @@ def test_clean_texts_stay_and_each_kind_of_junk_goes(spark, tmp_path, clean_coun
 
 def test_a_corpus_without_junk_or_without_rows_loses_nothing(spark, tmp_path):
     rows = [(n, prose(60 + n, n).replace("an ", "an. ")) for n in range(400)]
-    assert quality_verdicts(spark, write_documents(tmp_path / "a", rows)).where("kept").count() == 400
+    verdicts = quality_verdicts(spark, write_documents(tmp_path / "a", rows))
+    assert verdicts.where("kept").count() == 400
     assert quality_verdicts(spark, write_documents(tmp_path / "b", [])).collect() == []

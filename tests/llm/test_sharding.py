@@ -40,7 +40,8 @@ def test_a_seventeenth_shard_takes_rows_only_into_itself(spark):
 def test_a_heavier_shard_moves_rows_only_towards_its_own_subtrees(spark):
     tree = even_tree(16)
     heavier = [shard._replace(weight=3) if shard.number == 5 else shard for shard in tree]
-    moves = {pair for pair in zip(shards(spark, tree), shards(spark, heavier)) if len(set(pair)) > 1}
+    pairs = zip(shards(spark, tree), shards(spark, heavier))
+    moves = {(before, after) for before, after in pairs if before != after}
     assert moves
     for before, after in moves:
         level = next(depth for depth in range(3) if tree[before][depth] != tree[after][depth])

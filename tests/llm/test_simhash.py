@@ -44,7 +44,7 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, sample_dir, tmp_path):
     prints = [plain_fingerprint(text) for _, text in rows]
     groups = plain_groups(prints, 3)
     assert any(prints[first] != own for first, own in zip(groups, prints))
-    expected = [(row[0], f"{p:016x}", rows[first][0]) for row, p, first in zip(rows, prints, groups)]
+    expected = [(rows[n][0], f"{own:016x}", rows[groups[n]][0]) for n, own in enumerate(prints)]
     folder = write_documents(tmp_path, rows, "fingerprint", "key")
     assert_rows(simhash_duplicates(spark, folder), expected)
 

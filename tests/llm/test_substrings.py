@@ -22,7 +22,7 @@ from tests.support import assert_rows
 
 ANCHORS = st.lists(st.builds(Anchor, *[st.integers(0, 60)] * 2, st.integers(1, 9)), max_size=14)
 PASSAGE, MOSAIC = words(150, 100), words(60, 101)
-EDITED = [*PASSAGE[:30], "changed", *PASSAGE[31:70], "two", "more", *PASSAGE[70:110], *PASSAGE[111:]]
+EDITED = [*PASSAGE[:30], "other", *PASSAGE[31:70], "two", "more", *PASSAGE[70:110], *PASSAGE[111:]]
 PLANTED = {
     1: PASSAGE,
     2: [word.upper() for word in PASSAGE],
@@ -41,7 +41,8 @@ PLANTED = {
 
 
 def framed(doc_id: int, middle: list[str]) -> str:
-    return " ".join([*words(20, doc_id), f"<{doc_id}", *middle, f"{doc_id}>", *words(20, 50 + doc_id)])
+    marked = [f"<{doc_id}", *middle, f"{doc_id}>"]
+    return " ".join([*words(20, doc_id), *marked, *words(20, 50 + doc_id)])
 
 
 @pytest.fixture(scope="module")
