@@ -63,5 +63,5 @@ def split_amount(amount: Column, units: Sequence[float]) -> list[Column]:
 
 
 def join_amount(digits: Sequence[Column], units: Sequence[float]) -> Column:
-    """Turn totals of the digits that ``split_amount`` gives back into one amount; null counts as 0."""
+    """Turn totals of the digits of ``split_amount`` back into one amount; null counts as 0."""
     return sum((F.zeroifnull(digit) * unit for digit, unit in zip(digits, units)), F.lit(0.0))

@@ -1,13 +1,16 @@
 """Find the payments that two versions of the lookups would enrich differently."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payweave.concurrency import run_together
 from payweave.functions.parsing import CLEAN
 from payweave.operators.enrich import attach_context
 from payweave.operators.lookups import report_rank
+from payweave.storage.scratch import materialize
 
 
 class Context(NamedTuple):
@@ -31,6 +34,10 @@ def mark_differences(payments: DataFrame, old: Context, new: Context) -> DataFra
         risk_differs=F.nullif("risk_flag", F.lit(CLEAN)),
     )
     labels = _differing_keys(old.labels, new.labels, "payment_id", label_differs=report_rank())
+    # Once written they have a known size, so a few changes are broadcast and shuffle no payment.
+    parties, labels = run_together(
+        payments.sparkSession, partial(materialize, parties), partial(materialize, labels)
+    )
     return attach_context(payments, parties, labels).select(
         *payments.columns,
         F.expr("(src_opening_differs OR dest_opening_differs) IS TRUE AS opening_differs"),

@@ -18,7 +18,7 @@ def complete_groups(rows: DataFrame, stored: DataFrame, group: str, row_id: str)
 
 
 def unseen_rows(rows: DataFrame, stored: DataFrame, group: str, row_id: str) -> DataFrame:
-    """The rows whose group and id are not stored. Only incomplete groups are compared row by row."""
+    """The rows whose group and id are not stored. Only incomplete groups are compared by id."""
     offered = rows.select(group).distinct()
     incomplete = materialize(offered.subtract(complete_groups(rows, stored, group, row_id)))
     candidates, known = (join_lookup(side, incomplete, [group], "semi") for side in (rows, stored))

@@ -22,6 +22,7 @@ from payweave.storage.scratch import materialize, materialize_observed
 
 HISTORY = timedelta(days=7)
 
+_HISTORY_MICROS = HISTORY // MICROSECOND
 _PARTY = ["role", "account_id"]
 _VIEWS = ("training", "serving")
 
@@ -50,7 +51,7 @@ def training_serving_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _by_listing(rows: DataFrame, units: Sequence[float]) -> DataFrame:
     """For quiet accounts, whose weeks are short enough to be listed for each payment."""
-    week = Window.partitionBy(_PARTY).orderBy("event_time").rangeBetween(-HISTORY // MICROSECOND, -1)
+    week = Window.partitionBy(_PARTY).orderBy("event_time").rangeBetween(-_HISTORY_MICROS, -1)
     histories = (
         rows.withColumn("training", F.collect_list(F.struct("arrival_seq", "amount")).over(week))
         .where("array_max(training.arrival_seq) > arrival_seq")
@@ -94,7 +95,7 @@ def _by_halving(rows: DataFrame, units: Sequence[float]) -> DataFrame:
     is_training = F.col("level") == top
     entries_and_exits = (
         cells.where(in_first_half)
-        .selectExpr("*", f"stack(2, 0L, 1, {HISTORY // MICROSECOND}L, -1) AS (delay, sign)")
+        .selectExpr("*", f"stack(2, 0L, 1, {_HISTORY_MICROS}L, -1) AS (delay, sign)")
         .selectExpr(
             *keys,
             "arrival_seq",

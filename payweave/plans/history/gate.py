@@ -43,7 +43,7 @@ class Verdict(NamedTuple):
 
 
 class SnapshotGate:
-    """The stored ``accounts`` of the newest snapshot that passed, and a ``quarantine`` of the rest."""
+    """The ``accounts`` of the newest snapshot that passed, and those held in ``quarantine``."""
 
     def __init__(self, spark: SparkSession, path: str, max_lost_percent: int = 10):
         self.spark = spark
@@ -128,7 +128,7 @@ class SnapshotGate:
 def account_snapshot_gate(
     spark: SparkSession, tables_dir: str, store_dir: str | None = None, max_lost_percent: int = 10
 ) -> DataFrame:
-    """Hold back the account snapshots that lose too many accounts, and count the payments at stake."""
+    """Hold back the snapshots that lose too many accounts, and count the payments at stake."""
     tables = Tables(spark, tables_dir)
     gate = SnapshotGate(spark, store_dir or scratch_path(spark, "gate"), max_lost_percent)
     return gate.check(tables.account_snapshots, tables.payments)
@@ -140,8 +140,8 @@ def _exposed_payments(
     """Per snapshot, the ``count`` of earlier payments with a party that it has lost."""
 
     def loses(verdict: Column) -> Column:
-        had, has = (F.array_contains("listed", verdict[at]) for at in ("baseline_at", "snapshot_at"))
-        return had & ~has
+        had = F.array_contains("listed", verdict["baseline_at"])
+        return had & ~F.array_contains("listed", verdict["snapshot_at"])
 
     lost_at = F.filter(_literal(verdicts), loses)["snapshot_at"].alias("lost_at")
     losses = materialize(listings.select("account_id", lost_at).where("size(lost_at) > 0"))

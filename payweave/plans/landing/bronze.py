@@ -93,8 +93,8 @@ def _duplicates(files: DataFrame, lines: DataFrame) -> DataFrame:
     group. Those that differ from it may still equal each other, and form the next candidates.
     """
     content = ["feed", "header", "fingerprint"]
-    candidates = materialize(_fingerprints(lines).join(files, "file_id").select("file_id", *content))
-    confirmed = []
+    described = _fingerprints(lines).join(files, "file_id")
+    candidates, confirmed = materialize(described.select("file_id", *content)), []
     while True:
         firsts = candidates.groupBy(content).agg(F.min("file_id").alias("duplicate_of"))
         claimed = join_lookup(candidates, firsts, content, match_nulls=True)
@@ -107,7 +107,7 @@ def _duplicates(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _differing(claims: DataFrame, lines: DataFrame) -> DataFrame:
-    """The claimed duplicates that have some line which their original does not have in that place."""
+    """The claimed duplicates with a line that their original does not have in that place."""
     pairs = claims.select("file_id", "duplicate_of")
     involved = pairs.select(F.explode(F.array("file_id", "duplicate_of")).alias("file_id"))
     placed = materialize(_placed(materialize(lines_of(lines, involved))))

@@ -14,6 +14,7 @@ from payweave.sources.landing import (
     REJECTED_SCHEMA,
     accepted_lines,
     accepted_schema,
+    files_of,
     lines_of,
     parse_lines,
     rejected_lines,
@@ -46,9 +47,9 @@ class LineStore:
         the lines of all other files are left out.
         """
         feeds = [feed] if feed else FEEDS
-        known_files = files.where(F.col("feed").isin([own.name for own in feeds]))
-        lines = (lines_of(lines, known_files) if feed else lines).where(NOT_BLANK)
-        early = lines_of(self.dead_letters.read().where("reason = 'unknown_feed'"), known_files)
+        files = files_of(files, feed) if feed else files
+        lines = (lines_of(lines, files) if feed else lines).where(NOT_BLANK)
+        early = lines_of(self.dead_letters.read().where("feed IS NULL"), files)
         if self.dead_letters.last_number() >= 0:
             tables = [self.dead_letters, *(self.typed[own.name] for own in feeds)]
             stored = union_all(table.read().select("file_id", "line_id") for table in tables)
@@ -71,7 +72,8 @@ class LineStore:
         path = f"{self.path}/recovered_{feed.name}"
         recoveries = UpsertTable(self.spark, path, accepted_schema(feed), ["line_id"])
         letters = self.dead_letters.read().where(F.col("feed") == feed.name)
-        recovered = accepted_lines(materialize(parse_lines(files, letters, feed, repair=True)), feed)
+        parsed = materialize(parse_lines(files, letters, feed, repair=True))
+        recovered = accepted_lines(parsed, feed)
         if not recovered.isEmpty():
             targets = (self.typed[feed.name], recoveries)
             run_together(self.spark, *(partial(table.upsert, recovered) for table in targets))

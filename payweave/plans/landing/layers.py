@@ -103,7 +103,8 @@ class Layers:
         context, payments = self._context(version), self.payments.read_commit(version)
         if version > 1:
             earlier, before = self.payments.read(before=version), self._context(version - 1)
-            payments = payments.unionByName(materialize(affected_payments(earlier, before, context)))
+            restated = materialize(affected_payments(earlier, before, context))
+            payments = payments.unionByName(restated)
 
         def check(gold: DataFrame) -> None:
             lookups = {name: table.read(version) for name, table in self.lookups.items()}

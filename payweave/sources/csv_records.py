@@ -47,10 +47,12 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     if found["unclosed"]:
         raise UnclosedQuoteError(f"a quote is never closed in {found['unclosed']}")
 
+    # If lines end in a bare CR, the header has swallowed all records.
+    swallows = F.when(F.col("text").rlike(r"\r[^\r]"), fault("lines must end in LF or CRLF"))
     body = (
         lines.join(splits, _SPLIT)
         .withColumn("line", F.expr("line + shift"))
-        .where("line > header OR " + _header_check())
+        .where(F.expr("line > header") | swallows.otherwise(False))
     )
     records = _whole_records(body) if found["most_turns"] else body
     return records.where(~F.col("text").isin(*_BLANK)).selectExpr(
@@ -64,12 +66,6 @@ def fault(message: str) -> Column:
     return F.raise_error(F.concat(F.lit(message), place))
 
 
-def _header_check() -> str:
-    """False for a header, unless it has swallowed records because their lines end in a bare CR."""
-    complaint = "raise_error(concat('lines must end in LF or CRLF in ', file_path))"
-    return rf"IF(text RLIKE '\\r[^\\r]', {complaint}, false)"
-
-
 def _describe_splits(lines: DataFrame) -> DataFrame:
     """Per split: the ``shift`` that gives line numbers, the ``header``'s line, and turn counts."""
     in_file = Window.partitionBy("file_path")
@@ -101,7 +97,8 @@ def _whole_records(body: DataFrame) -> DataFrame:
     completed = F.when(F.col("turn") % 2 == 0, F.concat("text", quote)).otherwise(
         F.concat(quote, F.regexp_replace("text", r"\r\z", ""))
     )
-    checked = F.when(split_record(completed).isNull(), fault("bad quoting")).otherwise(F.col("text"))
+    is_sound = split_record(completed).isNotNull()
+    checked = F.when(is_sound, F.col("text")).otherwise(fault("bad quoting"))
     spans = materialize(
         body.where("is_turn")
         .withColumn("turn", F.col("earlier_turns") + place)
@@ -116,7 +113,8 @@ def _whole_records(body: DataFrame) -> DataFrame:
     between = spans.where("last > first + 1").selectExpr(
         *_SPLIT, "first", "explode(sequence(first + 1, last - 1)) AS line"
     )
-    others, position = body.where("NOT is_turn").select(*_SPLIT, "line", "text"), ["file_path", "line"]
+    others = body.where("NOT is_turn").select(*_SPLIT, "line", "text")
+    position = ["file_path", "line"]
     parts = [
         spans.selectExpr(*_SPLIT, "first", "inline(ends)"),
         others.drop("file_block_start").join(between, position),

@@ -41,7 +41,7 @@ _UNREADABLE_ENDINGS = (".7z", ".bz2", ".gz", ".lz4", ".snappy", ".tar", ".xz", "
 _PREFIXES = [RISK_BATCH_PREFIX if feed is RISK else feed.file_stem for feed in FEEDS]
 # By default a file stream skips files that are a week older than the newest it has seen.
 _MAX_FILE_AGE = "36500d"
-# Values that no sender uses. The Parquet reader is told to give them for a column that a file lacks.
+# Values that no sender uses. The Parquet reader gives them for a column that a file lacks.
 _ABSENT = {
     "bigint": "-9223372036854775783L",
     "double": "-1.2345678987654321E-301D",

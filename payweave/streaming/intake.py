@@ -103,7 +103,7 @@ class FileIntake(StreamJob):
             self._take(self._planned.last_number())
         count = self.batch_size
         while count == self.batch_size:
-            waiting = join_lookup(batch, self._planned.read().select("file_id"), ["file_id"], "anti")
+            waiting = join_lookup(batch, self._planned.read(), ["file_id"], "anti")
             files, count = materialize_counted(waiting.orderBy(_IN_ORDER).limit(self.batch_size))
             if count:
                 self._take(self._planned.append(files))

@@ -1,7 +1,7 @@
 """Recognise arriving rows among everything that came before, however long ago.
 
-What must be remembered is keyed state in Spark's RocksDB store, which lives on disk and is looked up
-key by key. So a micro-batch costs the same whatever the length of the history. There is no
+What must be remembered is keyed state in Spark's RocksDB store, which lives on disk and is looked
+up key by key. So a micro-batch costs the same whatever the length of the history. There is no
 watermark: nothing expires, and no row is too late.
 """
 
@@ -104,7 +104,8 @@ class ReportNotices(_KeyedHistory):
 
     def transform(self, payments: DataFrame, reports: DataFrame) -> DataFrame:
         """The new matches, and the batch's own reports as rows without an ``arrival_seq``."""
-        reports = without_nulls(reports, "payment_id").withColumnRenamed("received_at", "reported_at")
+        reports = reports.withColumnRenamed("received_at", "reported_at")
+        reports = without_nulls(reports, "payment_id")
         lanes = F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1)))
         distinct = reports.dropDuplicates(list(FRAUD.columns)).withColumn("lane", lanes)
         lane = F.pmod(F.hash("arrival_seq"), F.lit(_LANES)).alias("lane")

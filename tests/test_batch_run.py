@@ -131,12 +131,13 @@ def test_the_last_row_wins_across_the_splits_of_a_file(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_file_with_quoted_line_breaks_is_split_and_keeps_text_and_order(spark, tmp_path, line_end):
+def test_a_split_file_keeps_its_quoted_line_breaks_and_its_order(spark, tmp_path, line_end):
     rng, parts = random.Random(0), ["a", "é", ",", '"', "\n", "\r\n", "\n\n", " ", "b" * 30]
     rows = [(f"A{n}", "x" + "".join(rng.choices(parts, k=n % 7))) for n in range(600)]
     rows[300] = ("long", "line\n" * 1000)
     text = io.StringIO()
-    csv.writer(text, lineterminator=line_end).writerows([(), RISK.columns, *rows[:9], (), *rows[9:]])
+    writer = csv.writer(text, lineterminator=line_end)
+    writer.writerows([(), RISK.columns, *rows[:9], (), *rows[9:]])
     write_files(tmp_path, big=text.getvalue())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
         read = sorted(read_csv_feed(spark, RISK, [str(tmp_path)]).collect())

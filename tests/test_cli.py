@@ -12,10 +12,10 @@ from tests.support import assert_rows, frame, payment, write_files, write_tables
 
 def test_consolidate(spark, tmp_path, capsys):
     own_times = {
-        "account_details": FEEDS["account_details"].replace("2021-06-15", "06/15/2021"),
-        "historical_fraud_cases": FEEDS["historical_fraud_cases"].replace("2024-05-01", "01/05/2024"),
+        stem: text.replace("2021-06-15", "06/15/2021").replace("2024-05-01", "01/05/2024")
+        for stem, text in FEEDS.items()
     }
-    data_dir = write_files(tmp_path / "data", **FEEDS | own_times)
+    data_dir = write_files(tmp_path / "data", **own_times)
     formats = ["--time-format", "accounts=MM/dd/yyyy", "--time-format", "dd/MM/yyyy"]
     main(["consolidate", data_dir, str(tmp_path / "out"), "--ordered", *formats])
     assert exported_records(tmp_path / "out") == EXPORT_RECORDS
@@ -44,8 +44,9 @@ def test_follow(spark, tmp_path, capsys):
 def test_follow_takes_a_backlog_in_bounded_batches(spark, tmp_path):
     rows = frame(spark, TABLE_SCHEMAS["payments"], [payment(seq) for seq in range(5)])
     rows.write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "payments.parquet"))
-    main(["follow", "payment_log", str(tmp_path), str(tmp_path / "state"), "--files-per-batch", "2"])
-    log = PaymentLog(spark, str(tmp_path / "state")).log
+    state_dir = str(tmp_path / "state")
+    main(["follow", "payment_log", str(tmp_path), state_dir, "--files-per-batch", "2"])
+    log = PaymentLog(spark, state_dir).log
     assert [log.read_commit(number).count() for number in range(3)] == [2, 2, 1]
 
 

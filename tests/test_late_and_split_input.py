@@ -130,7 +130,7 @@ def test_a_short_snapshot_waits_in_quarantine_until_it_is_complete(spark, run, t
     def judged(third_size: int):
         sizes = {first: 10, second: 9, third: third_size}
         rows = [(100 * t.day + n, f"A{n}", None, t) for t in sizes for n in range(sizes[t])]
-        payments = [payment(1, "A7", "A8"), payment(2, "A9", "A0"), payment(3, "A8", received=third)]
+        payments = [payment(1, "A7", "A8"), payment(2, "A9"), payment(3, "A8", received=third)]
         return run(account_snapshot_gate, account_snapshots=rows, payments=payments)
 
     expected = [

@@ -126,7 +126,8 @@ def test_a_renamed_column_stops_the_stream_before_anything_is_stored(
     renamed = arrow_table(TABLE_SCHEMAS[table], [row]).rename_columns({column: f"{column}_v2"})
     pq.write_table(renamed, tmp_path / "sent.parquet")
     job = job_class(spark, str(tmp_path / "state"))
-    with pytest.raises(StreamingQueryException, match=f"sent.parquet lacks required columns: {column}"):
+    complaint = f"sent.parquet lacks required columns: {column}"
+    with pytest.raises(StreamingQueryException, match=complaint):
         job.catch_up(read_table_stream(spark, str(tmp_path / "sent.parquet"), table))
     assert job.result().isEmpty()
 
@@ -333,8 +334,8 @@ def test_later_deliveries_restate_earlier_payments(spark, tmp_path):
 
 
 def test_a_late_label_rewrites_one_row_and_an_idle_run_nothing(spark, tmp_path):
-    consolidation, state = IncrementalConsolidation(spark, str(tmp_path / "state")), tmp_path / "state"
-    due = at("2025-03-01")
+    state, due = tmp_path / "state", at("2025-03-01")
+    consolidation = IncrementalConsolidation(spark, str(state))
     consolidation.catch_up(
         payments=deliver(spark, tmp_path, "payments", [payment(seq) for seq in range(50)]),
         reports=deliver(spark, tmp_path, "fraud_reports", [("P7", "mule", due, due)]),
@@ -344,7 +345,8 @@ def test_a_late_label_rewrites_one_row_and_an_idle_run_nothing(spark, tmp_path):
     assert consolidation.publish(at("2025-02-02")) == 1 and stored_files(state) == written
     assert consolidation.publish(due) == 2
     assert rows_in(stored_files(state / "unified") - written) == 1
-    assert_rows(consolidation.versions.read().groupBy("fraud_flag").count(), [(False, 49), (True, 1)])
+    counts = consolidation.versions.read().groupBy("fraud_flag").count()
+    assert_rows(counts, [(False, 49), (True, 1)])
 
 
 @pytest.fixture

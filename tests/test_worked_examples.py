@@ -54,13 +54,15 @@ def test_batch_files_are_chosen_by_name_alone(run):
         ("rejected", main, "risk", RISK, "M,2"),
     )
     batches = [("both", key, flag, "batches") for key, flag in [("A", 2), ("B", 0), (None, 2)]]
-    assert_rows(run(loading.risk_batch_discovery, **tables), [*batches, ("misnamed", "M", 2, "main")])
+    fallback = ("misnamed", "M", 2, "main")
+    assert_rows(run(loading.risk_batch_discovery, **tables), [*batches, fallback])
 
 
 def test_account_files(spark, run, tmp_path):
+    lines = ["A,2024-02-29", "A,2020-01-01 23:59:59.123456", "", None, "a,2024-01-01", "a,NA"]
     tables = of_feed(
         "accounts",
-        (ACCOUNTS, "A,2024-02-29", "A,2020-01-01 23:59:59.123456", "", None, "a,2024-01-01", "a,NA"),
+        (ACCOUNTS, *lines),
         ('x,"opening_date",account_id', "1,2020-01-01,NULL", '2,2021-01-01,""'),
         (ACCOUNTS, "A,2020-01-01", "B,2023-02-29"),
         (ACCOUNTS, "A,2020-01-01 00:00:00.1234567"),
