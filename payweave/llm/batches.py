@@ -16,6 +16,7 @@ from payweave.llm.documents import unused_name
 
 # A function sees at most this much input at once, unless a single row is larger.
 SLICE_BYTES = 4 << 20
+_MAX_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def with_batch_columns(
@@ -30,7 +31,7 @@ def with_batch_columns(
         for batch in batches:
             yield from map(compute, _slices(batch))
 
-    expose_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     # The mark keeps the optimizer from evaluating the function again for a filter on its result.
     function = F.arrow_udf(run, fields).asNondeterministic()
@@ -51,11 +52,14 @@ def with_row_columns(
     return with_batch_columns(rows, argument, compute_batch, schema)
 
 
-def expose_package(spark: SparkSession) -> None:
-    """Let Python workers on this machine import the library from where this process found it.
+def prepare_workers(spark: SparkSession) -> None:
+    """Keep Arrow batches small, unless the session sets their size, and let workers find the code.
 
-    Workers on other machines get it from ``--py-files`` or from their own installation.
+    Workers on this machine import the library from where this process found it. Those on other
+    machines get it from ``--py-files`` or from their own installation.
     """
+    if spark.conf.get(_MAX_BATCH_BYTES, None) is None:
+        spark.conf.set(_MAX_BATCH_BYTES, str(SLICE_BYTES * 3 // 4))
     environment = spark.sparkContext.environment
     root = str(Path(__file__).resolve().parents[2])
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payweave.llm.batches import expose_package
+from payweave.llm.batches import prepare_workers
 from payweave.operators.joins import join_lookup
 from payweave.storage.scratch import materialize
 
@@ -33,7 +33,7 @@ def compare_in_tiles(
         in_low = tile["block"].to_numpy() == low
         return compare(tile.filter(in_low), tile.filter(~in_low))
 
-    expose_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     sizes = rows.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     blocks = F.coalesce("blocks", F.lit(1))
     return (
