@@ -2,8 +2,10 @@
 
 import json
 import os
+import string
 import sys
 import unicodedata
+from collections.abc import Iterable
 from functools import cache
 from pathlib import Path
 
@@ -28,6 +30,7 @@ _WORD = (
 )
 # The bytes with which a white-space character can begin in UTF-8.
 _SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
+_BEFORE, _BETWEEN = 1, 2
 
 _NO_MERGE = np.iinfo(np.uint32).max
 _ID = np.dtype("<i4")
@@ -87,8 +90,7 @@ class Vocabulary:
         self._special = regex.compile("|".join(map(regex.escape, names)) or "(?!)")
         self._word = regex.compile(f"{self._special.pattern}|{_WORD}")
         self._stand_ins = _stand_ins_for_new_letters()
-        self._opens_word = np.ones(256, bool)
-        self._opens_word[[*_SPACE_LEADS, *(name[0] for name in self._specials)]] = False
+        self._word_edges = _certain_word_edges(self._specials)
 
         to_bytes = {ord(symbol): byte for byte, symbol in enumerate(symbols)}
         spelled = {n: token.translate(to_bytes).encode("latin-1") for token, n in ids.items()}
@@ -101,13 +103,14 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which the texts begin and end.
 
-        A word always begins at the last white space before other text. Cutting there gives short
-        chunks that mostly repeat, so that only the distinct, unseen ones are split and merged.
+        Cutting wherever two bytes alone prove that a word begins gives short chunks that mostly
+        repeat, so that only the distinct, unseen ones are split and merged.
         """
         data, text_offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-        is_cut[spaces] = self._opens_word[data[spaces + 1]]
+        is_cut = np.zeros(len(data) + 2, bool)
+        edges = self._word_edges.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut[: len(edges)] = edges == _BEFORE
+        is_cut[1 : len(edges) + 1] |= edges == _BETWEEN
         is_cut[text_offsets - 1] = False
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
@@ -153,7 +156,8 @@ class Vocabulary:
 
     def _words(self, chunks: list[bytes]) -> list[bytes]:
         text = _BREAK.join([chunk.decode("utf-8", "surrogateescape") for chunk in chunks])
-        text = text.translate(self._stand_ins)
+        if not self._stand_ins.keys().isdisjoint(set(text)):
+            text = text.translate(str.maketrans(self._stand_ins))
         text = self._special.sub(lambda match: f"{_BREAK}{match[0]}{_BREAK}", text)
         return [word.encode("utf-8", "surrogateescape") for word in self._word.findall(text)]
 
@@ -191,6 +195,19 @@ class Vocabulary:
         return np.where(ranks < 0, _NO_MERGE, ranks)
 
 
+def _certain_word_edges(specials: Iterable[bytes]) -> np.ndarray:
+    """For each pair of bytes, whether a word is sure to begin before them or between them.
+
+    One begins at the last white space before other text, and at punctuation after a letter.
+    """
+    edges = np.zeros((256, 256), np.uint8)
+    edges[np.ix_(list(b" \n"), np.setdiff1d(range(256), list(_SPACE_LEADS)))] = _BEFORE
+    edges[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = _BETWEEN
+    for name in specials:
+        edges[:, name[0]] = edges[list(name[:-1]), list(name[1:])] = 0
+    return edges.ravel()
+
+
 def _without_overlaps(places: np.ndarray) -> np.ndarray:
     """Of neighbouring pairs, as in ``aaaa``, every second one from the left."""
     run_starts = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, places, 0))
@@ -205,7 +222,7 @@ def _byte_symbols() -> list[str]:
 
 
 @cache
-def _stand_ins_for_new_letters() -> dict[int, str]:
+def _stand_ins_for_new_letters() -> dict[str, str]:
     """A symbol of the same size for each letter or digit too new for the tokenizers library.
 
     That library splits a text as if they were symbols, and ids must not depend on which of the two
@@ -216,7 +233,7 @@ def _stand_ins_for_new_letters() -> dict[int, str]:
     recent = (letter for letter in letters if unicodedata.category(letter) == "Cn")
     splitter = ByteLevel(add_prefix_space=False)
     return {
-        ord(letter): symbols[len(letter.encode())]
+        letter: symbols[len(letter.encode())]
         for letter in recent
         if len(splitter.pre_tokenize_str(f"!{letter}")) == 1
     }
