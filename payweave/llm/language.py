@@ -18,6 +18,8 @@ _WIDTH = 12
 _SEED = 7
 # Texts are read in consecutive windows of this many bytes, many of them side by side.
 _WINDOW_BYTES, _WINDOWS_AT_ONCE = 128, 1024
+# With hundreds of languages fewer windows are taken at once, so that their scores stay within this.
+_MAX_SCORES = 1 << 23
 _EXCERPT_BYTES = 1024
 # Training alternates between short crops and some as long as a window.
 _CROP_BYTES, _BYTES_PER_STEP = (16, 32, 16, 32, _WINDOW_BYTES), 4096
@@ -92,8 +94,9 @@ def document_probabilities(network: recurrent.Network, texts: pa.Array) -> np.nd
     owners = np.repeat(np.arange(len(texts)), counts)
     starts = offsets[owners] + (np.arange(len(owners)) - offsets_of(counts)[owners]) * _WINDOW_BYTES
     totals = np.zeros((len(texts), network.outputs.shape[1]))
-    for first in range(0, len(owners), _WINDOWS_AT_ONCE):
-        some = slice(first, first + _WINDOWS_AT_ONCE)
+    at_once = min(_WINDOWS_AT_ONCE, _MAX_SCORES // _WINDOW_BYTES // totals.shape[1] + 1)
+    for first in range(0, len(owners), at_once):
+        some = slice(first, first + at_once)
         symbols = _symbols(data, starts[some], offsets[owners[some] + 1], _WINDOW_BYTES)
         sums = recurrent.position_probabilities(network, symbols).sum(axis=0, dtype=np.float64)
         np.add.at(totals, owners[some], sums.T)
