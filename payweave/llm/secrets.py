@@ -22,7 +22,8 @@ class Rule(NamedTuple):
     """A kind of secret.
 
     The pattern must mean the same to Java and Python and never match empty text. Its matches are
-    taken leftmost and without overlap; then those go whose ``group`` is under ``min_length``.
+    taken leftmost and without overlap. The secret is a match's ``group``, which must end where the
+    match ends, and counts only if it has ``min_length`` characters.
     """
 
     kind: str
@@ -49,7 +50,7 @@ DEFAULT_RULES = (
     ),
     Rule("repository_token", r"gh[opsur]_[A-Za-z0-9]{36,}"),
     Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
-    Rule("url_login", r"://[^\s:/@]{1,64}:[^\s:/@]{4,128}@"),
+    Rule("url_login", r"://[^\s:/@]{1,64}:([^\s:/@]{4,128})(?=@)", group=1),
 )
 
 
@@ -103,24 +104,21 @@ def _verified_spans(rule: Rule, order: int) -> Column:
     """A rule's spans, or null without a match. Positions are sums of match and gap lengths."""
     text, pattern = text_or_empty(), F.lit(rule.pattern)
 
+    def span(end: Column, secret: Column) -> Column:
+        fields = F.struct(
+            (end - F.length(secret)).alias("start"),
+            F.lit(order).alias("order"),
+            end.alias("end"),
+            F.lit(rule.kind).alias("kind"),
+        )
+        return F.when(F.length(secret) >= rule.min_length, fields)
+
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        spans = F.zip_with(
-            _running(strides, operator.add),
-            matches,
-            lambda end, match: F.struct(
-                (end - F.length(match)).alias("start"),
-                F.lit(order).alias("order"),
-                end.alias("end"),
-                F.lit(rule.kind).alias("kind"),
-            ),
-        )
-        measured = F.regexp_extract_all(text, pattern, rule.group) if rule.group else matches
-        passing = F.zip_with(
-            spans, measured, lambda span, part: F.when(F.length(part) >= rule.min_length, span)
-        )
-        return F.when(F.size(matches) > 0, F.array_compact(passing))
+        values = F.regexp_extract_all(text, pattern, rule.group) if rule.group else matches
+        spans = F.zip_with(_running(strides, operator.add), values, span)
+        return F.when(F.size(matches) > 0, F.array_compact(spans))
 
     return _let(F.regexp_extract_all(text, pattern, 0), locate)
 

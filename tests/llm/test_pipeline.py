@@ -36,7 +36,7 @@ def test_each_stage_acts_on_its_own_cases(outputs):
     assert 200 not in identified and 202 in identified
     assert identified.keys() - distinct.keys() == {202}
     assert cut[203] == f"{prose(200, 2)} tail"
-    assert redacted[204] == f"{prose(30, 3)} [REDACTED] {prose(30, 4)}"
+    assert redacted[204] == f"{prose(30, 3)} password: [REDACTED] {prose(30, 4)}"
 
 
 def test_clean_documents_pass_unchanged_and_lengths_stay_true(outputs):

@@ -27,7 +27,7 @@ PATTERNS = [
 
 def brute_force(doc_id, text) -> tuple:
     spans = sorted(
-        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
+        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
         for order, (kind, pattern, group, least) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -84,8 +84,9 @@ def test_more_trigrams_than_one_mask_holds(spark):
 
 def test_redaction_joins_overlaps_and_keeps_everything_else(spark):
     cases = {
-        '😀 token = "0123456789abcdef00" and 0123456789abcdef': '😀 [REDACTED]" and [REDACTED]',
-        "ghp_" + "Z" * 36 + " ftp://me:hunter2@host": "[REDACTED] ftp[REDACTED]host",
+        '😀 token = "0123456789abcdefXY" 0123456789abcdef': '😀 token = "[REDACTED]" [REDACTED]',
+        "é 0123456789abcdef" * 20_000: "é [REDACTED]" * 20_000,
+        "ghp_" + "Z" * 36 + " ftp://me:hunter2@host": "[REDACTED] ftp://me:[REDACTED]@host",
         "-----BEGIN PRIVATE KEY-----\nQUJD\n-----END PRIVATE KEY-----.": "[REDACTED].",
         "eyJx.eyJy.z": "[REDACTED]",
     }

@@ -77,10 +77,14 @@ def test_only_the_passage_is_cut(planted):
     assert planted[30].deduped_text == framed(30, MOSAIC)
 
 
-def test_every_exact_repeat_is_cut_and_unrelated_texts_are_not(spark, sample_dir):
-    found = {row.doc_id: row for row in repeated_passages(spark, sample_dir).collect()}
+def test_every_exact_repeat_is_cut_and_unrelated_texts_are_not(spark, sample_dir, tmp_path):
+    rng, lines = random.Random(0), [prose(length, 300 + length) for length in (1, 7, 16, 24, 33)]
+    patchwork = [(5000 + n, "\n".join(rng.choices(lines, k=n % 12))) for n in range(150)]
+    rows = sample_rows(sample_dir) + patchwork
+    result = repeated_passages(spark, write_documents(tmp_path, rows))
+    found = {row.doc_id: row for row in result.collect()}
     long_windows, short_windows, repeats = {}, {}, 0
-    for doc_id, text in sorted(sample_rows(sample_dir)):
+    for doc_id, text in sorted(rows):
         own, row = text.encode().lower().split(), found[doc_id]
 
         def repeated(windows: dict, width: int) -> set[int]:
