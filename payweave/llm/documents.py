@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+KEY_TYPE = "struct<unnamed: boolean, doc_id: long, digest: long>"
+
 
 def text_or_empty() -> Column:
     """The text, with null taken as empty."""
@@ -24,7 +26,7 @@ def document_key() -> Column:
         doc_id.isNull().alias("unnamed"),
         doc_id.alias("doc_id"),
         F.xxhash64(text_or_empty()).alias("digest"),
-    )
+    ).cast(KEY_TYPE)
 
 
 def unused_name(rows: DataFrame, hint: str) -> str:

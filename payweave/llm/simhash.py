@@ -89,7 +89,8 @@ def drop_near_duplicates(
         docs.select("*", document_key().alias(key), others.alias(place))
         .withColumn(place, once)
         .where(F.col(place) == 1)
-        .join(firsts, key, "semi")
+        # A semi join would be moved below the window, and shuffle the texts a second time.
+        .join(firsts.distinct(), key)
         .drop(key, place)
     )
 

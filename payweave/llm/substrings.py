@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from payweave.llm.batches import with_row_columns
 from payweave.llm.chaining import Anchor, align_chain, collinear_chains
-from payweave.llm.documents import document_key, text_bytes, unused_name
+from payweave.llm.documents import KEY_TYPE, document_key, text_bytes, unused_name
 from payweave.operators.joins import join_lookup, union_all
 from payweave.session import settings
 from payweave.storage.scratch import materialize, release
@@ -39,7 +39,6 @@ _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _SEEDS = "hashes array<long>, places array<int>"
 _ECHOES = "echoes array<struct<start: int, end: int>>"
 _ANCHORS = "array<struct<target: int, source: int, length: int>>"
-_KEY = "struct<unnamed: boolean, doc_id: long, digest: long>"
 _PASSAGES = "array<struct<first_word: int, n_words: int, source_id: long, edits: int>>"
 _STEP_SETTINGS = {
     # Each step is written out, so its shuffle files can go as soon as it ends.
@@ -206,7 +205,8 @@ def _chains_with_excerpts(sources: DataFrame, anchors: DataFrame, reach: int) ->
     per_document = anchors.groupBy("key").agg(
         F.collect_list(F.struct("source_key", "anchor")).alias("anchors")
     )
-    schema = f"chains array<struct<source_key: {_KEY}, start: int, end: int, anchors: {_ANCHORS}>>"
+    fields = f"source_key: {KEY_TYPE}, start: int, end: int, anchors: {_ANCHORS}"
+    schema = f"chains array<struct<{fields}>>"
     chained = with_row_columns(per_document, F.col("anchors"), chains_of, schema)
     chains = materialize(chained.select("key", F.inline("chains")))
 

@@ -10,6 +10,7 @@ import xxhash
 
 from payweave.llm.queries import simhash_duplicates
 from payweave.llm.simhash import close_links, drop_near_duplicates, viable_chains
+from payweave.session import settings
 from tests.llm.corpus import (
     ODD_ROWS,
     documents,
@@ -69,10 +70,13 @@ def test_chains_prune_pairs_that_share_a_segment_but_spend_their_budget_early():
     assert viable_chains(differing, np.zeros(4, int), QUARTERS, 3).tolist() == [0]
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays_and_texts_are_shuffled_once(spark, capsys):
     near = [(20 + n, f"{prose(3000, 1)} ending{n}") for n in range(5)]
     docs = with_clashes(documents(spark, [*ODD_ROWS, *near, (None, "ONE")]), "_key", "fingerprint")
     kept = drop_near_duplicates(docs)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept.explain("formatted")
+    assert len(re.findall(r"Exchange\nInput.* text#", capsys.readouterr().out)) == 1
     assert kept.columns == docs.columns
     wordless = {(2, ""), (3, " \t\r\n\v\f "), (None, None)}
     assert_rows(kept.select("doc_id", "text"), [*set(ODD_ROWS) - wordless, near[0]])
