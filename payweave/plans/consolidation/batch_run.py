@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from payweave.concurrency import run_together
-from payweave.feeds import FEEDS
+from payweave.feeds import ACCOUNTS, FRAUD, PAYMENTS, RISK, Feed
 from payweave.operators.enrich import consolidate, unified_columns
 from payweave.operators.lookups import highest_risk, last_account_rows, latest_labels, reports_due
 from payweave.plans.consolidation.summary import summary_metrics
@@ -21,6 +21,9 @@ from payweave.storage.scratch import materialize, materialize_counted, materiali
 
 logger = logging.getLogger(__name__)
 
+# What the closing report calls the sizes of the three lookups.
+LOOKUP_SIZES = ("accounts", "risk_accounts", "reported_payments")
+
 
 @dataclass(frozen=True)
 class ConsolidationRun:
@@ -51,34 +54,33 @@ def run_batch_consolidation(
     """
     require_replaceable(spark, output)
     findings = Reports(spark, report_dir or f"{output.rstrip('/')}_reports")
-    payments, accounts, risk, reports = run_together(
+
+    def read(feed: Feed) -> DataFrame:
+        return read_csv_feed(spark, feed, [feed_path(spark, data_dir, feed)], dialect)
+
+    def read_flags() -> tuple[DataFrame, int]:
+        risk = materialize(read(RISK).drop("line_no"))
+        findings.warn_of_invalid_flags(risk)
+        return materialize_counted(highest_risk(risk))
+
+    payments, *reduced = run_together(
         spark,
-        *(
-            partial(read_csv_feed, spark, feed, [feed_path(spark, data_dir, feed)], dialect)
-            for feed in FEEDS
-        ),
-    )
-    risk = materialize(risk.drop("line_no"))
-    reduced = {
-        "accounts": last_account_rows(accounts),
-        "risk_accounts": highest_risk(risk),
-        "reported_payments": latest_labels(reports_due(reports, as_of)),
-    }
-    lookups, sizes = zip(
-        *run_together(spark, *(partial(materialize_counted, rows) for rows in reduced.values()))
+        lambda: read(PAYMENTS),
+        lambda: materialize_counted(last_account_rows(read(ACCOUNTS))),
+        read_flags,
+        lambda: materialize_counted(latest_labels(reports_due(read(FRAUD), as_of))),
     )
-    _, flags, labels = lookups
-    enriched = consolidate(payments, *lookups)
+    (accounts, flags, labels), sizes = zip(*reduced)
+    enriched = consolidate(payments, accounts, flags, labels)
     (unified, figures), *_ = run_together(
         spark,
         partial(materialize_observed, enriched, *summary_metrics()),
-        partial(findings.warn_of_invalid_flags, risk),
         partial(findings.publish, "accounts_per_risk_flag", flags.groupBy("risk_flag").count()),
         partial(findings.publish, "payments_per_fraud_type", labels.groupBy("fraud_type").count()),
     )
     write_unified_csv(unified, output, order="line_no" if ordered else None)
 
-    summary = {**figures, **dict(zip(reduced, sizes))}
+    summary = figures | dict(zip(LOOKUP_SIZES, sizes))
     logger.info("Exported the unified table to %s: %s", output, summary)
     preview = unified_columns(unified.orderBy("line_no").limit(PREVIEW_ROWS))
     return ConsolidationRun(unified_columns(unified), preview, summary)

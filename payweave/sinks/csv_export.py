@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payweave.concurrency import run_together
 from payweave.feeds import UNIFIED_COLUMNS, UNIFIED_SCHEMA
 from payweave.functions.csv_text import amount_cell, boolean_cell, date_cell, time_cell
 from payweave.storage import files
@@ -60,14 +61,14 @@ def export_numbered(unified: DataFrame, output: str, order: str) -> DataFrame:
     if not _has_rows(unified, output):
         return no_rows(unified.sparkSession, "position bigint, line string")
     cells = unified.orderBy(order).select(csv_cells()).persist(StorageLevel.DISK_ONLY)
+    numbered = cells.select(
+        F.spark_partition_id().alias("part"),
+        F.monotonically_increasing_id().alias("place"),
+        F.to_csv(F.struct("*"), CSV_OPTIONS).alias("line"),
+    )
     try:
-        _write_cells(cells, output)
-        records = materialize(
-            cells.select(
-                F.spark_partition_id().alias("part"),
-                F.monotonically_increasing_id().alias("place"),
-                F.to_csv(F.struct("*"), CSV_OPTIONS).alias("line"),
-            )
+        _, records = run_together(
+            cells.sparkSession, lambda: _write_cells(cells, output), lambda: materialize(numbered)
         )
     finally:
         cells.unpersist()

@@ -265,11 +265,13 @@ class UpsertTable:
         changes = self._changes._scan(pending.values())
         if self._merge:
             return self._merge(base.unionByName(changes.select(base.columns))).select(base.columns)
-        values = [name for name in base.columns if name not in self.keys]
-        newest = F.max_by(F.struct("is_removal", *values), F.struct("commit", ~F.col("is_removal")))
-        latest = changes.groupBy(self.keys).agg(newest.alias("row")).select(*self.keys, "row.*")
-        untouched = join_lookup(base, latest.select(self.keys), self.keys, "anti", match_nulls=True)
-        return untouched.unionByName(latest.where("NOT is_removal").drop("is_removal"))
+        changed_keys = changes.select(self.keys)
+        untouched = join_lookup(base, changed_keys, self.keys, "anti", match_nulls=True)
+        if len(pending) > 1:
+            row = F.struct("is_removal", *(name for name in base.columns if name not in self.keys))
+            newest = F.max_by(row, F.struct("commit", ~F.col("is_removal"))).alias("row")
+            changes = changes.groupBy(self.keys).agg(newest).select(*self.keys, "row.*")
+        return untouched.unionByName(changes.where("NOT is_removal").select(base.columns))
 
     def _layout(self, until: int | None = None) -> tuple[int, dict[int, str]]:
         """The newest base version, and the changes that are not folded into it yet."""

@@ -11,14 +11,14 @@ from payweave.feeds import CONTEXT_SCHEMA, FRAUD, PAYMENTS, RISK, Feed
 from payweave.operators.differences import Context, affected_payments
 from payweave.operators.enrich import attach_context, party_context, unified_columns
 from payweave.operators.lookups import LABEL_SCHEMA, PARTY_SCHEMA, highest_risk
-from payweave.plans.consolidation.batch_run import ConsolidationRun
+from payweave.plans.consolidation.batch_run import LOOKUP_SIZES, ConsolidationRun
 from payweave.plans.consolidation.summary import summary_metrics
 from payweave.plans.defaults import PREVIEW_ROWS
 from payweave.sinks.csv_export import export_unless_empty
 from payweave.sources.csv_feeds import STANDARD_DIALECT, CsvDialect
 from payweave.sources.deliveries import UNDATED, DataFolder, date_in
 from payweave.sources.seen_files import SeenFiles
-from payweave.storage.scratch import materialize_counted, scratch_path, scratch_scope
+from payweave.storage.scratch import scratch_path, scratch_scope
 from payweave.storage.tables import UpsertTable, VersionedTable
 from payweave.streaming.job import StreamJob
 from payweave.streaming.state import CurrentAccounts, LabelRelease, PaymentLog, RiskState
@@ -70,38 +70,38 @@ class IncrementalConsolidation:
         """
         last, log = self.versions.last_number(), self.payments.log
         logged = log.last_number()
-        accounts, risk, labels = self.lookups(as_of).values()
+        accounts, risk, labels = self.lookups(as_of)
         context = Context(party_context(accounts, risk), labels)
         with scratch_scope(self.spark):
-            payments = log.read(before=logged + 1)
-            if last >= 0:
-                *lookups, position = (table.read() for table in self._inputs_of(last))
-                published = position.first().id
-                restated, count = materialize_counted(
-                    affected_payments(log.read(before=published + 1), Context(*lookups), context)
-                )
-                if not count and logged == published:
-                    return last
-                payments = restated.unionByName(log.read_range(published, logged))
-
-            version = max(last, 0) + 1
-            parties, labels, position = self._inputs_of(version)
-            run_together(
-                self.spark,
-                partial(parties.publish, context.parties),
-                partial(labels.publish, context.labels),
-                partial(position.publish, self.spark.range(logged, logged + 1, 1, 1)),
-            )
-            self.versions.upsert(attach_context(payments, parties.read(), labels.read()), version)
-        return version
-
-    def lookups(self, as_of: datetime | None = None) -> dict[str, DataFrame]:
-        """The current accounts and flags and the labels that are due, as the report names them."""
-        return {
-            "accounts": self.accounts.result().drop("snapshot_at"),
-            "risk_accounts": self._risk_flags(),
-            "reported_payments": self.labels.result(as_of),
-        }
+            if last < 0:
+                stored = self._store_inputs(1, context, logged)
+                self.versions.upsert(attach_context(log.read(before=logged + 1), *stored), 1)
+                return 1
+
+            *lookups, position = (table.read() for table in self._inputs_of(last))
+            published = position.first().id
+            restated = partial(affected_payments, log.read(before=published + 1), Context(*lookups))
+            if logged == published and restated(context).isEmpty():
+                return last
+            stored = self._store_inputs(last + 1, context, logged)
+            payments = restated(stored).unionByName(log.read_range(published, logged))
+            self.versions.upsert(attach_context(payments, *stored), last + 1)
+            return last + 1
+
+    def lookups(self, as_of: datetime | None = None) -> list[DataFrame]:
+        """The current accounts and flags, and the labels that are due."""
+        accounts = self.accounts.result().drop("snapshot_at")
+        return [accounts, self._risk_flags(), self.labels.result(as_of)]
+
+    def _store_inputs(self, version: int, context: Context, logged: int) -> Context:
+        parties, labels, position = self._inputs_of(version)
+        run_together(
+            self.spark,
+            partial(parties.publish, context.parties),
+            partial(labels.publish, context.labels),
+            partial(position.publish, self.spark.range(logged, logged + 1, 1, 1)),
+        )
+        return Context(parties.read(), labels.read())
 
     def _inputs_of(self, version: int) -> list[VersionedTable]:
         """What a version was built from. Of several attempts at it, the last one succeeded."""
@@ -186,14 +186,13 @@ def run_streaming_consolidation(
     consolidation.take_in()
     cutoff = as_of or datetime.now()
     unified = consolidation.versions.read(consolidation.publish(cutoff))
-    lookups = consolidation.lookups(cutoff)
     figures, _, *sizes = run_together(
         spark,
         lambda: unified.agg(*summary_metrics()).first().asDict(),
         lambda: export_unless_empty(unified, output, order="line_no" if ordered else None),
-        *(rows.count for rows in lookups.values()),
+        *(rows.count for rows in consolidation.lookups(cutoff)),
     )
-    summary = figures | dict(zip(lookups, sizes))
+    summary = figures | dict(zip(LOOKUP_SIZES, sizes))
     logger.info("Consolidated %s: %s", data_dir, summary)
     preview = unified.orderBy("line_no").limit(PREVIEW_ROWS)
     return ConsolidationRun(unified_columns(unified), unified_columns(preview), summary)
