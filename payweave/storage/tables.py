@@ -21,8 +21,8 @@ from payweave.storage import files
 
 Check = Callable[[DataFrame], None]
 
-# Beyond the first so many numbers, each so many share a subfolder, which keeps listings short.
-_NUMBERS_PER_SHELF = 256
+# Beyond the first so many writes, each so many share a subfolder, which keeps listings short.
+_WRITES_PER_SHELF = 256
 # An append-only table folds so many writes into one, and those again, on up to so many levels.
 WRITES_PER_FOLD, _FOLD_LEVELS = 16, 3
 
@@ -43,12 +43,16 @@ def cutoff_path(folder: str, cutoff: datetime) -> str:
 
 
 class _NumberedWrites:
-    """A folder of subfolders named ``[shelf=<first number>/]commit=<number>-<attempt>``."""
+    """A folder of subfolders named ``[shelf=<first number>/]commit=<number>-<attempt>``.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    ``stride`` is the usual distance between the numbers of two writes.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, stride: int = 1):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._numbers_per_shelf = _WRITES_PER_SHELF * stride
 
     def writes(self, after: int = -1, until: int | None = None) -> Iterator[tuple[int, str]]:
         """The number and folder of each completed write in a range, from the newest back."""
@@ -87,7 +91,7 @@ class _NumberedWrites:
         partition_by: Sequence[str] = (),
         check: Check | None = None,
     ) -> None:
-        first = number - number % _NUMBERS_PER_SHELF
+        first = number - number % self._numbers_per_shelf
         shelf = f"{self.path}/shelf={first:019d}" if first else self.path
         attempt = f"{shelf}/commit={number:019d}-{uuid4().hex[:8]}"
         writer = rows.write.option(files.SUCCESS_MARKER_OPTION, False)
@@ -130,8 +134,8 @@ class AppendTable(_NumberedWrites):
         self._partition_by = partition_by
         self._compact = compact or (lambda rows: rows.hint("rebalance", *partition_by))
         self._folds = [
-            _NumberedWrites(spark, f"{path}/_fold{level + 1}", schema)
-            for level in range(_FOLD_LEVELS)
+            _NumberedWrites(spark, f"{path}/_fold{level}", schema, WRITES_PER_FOLD**level)
+            for level in range(1, _FOLD_LEVELS + 1)
         ]
 
     def append(self, rows: DataFrame, number: int | None = None) -> int:

@@ -113,7 +113,8 @@ def test_opening_a_table_costs_no_more_after_thousands_of_writes(spark, tmp_path
         """Lay out the folders that so many empty appends leave, and open the table."""
         for level, stride in [("", 1), ("_fold1", 16), ("_fold2", 256)]:
             for number in range(stride - 1, count, stride):
-                shelf = f"shelf={number - number % 256:019d}" if number >= 256 else ""
+                first = number - number % (256 * stride)
+                shelf = f"shelf={first:019d}" if first else ""
                 folder = tmp_path / str(count) / level / shelf / f"commit={number:019d}-0"
                 folder.mkdir(parents=True)
                 (folder / "_SUCCESS").touch()
