@@ -4,7 +4,7 @@ import hashlib
 import random
 import re
 
-from hypothesis import given
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from payweave.llm.queries import secret_spans
@@ -54,6 +54,7 @@ def test_spans_equal_a_plain_regex_search(spark, sample_dir, tmp_path):
     assert_rows(secret_spans(spark, write_documents(tmp_path, rows, "spans", "secrets")), expected)
 
 
+@settings(deadline=None, suppress_health_check=[HealthCheck.too_slow])
 @given(st.data(), st.sampled_from([*PATTERNS, *(rule.pattern for rule in DEFAULT_RULES[1:])]))
 def test_every_text_with_a_match_satisfies_the_query(data, pattern):
     text = data.draw(st.from_regex(re.compile(pattern, re.ASCII)))

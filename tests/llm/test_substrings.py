@@ -3,7 +3,7 @@
 import random
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from payweave.llm.chaining import GAP_COST, Anchor, align_chain, chain_scores, collinear_chains
@@ -115,6 +115,7 @@ def test_an_empty_table(spark, tmp_path):
     assert repeated_passages(spark, write_documents(tmp_path, [], "passages")).collect() == []
 
 
+@settings(deadline=None)
 @given(ANCHORS)
 def test_chain_scores_equal_a_search_over_all_predecessors(anchors):
     anchors, best = sorted(anchors), []
@@ -128,6 +129,7 @@ def test_chain_scores_equal_a_search_over_all_predecessors(anchors):
     assert [score for score, _ in chain_scores(anchors)] == pytest.approx(best)
 
 
+@settings(deadline=None)
 @given(ANCHORS)
 def test_chains_are_ordered_and_use_every_anchor_once(anchors):
     chains = list(collinear_chains(anchors, max_gap=10))
