@@ -14,6 +14,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = (
         session_builder("payweave-tests")
         .master("local[*]")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.showConsoleProgress", "false")
