@@ -8,10 +8,14 @@ divided by that factor, estimates their cosine without bias and within a known b
 So that the work does not grow with the square of a label's size, vectors are compared only where
 they share a bucket in one of several tables of random hyperplanes. Bits and tables follow from the
 label's size in such a way that the chance to miss a pair has the same bound at every size.
+
+The tables hold no vectors: the other side of each product is rounded at random to four bits a
+component, which adds no bias. A vector is sent only to the buckets where the bounds leave one of
+its pairs in doubt.
 """
 
 import math
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +26,13 @@ from payweave.llm.batches import with_row_columns
 from payweave.llm.tiles import compare_in_tiles, star_links
 from payweave.operators.graph import connected_components
 from payweave.operators.joins import join_lookup
-from payweave.storage.scratch import materialize
+from payweave.storage.scratch import materialize, release
 
 _SEED = 20240521
 # The width of the confidence bound, in standard errors of the estimate.
 _CONFIDENCE = 5.0
 _EXACT_PAIRS_AT_ONCE = 4096
+_TOP_LEVEL = 15
 
 
 def near_duplicate_vectors(
@@ -47,7 +52,9 @@ def near_duplicate_vectors(
     """
     if not (0 < min_cosine < 1 and 0 < miss_chance < 1):
         raise ValueError("the cosine and the miss chance must lie strictly between 0 and 1")
-    typed = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>"))
+    typed = vectors.select("vec_id", "label", "embedding")
+    if dict(typed.dtypes)["embedding"] != "array<float>":
+        typed = typed.withColumn("embedding", F.col("embedding").cast("array<double>"))
     content = F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256))
     rows = typed.withColumn("node", F.when(_can_link(), F.substring(content, 1, 16)))
     # From here on, any number of exact copies is a single node.
@@ -61,18 +68,13 @@ def near_duplicate_vectors(
             F.first("embedding").alias("embedding"),
         )
     )
-    findings = materialize(
-        compare_in_tiles(
-            _bucketed_codes(nodes, min_cosine, miss_chance, block_rows),
-            lambda block, other: _compare(block, other, min_cosine),
-            "src binary, dst binary, links long",
-            block_rows,
-        )
-    )
+    coded = materialize(_with_codes(nodes, min_cosine, miss_chance, block_rows))
+    release(nodes)
+    findings = _findings(coded, min_cosine, block_rows)
 
     links = findings.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
     linked = links.join(connected_components(findings.select("src", "dst")), "node")
-    members = join_lookup(nodes, linked, ["node"]).selectExpr(
+    members = join_lookup(coded, linked, ["node"]).selectExpr(
         "node",
         "least_id",
         "copies - 1 + coalesce(links, 0) AS n_links",
@@ -90,28 +92,50 @@ def near_duplicate_vectors(
     )
 
 
-def binary_code(unit: np.ndarray) -> tuple[bytes, float]:
-    """A unit vector's signs after the rotation, and the cosine between the vector and that code."""
-    rotated = unit @ _rotation(len(unit))
-    return np.packbits(rotated > 0).tobytes(), np.abs(rotated).sum() / math.sqrt(len(unit))
+def rotate(units: np.ndarray) -> np.ndarray:
+    """One or more vectors after the random rotation that all codes of their length share."""
+    return units @ _rotation(units.shape[-1])
+
+
+def binary_code(rotated: np.ndarray) -> tuple[bytes, float]:
+    """A rotated unit vector's signs, and the cosine between the vector and that code."""
+    return np.packbits(rotated > 0).tobytes(), np.abs(rotated).sum() / math.sqrt(len(rotated))
+
 
+def rounded_levels(rotated: np.ndarray) -> tuple[bytes, float]:
+    """A vector's components as levels of four bits, and the step from one level to the next."""
+    step = 2 * np.abs(rotated).max() / _TOP_LEVEL
+    levels = (rotated / step + _TOP_LEVEL / 2 + _dither(len(rotated))).astype(np.uint8)
+    packed = levels[::2] << 4
+    packed[: len(levels) // 2] |= levels[1::2]
+    return packed.tobytes(), step
 
-def estimate_cosines(codes: np.ndarray, factors: np.ndarray, units: np.ndarray) -> np.ndarray:
-    """Unbiased estimates of the cosine of each coded vector (rows) with each unit vector."""
-    length = units.shape[1]
+
+def restore_levels(packed: np.ndarray, steps: np.ndarray, length: int) -> np.ndarray:
+    """Rounded vectors as numbers. Without the dither, each error is uniform within half a step."""
+    levels = np.stack([packed >> 4, packed & _TOP_LEVEL], axis=2).reshape(len(packed), -1)
+    return (levels[:, :length] - _TOP_LEVEL / 2 - _dither(length) + 0.5) * steps[:, None]
+
+
+def estimate_cosines(codes: np.ndarray, factors: np.ndarray, rotated: np.ndarray) -> np.ndarray:
+    """Unbiased estimates of the cosine of each coded vector (rows) with each rotated one."""
+    length = rotated.shape[1]
     signs = np.unpackbits(codes, axis=1, count=length) * 2.0 - 1
     scaled = signs / (factors[:, None] * math.sqrt(length))
-    return scaled.astype(np.float32) @ (units @ _rotation(length)).astype(np.float32).T
+    return scaled.astype(np.float32) @ rotated.astype(np.float32).T
 
 
-def error_bounds(factors: np.ndarray, length: int, min_cosine: float) -> np.ndarray:
+def error_bounds(
+    factors: np.ndarray, length: int, min_cosine: float, step: float = 0.0
+) -> np.ndarray:
     """How far an estimate may fall short, for pairs whose true cosine reaches ``min_cosine``.
 
     Only the part of the other vector that is orthogonal to the coded one adds error, and for such
-    pairs that part is short. A little is added for the single precision of the estimates.
+    pairs that part is short. Rounding the other vector by ``step`` adds independent error, and a
+    little is added for the single precision of the estimates.
     """
-    spread = np.sqrt(np.maximum(1 - factors**2, 0) * (1 - min_cosine**2)) / factors
-    return spread * _CONFIDENCE / math.sqrt(max(length - 1, 1)) + 1e-4
+    coding = np.maximum(1 - factors**2, 0) * (1 - min_cosine**2) / max(length - 1, 1)
+    return np.sqrt(coding + step**2 / 12) / factors * _CONFIDENCE + 1e-4
 
 
 def _can_link() -> Column:
@@ -119,49 +143,86 @@ def _can_link() -> Column:
     return F.expr(f"label IS NOT NULL AND {finite} AND exists(embedding, x -> x <> 0)")
 
 
-def _bucketed_codes(
+def _with_codes(
     nodes: DataFrame, min_cosine: float, miss_chance: float, block_rows: int
 ) -> DataFrame:
-    """Each node once per hash table, with its code and its ``cells`` in the earlier tables."""
+    """Add each node's code, its rounded levels, and its ``cells`` in the hash tables."""
     same_side = 1 - math.acos(min_cosine) / math.pi
 
-    def index(node: dict) -> tuple[bytes, float, list[int]]:
+    def index(node: dict) -> tuple[bytes, float, bytes, float, list[int]]:
         unit = _units(np.array([node["embedding"]]))[0]
         bits = max(1, math.ceil(math.log2(2 * node["count"] / block_rows)))
         tables = math.ceil(math.log(miss_chance) / math.log1p(-(same_side**bits)))
         sides = _hyperplanes(len(unit), tables, bits) @ unit > 0
-        return *binary_code(unit), (sides @ (1 << np.arange(bits))).tolist()
+        rotated, cells = rotate(unit), sides @ (1 << np.arange(bits))
+        return *binary_code(rotated), *rounded_levels(rotated), cells.tolist()
 
     sized = join_lookup(nodes, materialize(nodes.groupBy("space").count()), ["space"])
-    schema = "code binary, factor double, cells array<long>"
-    coded = with_row_columns(sized, F.struct("embedding", "count"), index, schema)
-    per_table = materialize(coded).select("*", F.posexplode("cells").alias("table", "cell"))
-    return per_table.select(
+    schema = "code binary, factor float, levels binary, step float, cells array<long>"
+    return with_row_columns(sized, F.struct("embedding", "count"), index, schema)
+
+
+def _findings(coded: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
+    """Screen all buckets on codes, then compare with their vectors the nodes left in doubt."""
+    screen, compare = (partial(step, min_cosine=min_cosine) for step in (_screen, _compare))
+    doubts = compare_in_tiles(_per_table(coded), screen, "node binary, table int", block_rows)
+    wanted = materialize(doubts.groupBy("node").agg(F.collect_set("table").alias("tables")))
+    suspects = materialize(coded.join(wanted, "node"))
+    in_doubt = (
+        _per_table(suspects, "tables", "copies", "embedding")
+        .where(F.array_contains("tables", F.col("table")))
+        .drop("tables")
+    )
+    schema = "src binary, dst binary, links long"
+    findings = materialize(compare_in_tiles(in_doubt, compare, schema, block_rows))
+    release(suspects)
+    return findings
+
+
+def _per_table(coded: DataFrame, *carried: str) -> DataFrame:
+    """Each node once per hash table, with its codes and its ``cells`` in the earlier tables."""
+    return coded.select("*", F.posexplode("cells").alias("table", "cell")).select(
         F.to_json(F.struct("space", "table", "cell")).alias("bucket"),
         F.slice("cells", 1, F.col("table")).alias("cells"),
-        *("node", "copies", "embedding", "code", "factor"),
+        *("table", "space.length", "node", "code", "factor", "levels", "step", *carried),
     )
 
 
-def _compare(block: pa.Table, other: pa.Table | None, min_cosine: float) -> pa.Table:
-    """Each linked node of a tile, with its number of links there and a node it is connected to."""
+def _doubtful_pairs(
+    block: pa.Table, other: pa.Table | None, min_cosine: float
+) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """A tile's rows, and the places of the pairs whose upper bound reaches the threshold."""
     tile = block if other is None else pa.concat_tables([block, other])
-    units = _units(_matrix(tile["embedding"]))
-    codes = np.frombuffer(b"".join(tile["code"].to_pylist()), np.uint8).reshape(len(tile), -1)
-    factors = block["factor"].to_numpy()
-    first_other = 0 if other is None else len(block)
+    probes = block if other is None else other
+    length = tile["length"][0].as_py()
+    factors, steps = block["factor"].to_numpy(), probes["step"].to_numpy()
+    rotated = restore_levels(_byte_matrix(probes["levels"]), steps, length)
 
-    estimates = estimate_cosines(codes[: len(block)], factors, units[first_other:])
-    least_estimates = min_cosine - error_bounds(factors, units.shape[1], min_cosine)
+    estimates = estimate_cosines(_byte_matrix(block["code"]), factors, rotated)
+    least_estimates = min_cosine - error_bounds(factors, length, min_cosine, steps.max())
     left, right = np.nonzero(estimates >= least_estimates[:, None])
-    right += first_other
+    right += len(tile) - len(probes)
     left, right = left[left < right], right[left < right]
+    # A pair counts only in the first table that brings it together.
+    for cell in _matrix(tile["cells"]).T:
+        apart = cell[left] != cell[right]
+        left, right = left[apart], right[apart]
+    return tile, left, right
+
 
-    cells, linked = _matrix(tile["cells"]), np.zeros(len(left), bool)
+def _screen(block: pa.Table, other: pa.Table | None, min_cosine: float) -> pa.Table:
+    """The nodes of a tile whose vectors are needed there."""
+    tile, left, right = _doubtful_pairs(block, other, min_cosine)
+    needed = np.bincount(np.append(left, right), minlength=len(tile)) > 0
+    return tile.select(["node", "table"]).filter(needed)
+
+
+def _compare(block: pa.Table, other: pa.Table | None, min_cosine: float) -> pa.Table:
+    """Each linked node of a tile, with its number of links there and a node it is connected to."""
+    tile, left, right = _doubtful_pairs(block, other, min_cosine)
+    units, linked = _units(_matrix(tile["embedding"]).astype(float)), np.zeros(len(left), bool)
     for start in range(0, len(left), _EXACT_PAIRS_AT_ONCE):
-        at = np.arange(start, min(start + _EXACT_PAIRS_AT_ONCE, len(left)))
-        # A pair counts only in the first table that brings it together.
-        at = at[(cells[left[at]] != cells[right[at]]).all(axis=1)]
+        at = slice(start, start + _EXACT_PAIRS_AT_ONCE)
         linked[at] = np.einsum("ij,ij->i", units[left[at]], units[right[at]]) >= min_cosine
     left, right = left[linked], right[linked]
 
@@ -178,6 +239,10 @@ def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
     return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
 
 
+def _byte_matrix(values: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(values.to_pylist()), np.uint8).reshape(len(values), -1)
+
+
 def _units(vectors: np.ndarray) -> np.ndarray:
     """Rows of length one. Scaling first keeps the squares of extreme components in range."""
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
@@ -193,3 +258,8 @@ def _rotation(length: int) -> np.ndarray:
 @lru_cache(maxsize=32)
 def _hyperplanes(length: int, tables: int, bits: int) -> np.ndarray:
     return np.random.default_rng(_SEED + 1).normal(size=(tables, bits, length))
+
+
+@lru_cache(maxsize=4)
+def _dither(length: int) -> np.ndarray:
+    return np.random.default_rng(_SEED + 2).random(length)

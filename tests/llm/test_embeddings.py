@@ -10,6 +10,9 @@ from payweave.llm.embeddings import (
     error_bounds,
     estimate_cosines,
     near_duplicate_vectors,
+    restore_levels,
+    rotate,
+    rounded_levels,
 )
 from payweave.llm.queries import embedding_duplicates
 from tests.llm.corpus import least_reachable, with_clashes
@@ -49,18 +52,53 @@ def test_pairs_at_the_threshold_and_a_crowd_split_over_tiles_are_all_found(spark
     assert_rows(near_duplicate_vectors(rows, block_rows=100), brute_force(points, labels))
 
 
-def test_estimates_are_unbiased_and_their_bounds_separate_near_from_far():
+def pairs_at_the_threshold(length: int) -> tuple[np.ndarray, np.ndarray]:
     rng = np.random.default_rng(1)
-    coded, noise = units(rng.normal(size=(2000, 64))), rng.normal(size=(2000, 64))
+    coded, noise = units(rng.normal(size=(2000, length))), rng.normal(size=(2000, length))
     aside = units(noise - (noise * coded).sum(axis=1, keepdims=True) * coded)
-    codes, factors = zip(*map(binary_code, coded))
-    codes, factors = np.frombuffer(b"".join(codes), np.uint8).reshape(2000, 8), np.array(factors)
-    estimates = estimate_cosines(codes, factors, 0.98 * coded + (1 - 0.98**2) ** 0.5 * aside)
+    return rotate(coded), rotate(0.98 * coded + (1 - 0.98**2) ** 0.5 * aside)
+
+
+def encoded(encode, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    data, scales = zip(*map(encode, rows))
+    return np.frombuffer(b"".join(data), np.uint8).reshape(len(rows), -1), np.array(scales)
+
+
+def test_estimates_are_unbiased_and_their_bounds_separate_near_from_far():
+    coded, partners = pairs_at_the_threshold(64)
+    codes, factors = encoded(binary_code, coded)
+    estimates = estimate_cosines(codes, factors, partners)
     passes = estimates >= 0.98 - error_bounds(factors, 64, 0.98)[:, None]
     assert estimates.diagonal().mean() == pytest.approx(0.98, abs=0.002)
     assert np.array_equal(passes, np.eye(2000, dtype=bool))
 
 
+@pytest.mark.parametrize("length", [3, 63, 64, 384])
+def test_rounding_the_other_side_adds_no_bias_and_loses_no_pair(length):
+    coded, partners = pairs_at_the_threshold(length)
+    codes, factors = encoded(binary_code, coded)
+    levels, steps = encoded(rounded_levels, partners)
+    restored = restore_levels(levels, steps, length)
+    assert (abs(restored - partners) <= steps[:, None] / 2 + 1e-12).all()
+
+    estimates = estimate_cosines(codes, factors, restored)
+    passes = estimates >= 0.98 - error_bounds(factors, length, 0.98, steps.max())[:, None]
+    assert estimates.diagonal().mean() == pytest.approx(0.98, abs=0.02 / length**0.5)
+    assert passes.diagonal().all()
+    assert length == 3 or passes.sum() < 2010
+
+
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    angles = np.arccos(0.98) + np.linspace(-1e-7, 1e-7, 20)
+    points = np.stack([np.cos(angles), np.sin(angles)], axis=1).astype(np.float32).astype(float)
+    points, labels = np.vstack([points, [[1.0, 0.0]] * 20]), np.arange(40) % 20
+    rows = vectors(spark, zip(range(40), points.tolist(), labels.tolist()))
+    singles = rows.withColumn("embedding", rows.embedding.cast("array<float>"))
+    expected = brute_force(points, labels)
+    assert {n_links for _, n_links, _, _ in expected} == {0, 1}
+    assert_rows(near_duplicate_vectors(singles), expected)
+
+
 def test_odd_vectors_link_with_nothing_and_odd_ids_do_no_harm(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     alone = [(n, vector, 1) for n, vector in enumerate(odd * 2)]
