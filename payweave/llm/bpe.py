@@ -93,6 +93,10 @@ class Vocabulary:
         self._word_edges = _certain_word_edges(self._specials)
 
         to_bytes = {ord(symbol): byte for byte, symbol in enumerate(symbols)}
+        self._can_join = np.zeros((256, 256), bool)
+        for left, right in merges:
+            self._can_join[to_bytes[ord(left[-1])], to_bytes[ord(right[0])]] = True
+
         spelled = {n: token.translate(to_bytes).encode("latin-1") for token, n in ids.items()}
         spelled |= {number: name for name, number in self._specials.items()}
         # One more entry, which is empty, stands for every unknown id.
@@ -167,10 +171,13 @@ class Vocabulary:
         The parts of all words lie side by side: ``bounds`` has where each begins, and ``ranks`` the
         rank of merging it with the next. A step scans every word for its least rank, deletes the
         boundaries that have it and refreshes the ranks beside them. Finished words leave.
+
+        A word also ends between two bytes that no merge joins, which keeps most long words short.
         """
         id_at = np.full(len(data), -1, _ID)
         bounds, parts = np.arange(len(data)), self._byte_ids[data]
         ends_word = np.zeros(len(data), bool)
+        ends_word[:-1] = ~self._can_join[data[:-1], data[1:]]
         ends_word[word_offsets[1:] - 1] = True
         ranks, stale = np.empty(len(data), np.uint32), bounds
         while len(parts):

@@ -1,6 +1,8 @@
 """Byte-level BPE, against the tokenizers library."""
 
 import hashlib
+import random
+import string
 
 import pyarrow as pa
 import pytest
@@ -40,6 +42,12 @@ def test_every_common_character_is_split_as_in_the_library(vocabulary, library_i
     assert encoded(vocabulary, texts) == list(map(library_ids, texts))
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_letters, string.digits, "acgt", "=-*#", "漢字éя"])
+def test_one_very_long_word_encodes_as_in_the_library(vocabulary, library_ids, alphabet):
+    word = "".join(random.Random(0).choices(alphabet, k=50_000))
+    assert encoded(vocabulary, [word]) == [library_ids(word)]
+
+
 def test_a_full_cache_changes_nothing(library_ids, monkeypatch):
     monkeypatch.setattr(bpe, "_CACHE_BYTES", 1000)
     vocabulary = bpe.Vocabulary()
