@@ -5,10 +5,13 @@ from collections.abc import Iterator, Sequence
 from itertools import count
 from typing import NamedTuple
 
+import numpy as np
+
 # What each word between two anchors, on either side, takes from a chain's matched words.
 GAP_COST = 0.1
 # An alignment is given up where it has fallen behind its best by the cost of this many edits.
 _DROP_EDITS = 5
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Anchor(NamedTuple):
@@ -55,6 +58,52 @@ class PrefixMaximum:
         return best
 
 
+def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """A polynomial hash of every ``width`` consecutive words."""
+    if len(words) < width:
+        return np.empty(0, np.int64)
+    powers = np.full(width, _MULTIPLIER).cumprod()
+    return np.convolve(words.astype(np.uint64), powers, "valid").view(np.int64)
+
+
+def shared_anchors(target: np.ndarray, source: np.ndarray, seed_words: int) -> list[Anchor]:
+    """Every maximal run of ``seed_words`` or more that two texts share, at all of its places.
+
+    Only the ends of runs are paired, so a text of one word repeated costs no more than another.
+    """
+    ours, theirs = window_hashes(target, seed_words), window_hashes(source, seed_words)
+    known, their_ranks = np.unique(theirs, return_inverse=True)
+    ranks = np.searchsorted(known, ours)
+    places = np.flatnonzero(ranks < np.searchsorted(known, ours, "right"))
+    if not len(places):
+        return []
+    seeds = ranks[places] << 33
+    # Words take 32 bits, so the edges of the texts equal no word, nor each other.
+    framed_target = np.concatenate([[2**32], target, [2**32]])
+    framed_source = np.concatenate([[2**32 + 1], source, [2**32 + 1]])
+
+    def run_ends(neighbour: int) -> tuple[list[int], list[int]]:
+        """The pairs of equal seeds whose neighbouring words differ, diagonal by diagonal."""
+        keys = their_ranks << 33 | framed_source[neighbour : neighbour + len(theirs)]
+        order, same = np.argsort(keys), seeds | framed_target[places + neighbour]
+        bounds = np.concatenate([seeds, same + 1, same, seeds + 2**33])
+        starts, stops = np.searchsorted(keys[order], bounds).reshape(2, -1)
+        sizes = stops - starts
+        here = np.concatenate([places, places]).repeat(sizes)
+        there = order[np.arange(len(here)) + (stops - sizes.cumsum()).repeat(sizes)]
+        by_diagonal = np.lexsort((here, there - here))
+        return here[by_diagonal].tolist(), there[by_diagonal].tolist()
+
+    runs = zip(*run_ends(0), run_ends(seed_words + 1)[0])
+    anchors = (Anchor(first, there, last - first + seed_words) for first, there, last in runs)
+    # Hashes may collide, so the words have the last say.
+    return [
+        a
+        for a in anchors
+        if target.data[a.target : a.target_end] == source.data[a.source : a.source_end]
+    ]
+
+
 def chain_scores(anchors: Sequence[Anchor]) -> list[tuple[float, int]]:
     """For sorted anchors, the best score of a chain that ends at each, and its predecessor or -1.
 

@@ -24,7 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payweave.llm.batches import with_row_columns
-from payweave.llm.chaining import Anchor, align_chain, collinear_chains
+from payweave.llm.chaining import (
+    Anchor,
+    align_chain,
+    collinear_chains,
+    shared_anchors,
+    window_hashes,
+)
 from payweave.llm.documents import KEY_TYPE, document_key, text_bytes, unused_name
 from payweave.operators.joins import join_lookup, union_all
 from payweave.session import settings
@@ -32,7 +38,6 @@ from payweave.storage.scratch import materialize, release
 
 # With no more k-mers per choice than words per k-mer, the seeds of a text leave no gaps.
 _SEED_WORDS = _SEED_CHOICES = 12
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WORD_HASH = np.dtype("<u4")
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
@@ -164,7 +169,7 @@ def _involved_texts(
             if span["is_anchor"]:
                 doubtful[span["start"] : max(span["end"] - min_words + 1, 0)] = False
         places = np.flatnonzero(doubtful).astype(np.int32)
-        hashes = _window_hashes(words if len(places) else words[:0], min_words)
+        hashes = window_hashes(words if len(places) else words[:0], min_words)
         distinct, firsts = np.unique(hashes[places], return_index=True)
         return words.tobytes(), distinct, places[firsts]
 
@@ -229,17 +234,10 @@ def _passages(
         source_id = chain["source_key"]["doc_id"]
         excerpts.append((excerpt, source_id))
         source = excerpt.tolist()
-        anchors = [
-            Anchor(anchor["target"], anchor["source"] - chain["start"], anchor["length"])
-            for anchor in chain["anchors"]
-        ]
-        # Among billions of seeds some hashes collide, so the words have the last say.
-        anchors = [
-            a for a in anchors if target[a.target : a.target_end] == source[a.source : a.source_end]
-        ]
-        for start, end, edits in align_chain(target, source, anchors, min_identity, min_words):
-            if end - start >= min_words:
-                found.append(_Passage(start, end - start, source_id, edits))
+        for anchors in collinear_chains(shared_anchors(words, excerpt, _SEED_WORDS), 2 * min_words):
+            for start, end, edits in align_chain(target, source, anchors, min_identity, min_words):
+                if end - start >= min_words:
+                    found.append(_Passage(start, end - start, source_id, edits))
     excerpts += [(words[p.first_word : p.end], p.source_id) for p in found if p.edits]
     found += _echoes(words, found, excerpts, min_words)
 
@@ -262,10 +260,10 @@ def _echoes(
         is_open[passage.first_word : passage.end - min_words + 1] = False
     if not is_open.any():
         return []
-    hashes = [_window_hashes(excerpt, min_words) for excerpt, _ in excerpts]
+    hashes = [window_hashes(excerpt, min_words) for excerpt, _ in excerpts]
     known, firsts = np.unique(np.concatenate(hashes), return_index=True)
     owners = np.repeat(np.arange(len(hashes)), list(map(len, hashes)))[firsts]
-    windows = _window_hashes(words, min_words)
+    windows = window_hashes(words, min_words)
     places = np.searchsorted(known, windows)
     matched = is_open & (places < np.searchsorted(known, windows, "right"))
     runs = np.flatnonzero(np.diff(matched, prepend=False, append=False)).reshape(-1, 2)
@@ -300,7 +298,7 @@ def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def _seeds(text: bytes) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int]]]:
     """A text's distinct seeds, their first places, and the stretches that their echoes cover."""
-    hashes = _window_hashes(_word_hashes(text), _SEED_WORDS)
+    hashes = window_hashes(_word_hashes(text), _SEED_WORDS)
     chosen = np.zeros(len(hashes), bool)
     if len(hashes) >= _SEED_CHOICES:
         choices = sliding_window_view(hashes, _SEED_CHOICES).argmin(axis=1)
@@ -314,11 +312,3 @@ def _seeds(text: bytes) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int]]]:
 
 def _word_hashes(text: bytes) -> np.ndarray:
     return np.fromiter(map(crc32, text.lower().split()), _WORD_HASH)
-
-
-def _window_hashes(words: np.ndarray, width: int) -> np.ndarray:
-    """A polynomial hash of every ``width`` consecutive words."""
-    if len(words) < width:
-        return np.empty(0, np.int64)
-    powers = np.full(width, _MULTIPLIER).cumprod()
-    return np.convolve(words.astype(np.uint64), powers, "valid").view(np.int64)

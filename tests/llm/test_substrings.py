@@ -2,11 +2,19 @@
 
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from payweave.llm.chaining import GAP_COST, Anchor, align_chain, chain_scores, collinear_chains
+from payweave.llm.chaining import (
+    GAP_COST,
+    Anchor,
+    align_chain,
+    chain_scores,
+    collinear_chains,
+    shared_anchors,
+)
 from payweave.llm.queries import repeated_passages
 from payweave.llm.substrings import find_repeated_passages, remove_repeated_passages
 from tests.llm.corpus import (
@@ -45,6 +53,15 @@ def framed(doc_id: int, middle: list[str]) -> str:
     return " ".join([*words(20, doc_id), *marked, *words(20, 50 + doc_id)])
 
 
+def changed(passage: list[str], places) -> list[str]:
+    return [f"changed{n}" if n in places else word for n, word in enumerate(passage)]
+
+
+def passages_of(spark, middles: dict[int, list[str]]) -> dict[int, list[tuple]]:
+    docs = documents(spark, [(n, framed(n, middle)) for n, middle in middles.items()])
+    return {row.doc_id: row.passages for row in find_repeated_passages(docs).collect()}
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
     docs = documents(spark, [(n, framed(n, middle)) for n, middle in PLANTED.items()])
@@ -111,6 +128,23 @@ def test_odd_rows_and_a_passage_in_hundreds_of_documents(spark):
     assert_rows(cleaned.select("doc_id", "text", "row"), [(*row, "row") for row in expected])
 
 
+def test_a_fuzzy_copy_is_cut_although_its_seeds_stand_earlier_in_the_text(spark):
+    found = passages_of(spark, {1: PASSAGE, 2: [*PASSAGE, "then", *EDITED]})
+    assert found == {1: [], 2: [(21, 150, 1, 0), (172, 151, 1, 4)]}
+
+
+@settings(deadline=None)
+@given(*[st.lists(st.integers(0, 2), max_size=25)] * 2, st.integers(1, 4))
+def test_shared_anchors_are_all_maximal_runs(target, source, seed_words):
+    expected = []
+    for here, there in np.ndindex(len(target), len(source)):
+        length = [*(a == b for a, b in zip(target[here:], source[there:])), False].index(False)
+        if length >= seed_words and not (here and there and target[here - 1] == source[there - 1]):
+            expected.append((here, there, length))
+    found = shared_anchors(np.array(target, np.uint32), np.array(source, np.uint32), seed_words)
+    assert sorted(found) == expected
+
+
 def test_an_empty_table(spark, tmp_path):
     assert repeated_passages(spark, write_documents(tmp_path, [], "passages")).collect() == []
 
