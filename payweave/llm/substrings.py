@@ -1,6 +1,6 @@
 """Cut passages that an earlier document already has, exactly or with a few words changed.
 
-1. Every text gives seeds: of each 12 consecutive 12-word k-mers, the one with the least hash. A
+1. Every text gives seeds: all its k-mers, so short that every passage has an unchanged one. A
    seed counts once per text; where it comes again is only noted, as an echo.
 2. Each seed is joined to its first occurrence in the corpus and to no other, so the matches grow
    with the corpus however many documents share a passage. Neighbouring matches merge into anchors.
@@ -15,11 +15,11 @@ larger than one document's anchors.
 
 from collections import defaultdict
 from collections.abc import Iterable
+from functools import partial
 from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +36,6 @@ from payweave.operators.joins import join_lookup, union_all
 from payweave.session import settings
 from payweave.storage.scratch import materialize, release
 
-# With no more k-mers per choice than words per k-mer, the seeds of a text leave no gaps.
-_SEED_WORDS = _SEED_CHOICES = 12
 _WORD_HASH = np.dtype("<u4")
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
@@ -76,13 +74,15 @@ def find_repeated_passages(
     one document and get equal results. Null, empty and short texts stay as they are, and an empty
     table gives an empty result.
     """
-    if min_words < _SEED_WORDS + _SEED_CHOICES - 1 or not 0 < min_identity < 1:
+    if min_words < 23 or not 0 < min_identity < 1:
         raise ValueError("passages need 23 words or more, and an identity between 0 and 1")
+    seed_words = _seed_words(min_words, min_identity)
+    seeds = partial(_seeds, seed_words=seed_words)
     texts = docs.select(document_key().alias("key"), text_bytes().alias("bytes"))
     with settings(docs.sparkSession, _STEP_SETTINGS):
-        seeded = with_row_columns(texts, F.col("bytes"), _seeds, f"{_SEEDS}, {_ECHOES}")
+        seeded = with_row_columns(texts, F.col("bytes"), seeds, f"{_SEEDS}, {_ECHOES}")
         seeded = materialize(seeded.drop("bytes"))
-        anchors = _anchors(seeded, _SEED_WORDS)
+        anchors = _anchors(seeded, seed_words)
         involved = _involved_texts(texts, seeded, anchors, min_words)
         release(seeded)
         anchors = anchors.unionByName(_anchors(involved, min_words))
@@ -156,15 +156,14 @@ def _involved_texts(
     """The hashed ``words`` of each text that may be a source, and its doubtful windows as seeds.
 
     A window of ``min_words`` is doubtful if it may repeat although no one anchor says so. Anchors
-    and echoes then cover it, but for less than one choice of seeds at each end.
+    and echoes then cover it.
     """
-    slack = _SEED_CHOICES - 1
 
     def describe(work: dict) -> tuple[bytes, np.ndarray, np.ndarray]:
         words, spans = _word_hashes(work["bytes"]), work["spans"]
         doubtful = np.zeros(max(len(words) - min_words + 1, 0), bool)
         for start, end in _merged((span["start"], span["end"]) for span in spans):
-            doubtful[max(start - slack, 0) : max(end + slack - min_words + 1, 0)] = True
+            doubtful[start : max(end - min_words + 1, 0)] = True
         for span in spans:
             if span["is_anchor"]:
                 doubtful[span["start"] : max(span["end"] - min_words + 1, 0)] = False
@@ -180,7 +179,7 @@ def _involved_texts(
         echoes.withColumn("span", F.col("span").withField("is_anchor", F.lit(False))),
         anchors.selectExpr("source_key AS key", "true AS is_source"),
     ]
-    may_matter = F.expr(f"any(is_source) OR sum(span.end - span.start) >= {min_words - 2 * slack}")
+    may_matter = F.expr(f"any(is_source) OR sum(span.end - span.start) >= {min_words}")
     wanted = (
         union_all(mentions)
         .groupBy("key")
@@ -228,13 +227,14 @@ def _passages(
 ) -> list[_Passage]:
     """The long alignments of a text's chains and their echoes, but for those within another."""
     words = _word_hashes(text)
+    seed_words = _seed_words(min_words, min_identity)
     target, found, excerpts = words.tolist(), [], []
     for chain in chains:
         excerpt = np.frombuffer(chain["words"], _WORD_HASH)
         source_id = chain["source_key"]["doc_id"]
         excerpts.append((excerpt, source_id))
         source = excerpt.tolist()
-        for anchors in collinear_chains(shared_anchors(words, excerpt, _SEED_WORDS), 2 * min_words):
+        for anchors in collinear_chains(shared_anchors(words, excerpt, seed_words), 2 * min_words):
             for start, end, edits in align_chain(target, source, anchors, min_identity, min_words):
                 if end - start >= min_words:
                     found.append(_Passage(start, end - start, source_id, edits))
@@ -296,17 +296,23 @@ def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return stretches
 
 
-def _seeds(text: bytes) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int]]]:
+def _seed_words(min_words: int, min_identity: float) -> int:
+    """A length of unchanged run that every passage has, however its edits are spread."""
+    lengths = range(min_words, 2 * min_words + 1)
+    return min(min_words // 2, *(n // (_most_edits(n, min_identity) + 1) or 1 for n in lengths))
+
+
+def _most_edits(n_words: int, min_identity: float) -> int:
+    return int(n_words * (1 - min_identity) + 1e-9)
+
+
+def _seeds(text: bytes, seed_words: int) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int]]]:
     """A text's distinct seeds, their first places, and the stretches that their echoes cover."""
-    hashes = window_hashes(_word_hashes(text), _SEED_WORDS)
-    chosen = np.zeros(len(hashes), bool)
-    if len(hashes) >= _SEED_CHOICES:
-        choices = sliding_window_view(hashes, _SEED_CHOICES).argmin(axis=1)
-        chosen[choices + np.arange(len(choices))] = True
-    distinct, firsts = np.unique(hashes[chosen], return_index=True)
-    places = np.flatnonzero(chosen)[firsts]
+    hashes = window_hashes(_word_hashes(text), seed_words)
+    distinct, places = np.unique(hashes, return_index=True)
+    chosen = np.ones(len(hashes), bool)
     chosen[places] = False
-    echoes = _merged((place, place + _SEED_WORDS) for place in np.flatnonzero(chosen).tolist())
+    echoes = _merged((place, place + seed_words) for place in np.flatnonzero(chosen).tolist())
     return distinct, places.astype(np.int32), echoes
 
 

@@ -145,6 +145,15 @@ def test_shared_anchors_are_all_maximal_runs(target, source, seed_words):
     assert sorted(found) == expected
 
 
+def test_evenly_spread_edits_hide_no_passage_down_to_the_least_identity(spark):
+    middles, expected = {}, {}
+    for n, (length, step) in enumerate([(155, 12), (62, 21), (54, 5), (199, 5), (99, 4)]):
+        middles[n], expected[n] = words(length, 400 + n), []
+        middles[10 + n] = changed(middles[n], range(step - 1, length, step))
+        expected[10 + n] = [(21, length, n, length // step)] if step >= 5 else []
+    assert passages_of(spark, middles) == expected
+
+
 def test_an_empty_table(spark, tmp_path):
     assert repeated_passages(spark, write_documents(tmp_path, [], "passages")).collect() == []
 
