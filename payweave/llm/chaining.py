@@ -146,15 +146,17 @@ def align_chain(
     source: Sequence[int],
     chain: Sequence[Anchor],
     min_identity: float,
-    reach: int,
+    reach: int | None = None,
 ) -> Iterator[Alignment]:
-    """Align the gaps of a chain, and extend it by up to ``reach`` words at both ends.
+    """Align the gaps of a chain, and extend it at both ends.
 
+    An extension runs until it is given up or a text ends, or for ``reach`` words if that is set.
     A word scores 1, and an edit costs so much that a stretch at ``min_identity`` scores nothing.
     The chain is cut at gaps that cannot be bridged or that would use up the score so far. So every
     alignment has that identity, and holds all the equal words that adjoin its anchors.
     """
     edit_cost = 1 / (1 - min_identity) - 1e-9
+    reach = max(len(target), len(source)) if reach is None else reach
     first, edits = None, 0
     for last, following in zip(chain, [*chain[1:], None]):
         first = first or last

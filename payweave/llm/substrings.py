@@ -13,7 +13,6 @@ Every exact repeat of ``min_words`` is found, and a fuzzy one wherever it shares
 larger than one document's anchors.
 """
 
-from collections import defaultdict
 from collections.abc import Iterable
 from functools import partial
 from typing import NamedTuple
@@ -24,14 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payweave.llm.batches import with_row_columns
-from payweave.llm.chaining import (
-    Anchor,
-    align_chain,
-    collinear_chains,
-    shared_anchors,
-    window_hashes,
-)
-from payweave.llm.documents import KEY_TYPE, document_key, text_bytes, unused_name
+from payweave.llm.chaining import align_chain, collinear_chains, shared_anchors, window_hashes
+from payweave.llm.documents import document_key, text_bytes, unused_name
 from payweave.operators.joins import join_lookup, union_all
 from payweave.session import settings
 from payweave.storage.scratch import materialize, release
@@ -41,7 +34,6 @@ _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 _SEEDS = "hashes array<long>, places array<int>"
 _ECHOES = "echoes array<struct<start: int, end: int>>"
-_ANCHORS = "array<struct<target: int, source: int, length: int>>"
 _PASSAGES = "array<struct<first_word: int, n_words: int, source_id: long, edits: int>>"
 _STEP_SETTINGS = {
     # Each step is written out, so its shuffle files can go as soon as it ends.
@@ -86,7 +78,7 @@ def find_repeated_passages(
         involved = _involved_texts(texts, seeded, anchors, min_words)
         release(seeded)
         anchors = anchors.unionByName(_anchors(involved, min_words))
-        chains = _chains_with_excerpts(involved, anchors, min_words)
+        chains = _source_texts(involved, anchors)
         release(involved)
 
     def cut(work: dict | None) -> tuple[list[_Passage], int, bytes | None]:
@@ -192,34 +184,12 @@ def _involved_texts(
     return materialize(described.select("key", "words", "hashes", "places"))
 
 
-def _chains_with_excerpts(sources: DataFrame, anchors: DataFrame, reach: int) -> DataFrame:
-    """Per document ``key``, its ``chains``, each with the source words that it can align to."""
-
-    def chains_of(found: list[dict]) -> tuple[list[tuple]]:
-        by_source = defaultdict(list)
-        for item in found:
-            by_source[tuple(item["source_key"].values())].append(Anchor(**item["anchor"]))
-        chains = (
-            (source, max(chain[0].source - reach, 0), chain[-1].source_end + reach, chain)
-            for source, own in by_source.items()
-            for chain in collinear_chains(own, 2 * reach)
-        )
-        return (list(chains),)
-
-    per_document = anchors.groupBy("key").agg(
-        F.collect_list(F.struct("source_key", "anchor")).alias("anchors")
-    )
-    fields = f"source_key: {KEY_TYPE}, start: int, end: int, anchors: {_ANCHORS}"
-    schema = f"chains array<struct<{fields}>>"
-    chained = with_row_columns(per_document, F.col("anchors"), chains_of, schema)
-    chains = materialize(chained.select("key", F.inline("chains")))
-
+def _source_texts(sources: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Per document ``key``, all the words of each source that it has an anchor to."""
+    pairs = anchors.select("key", "source_key").distinct()
     words = sources.selectExpr("key AS source_key", "words")
-    width = _WORD_HASH.itemsize
-    excerpt = F.expr(f"substring(words, {width} * start + 1, {width} * (end - start)) AS words")
-    chain = F.struct("source_key", "anchors", "start", excerpt).alias("chain")
-    excerpts = join_lookup(chains, words, ["source_key"], "inner").select("key", chain)
-    return materialize(excerpts.groupBy("key").agg(F.sort_array(F.collect_list("chain"))))
+    texts = F.sort_array(F.collect_list(F.struct("source_key", "words")))
+    return materialize(join_lookup(pairs, words, ["source_key"], "inner").groupBy("key").agg(texts))
 
 
 def _passages(
@@ -235,7 +205,7 @@ def _passages(
         excerpts.append((excerpt, source_id))
         source = excerpt.tolist()
         for anchors in collinear_chains(shared_anchors(words, excerpt, seed_words), 2 * min_words):
-            for start, end, edits in align_chain(target, source, anchors, min_identity, min_words):
+            for start, end, edits in align_chain(target, source, anchors, min_identity):
                 if end - start >= min_words:
                     found.append(_Passage(start, end - start, source_id, edits))
     excerpts += [(words[p.first_word : p.end], p.source_id) for p in found if p.edits]

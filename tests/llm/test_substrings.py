@@ -154,6 +154,13 @@ def test_evenly_spread_edits_hide_no_passage_down_to_the_least_identity(spark):
     assert passages_of(spark, middles) == expected
 
 
+def test_an_alignment_goes_on_as_far_as_the_copy(spark):
+    original = words(500, 410)
+    copy = changed(original, [*range(9, 200, 10), *range(300, 500, 10)])
+    assert passages_of(spark, {1: original, 2: copy})[2] == [(21, 500, 1, 40)]
+    assert list(align_chain(copy, original, [Anchor(200, 200, 100)], 0.8)) == [(0, 500, 40)]
+
+
 def test_an_empty_table(spark, tmp_path):
     assert repeated_passages(spark, write_documents(tmp_path, [], "passages")).collect() == []
 
