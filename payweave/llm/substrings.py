@@ -1,45 +1,63 @@
 """Cut passages that an earlier document already has, exactly or with a few words changed.
 
-1. Every text gives seeds: all its k-mers, so short that every passage has an unchanged one. A
-   seed counts once per text; where it comes again is only noted, as an echo.
-2. Each seed is joined to its first occurrence in the corpus and to no other, so the matches grow
-   with the corpus however many documents share a passage. Neighbouring matches merge into anchors.
-3. A passage's seeds may all have occurred earlier in scattered fragments, which would hide its
-   first whole occurrence. Wherever that is possible, the full-length windows are joined as well.
-4. Each document's anchors are chained per source, and the chains are aligned word by word. What
-   they align to is then looked up in the rest of the text, which finds the echoes.
-
-Every exact repeat of ``min_words`` is found, and a fuzzy one wherever it shares a seed. No group is
-larger than one document's anchors.
+1. Every k-mer of a text is a seed. Seeds are so short that every passage has an unchanged one:
+   4 words for passages of 50 words at an identity of 0.8.
+2. A text is aligned to the documents that had its seeds first. That explains most copies with one
+   alignment each, however many documents share a passage.
+3. A passage's seeds may all have occurred earlier in scattered fragments. So the seeds of windows
+   that are still unexplained are joined to all their distinct contexts in earlier documents, and
+   each is aligned to the nearest one; if it is still open then, to all that are near enough.
+4. To align two texts, the runs that they share are chained, and each chain is extended until the
+   alignment is given up or a text ends.
+
+Every exact repeat of ``min_words`` is found. The source of a fuzzy one is found, whoever had its
+seeds first, if two shared seeds span one to two times ``min_words`` and the ``min_words`` inward of
+each keep the identity, unless both seeds are cut already. Step 3 compares each open window with
+each distinct context of its seed, which is quadratic work where frequent lines, or runs of one
+word, stand close together in ever different surroundings.
 """
 
 from collections.abc import Iterable
-from functools import partial
 from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payweave.llm.batches import with_row_columns
-from payweave.llm.chaining import align_chain, collinear_chains, shared_anchors, window_hashes
+from payweave.llm.chaining import (
+    Alignment,
+    Anchor,
+    align_chain,
+    collinear_chains,
+    shared_anchors,
+    window_hashes,
+)
 from payweave.llm.documents import document_key, text_bytes, unused_name
-from payweave.operators.joins import join_lookup, union_all
+from payweave.operators.joins import join_lookup, narrowed_to, union_all
 from payweave.session import settings
 from payweave.storage.scratch import materialize, release
 
 _WORD_HASH = np.dtype("<u4")
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
-_SEEDS = "hashes array<long>, places array<int>"
-_ECHOES = "echoes array<struct<start: int, end: int>>"
+# A context's words are noted in a set of bits that takes these columns of 64 bits.
+_BITS = ("bits0", "bits1", "bits2", "bits3")
+# The bits of a long text's windows are set so many windows at a time.
+_BLOCK_WINDOWS = 2048
+# The seeds are counted in so many parts, one after the other, which bounds the shuffle files.
+_SEED_PARTS = 3
+
 _PASSAGES = "array<struct<first_word: int, n_words: int, source_id: long, edits: int>>"
 _STEP_SETTINGS = {
     # Each step is written out, so its shuffle files can go as soon as it ends.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Where a lookup's partitions measure small, hash them and spare the seeds a sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Few bytes of pairs can stand for much aligning, so small partitions are not merged.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
 
@@ -68,28 +86,39 @@ def find_repeated_passages(
     """
     if min_words < 23 or not 0 < min_identity < 1:
         raise ValueError("passages need 23 words or more, and an identity between 0 and 1")
-    seed_words = _seed_words(min_words, min_identity)
-    seeds = partial(_seeds, seed_words=seed_words)
-    texts = docs.select(document_key().alias("key"), text_bytes().alias("bytes"))
     with settings(docs.sparkSession, _STEP_SETTINGS):
-        seeded = with_row_columns(texts, F.col("bytes"), seeds, f"{_SEEDS}, {_ECHOES}")
-        seeded = materialize(seeded.drop("bytes"))
-        anchors = _anchors(seeded, seed_words)
-        involved = _involved_texts(texts, seeded, anchors, min_words)
-        release(seeded)
-        anchors = anchors.unionByName(_anchors(involved, min_words))
-        chains = _source_texts(involved, anchors)
-        release(involved)
+        texts = _numbered_texts(docs)
+        seeds = _repeated_seeds(texts, _seed_words(min_words, min_identity))
+        firsts = _first_sources(seeds, min_words, min_identity)
+        anywhere = F.lit(None).cast("array<long>")
+        explained = _aligned(texts, firsts.withColumn("starts", anywhere), min_words, min_identity)
+        matches = _near_contexts(texts, seeds, explained, min_words, min_identity)
+        untried = matches.join(firsts, ["number", "source"], "anti")
+        nearest = untried.groupBy("number", "start").agg(
+            F.min(F.struct("lacking", "source"))["source"].alias("source")
+        )
+        closest = _aligned(texts, _by_pair(nearest), min_words, min_identity)
+        remaining = untried.join(nearest, nearest.columns, "anti")
+        remaining = _still_open(remaining, explained.unionByName(closest), min_words)
+        further = _aligned(texts, _by_pair(remaining), min_words, min_identity)
+        alignments = materialize(
+            union_all([explained, closest, further])
+            .groupBy("key")
+            .agg(F.sort_array(F.collect_list(F.struct("source", "passage")))["passage"])
+            .toDF("key", "passages")
+        )
+        for step in (texts, seeds, firsts, explained, matches, closest, further):
+            release(step)
 
     def cut(work: dict | None) -> tuple[list[_Passage], int, bytes | None]:
         if work is None:
             return [], 0, None
-        passages = _passages(work["bytes"], work["chains"], min_words, min_identity)
+        passages = _outermost(_Passage(**passage) for passage in work["passages"])
         return passages, *_without(work["bytes"], passages)
 
-    key, found = unused_name(docs, "key"), unused_name(docs, "chains")
-    joined = docs.withColumn(key, document_key()).join(chains.toDF(key, found), key, "left")
-    work = F.struct(text_bytes().alias("bytes"), F.col(found).alias("chains"))
+    key, found = unused_name(docs, "key"), unused_name(docs, "found")
+    joined = docs.withColumn(key, document_key()).join(alignments.toDF(key, found), key, "left")
+    work = F.struct(text_bytes().alias("bytes"), F.col(found).alias("passages"))
     schema = f"passages {_PASSAGES}, removed_words long, deduped_text binary"
     return (
         with_row_columns(joined, F.when(F.col(found).isNotNull(), work), cut, schema)
@@ -111,106 +140,246 @@ def remove_repeated_passages(
     )
 
 
-def _anchors(seeded: DataFrame, seed_words: int) -> DataFrame:
-    """Each ``anchor`` between a document ``key`` and the ``source_key`` that had a seed first."""
-    seeds = seeded.select("key", F.inline(F.arrays_zip("hashes", "places")).alias("hash", "place"))
-    firsts = materialize(
-        seeds.groupBy("hash")
-        .agg(F.min(F.struct("key", "place")).alias("first"), F.count("*").alias("count"))
-        .where("count > 1")
-        .drop("count")
+def _numbered_texts(docs: DataFrame) -> DataFrame:
+    """Each document's ``key``, a ``number`` that rises with the key, and its hashed ``words``."""
+    texts = docs.select(document_key().alias("key"), text_bytes().alias("bytes"))
+    hashed = with_row_columns(
+        texts, F.col("bytes"), lambda text: (_word_hashes(text).tobytes(),), "words binary"
     )
-    diagonals = (
-        join_lookup(seeds, firsts, ["hash"], "inner")
-        .where("key <> first.key")
-        .groupBy("key", F.expr("first.key AS source_key"), F.expr("first.place - place AS shift"))
-        .agg(F.sort_array(F.collect_set("place")).alias("places"))
+    keys = texts.select("key").distinct().orderBy("key")
+    numbers = materialize(keys.withColumn("number", F.monotonically_increasing_id()))
+    numbered = materialize(hashed.drop("bytes").dropDuplicates(["key"]).join(numbers, "key"))
+    release(numbers)
+    return numbered
+
+
+def _repeated_seeds(texts: DataFrame, seed_words: int) -> DataFrame:
+    """Per text, the seeds that others have too: their first ``places`` in it, the ``counts`` of
+    texts that have them, and the ``firsts`` of those texts."""
+
+    def repeated_in(part: int) -> DataFrame:
+        def seeds_of(words: bytes) -> tuple[np.ndarray, np.ndarray]:
+            hashes = window_hashes(np.frombuffer(words, _WORD_HASH), seed_words)
+            places = np.flatnonzero(hashes % _SEED_PARTS == part).astype(np.int32)
+            distinct, firsts = np.unique(hashes[places], return_index=True)
+            return distinct, places[firsts]
+
+        schema = "hash array<long>, place array<int>"
+        seeded = with_row_columns(texts, F.col("words"), seeds_of, schema)
+        seeds = seeded.select("number", F.inline(F.arrays_zip("hash", "place")))
+        shared = materialize(
+            seeds.groupBy("hash")
+            .agg(F.min("number").alias("first"), F.count("*").alias("count"))
+            .where("count > 1")
+        )
+        repeated = materialize(
+            join_lookup(seeds, shared, ["hash"], "inner")
+            .groupBy("number")
+            .agg(F.collect_list(F.struct("place", "count", "first")).alias("seeds"))
+        )
+        release(shared)
+        return repeated
+
+    parts = [repeated_in(part) for part in range(_SEED_PARTS)]
+    fields = ("seeds.place AS places", "seeds.count AS counts", "seeds.first AS firsts")
+    seeds = materialize(
+        union_all(parts)
+        .groupBy("number")
+        .agg(F.flatten(F.collect_list("seeds")).alias("seeds"))
+        .selectExpr("number", *fields)
     )
+    for part in parts:
+        release(part)
+    return seeds
 
-    def apart_from(neighbour: str) -> str:
-        touches = f"abs(get(places, {neighbour}) - place) <= {seed_words}"
-        return f"filter(places, (place, at) -> ({touches}) IS NOT TRUE)"
 
-    runs = f"inline(arrays_zip({apart_from('at - 1')}, {apart_from('at + 1')})) AS (target, last)"
-    anchor = f"struct(target, target + shift AS source, last - target + {seed_words} AS length)"
-    anchors = materialize(
-        diagonals.selectExpr("key", "source_key", "shift", runs).select(
-            "key", "source_key", F.expr(anchor).alias("anchor")
-        )
-    )
-    release(firsts)
-    return anchors
+def _first_sources(seeds: DataFrame, min_words: int, min_identity: float) -> DataFrame:
+    """Each text ``number`` with each ``source`` that was first to have a passage's worth of seeds.
+
+    These are only the likeliest sources; ``_near_contexts`` finds those with fewer first seeds.
+    """
+    seed_words = _seed_words(min_words, min_identity)
+    span = min_words - seed_words
+    unchanged = span + 1 - seed_words * _most_edits(min_words, min_identity)
 
+    def sources_of(work: dict) -> tuple[np.ndarray]:
+        places, firsts = np.array(work["places"]), np.array(work["firsts"])
+        order = np.lexsort((places, firsts))
+        sources, starts, sizes = np.unique(firsts[order], return_index=True, return_counts=True)
+        spans = places[order[starts + sizes - 1]] - places[order[starts]]
+        return (sources[(sources < work["number"]) & (sizes >= unchanged) & (spans >= span)],)
 
-def _involved_texts(
-    texts: DataFrame, seeded: DataFrame, anchors: DataFrame, min_words: int
+    work = F.struct("number", "places", "firsts")
+    found = with_row_columns(seeds, work, sources_of, "sources array<long>")
+    return materialize(found.select("number", F.explode("sources").alias("source")))
+
+
+def _near_contexts(
+    texts: DataFrame, seeds: DataFrame, explained: DataFrame, min_words: int, min_identity: float
 ) -> DataFrame:
-    """The hashed ``words`` of each text that may be a source, and its doubtful windows as seeds.
+    """The ``start`` of each open window of a text ``number``, with each possible ``source``.
 
-    A window of ``min_words`` is doubtful if it may repeat although no one anchor says so. Anchors
-    and echoes then cover it.
+    A context is the window that a seed opens or closes. Each bit that one context has and that is
+    ``lacking`` in another takes an edit, so the bits rule out only contexts too far apart.
     """
-
-    def describe(work: dict) -> tuple[bytes, np.ndarray, np.ndarray]:
-        words, spans = _word_hashes(work["bytes"]), work["spans"]
-        doubtful = np.zeros(max(len(words) - min_words + 1, 0), bool)
-        for start, end in _merged((span["start"], span["end"]) for span in spans):
-            doubtful[start : max(end - min_words + 1, 0)] = True
-        for span in spans:
-            if span["is_anchor"]:
-                doubtful[span["start"] : max(span["end"] - min_words + 1, 0)] = False
-        places = np.flatnonzero(doubtful).astype(np.int32)
-        hashes = window_hashes(words if len(places) else words[:0], min_words)
-        distinct, firsts = np.unique(hashes[places], return_index=True)
-        return words.tobytes(), distinct, places[firsts]
-
-    anchored = "struct(anchor.target AS start, anchor.target + anchor.length AS end)"
-    echoes = seeded.select("key", F.explode("echoes").alias("span"))
-    mentions = [
-        anchors.select("key", F.expr(anchored).withField("is_anchor", F.lit(True)).alias("span")),
-        echoes.withColumn("span", F.col("span").withField("is_anchor", F.lit(False))),
-        anchors.selectExpr("source_key AS key", "true AS is_source"),
-    ]
-    may_matter = F.expr(f"any(is_source) OR sum(span.end - span.start) >= {min_words}")
-    wanted = (
-        union_all(mentions)
-        .groupBy("key")
-        .agg(F.collect_set("span").alias("spans"), may_matter.alias("may_matter"))
-        .where("may_matter")
+    seed_words = _seed_words(min_words, min_identity)
+    passages = explained.groupBy("number").agg(F.collect_list("passage").alias("passages"))
+    described = materialize(texts.join(seeds, "number").join(passages, "number", "left"))
+    work = F.struct("number", "words", "places", "counts", "firsts", "passages")
+    fields = ("seed", "context", "start", *_BITS)
+
+    def contexts(only_open: bool) -> DataFrame:
+        def compute(text: dict) -> tuple[np.ndarray, ...]:
+            return _contexts(text, min_words, seed_words, only_open)
+
+        schema = ", ".join(f"{name} array<long>" for name in fields)
+        listed = with_row_columns(described, work, compute, schema)
+        return listed.select("number", F.inline(F.arrays_zip(*fields)))
+
+    asked = materialize(contexts(only_open=True).drop("context"))
+    offered = (
+        narrowed_to(contexts(only_open=False), asked, "seed")
+        .groupBy("seed", "context", *(F.col(name).alias(f"source_{name}") for name in _BITS))
+        .agg(F.min("number").alias("source"))
+        .drop("context")
     )
-    chosen = texts.dropDuplicates(["key"]).join(materialize(wanted), "key")
-    work, schema = F.struct("bytes", "spans"), f"words binary, {_SEEDS}"
-    described = with_row_columns(chosen, work, describe, schema)
-    return materialize(described.select("key", "words", "hashes", "places"))
+    lacking = " + ".join(f"bit_count({name} & ~source_{name})" for name in _BITS)
+    is_near = F.expr(f"source < number AND {lacking} <= {_most_edits(min_words, min_identity)}")
+    near = join_lookup(asked, offered, ["seed"], "inner", is_near)
+    matches = materialize(near.selectExpr("number", "start", "source", f"{lacking} AS lacking"))
+    release(described)
+    release(asked)
+    return matches
 
 
-def _source_texts(sources: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Per document ``key``, all the words of each source that it has an anchor to."""
-    pairs = anchors.select("key", "source_key").distinct()
-    words = sources.selectExpr("key AS source_key", "words")
-    texts = F.sort_array(F.collect_list(F.struct("source_key", "words")))
-    return materialize(join_lookup(pairs, words, ["source_key"], "inner").groupBy("key").agg(texts))
+def _by_pair(matches: DataFrame) -> DataFrame:
+    return matches.groupBy("number", "source").agg(F.collect_set("start").alias("starts"))
 
 
-def _passages(
-    text: bytes, chains: list[dict], min_words: int, min_identity: float
-) -> list[_Passage]:
-    """The long alignments of a text's chains and their echoes, but for those within another."""
-    words = _word_hashes(text)
-    seed_words = _seed_words(min_words, min_identity)
-    target, found, excerpts = words.tolist(), [], []
-    for chain in chains:
-        excerpt = np.frombuffer(chain["words"], _WORD_HASH)
-        source_id = chain["source_key"]["doc_id"]
-        excerpts.append((excerpt, source_id))
-        source = excerpt.tolist()
-        for anchors in collinear_chains(shared_anchors(words, excerpt, seed_words), 2 * min_words):
-            for start, end, edits in align_chain(target, source, anchors, min_identity):
-                if end - start >= min_words:
-                    found.append(_Passage(start, end - start, source_id, edits))
-    excerpts += [(words[p.first_word : p.end], p.source_id) for p in found if p.edits]
-    found += _echoes(words, found, excerpts, min_words)
+def _still_open(matches: DataFrame, aligned: DataFrame, min_words: int) -> DataFrame:
+    """The matches whose window has a word outside all aligned passages."""
+
+    def merge(passages: list[dict]) -> tuple[list[tuple[int, int]]]:
+        return (_merged((p["first_word"], p["first_word"] + p["n_words"]) for p in passages),)
+
+    passages = aligned.groupBy("number").agg(F.collect_list("passage").alias("passages"))
+    schema = "cuts array<struct<start: int, end: int>>"
+    cuts = with_row_columns(passages, F.col("passages"), merge, schema).drop("passages")
+    is_cut = F.expr(f"exists(cuts, cut -> cut.start <= start AND start + {min_words} <= cut.end)")
+    return join_lookup(matches, cuts, ["number"], "anti", is_cut)
+
+
+def _contexts(
+    text: dict, min_words: int, seed_words: int, only_open: bool
+) -> tuple[np.ndarray, ...]:
+    """The seed, hash, start and bits of the contexts that a text offers, or seeks a source for.
+
+    A source has the seeds at both ends of a stretch, so only one of them needs to ask: the one that
+    is not cut yet, or else the rarer.
+    """
+    words, span = np.frombuffer(text["words"], _WORD_HASH), min_words - seed_words
+    seeds = window_hashes(words, seed_words)
+    _, first_places, ranks = np.unique(seeds, return_index=True, return_inverse=True)
+    counts = np.zeros(len(seeds), np.int64)
+    matters = np.array(text["firsts"]) < text["number"] if only_open else True
+    counts[text["places"]] = np.where(matters, text["counts"], 0)
+    counts = counts[first_places[ranks]]
+
+    opens, closes = counts > 0, counts > 0
+    passages = [_Passage(**fields) for fields in text["passages"] or ()]
+    if only_open:
+        settled = _merged((passage.first_word, passage.end) for passage in passages)
+        for start, end in settled:
+            counts[start : end - seed_words + 1] += 2**62
+        reach = span + min_words
+        commonest = _sliding_maximum(_padded(counts, reach), min_words + 1)
+        opens &= counts <= commonest[reach + span :]
+        closes &= counts <= commonest[: len(seeds)]
+    else:
+        # The windows of an exact copy are on offer in its source already.
+        settled = [(passage.first_word, passage.end) for passage in passages if not passage.edits]
+    for start, end in settled:
+        opens[start : end - min_words + 1] = False
+        closes[start + span : end - seed_words + 1] = False
+
+    starts = np.concatenate([np.flatnonzero(opens), np.flatnonzero(closes) - span])
+    if not len(starts):
+        return (starts,) * (3 + len(_BITS))
+    padded = _padded(words, span)
+    windows = sliding_window_view(padded, min_words)
+    blocks = (starts[at : at + _BLOCK_WINDOWS] for at in range(0, len(starts), _BLOCK_WINDOWS))
+    bits = np.concatenate([_word_bits(windows[block + span]) for block in blocks])
+    ends = np.concatenate([seeds[opens], ~seeds[closes]])
+    return ends, window_hashes(padded, min_words)[starts + span], starts, *bits.T.copy()
+
+
+def _word_bits(windows: np.ndarray) -> np.ndarray:
+    """Per row of words, one bit for each; a word takes a new bit every time that it comes again."""
+    windows, columns = np.sort(windows), np.arange(windows.shape[1], dtype=np.uint32)
+    firsts = np.zeros_like(windows)
+    firsts[:, 1:] = columns[1:] * (windows[:, 1:] != windows[:, :-1])
+    repeats = columns - np.maximum.accumulate(firsts, axis=1)
+    bits = np.zeros((len(windows), 64 * len(_BITS)), bool)
+    places = (windows + repeats * (windows >> 16 | 1)) & (bits.shape[1] - 1)
+    bits.ravel()[places + bits.shape[1] * np.arange(len(bits))[:, None]] = True
+    return np.packbits(bits).view(np.int64).reshape(len(bits), -1)
+
+
+def _padded(values: np.ndarray, width: int) -> np.ndarray:
+    zeros = np.zeros(width, values.dtype)
+    return np.concatenate([zeros, values, zeros])
+
+
+def _sliding_maximum(values: np.ndarray, width: int) -> np.ndarray:
+    """The greatest of every ``width`` consecutive values, by doubling the width."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.maximum(values[:-step], values[step:]), covered + step
+    return values
+
+
+def _aligned(texts: DataFrame, pairs: DataFrame, min_words: int, min_identity: float) -> DataFrame:
+    """Each ``passage`` that a text ``number`` has from a ``source`` that it is paired with.
+
+    Unless a pair's ``starts`` are null, passages are sought from the stretch of those windows.
+    """
+
+    def align(work: dict) -> tuple[list[_Passage]]:
+        target, source = (np.frombuffer(work[name], _WORD_HASH) for name in ("words", "theirs"))
+        found = _alignments(target, source, work["starts"], min_words, min_identity)
+        return ([_Passage(a.start, a.end - a.start, work["source_id"], a.edits) for a in found],)
 
+    sources = texts.selectExpr("number AS source", "key.doc_id AS source_id", "words AS theirs")
+    paired = join_lookup(pairs, sources, ["source"], "inner")
+    paired = join_lookup(paired, texts, ["number"], "inner")
+    work = F.struct("words", "theirs", "source_id", "starts")
+    found = with_row_columns(paired, work, align, f"passages {_PASSAGES}")
+    return materialize(found.selectExpr("key", "number", "source", "explode(passages) AS passage"))
+
+
+def _alignments(
+    target: np.ndarray,
+    source: np.ndarray,
+    starts: list[int] | None,
+    min_words: int,
+    min_identity: float,
+) -> list[Alignment]:
+    """The long alignments of a text to one source, from the anchors in some windows or in all."""
+    low, high = (min(starts), max(starts) + min_words) if starts else (0, len(target))
+    low = max(low, 0)
+    anchors = shared_anchors(target[low:high], source, _seed_words(min_words, min_identity))
+    anchors = [Anchor(low + anchor.target, anchor.source, anchor.length) for anchor in anchors]
+    found: list[Alignment] = []
+    for chain in collinear_chains(anchors, 2 * min_words):
+        if not any(a.start <= chain[0].target and chain[-1].target_end <= a.end for a in found):
+            aligned = align_chain(target.data, source.data, chain, min_identity)
+            found += [a for a in aligned if a.end - a.start >= min_words]
+    return found
+
+
+def _outermost(found: Iterable[_Passage]) -> list[_Passage]:
+    """The passages that lie within no other; of equal ones, the first with the fewest edits."""
     passages: list[_Passage] = []
     for passage in sorted(found, key=lambda p: (p.first_word, -p.n_words, p.edits)):
         if not passages or passage.end > passages[-1].end:
@@ -218,31 +387,6 @@ def _passages(
     return passages
 
 
-def _echoes(
-    words: np.ndarray,
-    found: list[_Passage],
-    excerpts: list[tuple[np.ndarray, int | None]],
-    min_words: int,
-) -> list[_Passage]:
-    """The runs of windows outside the passages found that one of the excerpts has word for word."""
-    is_open = np.ones(max(len(words) - min_words + 1, 0), bool)
-    for passage in found:
-        is_open[passage.first_word : passage.end - min_words + 1] = False
-    if not is_open.any():
-        return []
-    hashes = [window_hashes(excerpt, min_words) for excerpt, _ in excerpts]
-    known, firsts = np.unique(np.concatenate(hashes), return_index=True)
-    owners = np.repeat(np.arange(len(hashes)), list(map(len, hashes)))[firsts]
-    windows = window_hashes(words, min_words)
-    places = np.searchsorted(known, windows)
-    matched = is_open & (places < np.searchsorted(known, windows, "right"))
-    runs = np.flatnonzero(np.diff(matched, prepend=False, append=False)).reshape(-1, 2)
-    return [
-        _Passage(first, stop - 1 + min_words - first, excerpts[owners[places[first]]][1], 0)
-        for first, stop in runs.tolist()
-    ]
-
-
 def _without(text: bytes, passages: list[_Passage]) -> tuple[int, bytes | None]:
     """The number of words in the passages, and the text without them and the space after them."""
     if not passages:
@@ -276,15 +420,5 @@ def _most_edits(n_words: int, min_identity: float) -> int:
     return int(n_words * (1 - min_identity) + 1e-9)
 
 
-def _seeds(text: bytes, seed_words: int) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int]]]:
-    """A text's distinct seeds, their first places, and the stretches that their echoes cover."""
-    hashes = window_hashes(_word_hashes(text), seed_words)
-    distinct, places = np.unique(hashes, return_index=True)
-    chosen = np.ones(len(hashes), bool)
-    chosen[places] = False
-    echoes = _merged((place, place + seed_words) for place in np.flatnonzero(chosen).tolist())
-    return distinct, places.astype(np.int32), echoes
-
-
 def _word_hashes(text: bytes) -> np.ndarray:
     return np.fromiter(map(crc32, text.lower().split()), _WORD_HASH)

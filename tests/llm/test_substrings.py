@@ -161,6 +161,14 @@ def test_an_alignment_goes_on_as_far_as_the_copy(spark):
     assert list(align_chain(copy, original, [Anchor(200, 200, 100)], 0.8)) == [(0, 500, 40)]
 
 
+def test_earlier_fragments_hide_no_fuzzy_copy(spark):
+    middles = {n: PLANTED[n] for n in [*range(10, 22), 30]}
+    middles[31] = changed(MOSAIC, [30])
+    middles[32] = [*MOSAIC[:20], "more", *MOSAIC[20:40], *MOSAIC[42:]]
+    found = passages_of(spark, middles)
+    assert (found[30], found[31], found[32]) == ([], [(21, 60, 30, 1)], [(21, 59, 30, 3)])
+
+
 def test_an_empty_table(spark, tmp_path):
     assert repeated_passages(spark, write_documents(tmp_path, [], "passages")).collect() == []
 
