@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from payweave.llm.documents import unused_name
 from payweave.llm.language import fit_language_model, keep_identified
-from payweave.llm.queries import packing_layout, read_documents
+from payweave.llm.packing import cut_pieces, place_pieces
+from payweave.llm.queries import END_OF_DOCUMENT_ID, SEQUENCE_TOKENS, read_documents
 from payweave.llm.secrets import redact_secrets
 from payweave.llm.simhash import drop_near_duplicates
 from payweave.llm.substrings import remove_repeated_passages
@@ -43,8 +44,12 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 1,024 tokens."""
-    return packing_layout(docs)
+    """Give every piece of every document its place in a sequence of 1,024 tokens.
+
+    The pieces keep their ``tokens``, so ``assemble_sequences`` needs nothing but this result.
+    """
+    pieces = cut_pieces(docs, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("tokens")), SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -1,11 +1,13 @@
 """The five stages from raw documents to packed sequences."""
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
-from payweave.llm.queries import read_documents
+from payweave.llm.packing import assemble_sequences
+from payweave.llm.queries import END_OF_DOCUMENT_ID, read_documents
 from payweave.storage.scratch import materialize
-from tests.llm.corpus import ODD_ROWS, SYLLABLES, prose, write_documents
+from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, prose, write_documents
 
 CLEAN = [(100 + n, prose(90, 100 + n, lang), lang) for n, lang in enumerate(list(SYLLABLES) * 10)]
 # The credential is made up for the test.
@@ -49,5 +51,15 @@ def test_every_remaining_token_is_packed(outputs, library_ids):
     assert sum(piece.length for piece in outputs[4]) == tokens
 
 
+def test_the_sequences_can_be_built_from_the_last_stage_alone(spark, library_ids):
+    texts = {n: prose(60, n) for n in range(12)}
+    placed = corpus_pipeline.packing(spark, documents(spark, list(texts.items())), "")
+    found = {}
+    for row in assemble_sequences(placed).collect():
+        pieces = np.split(np.frombuffer(row.tokens, "<i4"), row.offsets[1:])
+        found |= {doc_id: piece.tolist() for doc_id, piece in zip(row.doc_ids, pieces)}
+    assert found == {n: [*library_ids(text), END_OF_DOCUMENT_ID] for n, text in texts.items()}
+
+
 def test_an_empty_corpus(spark, tokenizer_dir, tmp_path):
     assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).collect() == []
