@@ -12,9 +12,9 @@
 
 Every exact repeat of ``min_words`` is found. The source of a fuzzy one is found, whoever had its
 seeds first, if two shared seeds span one to two times ``min_words`` and the ``min_words`` inward of
-each keep the identity, unless both seeds are cut already. Step 3 compares each open window with
-each distinct context of its seed, which is quadratic work where frequent lines, or runs of one
-word, stand close together in ever different surroundings.
+each keep the identity, unless both seeds are cut already. Step 3 compares each distinct open window
+of a text with each distinct context of its seed. The pairs are never stored, but they are quadratic
+work where frequent lines stand close together in ever different surroundings.
 """
 
 from collections.abc import Iterable
@@ -23,7 +23,7 @@ from zlib import crc32
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payweave.llm.batches import with_row_columns
@@ -45,6 +45,9 @@ _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 # A context's words are noted in a set of bits that takes these columns of 64 bits.
 _BITS = ("bits0", "bits1", "bits2", "bits3")
+_LACKING = " + ".join(f"bit_count({name} & ~source_{name})" for name in _BITS)
+# Text numbers stay below this, so one bigint can rank sources by lacking bits and then by number.
+_NUMBER_LIMIT = 1 << 54
 # The bits of a long text's windows are set so many windows at a time.
 _BLOCK_WINDOWS = 2048
 # The seeds are counted in so many parts, one after the other, which bounds the shuffle files.
@@ -92,22 +95,24 @@ def find_repeated_passages(
         firsts = _first_sources(seeds, min_words, min_identity)
         anywhere = F.lit(None).cast("array<long>")
         explained = _aligned(texts, firsts.withColumn("starts", anywhere), min_words, min_identity)
-        matches = _near_contexts(texts, seeds, explained, min_words, min_identity)
-        untried = matches.join(firsts, ["number", "source"], "anti")
-        nearest = untried.groupBy("number", "start").agg(
-            F.min(F.struct("lacking", "source"))["source"].alias("source")
-        )
-        closest = _aligned(texts, _by_pair(nearest), min_words, min_identity)
-        remaining = untried.join(nearest, nearest.columns, "anti")
-        remaining = _still_open(remaining, explained.unionByName(closest), min_words)
-        further = _aligned(texts, _by_pair(remaining), min_words, min_identity)
+        described = _described(texts, seeds, firsts, explained)
+        for step in (texts, seeds, firsts):
+            release(step)
+        windows, offered = _near_contexts(described, min_words, min_identity)
+        nearest = windows.selectExpr("number", "nearest AS source", "start AS low", "start AS high")
+        closest = _aligned(described, _by_pair(nearest), min_words, min_identity)
+        unexplained = _still_open(windows, explained.unionByName(closest), min_words)
+        remaining = _other_sources(unexplained, offered, _most_edits(min_words, min_identity))
+        for step in (windows, offered):
+            release(step)
+        further = _aligned(described, remaining, min_words, min_identity)
         alignments = materialize(
             union_all([explained, closest, further])
             .groupBy("key")
             .agg(F.sort_array(F.collect_list(F.struct("source", "passage")))["passage"])
             .toDF("key", "passages")
         )
-        for step in (texts, seeds, firsts, explained, matches, closest, further):
+        for step in (described, explained, closest, remaining, further):
             release(step)
 
     def cut(work: dict | None) -> tuple[list[_Passage], int, bytes | None]:
@@ -214,50 +219,89 @@ def _first_sources(seeds: DataFrame, min_words: int, min_identity: float) -> Dat
     return materialize(found.select("number", F.explode("sources").alias("source")))
 
 
-def _near_contexts(
-    texts: DataFrame, seeds: DataFrame, explained: DataFrame, min_words: int, min_identity: float
+def _described(
+    texts: DataFrame, seeds: DataFrame, firsts: DataFrame, explained: DataFrame
 ) -> DataFrame:
-    """The ``start`` of each open window of a text ``number``, with each possible ``source``.
+    """The texts that share seeds, with the sources ``tried`` and ``passages`` found so far."""
+    tried = firsts.groupBy("number").agg(F.collect_list("source").alias("tried"))
+    passages = explained.groupBy("number").agg(F.collect_list("passage").alias("passages"))
+    return materialize(
+        texts.join(seeds, "number").join(tried, "number", "left").join(passages, "number", "left")
+    )
 
-    A context is the window that a seed opens or closes. Each bit that one context has and that is
-    ``lacking`` in another takes an edit, so the bits rule out only contexts too far apart.
+
+def _near_contexts(
+    described: DataFrame, min_words: int, min_identity: float
+) -> tuple[DataFrame, DataFrame]:
+    """The open windows that have a possible source, with the ``nearest``, and the contexts offered.
+
+    A context is the window that a seed opens or closes. Of a text's equal windows only the first,
+    their ``leader``, is compared.
     """
     seed_words = _seed_words(min_words, min_identity)
-    passages = explained.groupBy("number").agg(F.collect_list("passage").alias("passages"))
-    described = materialize(texts.join(seeds, "number").join(passages, "number", "left"))
     work = F.struct("number", "words", "places", "counts", "firsts", "passages")
-    fields = ("seed", "context", "start", *_BITS)
 
     def contexts(only_open: bool) -> DataFrame:
         def compute(text: dict) -> tuple[np.ndarray, ...]:
             return _contexts(text, min_words, seed_words, only_open)
 
+        fields = ("seed", "start", "leader", *_BITS) if only_open else ("seed", *_BITS)
         schema = ", ".join(f"{name} array<long>" for name in fields)
         listed = with_row_columns(described, work, compute, schema)
-        return listed.select("number", F.inline(F.arrays_zip(*fields)))
+        return listed.select("number", "tried", F.inline(F.arrays_zip(*fields)))
 
-    asked = materialize(contexts(only_open=True).drop("context"))
-    offered = (
+    asked = materialize(contexts(only_open=True))
+    offered = materialize(
         narrowed_to(contexts(only_open=False), asked, "seed")
-        .groupBy("seed", "context", *(F.col(name).alias(f"source_{name}") for name in _BITS))
+        .groupBy("seed", *(F.col(name).alias(f"source_{name}") for name in _BITS))
         .agg(F.min("number").alias("source"))
-        .drop("context")
     )
-    lacking = " + ".join(f"bit_count({name} & ~source_{name})" for name in _BITS)
-    is_near = F.expr(f"source < number AND {lacking} <= {_most_edits(min_words, min_identity)}")
-    near = join_lookup(asked, offered, ["seed"], "inner", is_near)
-    matches = materialize(near.selectExpr("number", "start", "source", f"{lacking} AS lacking"))
-    release(described)
+    equal_windows = ["number", "seed", "leader"]
+    best = materialize(
+        _near(asked.where("start = leader"), offered, _most_edits(min_words, min_identity))
+        .groupBy(equal_windows)
+        .agg(F.expr(f"min(({_LACKING}) * {_NUMBER_LIMIT} + source) AS rank"))
+    )
+    nearest = F.min("rank").over(Window.partitionBy("number", "start")) % _NUMBER_LIMIT
+    windows = materialize(
+        narrowed_to(asked, best, "seed").join(best, equal_windows).withColumn("nearest", nearest)
+    )
     release(asked)
-    return matches
+    release(best)
+    return windows, offered
+
+
+def _near(windows: DataFrame, offered: DataFrame, most_edits: int) -> DataFrame:
+    """Each window with each earlier, untried ``source`` that has its seed in a near context.
+
+    Each bit that one context has and that is lacking in another takes an edit, so the bits rule out
+    only contexts too far apart.
+    """
+    is_untried = "array_contains(tried, source) IS NOT TRUE"
+    is_near = F.expr(f"source < number AND {_LACKING} <= {most_edits} AND {is_untried}")
+    return join_lookup(windows, offered, ["seed"], "inner", is_near)
+
+
+def _other_sources(windows: DataFrame, offered: DataFrame, most_edits: int) -> DataFrame:
+    """The pairs of a text and each possible source of its windows but their nearest."""
+    distinct = materialize(
+        windows.groupBy("number", "tried", "nearest", "seed", *_BITS).agg(
+            F.min("start").alias("low"), F.max("start").alias("high")
+        )
+    )
+    near = _near(distinct, narrowed_to(offered, distinct, "seed"), most_edits)
+    pairs = materialize(_by_pair(near.where("source != nearest")))
+    release(distinct)
+    return pairs
 
 
 def _by_pair(matches: DataFrame) -> DataFrame:
-    return matches.groupBy("number", "source").agg(F.collect_set("start").alias("starts"))
+    starts = F.array(F.min("low"), F.max("high"))
+    return matches.groupBy("number", "source").agg(starts.alias("starts"))
 
 
-def _still_open(matches: DataFrame, aligned: DataFrame, min_words: int) -> DataFrame:
-    """The matches whose window has a word outside all aligned passages."""
+def _still_open(windows: DataFrame, aligned: DataFrame, min_words: int) -> DataFrame:
+    """The windows that have a word outside all aligned passages."""
 
     def merge(passages: list[dict]) -> tuple[list[tuple[int, int]]]:
         return (_merged((p["first_word"], p["first_word"] + p["n_words"]) for p in passages),)
@@ -266,16 +310,16 @@ def _still_open(matches: DataFrame, aligned: DataFrame, min_words: int) -> DataF
     schema = "cuts array<struct<start: int, end: int>>"
     cuts = with_row_columns(passages, F.col("passages"), merge, schema).drop("passages")
     is_cut = F.expr(f"exists(cuts, cut -> cut.start <= start AND start + {min_words} <= cut.end)")
-    return join_lookup(matches, cuts, ["number"], "anti", is_cut)
+    return join_lookup(windows, cuts, ["number"], "anti", is_cut)
 
 
 def _contexts(
     text: dict, min_words: int, seed_words: int, only_open: bool
 ) -> tuple[np.ndarray, ...]:
-    """The seed, hash, start and bits of the contexts that a text offers, or seeks a source for.
+    """The seed and bits of the distinct contexts that a text offers, or of its open windows.
 
-    A source has the seeds at both ends of a stretch, so only one of them needs to ask: the one that
-    is not cut yet, or else the rarer.
+    Open windows also have their start and that of their leader. A source has the seeds at both ends
+    of a stretch, so only one of them needs to ask: the one that is not cut yet, or else the rarer.
     """
     words, span = np.frombuffer(text["words"], _WORD_HASH), min_words - seed_words
     seeds = window_hashes(words, seed_words)
@@ -304,13 +348,18 @@ def _contexts(
 
     starts = np.concatenate([np.flatnonzero(opens), np.flatnonzero(closes) - span])
     if not len(starts):
-        return (starts,) * (3 + len(_BITS))
+        return (starts,) * ((3 if only_open else 1) + len(_BITS))
     padded = _padded(words, span)
-    windows = sliding_window_view(padded, min_words)
-    blocks = (starts[at : at + _BLOCK_WINDOWS] for at in range(0, len(starts), _BLOCK_WINDOWS))
+    is_closing = np.arange(len(starts)) >= np.count_nonzero(opens)
+    contexts = window_hashes(padded, min_words)[starts + span] + is_closing
+    _, distinct, ranks = np.unique(contexts, return_index=True, return_inverse=True)
+    windows, leaders = sliding_window_view(padded, min_words), starts[distinct]
+    blocks = (leaders[at : at + _BLOCK_WINDOWS] for at in range(0, len(leaders), _BLOCK_WINDOWS))
     bits = np.concatenate([_word_bits(windows[block + span]) for block in blocks])
     ends = np.concatenate([seeds[opens], ~seeds[closes]])
-    return ends, window_hashes(padded, min_words)[starts + span], starts, *bits.T.copy()
+    if only_open:
+        return ends, starts, leaders[ranks], *bits[ranks].T.copy()
+    return ends[distinct], *bits.T.copy()
 
 
 def _word_bits(windows: np.ndarray) -> np.ndarray:

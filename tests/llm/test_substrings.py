@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from payweave.llm import substrings
 from payweave.llm.chaining import (
     GAP_COST,
     Anchor,
@@ -17,6 +18,7 @@ from payweave.llm.chaining import (
 )
 from payweave.llm.queries import repeated_passages
 from payweave.llm.substrings import find_repeated_passages, remove_repeated_passages
+from payweave.storage.scratch import materialize_counted
 from tests.llm.corpus import (
     ODD_ROWS,
     documents,
@@ -169,6 +171,26 @@ def test_earlier_fragments_hide_no_fuzzy_copy(spark):
     assert (found[30], found[31], found[32]) == ([], [(21, 60, 30, 1)], [(21, 59, 30, 3)])
 
 
+def test_runs_of_one_word_store_no_more_rows_than_they_have_windows(spark, monkeypatch):
+    sizes = []
+
+    def counted(rows):
+        written, size = materialize_counted(rows)
+        sizes.append(size)
+        return written
+
+    monkeypatch.setattr(substrings, "materialize", counted)
+    found = passages_of(spark, {n: ["la"] * 200 for n in range(20)})
+    assert found == {n: [(21, 200, 0, 0)] if n else [] for n in range(20)}
+    assert max(sizes) <= 2 * 20 * 200
+
+
+def test_equal_windows_of_a_text_are_all_cut(spark):
+    middles = {n: PLANTED[n] for n in [*range(10, 22), 30]}
+    middles[31] = [*MOSAIC, *words(120, 420), *MOSAIC]
+    assert passages_of(spark, middles)[31] == [(21, 60, 30, 0), (201, 60, 30, 0)]
+
+
 def test_an_empty_table(spark, tmp_path):
     assert repeated_passages(spark, write_documents(tmp_path, [], "passages")).collect() == []
 
