@@ -23,13 +23,15 @@ class Rule(NamedTuple):
 
     The pattern must mean the same to Java and Python and never match empty text. Its matches are
     taken leftmost and without overlap. The secret is a match's ``group``, which must end where the
-    match ends, and counts only if it has ``min_length`` characters.
+    match ends, and counts only if it has ``min_length`` characters. A span covers the secret, or
+    with ``whole_match`` also what leads up to it.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -38,6 +40,7 @@ BASE_RULES = (
         r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=12,
+        whole_match=True,
     ),
     Rule("access", r"AKIA[A-Z0-9]+", min_length=18),
     Rule("hex", r"[0-9a-f]{16,}"),
@@ -91,7 +94,9 @@ def redact_secrets(
     """The same rows and columns, with each stretch of secrets in ``text`` replaced.
 
     Overlapping secrets share a placeholder. Null texts and texts without secrets stay as they are.
+    So does what leads up to a secret, such as the name that it is assigned to.
     """
+    rules = [rule._replace(whole_match=False) for rule in rules]
     row = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
     characters, secrets = F.split("text", ""), F.col("secrets")
     redacted = _let(characters, lambda bound: _without_spans(bound, secrets, placeholder))
@@ -104,20 +109,25 @@ def _verified_spans(rule: Rule, order: int) -> Column:
     """A rule's spans, or null without a match. Positions are sums of match and gap lengths."""
     text, pattern = text_or_empty(), F.lit(rule.pattern)
 
-    def span(end: Column, secret: Column) -> Column:
+    def span_size(match: Column, secret: Column) -> Column:
+        covered = match if rule.whole_match else secret
+        return F.when(F.length(secret) >= rule.min_length, F.length(covered))
+
+    def span(end: Column, size: Column) -> Column:
         fields = F.struct(
-            (end - F.length(secret)).alias("start"),
+            (end - size).alias("start"),
             F.lit(order).alias("order"),
             end.alias("end"),
             F.lit(rule.kind).alias("kind"),
         )
-        return F.when(F.length(secret) >= rule.min_length, fields)
+        return F.when(size.isNotNull(), fields)
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         values = F.regexp_extract_all(text, pattern, rule.group) if rule.group else matches
-        spans = F.zip_with(_running(strides, operator.add), values, span)
+        sizes = F.zip_with(matches, values, span_size)
+        spans = F.zip_with(_running(strides, operator.add), sizes, span)
         return F.when(F.size(matches) > 0, F.array_compact(spans))
 
     return _let(F.regexp_extract_all(text, pattern, 0), locate)

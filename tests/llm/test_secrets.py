@@ -27,7 +27,7 @@ PATTERNS = [
 
 def brute_force(doc_id, text) -> tuple:
     spans = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -54,6 +54,12 @@ def test_spans_equal_a_plain_regex_search(spark, sample_dir, tmp_path):
     assert_rows(secret_spans(spark, write_documents(tmp_path, rows, "spans", "secrets")), expected)
 
 
+def test_an_assignment_spans_its_name_and_comes_before_the_spans_in_its_value(spark):
+    docs = documents(spark, [(1, "😀 token = '0123456789abcdef'"), (2, "password = 'short'")])
+    found = find_secrets(docs).orderBy("doc_id").collect()
+    assert [row.secrets for row in found] == [[(2, 27, "assign"), (11, 27, "hex")], []]
+
+
 @settings(deadline=None, suppress_health_check=[HealthCheck.too_slow])
 @given(st.data(), st.sampled_from([*PATTERNS, *(rule.pattern for rule in DEFAULT_RULES[1:])]))
 def test_every_text_with_a_match_satisfies_the_query(data, pattern):
