@@ -38,7 +38,7 @@ def mark_differences(payments: DataFrame, old: Context, new: Context) -> DataFra
     parties, labels = run_together(
         payments.sparkSession, partial(materialize, parties), partial(materialize, labels)
     )
-    return attach_context(payments, parties, labels).select(
+    return attach_context(payments, parties, labels, few_parties=True).select(
         *payments.columns,
         F.expr("(src_opening_differs OR dest_opening_differs) IS TRUE AS opening_differs"),
         F.expr("(src_risk_differs OR dest_risk_differs) IS TRUE AS risk_differs"),

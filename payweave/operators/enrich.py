@@ -50,11 +50,15 @@ def attach_context(
     parties: DataFrame | None,
     labels: DataFrame | None,
     roles: Sequence[str] = ROLES,
+    few_parties: bool = False,
 ) -> DataFrame:
     """Add the columns of a per-account lookup, prefixed with each role, and of a label table.
 
     A party that the lookup does not know gets nulls, and a clean ``risk_flag``. A false
     ``fraud_flag`` means "no report yet".
+
+    Only the payments that may have a label are shuffled to find it. ``few_parties`` asks the same
+    for a per-account lookup that lacks most accounts.
     """
     lookups = {
         f"{role}_account_id": parties.toDF(*(f"{role}_{name}" for name in parties.columns))
@@ -64,7 +68,8 @@ def attach_context(
         lookups["payment_id"] = labels
     added = {name for lookup in lookups.values() for name in lookup.columns}
     defaults = {f"{role}_risk_flag": CLEAN for role in ROLES} | {"fraud_flag": False}
-    return join_lookups(payments, lookups).withColumns(
+    sparse = list(lookups) if few_parties else ["payment_id"]
+    return join_lookups(payments, lookups, sparse=sparse).withColumns(
         {name: F.coalesce(name, F.lit(value)) for name, value in defaults.items() if name in added}
     )
 

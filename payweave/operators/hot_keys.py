@@ -7,12 +7,12 @@ that bucket are repeated in each lane.
 """
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payweave.operators.joins import join_lookup
+from payweave.operators.joins import is_small, join_lookup, join_sparse
 
 _BUCKETS = 1 << 16
 # A lane holds about this part of a shuffle partition, so that lanes even out between partitions.
@@ -26,26 +26,36 @@ def join_lookups(
     facts: DataFrame,
     lookups: Mapping[str, DataFrame],
     conditions: Mapping[str, Column] | None = None,
+    sparse: Collection[str] = (),
 ) -> DataFrame:
     """Left-join each lookup on the column that it is filed under, as ``join_lookup`` does.
 
     Unless all lookups are small enough for Spark to broadcast, the facts' keys are read once more.
+    ``sparse`` names the keys on which few facts find a partner; see ``join_sparse``.
     """
-    lanes = _lanes_per_bucket(facts, [key for key in lookups if not _is_small(lookups[key])])
+    added = [name for key, lookup in lookups.items() for name in lookup.drop(key).columns]
+    columns = [f"`{name}`" for name in (*facts.columns, *added)]
+    lanes = _lanes_per_bucket(facts, [key for key in lookups if not is_small(lookups[key])])
     if lanes:
         # A repeated task must deal its rows as before, so positions count only in a fixed order.
         is_fixed = _keeps_order(facts._jdf.queryExecution().optimizedPlan())
         turn = F.monotonically_increasing_id() if is_fixed else F.spark_partition_id()
         facts = facts.withColumn("_turn", F.xxhash64(turn, *lookups))
-    for key, lookup in lookups.items():
-        keys = [key]
-        if key in lanes:
-            count = _lane_count(key, lanes[key])
-            facts = facts.withColumn("_lane", F.pmod("_turn", count).cast("int"))
-            lookup = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), count - 1)))
-            keys.append("_lane")
-        facts = join_lookup(facts, lookup, keys, condition=(conditions or {}).get(key))
-    return facts.drop("_turn", "_lane")
+
+    def join_on(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
+        for key in keys:
+            lookup, on = lookups[key], [key]
+            if key in lanes:
+                count = _lane_count(key, lanes[key])
+                rows = rows.withColumn("_lane", F.pmod("_turn", count).cast("int"))
+                lookup = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), count - 1)))
+                on.append("_lane")
+            rows = join_lookup(rows, lookup, on, condition=(conditions or {}).get(key))
+        return rows
+
+    rare = {key: lookup for key, lookup in lookups.items() if key in sparse}
+    facts = join_sparse(facts, rare, lambda rows: join_on(rows, rare))
+    return join_on(facts, [key for key in lookups if key not in rare]).select(columns)
 
 
 def _lanes_per_bucket(facts: DataFrame, keys: Iterable[str]) -> dict[str, dict[int, int]]:
@@ -72,12 +82,6 @@ def _lane_count(key: str, lanes: dict[int, int]) -> Column:
     return F.when(_bucket(key).isin(list(lanes)), counts[_bucket(key)]).otherwise(1)
 
 
-def _is_small(lookup: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within the limit for broadcasts."""
-    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def _keeps_order(plan) -> bool:
     children = (plan.children().apply(index) for index in range(plan.children().size()))
     return plan.nodeName() in _ORDER_KEEPING_NODES and all(map(_keeps_order, children))

@@ -1,6 +1,6 @@
 """Joins and unions in the shapes that the jobs need."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -43,11 +43,52 @@ def narrowed_to(history: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     The wanted keys become a Bloom filter of fixed size, which can be broadcast however many they
     are. An exact join afterwards handles only what is left.
     """
-    word = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS))
-    bits = F.expr(f"shiftleft(1L, hash(`{key}`)) | shiftleft(1L, shiftright(hash(`{key}`), 6))")
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return history.join(F.broadcast(words), passes, "semi")
+    return history.join(*_bloom_filter(wanted, key), "semi")
+
+
+def split_by_keys(rows: DataFrame, wanted: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``narrowed_to`` keeps for any of several key columns, and all other rows.
+
+    Each part reads the inputs anew, so they must be deterministic.
+    """
+    if len(wanted) == 1:
+        # The optimizer may move a later anti join below an outer join, but not below a semi join.
+        ((key, keys),) = wanted.items()
+        bloom_filter = _bloom_filter(keys, key)
+        return rows.join(*bloom_filter, "semi"), rows.join(*bloom_filter, "anti")
+    marked = rows.withColumn("_passes", F.lit(False))
+    for key, keys in wanted.items():
+        marked = (
+            marked.join(*_bloom_filter(keys, key), "left")
+            .withColumn("_passes", F.expr("_passes OR _word IS NOT NULL"))
+            .drop("_word", "_bits")
+        )
+    return marked.where("_passes").drop("_passes"), marked.where("NOT _passes").drop("_passes")
+
+
+def join_sparse(
+    facts: DataFrame, lookups: Mapping[str, DataFrame], join: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``join(facts)``, for left or anti joins in which few facts find a partner.
+
+    Each lookup is filed under a column that it is joined on. Facts that can match none of them go
+    around the join and are not shuffled. That is needless if Spark broadcasts all the lookups, and
+    is not done where broadcasts are switched off or a key's types, and so its hashes, differ.
+    """
+    if (
+        _broadcast_limit(facts) < 0
+        or all(map(is_small, lookups.values()))
+        or any(facts.select(key).dtypes != lookups[key].select(key).dtypes for key in lookups)
+    ):
+        return join(facts)
+    possible, others = split_by_keys(facts, lookups)
+    return union_all([join(possible), others])
+
+
+def is_small(lookup: DataFrame) -> bool:
+    """Whether the optimizer's size estimate is within the limit for broadcasts."""
+    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= _broadcast_limit(lookup)
 
 
 def without_nulls(rows: DataFrame, *names: str) -> DataFrame:
@@ -61,3 +102,16 @@ def without_nulls(rows: DataFrame, *names: str) -> DataFrame:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Append frames by column name, keeping repeats; a column that a frame lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def _bloom_filter(wanted: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """The filter's words, and the join condition under which a key passes."""
+    word = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS))
+    bits = F.expr(f"shiftleft(1L, hash(`{key}`)) | shiftleft(1L, shiftright(hash(`{key}`), 6))")
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return F.broadcast(words), passes
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -1,6 +1,7 @@
 """The stored unified table, partitioned by payment date and refreshed in place."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from payweave.feeds import UNIFIED_SCHEMA
 from payweave.functions.times import moment
 from payweave.operators.differences import Context, mark_differences
 from payweave.operators.enrich import attach_context, party_context, unified_columns
-from payweave.operators.joins import join_lookup, union_all
+from payweave.operators.joins import join_lookup, join_sparse, narrowed_to, split_by_keys, union_all
 from payweave.operators.lookups import (
     LABEL_SCHEMA,
     PARTY_SCHEMA,
@@ -20,9 +21,10 @@ from payweave.operators.lookups import (
     newest_snapshot,
 )
 from payweave.operators.unseen import unseen_rows
+from payweave.session import settings
 from payweave.sources.tables import Tables
-from payweave.storage.files import escape_glob
-from payweave.storage.scratch import scratch_path
+from payweave.storage.files import escape_glob, exists
+from payweave.storage.scratch import materialize, scratch_path
 from payweave.storage.tables import AppendTable, VersionedTable
 
 FIRST_BUILD = datetime(2025, 6, 30, 20)
@@ -31,15 +33,18 @@ _REPORT_SCHEMA = (
     "attempt bigint, refreshed_at timestamp_ntz, payment_date date, "
     "inserted bigint, updated bigint, unchanged bigint, rewritten boolean"
 )
+# A partitioned write sorts the rows of each task, and stored rows are far larger once unpacked.
+_REWRITE_SETTINGS = {"spark.sql.files.maxPartitionBytes": "16m"}
 
 
 class GoldTable:
     """The unified table as plain Parquet under ``<path>/unified``, one folder per payment date.
 
     A refresh compares the payments, accounts and labels with those that the last one stored, to
-    find the dates to rewrite. It records that plan, rebuilds those dates from the raw tables, and
-    then records that it finished. An interrupted refresh is therefore made good by whichever runs
-    next. Each attempt has a number of its own, so a retry also sees what has landed meanwhile.
+    find the dates to rewrite. It records that plan, rewrites those dates, and then records that it
+    finished. Only new and changed payments are enriched again; the rest of a date is copied without
+    a shuffle. After an interrupted refresh, whichever runs next rebuilds the planned dates from the
+    raw tables. Each attempt has a number of its own, so a retry sees what has landed meanwhile.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -75,8 +80,9 @@ class GoldTable:
             stamps = {"attempt": F.lit(attempt).cast("bigint"), "refreshed_at": moment(at)}
             new = self._new_payments(payments, last).withColumn("attempt", stamps["attempt"])
             self._inserted.append(new, attempt)
-            self._plans.append(self._plan(payments, last, attempt).withColumns(stamps), attempt)
-            self._rewrite_planned_dates(payments, last, attempt)
+            marked = self._mark_changes(payments, last, attempt)
+            self._plans.append(_plan(marked).withColumns(stamps), attempt)
+            self._rewrite_planned_dates(payments, marked, last, attempt)
             self._finished.append(self._plans.read_commit(attempt), attempt)
         return self._finished.read().where(F.col("refreshed_at") == moment(at)).drop("attempt")
 
@@ -107,31 +113,60 @@ class GoldTable:
         sides = (rows.withColumn("day", day) for rows in (offered, stored))
         return unseen_rows(*sides, "day", "arrival_seq").drop("day")
 
-    def _plan(self, payments: DataFrame, last: int, attempt: int) -> DataFrame:
+    def _mark_changes(self, payments: DataFrame, last: int, attempt: int) -> DataFrame:
+        """Say for each payment whether it ``is_new``, and whether its context ``differs``."""
         is_new, differs = F.lit(True), F.lit(False)
         if last >= 0:
-            new = self._inserted.read_commit(attempt).select("arrival_seq", "attempt")
+            key = "arrival_seq"
+            new = self._inserted.read_commit(attempt).select(key, "attempt")
             marked = mark_differences(payments, self._context(last), self._context(attempt))
-            payments, is_new = join_lookup(marked, new, ["arrival_seq"]), F.isnotnull("attempt")
+            payments = join_sparse(marked, {key: new}, lambda rows: join_lookup(rows, new, [key]))
+            is_new = F.isnotnull("attempt")
             differs = F.expr("opening_differs OR risk_differs OR label_differs")
-        counts = payments.groupBy("payment_date").agg(
-            F.count_if(is_new).alias("inserted"),
-            F.count_if(~is_new & differs).alias("updated"),
-            F.count_if(~is_new & ~differs).alias("unchanged"),
-        )
-        return counts.withColumn("rewritten", F.expr("inserted + updated > 0"))
-
-    def _rewrite_planned_dates(self, payments: DataFrame, last: int, attempt: int) -> None:
-        if last >= 0:
-            dates = self._plans.read_range(last, attempt).where("rewritten").select("payment_date")
-            payments = join_lookup(payments, dates, ["payment_date"], "semi", match_nulls=True)
-        rows = attach_context(payments, *self._context(attempt))
-        (
-            unified_columns(rows, "payment_date", "arrival_seq")
-            .hint("rebalance", "payment_date")
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.data_path, mode="overwrite", partitionBy="payment_date")
-        )
+        return payments.withColumns({"is_new": is_new, "differs": differs})
+
+    def _rewrite_planned_dates(
+        self, payments: DataFrame, marked: DataFrame, last: int, attempt: int
+    ) -> None:
+        dates = self._plans.read_range(last, attempt).where("rewritten").select("payment_date")
+
+        def planned(rows: DataFrame) -> DataFrame:
+            return join_lookup(rows, F.broadcast(dates), dates.columns, "semi", match_nulls=True)
+
+        def enriched(rows: DataFrame) -> DataFrame:
+            rows = attach_context(rows, *self._context(attempt))
+            return unified_columns(rows, "payment_date", "arrival_seq")
+
+        if self._is_intact(last, attempt):
+            key = "arrival_seq"
+            changed = materialize(marked.where("is_new OR differs").select(key))
+            listed = partial(join_lookup, lookup=changed, keys=[key], match_nulls=True)
+            fresh = materialize(listed(narrowed_to(planned(payments), changed, key), how="semi"))
+            doubtful, kept = split_by_keys(planned(self.read()), {key: changed})
+            moved = enriched(fresh).unionByName(listed(doubtful, how="anti"))
+            rows = moved.hint("rebalance", "payment_date").unionByName(kept)
+        else:
+            rows = enriched(payments if last < 0 else planned(payments))
+            rows = rows.hint("rebalance", "payment_date")
+        with settings(self.spark, _REWRITE_SETTINGS):
+            writer = rows.write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.data_path, mode="overwrite", partitionBy="payment_date")
+
+    def _is_intact(self, last: int, attempt: int) -> bool:
+        """Whether the table is as the last finished refresh left it, with a row per old payment."""
+        if last < 0 or self._plans.last_number(attempt - 1) != last:
+            return False
+        old_rows = self._plans.read_commit(attempt).agg(F.expr("sum(updated + unchanged)"))
+        return exists(self.spark, self.data_path) and self.read().count() == old_rows.first()[0]
+
+
+def _plan(marked: DataFrame) -> DataFrame:
+    counts = marked.groupBy("payment_date").agg(
+        F.expr("count_if(is_new) AS inserted"),
+        F.expr("count_if(NOT is_new AND differs) AS updated"),
+        F.expr("count_if(NOT is_new AND NOT differs) AS unchanged"),
+    )
+    return counts.withColumn("rewritten", F.expr("inserted + updated > 0"))
 
 
 def daily_gold_refresh(
