@@ -28,7 +28,11 @@ def consolidate(
     if absent and not allow_absent:
         raise AbsentFeedError(f"cannot consolidate without these feeds: {', '.join(absent)}")
 
-    enriched = attach_context(payments, party_context(accounts, risk), labels)
+    parties = party_context(accounts, risk)
+    if only_flags := accounts is None and risk is not None:
+        # An unknown account counts as clean too, so only the few flagged ones need a join.
+        parties = parties.where(F.col("risk_flag") != CLEAN)
+    enriched = attach_context(payments, parties, labels, few_parties=only_flags)
     if absent:
         enriched = _with_default_context(enriched)
     return enriched.select(*payments.columns, *CONTEXT_COLUMNS)

@@ -4,8 +4,8 @@ from uuid import uuid4
 
 import pytest
 
-from payweave.operators.enrich import attach_labels
-from payweave.operators.lookups import latest_labels
+from payweave.operators.enrich import attach_labels, consolidate
+from payweave.operators.lookups import highest_risk, latest_labels
 from payweave.plans.consolidation.gold import GoldTable
 from payweave.session import settings
 from payweave.sources.tables import Tables
@@ -70,3 +70,10 @@ def test_a_refresh_does_not_shuffle_unchanged_payments(spark, folder, tmp_path):
     assert shuffled_rows(spark, lambda: gold.refresh(tables, second_day)) < PAYMENTS / 4
     rebuilt.refresh(tables, second_day)
     assert_rows(gold.read(), rows_of(rebuilt.read()))
+
+
+def test_without_accounts_the_payments_of_clean_parties_are_not_shuffled(spark, tables):
+    lookups = highest_risk(tables.risk_feed), latest_labels(tables.fraud_reports)
+    unified = consolidate(tables.payments, None, *lookups, allow_absent=True)
+    assert shuffled_rows(spark, unified.toArrow) < PAYMENTS / 4
+    assert_rows(unified.groupBy("src_risk_flag").count(), [(2, 400), (0, PAYMENTS - 400)])
