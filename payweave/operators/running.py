@@ -22,6 +22,7 @@ from payweave.storage.scratch import materialize, materialize_observed
 MAX_SLICES = 100_000
 _COMFORTABLE_SLICE_ROWS = 5_000_000
 _SAMPLES_PER_SLICE = 32
+_SORTED_ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,8 @@ def running(
     # A literal would be folded away and turn the hash joins on the key into nested loops.
     same_for_all = F.hash(order[0]).bitwiseAND(0)
     rows = rows.withColumn("_key", F.xxhash64(*keys) if keys else same_for_all)
-    sliced = _with_slices(rows, order)
+    total = rows.count()
+    sliced = _with_slices(rows, order, total)
     if sliced is None:
         groups, offsets = ["_key", *keys], dict.fromkeys(outputs, F.lit(None))
     else:
@@ -75,9 +77,22 @@ def running(
         name: output.combine(output.aggregate(output.column).over(so_far), offsets[name])
         for name, output in outputs.items()
     }
+    rows = spread_for_window(rows, groups, total)
     return rows.withColumns(totals).drop("_key", "_cuts", "_slice", "_offset")
 
 
+def spread_for_window(rows: DataFrame, keys: Sequence[str], total: int) -> DataFrame:
+    """Do the shuffle of a window over the keys, with more tasks the larger the ``total`` of rows.
+
+    Adaptive execution sizes tasks by compressed bytes, and so gives a single task millions of rows
+    to sort if they are much alike.
+    """
+    if total <= _SORTED_ROWS_PER_TASK:
+        return rows
+    tasks = min(MAX_SLICES, total // _SORTED_ROWS_PER_TASK + 1)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each key from 1, like ``row_number``."""
     ones = rows.withColumn(name, F.lit(1).cast("bigint"))
@@ -137,9 +152,8 @@ def _slice_size(rows: DataFrame, total: int) -> int:
     return max(total // slices + 1, min_slice_rows(spark))
 
 
-def _with_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame | None:
+def _with_slices(rows: DataFrame, order: Sequence[str], total: int) -> DataFrame | None:
     """Add each row's ``_slice`` and its key's ``_cuts``; ``None`` if no key needs cutting."""
-    total = rows.count()
     slice_size = _slice_size(rows, total)
     if total <= slice_size:
         return None

@@ -17,7 +17,7 @@ from payweave.functions.measures import digit_units, finite, join_amount, row_co
 from payweave.functions.times import MICROSECOND, epoch_micros
 from payweave.operators.joins import union_all, without_nulls
 from payweave.operators.recent import crowded_keys, split_crowded, time_block
-from payweave.operators.running import aggregate_as_of, sum_of
+from payweave.operators.running import aggregate_as_of, spread_for_window, sum_of
 from payweave.sources.tables import Tables
 from payweave.storage.scratch import materialize
 
@@ -61,6 +61,7 @@ def trailing_totals(
         lambda: digit_units(placed, "amount"),
     )
     quiet, busy = split_crowded(placed, crowded)
+    quiet = spread_for_window(quiet, _ACCOUNT, payments.count())
     parts = [_by_sliding_windows(quiet, spans, units, count_payers)]
     if busy is not None:
         parts.append(_by_running_totals(busy, spans, units, count_payers))

@@ -3,10 +3,12 @@
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from payweave.operators.enrich import attach_labels, consolidate
 from payweave.operators.lookups import highest_risk, latest_labels
 from payweave.plans.consolidation.gold import GoldTable
+from payweave.plans.features.velocity import PAYER_SPANS, trailing_totals
 from payweave.session import settings
 from payweave.sources.tables import Tables
 from tests.support import assert_rows, at, payment, rows_of, write_tables
@@ -77,3 +79,18 @@ def test_without_accounts_the_payments_of_clean_parties_are_not_shuffled(spark,
     unified = consolidate(tables.payments, None, *lookups, allow_absent=True)
     assert shuffled_rows(spark, unified.toArrow) < PAYMENTS / 4
     assert_rows(unified.groupBy("src_risk_flag").count(), [(2, 400), (0, PAYMENTS - 400)])
+
+
+@pytest.mark.parametrize(("total", "payers"), [(300_000, 30_000), (60_000, 200)])
+def test_rows_that_compress_well_are_not_all_sorted_in_one_task(spark, total, payers):
+    payments = spark.range(total).selectExpr(
+        "id AS arrival_seq",
+        f"STRING(id % {payers}) AS src_account_id",
+        "TIMESTAMP_NTZ '2025-01-01' AS timestamp",
+        "1D AS amount",
+    )
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}):
+        features = trailing_totals(payments, "src_account_id", PAYER_SPANS)
+        tasks = features.groupBy(F.spark_partition_id()).agg(F.sum(F.col("count_7d") + 1))
+        sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == total and max(sizes) < 0.7 * total
