@@ -13,7 +13,7 @@ from payweave.functions.parsing import CLEAN, CONFIRMED, SUSPICIOUS, repair_risk
 from payweave.functions.times import moment
 from payweave.operators.enrich import by_party
 from payweave.operators.hot_keys import join_lookups
-from payweave.operators.joins import join_lookup, narrowed_to, union_all, without_nulls
+from payweave.operators.joins import join_lookup, join_sparse, narrowed_to, union_all, without_nulls
 from payweave.operators.lookups import last_account_rows, report_rank, reported_ids
 from payweave.operators.running import aggregate_as_of, max_of
 from payweave.storage.scratch import materialize
@@ -178,19 +178,23 @@ def first_report_arrivals(reports: DataFrame) -> DataFrame:
 def attach_labels_received_before(payments: DataFrame, reports: DataFrame, time: str) -> DataFrame:
     """Label each payment from the reports received strictly before its own ``time`` column.
 
-    Few payments are ever reported, so only their ids and times take part in the as-of lookup.
+    Few payments are ever reported, so only their ids and times take part in the as-of lookup, and
+    the others are not shuffled.
     """
     key = ["payment_id"]
-    asked = materialize(
-        join_lookup(payments.select(*key, time), reported_ids(reports), key, "semi").distinct()
-    )
+    times = narrowed_to(payments.select(*key, time), reports, "payment_id")
+    asked = materialize(join_lookup(times, reported_ids(reports), key, "semi").distinct())
     arrivals = (
         join_lookup(reports, asked.select(key), key, "semi")
         .groupBy(*key, F.col("received_at").alias(time))
         .agg(F.max(report_rank()).alias("report"))
     )
     labels = aggregate_as_of(asked, arrivals, key, time, inclusive=False, label=max_of("report"))
-    return join_lookup(payments, labels, [*key, time]).select(
+    labels = materialize(labels.where(F.isnotnull("label")))
+    labelled = join_sparse(
+        payments, {"payment_id": labels}, lambda rows: join_lookup(rows, labels, [*key, time])
+    )
+    return labelled.select(
         *payments.columns,
         F.isnotnull("label").alias("fraud_flag"),
         "label.fraud_type",

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from payweave.operators.enrich import attach_labels, consolidate
+from payweave.operators.history import attach_labels_received_before
 from payweave.operators.lookups import highest_risk, latest_labels
 from payweave.plans.consolidation.gold import GoldTable
 from payweave.plans.features.velocity import PAYER_SPANS, trailing_totals
@@ -94,3 +95,13 @@ def test_rows_that_compress_well_are_not_all_sorted_in_one_task(spark, total, pa
         tasks = features.groupBy(F.spark_partition_id()).agg(F.sum(F.col("count_7d") + 1))
         sizes = [size for _, size in tasks.collect()]
     assert sum(sizes) == total and max(sizes) < 0.7 * total
+
+
+def test_unreported_payments_are_not_shuffled_for_labels_as_of_a_time(spark, tables):
+    payments = tables.payments.withColumn("served_at", F.expr("TIMESTAMP_NTZ '2025-02-02'"))
+
+    def label():
+        labelled = attach_labels_received_before(payments, tables.fraud_reports, "served_at")
+        assert_rows(labelled.groupBy("fraud_flag").count(), [(True, 100), (False, PAYMENTS - 100)])
+
+    assert shuffled_rows(spark, label) < PAYMENTS / 10
