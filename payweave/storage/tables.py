@@ -16,7 +16,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payweave.operators.joins import join_lookup, union_all
+from payweave.operators.joins import join_lookup, join_sparse, union_all
 from payweave.storage import files
 
 Check = Callable[[DataFrame], None]
@@ -270,7 +270,11 @@ class UpsertTable:
         if self._merge:
             return self._merge(base.unionByName(changes.select(base.columns))).select(base.columns)
         changed_keys = changes.select(self.keys)
-        untouched = join_lookup(base, changed_keys, self.keys, "anti", match_nulls=True)
+        untouched = join_sparse(
+            base,
+            {self.keys[0]: changed_keys},
+            lambda rows: join_lookup(rows, changed_keys, self.keys, "anti", match_nulls=True),
+        )
         if len(pending) > 1:
             row = F.struct("is_removal", *(name for name in base.columns if name not in self.keys))
             newest = F.max_by(row, F.struct("commit", ~F.col("is_removal"))).alias("row")

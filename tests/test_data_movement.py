@@ -12,6 +12,7 @@ from payweave.plans.consolidation.gold import GoldTable
 from payweave.plans.features.velocity import PAYER_SPANS, trailing_totals
 from payweave.session import settings
 from payweave.sources.tables import Tables
+from payweave.storage.tables import UpsertTable
 from tests.support import assert_rows, at, payment, rows_of, write_tables
 
 PAYMENTS = 20_000
@@ -105,3 +106,12 @@ def test_unreported_payments_are_not_shuffled_for_labels_as_of_a_time(spark, tab
         assert_rows(labelled.groupBy("fraud_flag").count(), [(True, 100), (False, PAYMENTS - 100)])
 
     assert shuffled_rows(spark, label) < PAYMENTS / 10
+
+
+def test_reading_a_restated_table_does_not_shuffle_its_untouched_rows(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "key bigint, version int", ["key"])
+    for version, size in enumerate([PAYMENTS, 100]):
+        table.upsert(spark.range(size).selectExpr("nullif(id, 0) AS key", f"{version} AS version"))
+    with settings(spark, SMALL_BROADCASTS):
+        assert shuffled_rows(spark, table.read().toArrow) < PAYMENTS / 10
+        assert_rows(table.read().groupBy("version").count(), [(1, 100), (0, PAYMENTS - 100)])
