@@ -21,7 +21,7 @@ from payweave.operators.lookups import (
     newest_snapshot,
 )
 from payweave.operators.unseen import unseen_rows
-from payweave.session import settings
+from payweave.session import parquet_codec, settings
 from payweave.sources.tables import Tables
 from payweave.storage.files import escape_glob, exists
 from payweave.storage.scratch import materialize, scratch_path
@@ -149,7 +149,8 @@ class GoldTable:
             rows = enriched(payments if last < 0 else planned(payments))
             rows = rows.hint("rebalance", "payment_date")
         with settings(self.spark, _REWRITE_SETTINGS):
-            writer = rows.write.option("partitionOverwriteMode", "dynamic")
+            codec = parquet_codec(self.spark)
+            writer = rows.write.options(partitionOverwriteMode="dynamic", compression=codec)
             writer.parquet(self.data_path, mode="overwrite", partitionBy="payment_date")
 
     def _is_intact(self, last: int, attempt: int) -> bool:

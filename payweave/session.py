@@ -46,6 +46,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """How the library's own tables are compressed: by Zstandard, unless the session chooses."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 def min_slice_rows(spark: SparkSession) -> int:
     """The number of rows below which a group is not worth spreading over several tasks."""
     return int(spark.conf.get(MIN_SLICE_ROWS, "250000"))

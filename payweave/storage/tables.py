@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payweave.operators.joins import join_lookup, join_sparse, union_all
+from payweave.session import parquet_codec
 from payweave.storage import files
 
 Check = Callable[[DataFrame], None]
@@ -95,7 +96,8 @@ class _NumberedWrites:
         shelf = f"{self.path}/shelf={first:019d}" if first else self.path
         attempt = f"{shelf}/commit={number:019d}-{uuid4().hex[:8]}"
         writer = rows.write.option(files.SUCCESS_MARKER_OPTION, False)
-        writer.parquet(attempt, partitionBy=list(partition_by))
+        codec = parquet_codec(self.spark)
+        writer.parquet(attempt, partitionBy=list(partition_by), compression=codec)
         if check:
             check(self._scan([attempt]).drop("commit"))
         files.create_empty(self.spark, f"{attempt}/_SUCCESS")

@@ -1,7 +1,9 @@
 """How much the jobs shuffle, sort and write."""
 
+from urllib.parse import unquote, urlparse
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,3 +117,19 @@ def test_reading_a_restated_table_does_not_shuffle_its_untouched_rows(spark, tmp
     with settings(spark, SMALL_BROADCASTS):
         assert shuffled_rows(spark, table.read().toArrow) < PAYMENTS / 10
         assert_rows(table.read().groupBy("version").count(), [(1, 100), (0, PAYMENTS - 100)])
+
+
+def codecs_of(rows) -> set[str]:
+    footers = (pq.read_metadata(unquote(urlparse(file).path)) for file in rows.inputFiles())
+    return {footer.row_group(0).column(0).compression for footer in footers}
+
+
+def test_stored_tables_are_compressed_tightly_unless_the_session_chooses(spark, tmp_path):
+    def stored(name):
+        table = UpsertTable(spark, str(tmp_path / name), "id bigint", ["id"])
+        table.upsert(spark.range(1000))
+        return table.read()
+
+    assert codecs_of(stored("default")) == {"ZSTD"}
+    with settings(spark, {"spark.sql.parquet.compression.codec": "gzip"}):
+        assert codecs_of(stored("chosen")) == {"GZIP"}
