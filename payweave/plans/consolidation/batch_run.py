@@ -65,13 +65,14 @@ def run_batch_consolidation(
 
     payments, *reduced = run_together(
         spark,
-        lambda: read(PAYMENTS),
+        lambda: materialize(read(PAYMENTS)),
         lambda: materialize_counted(last_account_rows(read(ACCOUNTS))),
         read_flags,
         lambda: materialize_counted(latest_labels(reports_due(read(FRAUD), as_of))),
     )
-    (accounts, flags, labels), sizes = zip(*reduced)
-    enriched = consolidate(payments, accounts, flags, labels)
+    lookups, sizes = zip(*reduced)
+    _, flags, labels = lookups
+    enriched = consolidate(payments if ordered else payments.drop("line_no"), *lookups)
     (unified, figures), *_ = run_together(
         spark,
         partial(materialize_observed, enriched, *summary_metrics()),
@@ -82,5 +83,6 @@ def run_batch_consolidation(
 
     summary = figures | dict(zip(LOOKUP_SIZES, sizes))
     logger.info("Exported the unified table to %s: %s", output, summary)
-    preview = unified_columns(unified.orderBy("line_no").limit(PREVIEW_ROWS))
+    first = consolidate(payments.orderBy("line_no").limit(PREVIEW_ROWS), *lookups)
+    preview = unified_columns(first.orderBy("line_no"))
     return ConsolidationRun(unified_columns(unified), preview, summary)

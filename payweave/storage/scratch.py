@@ -15,6 +15,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from payweave.functions.measures import row_count
+from payweave.session import parquet_codec
 from payweave.storage.files import SUCCESS_MARKER_OPTION, OwnFolder, escape_glob
 
 _application_folders: dict[str, OwnFolder] = {}
@@ -56,7 +57,8 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     """Compute the rows once and return a scan of the written copy, by default in their session."""
     spark = session or rows.sparkSession
     folder = OwnFolder(spark, scratch_path(spark, "step"))
-    rows.write.option(SUCCESS_MARKER_OPTION, False).parquet(folder.path, mode="append")
+    writer = rows.write.option(SUCCESS_MARKER_OPTION, False)
+    writer.parquet(folder.path, mode="append", compression=parquet_codec(spark))
     written = spark.read.schema(rows.schema).parquet(escape_glob(folder.path))
     _step_folders[written] = folder
     return written

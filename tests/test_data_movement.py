@@ -14,6 +14,7 @@ from payweave.plans.consolidation.gold import GoldTable
 from payweave.plans.features.velocity import PAYER_SPANS, trailing_totals
 from payweave.session import settings
 from payweave.sources.tables import Tables
+from payweave.storage.scratch import materialize
 from payweave.storage.tables import UpsertTable
 from tests.support import assert_rows, at, payment, rows_of, write_tables
 
@@ -133,3 +134,7 @@ def test_stored_tables_are_compressed_tightly_unless_the_session_chooses(spark,
     assert codecs_of(stored("default")) == {"ZSTD"}
     with settings(spark, {"spark.sql.parquet.compression.codec": "gzip"}):
         assert codecs_of(stored("chosen")) == {"GZIP"}
+
+
+def test_intermediate_results_are_compressed_tightly(spark):
+    assert codecs_of(materialize(spark.range(1000))) == {"ZSTD"}
