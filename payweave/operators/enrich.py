@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from payweave.feeds import CONTEXT_COLUMNS, ROLES, TEXT, TIME, UNIFIED_COLUMNS, AbsentFeedError
 from payweave.functions.parsing import CLEAN
 from payweave.operators.hot_keys import join_lookups
-from payweave.operators.joins import union_all
+from payweave.operators.joins import is_small, union_all
+from payweave.storage.scratch import materialize
 
 
 def consolidate(
@@ -32,6 +33,9 @@ def consolidate(
     if only_flags := accounts is None and risk is not None:
         # An unknown account counts as clean too, so only the few flagged ones need a join.
         parties = parties.where(F.col("risk_flag") != CLEAN)
+    elif parties is not None and not is_small(parties):
+        # Once written, the lookup is reduced once for both parties and has a known size.
+        parties = materialize(parties)
     enriched = attach_context(payments, parties, labels, few_parties=only_flags)
     if absent:
         enriched = _with_default_context(enriched)

@@ -41,15 +41,18 @@ def join_lookups(
         is_fixed = _keeps_order(facts._jdf.queryExecution().optimizedPlan())
         turn = F.monotonically_increasing_id() if is_fixed else F.spark_partition_id()
         facts = facts.withColumn("_turn", F.xxhash64(turn, *lookups))
+        # Lanes are mostly 0 and take little room in a shuffle; the hash would not compress at all.
+        for key in lanes:
+            lane = F.pmod("_turn", _lane_count(key, lanes[key])).cast("int")
+            facts = facts.withColumn(f"_lane_{key}", lane)
 
     def join_on(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
         for key in keys:
             lookup, on = lookups[key], [key]
             if key in lanes:
-                count = _lane_count(key, lanes[key])
-                rows = rows.withColumn("_lane", F.pmod("_turn", count).cast("int"))
-                lookup = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), count - 1)))
-                on.append("_lane")
+                name, count = f"_lane_{key}", _lane_count(key, lanes[key])
+                lookup = lookup.withColumn(name, F.explode(F.sequence(F.lit(0), count - 1)))
+                on.append(name)
             rows = join_lookup(rows, lookup, on, condition=(conditions or {}).get(key))
         return rows
 

@@ -1,5 +1,6 @@
 """How much the jobs shuffle, sort and write."""
 
+import re
 from urllib.parse import unquote, urlparse
 from uuid import uuid4
 
@@ -7,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from payweave.operators.enrich import attach_labels, consolidate
+from payweave.operators.enrich import attach_labels, attach_parties, consolidate
 from payweave.operators.history import attach_labels_received_before
 from payweave.operators.lookups import highest_risk, latest_labels
 from payweave.plans.consolidation.gold import GoldTable
@@ -138,3 +139,9 @@ def test_stored_tables_are_compressed_tightly_unless_the_session_chooses(spark,
 
 def test_intermediate_results_are_compressed_tightly(spark):
     assert codecs_of(materialize(spark.range(1000))) == {"ZSTD"}
+
+
+def test_shuffled_payments_carry_their_lanes_but_not_the_hash_that_deals_them(tables, capsys):
+    attach_parties(tables.payments, highest_risk(tables.risk_feed)).explain("formatted")
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out))
+    assert "_lane" in shuffled and "_turn" not in shuffled
