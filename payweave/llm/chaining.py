@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
+from functools import cache
 from itertools import count
 from typing import NamedTuple
 
@@ -11,6 +12,8 @@ import numpy as np
 GAP_COST = 0.1
 # An alignment is given up where it has fallen behind its best by the cost of this many edits.
 _DROP_EDITS = 5
+# So many words are looked at to rule out an extension before it is searched.
+_LOOK_WORDS = 16
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -45,15 +48,17 @@ class PrefixMaximum:
         self._nodes = [least] * (size + 1)
 
     def offer(self, place: int, value: tuple) -> None:
-        node = place + 1
-        while node < len(self._nodes):
-            self._nodes[node] = max(self._nodes[node], value)
+        nodes, node = self._nodes, place + 1
+        # Each further node covers the one before it, so it is no less.
+        while node < len(nodes) and nodes[node] < value:
+            nodes[node] = value
             node += node & -node
 
     def before(self, place: int) -> tuple:
-        best = self._nodes[0]
+        nodes, best = self._nodes, self._nodes[0]
         while place:
-            best = max(best, self._nodes[place])
+            if nodes[place] > best:
+                best = nodes[place]
             place &= place - 1
         return best
 
@@ -62,8 +67,16 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """A polynomial hash of every ``width`` consecutive words."""
     if len(words) < width:
         return np.empty(0, np.int64)
-    powers = np.full(width, _MULTIPLIER).cumprod()
-    return np.convolve(words.astype(np.uint64), powers, "valid").view(np.int64)
+    hashes = np.zeros(len(words) - width + 1, np.uint64)
+    for at in range(width):
+        hashes += words[at : at + len(hashes)]
+        hashes *= _MULTIPLIER
+    return hashes.view(np.int64)
+
+
+def row_hashes(windows: np.ndarray) -> np.ndarray:
+    """The same hash of every row of words."""
+    return (windows.astype(np.uint64) @ _falling_powers(windows.shape[1])).view(np.int64)
 
 
 def shared_anchors(target: np.ndarray, source: np.ndarray, seed_words: int) -> list[Anchor]:
@@ -72,35 +85,37 @@ def shared_anchors(target: np.ndarray, source: np.ndarray, seed_words: int) -> l
     Only the ends of runs are paired, so a text of one word repeated costs no more than another.
     """
     ours, theirs = window_hashes(target, seed_words), window_hashes(source, seed_words)
-    known, their_ranks = np.unique(theirs, return_inverse=True)
-    ranks = np.searchsorted(known, ours)
-    places = np.flatnonzero(ranks < np.searchsorted(known, ours, "right"))
-    if not len(places):
+    if not len(ours) or not len(theirs):
         return []
-    seeds = ranks[places] << 33
+    places = ours.argsort()
+    known = ours[places]
+    their_ranks = known.searchsorted(theirs)
+    (their_places,) = (known.take(their_ranks, mode="clip") == theirs).nonzero()
+    seeds, their_seeds = known.searchsorted(known) << 33, their_ranks[their_places] << 33
     # Words take 32 bits, so the edges of the texts equal no word, nor each other.
     framed_target = np.concatenate([[2**32], target, [2**32]])
     framed_source = np.concatenate([[2**32 + 1], source, [2**32 + 1]])
 
     def run_ends(neighbour: int) -> tuple[list[int], list[int]]:
         """The pairs of equal seeds whose neighbouring words differ, diagonal by diagonal."""
-        keys = their_ranks << 33 | framed_source[neighbour : neighbour + len(theirs)]
-        order, same = np.argsort(keys), seeds | framed_target[places + neighbour]
+        keys = their_seeds | framed_source[their_places + neighbour]
+        order, same = keys.argsort(), seeds | framed_target[places + neighbour]
         bounds = np.concatenate([seeds, same + 1, same, seeds + 2**33])
-        starts, stops = np.searchsorted(keys[order], bounds).reshape(2, -1)
+        starts, stops = keys[order].searchsorted(bounds).reshape(2, -1)
         sizes = stops - starts
         here = np.concatenate([places, places]).repeat(sizes)
-        there = order[np.arange(len(here)) + (stops - sizes.cumsum()).repeat(sizes)]
+        there = their_places[order[np.arange(len(here)) + (stops - sizes.cumsum()).repeat(sizes)]]
         by_diagonal = np.lexsort((here, there - here))
         return here[by_diagonal].tolist(), there[by_diagonal].tolist()
 
     runs = zip(*run_ends(0), run_ends(seed_words + 1)[0])
-    anchors = (Anchor(first, there, last - first + seed_words) for first, there, last in runs)
+    anchors = ((first, there, last - first + seed_words) for first, there, last in runs)
+    our_words, their_words = target.data, source.data
     # Hashes may collide, so the words have the last say.
     return [
-        a
-        for a in anchors
-        if target.data[a.target : a.target_end] == source.data[a.source : a.source_end]
+        Anchor(here, there, length)
+        for here, there, length in anchors
+        if our_words[here : here + length] == their_words[there : there + length]
     ]
 
 
@@ -111,19 +126,19 @@ def chain_scores(anchors: Sequence[Anchor]) -> list[tuple[float, int]]:
     A gap's cost is a term of the anchor before it plus a term of the one after, so a sweep along
     the target finds each best predecessor with one prefix maximum over source positions.
     """
-    source_ends = sorted(anchor.source_end for anchor in anchors)
-    tree = PrefixMaximum(len(anchors), (float("-inf"), -1))
-    unfinished = sorted(range(len(anchors)), key=lambda at: -anchors[at].target_end)
+    source_ends = sorted({there + length for _, there, length in anchors})
+    tree = PrefixMaximum(len(source_ends), (float("-inf"), -1))
+    ends = [(here + length, there + length, at) for at, (here, there, length) in enumerate(anchors)]
+    unfinished = sorted(ends, reverse=True)
     scores: list[tuple[float, int]] = []
-    for anchor in anchors:
-        while anchors[unfinished[-1]].target_end <= anchor.target:
-            at = unfinished.pop()
-            ended = anchors[at]
-            value = scores[at][0] + GAP_COST * (ended.target_end + ended.source_end)
-            tree.offer(bisect_left(source_ends, ended.source_end), (value, at))
-        value, previous = tree.before(bisect_right(source_ends, anchor.source))
-        gain = value - GAP_COST * (anchor.target + anchor.source)
-        scores.append((anchor.length + gain, previous) if gain > 0 else (anchor.length, -1))
+    for here, there, length in anchors:
+        while unfinished[-1][0] <= here:
+            target_end, source_end, at = unfinished.pop()
+            value = scores[at][0] + GAP_COST * (target_end + source_end)
+            tree.offer(bisect_left(source_ends, source_end), (value, at))
+        value, previous = tree.before(bisect_right(source_ends, there))
+        gain = value - GAP_COST * (here + there)
+        scores.append((length + gain, previous) if gain > 0 else (length, -1))
     return scores
 
 
@@ -182,12 +197,19 @@ def align_chain(
         first, edits = None, 0
 
 
+@cache
+def _falling_powers(width: int) -> np.ndarray:
+    return np.full(width, _MULTIPLIER).cumprod()[::-1].copy()
+
+
 def _gap(earlier: Anchor, later: Anchor) -> int:
     return max(later.target - earlier.target_end, later.source - earlier.source_end)
 
 
 def _bridge(target: Sequence[int], source: Sequence[int], edit_cost: float) -> int | None:
     """The edits that turn one gap into the other, unless the alignment is given up before."""
+    if len(target) == len(source) == 1:
+        return int(target[0] != source[0])
     for edits, target_words, source_words in _furthest_points(target, source, edit_cost):
         if (target_words, source_words) == (len(target), len(source)):
             return edits
@@ -196,11 +218,42 @@ def _bridge(target: Sequence[int], source: Sequence[int], edit_cost: float) -> i
 
 def _extend(target: Sequence[int], source: Sequence[int], edit_cost: float) -> tuple[int, int]:
     """The target words and edits of the best-scoring alignment of two prefixes."""
+    equal = 0
+    for ours, theirs in zip(target, source):
+        if ours != theirs:
+            break
+        equal += 1
+    else:
+        return equal, 0
+    # The words that are looked at can only be aligned with words this near in the other text.
+    near = _LOOK_WORDS + int((_LOOK_WORDS + edit_cost * _DROP_EDITS) / max(edit_cost - 1, 1e-9)) + 1
+    ours, theirs = target[equal : equal + near], source[equal : equal + near]
+    if _is_dead_end(ours, theirs, edit_cost) or _is_dead_end(theirs, ours, edit_cost):
+        return equal, 0
     points = _furthest_points(target, source, edit_cost)
     edits, words, _ = max(points, key=lambda point: point[1] - edit_cost * point[0])
     return words, edits
 
 
+def _is_dead_end(words: Sequence[int], others: Sequence[int], edit_cost: float) -> bool:
+    """Whether an alignment that begins with an edit is sure to be given up before it gains.
+
+    Only a run of equal words that pays for an edit gains, and each word that the others lack is
+    an edit.
+    """
+    others, run, room = set(others), 0, edit_cost * (_DROP_EDITS - 1) + 1e-6
+    for word in words[:_LOOK_WORDS]:
+        if word in others:
+            run, room = run + 1, room + 1
+            if run + 1 >= edit_cost:
+                return False
+        elif room < 0:
+            return True
+        else:
+            run, room = 0, room + 1 - edit_cost
+    return len(words) <= _LOOK_WORDS
+
+
 def _furthest_points(
     target: Sequence[int], source: Sequence[int], edit_cost: float
 ) -> Iterator[tuple[int, int, int]]:

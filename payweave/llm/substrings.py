@@ -17,30 +17,40 @@ of a text with each distinct context of its seed. The pairs are never stored, bu
 work where frequent lines stand close together in ever different surroundings.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payweave.llm.batches import with_row_columns
+from payweave.llm.batches import offsets_of, with_row_columns
 from payweave.llm.chaining import (
     Alignment,
     Anchor,
+    PrefixMaximum,
     align_chain,
     collinear_chains,
+    row_hashes,
     shared_anchors,
-    window_hashes,
 )
-from payweave.llm.documents import document_key, text_bytes, unused_name
+from payweave.llm.documents import KEY_TYPE, document_key, text_bytes, unused_name
+from payweave.llm.seeds import (
+    WORD_HASH,
+    grouped,
+    packed_rows,
+    repeated_by_block,
+    repeated_places,
+    unpacked,
+)
 from payweave.operators.joins import join_lookup, narrowed_to, union_all
 from payweave.session import settings
 from payweave.storage.scratch import materialize, release
 
-_WORD_HASH = np.dtype("<u4")
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 # A context's words are noted in a set of bits that takes these columns of 64 bits.
@@ -48,10 +58,14 @@ _BITS = ("bits0", "bits1", "bits2", "bits3")
 _LACKING = " + ".join(f"bit_count({name} & ~source_{name})" for name in _BITS)
 # Text numbers stay below this, so one bigint can rank sources by lacking bits and then by number.
 _NUMBER_LIMIT = 1 << 54
-# The bits of a long text's windows are set so many windows at a time.
-_BLOCK_WINDOWS = 2048
+# Hashes and bits are computed for so many windows at a time.
+_WINDOWS_AT_ONCE = 1024
 # The seeds are counted in so many parts, one after the other, which bounds the shuffle files.
 _SEED_PARTS = 3
+# A block holds the texts of about so many bytes.
+_BLOCK_BYTES = 3 << 20
+# The seeds of open windows are noted in a filter of so many 64-bit words, however many they are.
+_FILTER_WORDS = 1 << 20
 
 _PASSAGES = "array<struct<first_word: int, n_words: int, source_id: long, edits: int>>"
 _STEP_SETTINGS = {
@@ -90,29 +104,30 @@ def find_repeated_passages(
     if min_words < 23 or not 0 < min_identity < 1:
         raise ValueError("passages need 23 words or more, and an identity between 0 and 1")
     with settings(docs.sparkSession, _STEP_SETTINGS):
-        texts = _numbered_texts(docs)
-        seeds = _repeated_seeds(texts, _seed_words(min_words, min_identity))
-        firsts = _first_sources(seeds, min_words, min_identity)
+        texts, n_blocks = _numbered_texts(docs)
+        seeded = _seeded(texts, n_blocks, min_words, min_identity)
+        release(texts)
+        firsts = seeded.selectExpr("number", "explode(tried) AS source")
         anywhere = F.lit(None).cast("array<long>")
-        explained = _aligned(texts, firsts.withColumn("starts", anywhere), min_words, min_identity)
-        described = _described(texts, seeds, firsts, explained)
-        for step in (texts, seeds, firsts):
-            release(step)
+        explained = _aligned(seeded, firsts.withColumn("starts", anywhere), min_words, min_identity)
+        passages = explained.groupBy("number").agg(F.collect_list("passage").alias("passages"))
+        described = seeded.join(passages, "number", "left")
         windows, offered = _near_contexts(described, min_words, min_identity)
         nearest = windows.selectExpr("number", "nearest AS source", "start AS low", "start AS high")
-        closest = _aligned(described, _by_pair(nearest), min_words, min_identity)
+        nearest = materialize(_by_pair(nearest))
+        closest = _aligned(seeded, nearest, min_words, min_identity)
         unexplained = _still_open(windows, explained.unionByName(closest), min_words)
         remaining = _other_sources(unexplained, offered, _most_edits(min_words, min_identity))
-        for step in (windows, offered):
+        for step in (windows, offered, nearest):
             release(step)
-        further = _aligned(described, remaining, min_words, min_identity)
+        further = _aligned(seeded, remaining, min_words, min_identity)
         alignments = materialize(
             union_all([explained, closest, further])
             .groupBy("key")
             .agg(F.sort_array(F.collect_list(F.struct("source", "passage")))["passage"])
             .toDF("key", "passages")
         )
-        for step in (described, explained, closest, remaining, further):
+        for step in (seeded, explained, closest, remaining, further):
             release(step)
 
     def cut(work: dict | None) -> tuple[list[_Passage], int, bytes | None]:
@@ -145,89 +160,94 @@ def remove_repeated_passages(
     )
 
 
-def _numbered_texts(docs: DataFrame) -> DataFrame:
-    """Each document's ``key``, a ``number`` that rises with the key, and its hashed ``words``."""
+def _numbered_texts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Each document's ``key``, a ``number`` that rises with the key, its hashed ``words`` and its
+    ``block``; and the number of blocks."""
     texts = docs.select(document_key().alias("key"), text_bytes().alias("bytes"))
     hashed = with_row_columns(
         texts, F.col("bytes"), lambda text: (_word_hashes(text).tobytes(),), "words binary"
     )
-    keys = texts.select("key").distinct().orderBy("key")
-    numbers = materialize(keys.withColumn("number", F.monotonically_increasing_id()))
-    numbered = materialize(hashed.drop("bytes").dropDuplicates(["key"]).join(numbers, "key"))
+    keys = materialize(texts.select("key", F.length("bytes").alias("size")).distinct())
+    n_blocks = (keys.agg(F.sum("size")).first()[0] or 0) // _BLOCK_BYTES + 1
+    numbers = materialize(
+        keys.select("key").orderBy("key").withColumn("number", F.monotonically_increasing_id())
+    )
+    numbered = materialize(
+        hashed.drop("bytes")
+        .unionByName(numbers, allowMissingColumns=True)
+        .withColumn("block", F.pmod(F.xxhash64("key"), F.lit(n_blocks)))
+        .repartition("block")
+        .groupBy("block", "key")
+        .agg(F.max("number").alias("number"), F.first("words", ignorenulls=True).alias("words"))
+        .sortWithinPartitions("block")
+    )
+    release(keys)
     release(numbers)
-    return numbered
-
-
-def _repeated_seeds(texts: DataFrame, seed_words: int) -> DataFrame:
-    """Per text, the seeds that others have too: their first ``places`` in it, the ``counts`` of
-    texts that have them, and the ``firsts`` of those texts."""
-
-    def repeated_in(part: int) -> DataFrame:
-        def seeds_of(words: bytes) -> tuple[np.ndarray, np.ndarray]:
-            hashes = window_hashes(np.frombuffer(words, _WORD_HASH), seed_words)
-            places = np.flatnonzero(hashes % _SEED_PARTS == part).astype(np.int32)
-            distinct, firsts = np.unique(hashes[places], return_index=True)
-            return distinct, places[firsts]
-
-        schema = "hash array<long>, place array<int>"
-        seeded = with_row_columns(texts, F.col("words"), seeds_of, schema)
-        seeds = seeded.select("number", F.inline(F.arrays_zip("hash", "place")))
-        shared = materialize(
-            seeds.groupBy("hash")
-            .agg(F.min("number").alias("first"), F.count("*").alias("count"))
-            .where("count > 1")
+    return numbered, n_blocks
+
+
+def _seeded(texts: DataFrame, n_blocks: int, min_words: int, min_identity: float) -> DataFrame:
+    """The texts that share seeds, with the ``places`` of those, the ``counts`` of texts that have
+    them, whether one of these is ``earlier``, and the sources to be ``tried`` first."""
+    seed_words = _seed_words(min_words, min_identity)
+
+    def describe(block: pa.Table, answers: pa.Table) -> pa.Table:
+        rows, places, counts, firsts = repeated_places(block, answers, seed_words)
+        earlier, edges = firsts < block["number"].to_numpy()[rows], np.arange(len(block) + 1)
+        offsets = np.searchsorted(rows, edges)
+        described = block.select(["key", "number", "words"])
+        for name, values in {"places": places, "counts": counts, "earlier": earlier}.items():
+            described = described.append_column(name, packed_rows(values, offsets))
+        askers, sources = _first_sources(
+            block["words"], rows[earlier], places[earlier], firsts[earlier], min_words, min_identity
         )
-        repeated = materialize(
-            join_lookup(seeds, shared, ["hash"], "inner")
-            .groupBy("number")
-            .agg(F.collect_list(F.struct("place", "count", "first")).alias("seeds"))
+        tried = pa.ListArray.from_arrays(np.searchsorted(askers, edges), sources)
+        return described.append_column("tried", tried).filter(np.diff(offsets) > 0)
+
+    parts = [
+        materialize(
+            repeated_by_block(texts, seed_words, range(part, n_blocks + _SEED_PARTS, _SEED_PARTS))
         )
-        release(shared)
-        return repeated
-
-    parts = [repeated_in(part) for part in range(_SEED_PARTS)]
-    fields = ("seeds.place AS places", "seeds.count AS counts", "seeds.first AS firsts")
-    seeds = materialize(
-        union_all(parts)
-        .groupBy("number")
-        .agg(F.flatten(F.collect_list("seeds")).alias("seeds"))
-        .selectExpr("number", *fields)
+        for part in range(_SEED_PARTS)
+    ]
+    schema = (
+        f"key {KEY_TYPE}, number long, words binary, "
+        "places binary, counts binary, earlier binary, tried array<long>"
     )
+    blocks = texts.groupBy("block").cogroup(union_all(parts).groupBy("block"))
+    seeded = materialize(blocks.applyInArrow(describe, schema))
     for part in parts:
         release(part)
-    return seeds
+    return seeded
 
 
-def _first_sources(seeds: DataFrame, min_words: int, min_identity: float) -> DataFrame:
-    """Each text ``number`` with each ``source`` that was first to have a passage's worth of seeds.
+def _first_sources(
+    texts: pa.ChunkedArray,
+    rows: np.ndarray,
+    places: np.ndarray,
+    firsts: np.ndarray,
+    min_words: int,
+    min_identity: float,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's row with each source that was first to have a passage's worth of its seeds.
 
     These are only the likeliest sources; ``_near_contexts`` finds those with fewer first seeds.
     """
+    if not len(rows):
+        return rows, firsts
     seed_words = _seed_words(min_words, min_identity)
     span = min_words - seed_words
     unchanged = span + 1 - seed_words * _most_edits(min_words, min_identity)
-
-    def sources_of(work: dict) -> tuple[np.ndarray]:
-        places, firsts = np.array(work["places"]), np.array(work["firsts"])
-        order = np.lexsort((places, firsts))
-        sources, starts, sizes = np.unique(firsts[order], return_index=True, return_counts=True)
-        spans = places[order[starts + sizes - 1]] - places[order[starts]]
-        return (sources[(sources < work["number"]) & (sizes >= unchanged) & (spans >= span)],)
-
-    work = F.struct("number", "places", "firsts")
-    found = with_row_columns(seeds, work, sources_of, "sources array<long>")
-    return materialize(found.select("number", F.explode("sources").alias("source")))
-
-
-def _described(
-    texts: DataFrame, seeds: DataFrame, firsts: DataFrame, explained: DataFrame
-) -> DataFrame:
-    """The texts that share seeds, with the sources ``tried`` and ``passages`` found so far."""
-    tried = firsts.groupBy("number").agg(F.collect_list("source").alias("tried"))
-    passages = explained.groupBy("number").agg(F.collect_list("passage").alias("passages"))
-    return materialize(
-        texts.join(seeds, "number").join(tried, "number", "left").join(passages, "number", "left")
-    )
+    words, sizes = unpacked(texts, WORD_HASH)
+    seeds = _hashes_at(words, offsets_of(sizes)[rows] + places, seed_words)
+    distinct, _ = _first_equals(seeds, rows)
+    sources, ranks = np.unique(firsts[distinct], return_inverse=True)
+    pairs, places = rows[distinct].astype(np.int64) * len(sources) + ranks, places[distinct]
+    order, starts = grouped(pairs)
+    spans = np.maximum.reduceat(places[order], starts) - np.minimum.reduceat(places[order], starts)
+    is_likely = (np.diff(starts, append=len(order)) >= unchanged) & (spans >= span)
+    rows, ranks = np.divmod(pairs[order[starts[is_likely]]], len(sources))
+    return rows, sources[ranks]
 
 
 def _near_contexts(
@@ -239,23 +259,25 @@ def _near_contexts(
     their ``leader``, is compared.
     """
     seed_words = _seed_words(min_words, min_identity)
-    work = F.struct("number", "words", "places", "counts", "firsts", "passages")
 
-    def contexts(only_open: bool) -> DataFrame:
-        def compute(text: dict) -> tuple[np.ndarray, ...]:
-            return _contexts(text, min_words, seed_words, only_open)
+    def contexts(wanted: Broadcast | None) -> DataFrame:
+        def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from _contexts(batch, min_words, seed_words, wanted and wanted.value)
 
-        fields = ("seed", "start", "leader", *_BITS) if only_open else ("seed", *_BITS)
-        schema = ", ".join(f"{name} array<long>" for name in fields)
-        listed = with_row_columns(described, work, compute, schema)
-        return listed.select("number", "tried", F.inline(F.arrays_zip(*fields)))
+        schema = ", ".join(f"{name} long" for name in ("number", "seed", *_BITS))
+        if wanted is None:
+            schema += ", start long, leader long, tried array<long>"
+        return described.drop("key").mapInArrow(compute, schema)
 
-    asked = materialize(contexts(only_open=True))
+    asked = materialize(contexts(wanted=None))
+    wanted = described.sparkSession.sparkContext.broadcast(_seed_filter(asked))
     offered = materialize(
-        narrowed_to(contexts(only_open=False), asked, "seed")
+        contexts(wanted)
         .groupBy("seed", *(F.col(name).alias(f"source_{name}") for name in _BITS))
         .agg(F.min("number").alias("source"))
     )
+    wanted.destroy()
     equal_windows = ["number", "seed", "leader"]
     best = materialize(
         _near(asked.where("start = leader"), offered, _most_edits(min_words, min_identity))
@@ -271,6 +293,21 @@ def _near_contexts(
     return windows, offered
 
 
+def _seed_filter(windows: DataFrame) -> np.ndarray:
+    """A Bloom filter of the windows' seeds, for ``_passes``; each sets two bits of one word."""
+    bits = "bit_or(shiftleft(1L, shiftright(seed, 52)) | shiftleft(1L, shiftright(seed, 58)))"
+    place = F.expr(f"shiftright(seed, 24) & {_FILTER_WORDS - 1} AS place")
+    used = windows.groupBy(place).agg(F.expr(f"{bits} AS bits")).toArrow()
+    words = np.zeros(_FILTER_WORDS, np.int64)
+    words[used["place"].to_numpy()] = used["bits"].to_numpy()
+    return words
+
+
+def _passes(seeds: np.ndarray, seed_filter: np.ndarray) -> np.ndarray:
+    bits = 1 << (seeds >> 52 & 63) | 1 << (seeds >> 58 & 63)
+    return seed_filter[seeds >> 24 & (_FILTER_WORDS - 1)] & bits == bits
+
+
 def _near(windows: DataFrame, offered: DataFrame, most_edits: int) -> DataFrame:
     """Each window with each earlier, untried ``source`` that has its seed in a near context.
 
@@ -314,52 +351,85 @@ def _still_open(windows: DataFrame, aligned: DataFrame, min_words: int) -> DataF
 
 
 def _contexts(
-    text: dict, min_words: int, seed_words: int, only_open: bool
-) -> tuple[np.ndarray, ...]:
-    """The seed and bits of the distinct contexts that a text offers, or of its open windows.
+    texts: pa.RecordBatch, min_words: int, seed_words: int, wanted: np.ndarray | None
+) -> Iterator[pa.RecordBatch]:
+    """The seed and bits of the distinct contexts that each text offers for the ``wanted`` seeds,
+    or without that filter of its open windows.
 
     Open windows also have their start and that of their leader. A source has the seeds at both ends
     of a stretch, so only one of them needs to ask: the one that is not cut yet, or else the rarer.
     """
-    words, span = np.frombuffer(text["words"], _WORD_HASH), min_words - seed_words
-    seeds = window_hashes(words, seed_words)
-    _, first_places, ranks = np.unique(seeds, return_index=True, return_inverse=True)
-    counts = np.zeros(len(seeds), np.int64)
-    matters = np.array(text["firsts"]) < text["number"] if only_open else True
-    counts[text["places"]] = np.where(matters, text["counts"], 0)
-    counts = counts[first_places[ranks]]
-
-    opens, closes = counts > 0, counts > 0
-    passages = [_Passage(**fields) for fields in text["passages"] or ()]
-    if only_open:
-        settled = _merged((passage.first_word, passage.end) for passage in passages)
+    span = min_words - seed_words
+    reach = span + min_words
+    words, origins = _spaced(*unpacked(texts["words"], WORD_HASH), reach)
+    places, sizes = unpacked(texts["places"], np.int32)
+    places = places + origins.repeat(sizes)
+    passages = texts["passages"].flatten()
+    lows = origins[texts["passages"].value_parent_indices()] + passages.field("first_word")
+    cuts = np.column_stack([lows, lows + passages.field("n_words")])
+
+    if wanted is None:
+        earlier, settled = unpacked(texts["earlier"], bool)[0], _merged(cuts.tolist())
+        places, counts = places[earlier], np.zeros(len(words), np.int64)
+        counts[places] = unpacked(texts["counts"])[0][earlier]
         for start, end in settled:
             counts[start : end - seed_words + 1] += 2**62
-        reach = span + min_words
-        commonest = _sliding_maximum(_padded(counts, reach), min_words + 1)
-        opens &= counts <= commonest[reach + span :]
-        closes &= counts <= commonest[: len(seeds)]
+        commonest = _sliding_maximum(counts, min_words + 1)
+        opening = places[counts[places] <= commonest[places + span]]
+        closing = places[counts[places] <= commonest[places - reach]]
     else:
         # The windows of an exact copy are on offer in its source already.
-        settled = [(passage.first_word, passage.end) for passage in passages if not passage.edits]
+        settled = cuts[passages.field("edits").to_numpy() == 0].tolist()
+        seeds = _hashes_at(words, places, seed_words)
+        opening, closing = places[_passes(seeds, wanted)], places[_passes(~seeds, wanted)]
+    is_open = np.ones(len(words), bool)
     for start, end in settled:
-        opens[start : end - min_words + 1] = False
-        closes[start + span : end - seed_words + 1] = False
+        is_open[start : end - min_words + 1] = False
+    opening, closing = opening[is_open[opening]], closing[is_open[closing - span]]
 
-    starts = np.concatenate([np.flatnonzero(opens), np.flatnonzero(closes) - span])
+    places, starts = np.concatenate([opening, closing]), np.concatenate([opening, closing - span])
     if not len(starts):
-        return (starts,) * ((3 if only_open else 1) + len(_BITS))
-    padded = _padded(words, span)
-    is_closing = np.arange(len(starts)) >= np.count_nonzero(opens)
-    contexts = window_hashes(padded, min_words)[starts + span] + is_closing
-    _, distinct, ranks = np.unique(contexts, return_index=True, return_inverse=True)
-    windows, leaders = sliding_window_view(padded, min_words), starts[distinct]
-    blocks = (leaders[at : at + _BLOCK_WINDOWS] for at in range(0, len(leaders), _BLOCK_WINDOWS))
-    bits = np.concatenate([_word_bits(windows[block + span]) for block in blocks])
-    ends = np.concatenate([seeds[opens], ~seeds[closes]])
-    if only_open:
-        return ends, starts, leaders[ranks], *bits[ranks].T.copy()
-    return ends[distinct], *bits.T.copy()
+        return
+    rows, is_closing = np.searchsorted(origins, places, "right") - 1, starts < places
+    seeds = _hashes_at(words, places, seed_words)
+    seeds[is_closing] = ~seeds[is_closing]
+    distinct, ranks = _first_equals(_hashes_at(words, starts, min_words), 2 * rows + is_closing)
+    leaders = starts[distinct]
+    bits = np.concatenate([_word_bits(some) for some in _windows_at(words, leaders, min_words)])
+    if wanted is None:
+        bits, starts, leaders = bits[ranks], starts - origins[rows], leaders[ranks] - origins[rows]
+        more = {"start": starts, "leader": leaders, "tried": texts["tried"].take(rows)}
+    else:
+        rows, seeds, more = rows[distinct], seeds[distinct], {}
+    columns = {"number": texts["number"].take(rows), "seed": seeds}
+    yield pa.record_batch(columns | dict(zip(_BITS, bits.T.copy())) | more)
+
+
+def _spaced(words: np.ndarray, sizes: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words of several texts with ``gap`` zeros around each text, and where the texts begin."""
+    lengths = np.full(2 * len(sizes) + 1, gap)
+    lengths[1::2] = sizes
+    spaced = np.zeros(lengths.sum(), words.dtype)
+    spaced[(np.arange(len(lengths)) % 2 == 1).repeat(lengths)] = words
+    return spaced, lengths.cumsum()[:-1:2]
+
+
+def _windows_at(words: np.ndarray, starts: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    windows = sliding_window_view(words, width)
+    for at in range(0, len(starts), _WINDOWS_AT_ONCE):
+        yield windows[starts[at : at + _WINDOWS_AT_ONCE]]
+
+
+def _hashes_at(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    return np.concatenate([row_hashes(some) for some in _windows_at(words, starts, width)])
+
+
+def _first_equals(hashes: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct hash of each group stands first, and for every hash which of these."""
+    order, starts = grouped(hashes + groups)
+    ranks = np.empty_like(order)
+    ranks[order] = np.arange(len(starts)).repeat(np.diff(starts, append=len(order)))
+    return np.minimum.reduceat(order, starts), ranks
 
 
 def _word_bits(windows: np.ndarray) -> np.ndarray:
@@ -374,11 +444,6 @@ def _word_bits(windows: np.ndarray) -> np.ndarray:
     return np.packbits(bits).view(np.int64).reshape(len(bits), -1)
 
 
-def _padded(values: np.ndarray, width: int) -> np.ndarray:
-    zeros = np.zeros(width, values.dtype)
-    return np.concatenate([zeros, values, zeros])
-
-
 def _sliding_maximum(values: np.ndarray, width: int) -> np.ndarray:
     """The greatest of every ``width`` consecutive values, by doubling the width."""
     covered = 1
@@ -395,13 +460,13 @@ def _aligned(texts: DataFrame, pairs: DataFrame, min_words: int, min_identity: f
     """
 
     def align(work: dict) -> tuple[list[_Passage]]:
-        target, source = (np.frombuffer(work[name], _WORD_HASH) for name in ("words", "theirs"))
+        target, source = (np.frombuffer(work[name], WORD_HASH) for name in ("words", "theirs"))
         found = _alignments(target, source, work["starts"], min_words, min_identity)
         return ([_Passage(a.start, a.end - a.start, work["source_id"], a.edits) for a in found],)
 
     sources = texts.selectExpr("number AS source", "key.doc_id AS source_id", "words AS theirs")
-    paired = join_lookup(pairs, sources, ["source"], "inner")
-    paired = join_lookup(paired, texts, ["number"], "inner")
+    paired = join_lookup(pairs, narrowed_to(sources, pairs, "source"), ["source"], "inner")
+    paired = join_lookup(paired, narrowed_to(texts, pairs, "number"), ["number"], "inner")
     work = F.struct("words", "theirs", "source_id", "starts")
     found = with_row_columns(paired, work, align, f"passages {_PASSAGES}")
     return materialize(found.selectExpr("key", "number", "source", "explode(passages) AS passage"))
@@ -418,12 +483,16 @@ def _alignments(
     low, high = (min(starts), max(starts) + min_words) if starts else (0, len(target))
     low = max(low, 0)
     anchors = shared_anchors(target[low:high], source, _seed_words(min_words, min_identity))
-    anchors = [Anchor(low + anchor.target, anchor.source, anchor.length) for anchor in anchors]
+    anchors = [Anchor(low + here, there, length) for here, there, length in anchors]
     found: list[Alignment] = []
+    ends = PrefixMaximum(len(target), (0,))
+    ours, theirs = target.data, source.data
     for chain in collinear_chains(anchors, 2 * min_words):
-        if not any(a.start <= chain[0].target and chain[-1].target_end <= a.end for a in found):
-            aligned = align_chain(target.data, source.data, chain, min_identity)
-            found += [a for a in aligned if a.end - a.start >= min_words]
+        if ends.before(chain[0].target + 1) < (chain[-1].target_end,):
+            for aligned in align_chain(ours, theirs, chain, min_identity):
+                if aligned.end - aligned.start >= min_words:
+                    found.append(aligned)
+                    ends.offer(aligned.start, (aligned.end,))
     return found
 
 
@@ -470,4 +539,4 @@ def _most_edits(n_words: int, min_identity: float) -> int:
 
 
 def _word_hashes(text: bytes) -> np.ndarray:
-    return np.fromiter(map(crc32, text.lower().split()), _WORD_HASH)
+    return np.fromiter(map(crc32, text.lower().split()), WORD_HASH)

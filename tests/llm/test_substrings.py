@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from payweave.llm import substrings
+from payweave.llm import chaining, substrings
 from payweave.llm.chaining import (
     GAP_COST,
     Anchor,
@@ -185,6 +185,44 @@ def test_runs_of_one_word_store_no_more_rows_than_they_have_windows(spark, monke
     assert max(sizes) <= 2 * 20 * 200
 
 
+def test_copies_store_no_row_per_seed_and_blocks_change_no_result(spark, monkeypatch, planted):
+    sizes = []
+
+    def counted(rows):
+        written, size = materialize_counted(rows)
+        sizes.append(size)
+        return written
+
+    monkeypatch.setattr(substrings, "materialize", counted)
+    monkeypatch.setattr(substrings, "_BLOCK_BYTES", 20_000, raising=False)
+    long = [f"word{n}" for n in range(30_000)]
+    expected = {n: row.passages for n, row in planted.items()} | {40: [], 41: [(21, 30_000, 40, 0)]}
+    assert passages_of(spark, PLANTED | {40: long, 41: long}) == expected
+    assert max(sizes) < 3000
+
+
+def test_runs_that_end_in_unrelated_words_are_not_searched_further(monkeypatch):
+    searches, search = [], chaining._furthest_points
+    monkeypatch.setattr(chaining, "_furthest_points", lambda *a: searches.append(a) or search(*a))
+    target, source = ([*range(n, n + 30), *[0] * 60, *range(n + 30, n + 60)] for n in (100, 200))
+    for shift in range(50):
+        anchor = Anchor(30, 30 + shift, 60 - shift)
+        assert list(align_chain(target, source, [anchor], 0.8)) == [(30, 90 - shift, 0)]
+    assert not searches
+
+
+@pytest.mark.parametrize("min_identity", [0.3, 0.5, 0.75, 0.8, 0.9])
+def test_extensions_equal_the_full_search(min_identity):
+    rng, cost = random.Random(0), 1 / (1 - min_identity) - 1e-9
+    for _ in range(1500):
+        vocabulary = rng.choice([3, 10, 200])
+        tail = rng.choices(range(vocabulary), k=rng.randrange(50))
+        target, source = (rng.choices(range(vocabulary), k=rng.randrange(14)) + tail for _ in "ab")
+        points = chaining._furthest_points(target, source, cost)
+        edits, reached, _ = max(points, key=lambda point: point[1] - cost * point[0])
+        assert chaining._extend(target, source, cost) == (reached, edits)
+
+
 def test_equal_windows_of_a_text_are_all_cut(spark):
     middles = {n: PLANTED[n] for n in [*range(10, 22), 30]}
     middles[31] = [*MOSAIC, *words(120, 420), *MOSAIC]
