@@ -13,8 +13,9 @@
 Every exact repeat of ``min_words`` is found. The source of a fuzzy one is found, whoever had its
 seeds first, if two shared seeds span one to two times ``min_words`` and the ``min_words`` inward of
 each keep the identity, unless both seeds are cut already. Step 3 compares each distinct open window
-of a text with each distinct context of its seed. The pairs are never stored, but they are quadratic
-work where frequent lines stand close together in ever different surroundings.
+of a text with each distinct context of its seed. The pairs are never stored, but comparing them and
+aligning their texts is quadratic work where frequent lines, or long runs of one word, stand in ever
+different surroundings.
 """
 
 from collections.abc import Iterable, Iterator
@@ -38,6 +39,7 @@ from payweave.llm.chaining import (
     row_hashes,
     shared_anchors,
 )
+from payweave.llm.contexts import BITS, NUMBER_LIMIT, near_sources
 from payweave.llm.documents import KEY_TYPE, document_key, text_bytes, unused_name
 from payweave.llm.seeds import (
     WORD_HASH,
@@ -53,11 +55,6 @@ from payweave.storage.scratch import materialize, release
 
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
-# A context's words are noted in a set of bits that takes these columns of 64 bits.
-_BITS = ("bits0", "bits1", "bits2", "bits3")
-_LACKING = " + ".join(f"bit_count({name} & ~source_{name})" for name in _BITS)
-# Text numbers stay below this, so one bigint can rank sources by lacking bits and then by number.
-_NUMBER_LIMIT = 1 << 54
 # Hashes and bits are computed for so many windows at a time.
 _WINDOWS_AT_ONCE = 1024
 # The seeds are counted in so many parts, one after the other, which bounds the shuffle files.
@@ -265,7 +262,7 @@ def _near_contexts(
             for batch in batches:
                 yield from _contexts(batch, min_words, seed_words, wanted and wanted.value)
 
-        schema = ", ".join(f"{name} long" for name in ("number", "seed", *_BITS))
+        schema = ", ".join(f"{name} long" for name in ("number", "seed", *BITS))
         if wanted is None:
             schema += ", start long, leader long, tried array<long>"
         return described.drop("key").mapInArrow(compute, schema)
@@ -274,17 +271,14 @@ def _near_contexts(
     wanted = described.sparkSession.sparkContext.broadcast(_seed_filter(asked))
     offered = materialize(
         contexts(wanted)
-        .groupBy("seed", *(F.col(name).alias(f"source_{name}") for name in _BITS))
+        .groupBy("seed", *(F.col(name).alias(f"source_{name}") for name in BITS))
         .agg(F.min("number").alias("source"))
     )
     wanted.destroy()
     equal_windows = ["number", "seed", "leader"]
-    best = materialize(
-        _near(asked.where("start = leader"), offered, _most_edits(min_words, min_identity))
-        .groupBy(equal_windows)
-        .agg(F.expr(f"min(({_LACKING}) * {_NUMBER_LIMIT} + source) AS rank"))
-    )
-    nearest = F.min("rank").over(Window.partitionBy("number", "start")) % _NUMBER_LIMIT
+    leaders, most_edits = asked.where("start = leader"), _most_edits(min_words, min_identity)
+    best = near_sources(leaders, offered, most_edits, equal_windows, {"rank": "min"})
+    nearest = F.min("rank").over(Window.partitionBy("number", "start")) % NUMBER_LIMIT
     windows = materialize(
         narrowed_to(asked, best, "seed").join(best, equal_windows).withColumn("nearest", nearest)
     )
@@ -308,27 +302,19 @@ def _passes(seeds: np.ndarray, seed_filter: np.ndarray) -> np.ndarray:
     return seed_filter[seeds >> 24 & (_FILTER_WORDS - 1)] & bits == bits
 
 
-def _near(windows: DataFrame, offered: DataFrame, most_edits: int) -> DataFrame:
-    """Each window with each earlier, untried ``source`` that has its seed in a near context.
-
-    Each bit that one context has and that is lacking in another takes an edit, so the bits rule out
-    only contexts too far apart.
-    """
-    is_untried = "array_contains(tried, source) IS NOT TRUE"
-    is_near = F.expr(f"source < number AND {_LACKING} <= {most_edits} AND {is_untried}")
-    return join_lookup(windows, offered, ["seed"], "inner", is_near)
-
-
 def _other_sources(windows: DataFrame, offered: DataFrame, most_edits: int) -> DataFrame:
     """The pairs of a text and each possible source of its windows but their nearest."""
+    tried = F.array_append("tried", F.col("nearest")).alias("tried")
     distinct = materialize(
-        windows.groupBy("number", "tried", "nearest", "seed", *_BITS).agg(
+        windows.groupBy("number", tried, "seed", *BITS).agg(
             F.min("start").alias("low"), F.max("start").alias("high")
         )
     )
-    near = _near(distinct, narrowed_to(offered, distinct, "seed"), most_edits)
-    pairs = materialize(_by_pair(near.where("source != nearest")))
+    offered, stretch = narrowed_to(offered, distinct, "seed"), {"low": "min", "high": "max"}
+    near = near_sources(distinct, offered, most_edits, ["number", "source"], stretch)
+    pairs = materialize(_by_pair(near))
     release(distinct)
+    release(near)
     return pairs
 
 
@@ -402,7 +388,7 @@ def _contexts(
     else:
         rows, seeds, more = rows[distinct], seeds[distinct], {}
     columns = {"number": texts["number"].take(rows), "seed": seeds}
-    yield pa.record_batch(columns | dict(zip(_BITS, bits.T.copy())) | more)
+    yield pa.record_batch(columns | dict(zip(BITS, bits.T.copy())) | more)
 
 
 def _spaced(words: np.ndarray, sizes: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
@@ -438,7 +424,7 @@ def _word_bits(windows: np.ndarray) -> np.ndarray:
     firsts = np.zeros_like(windows)
     firsts[:, 1:] = columns[1:] * (windows[:, 1:] != windows[:, :-1])
     repeats = columns - np.maximum.accumulate(firsts, axis=1)
-    bits = np.zeros((len(windows), 64 * len(_BITS)), bool)
+    bits = np.zeros((len(windows), 64 * len(BITS)), bool)
     places = (windows + repeats * (windows >> 16 | 1)) & (bits.shape[1] - 1)
     bits.ravel()[places + bits.shape[1] * np.arange(len(bits))[:, None]] = True
     return np.packbits(bits).view(np.int64).reshape(len(bits), -1)

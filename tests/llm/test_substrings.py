@@ -223,12 +223,33 @@ def test_extensions_equal_the_full_search(min_identity):
         assert chaining._extend(target, source, cost) == (reached, edits)
 
 
+def test_a_crowded_seed_joins_no_row_per_pair_of_windows(spark, monkeypatch):
+    sizes, frame = [], type(spark.range(0))
+    join = frame.join
+
+    def counted(*arguments):
+        joined = join(*arguments)
+        if {"bits0", "source_bits0"} <= set(joined.columns):
+            sizes.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(frame, "join", counted)
+    runs = {n: ["la"] * 45 + words(30, 500 + n) + ["la"] * 45 for n in range(40)}
+    assert passages_of(spark, runs) == {n: [] for n in range(40)}
+    assert sizes and max(sizes) <= 2 * 40 * 90
+
+
 def test_equal_windows_of_a_text_are_all_cut(spark):
     middles = {n: PLANTED[n] for n in [*range(10, 22), 30]}
     middles[31] = [*MOSAIC, *words(120, 420), *MOSAIC]
     assert passages_of(spark, middles)[31] == [(21, 60, 30, 0), (201, 60, 30, 0)]
 
 
+def test_texts_too_short_for_a_seed_stay(spark):
+    rows = [(1, "two words"), (2, "two words"), (3, ""), (4, None)]
+    assert_rows(remove_repeated_passages(documents(spark, rows)).select("doc_id", "text"), rows)
+
+
 def test_an_empty_table(spark, tmp_path):
     assert repeated_passages(spark, write_documents(tmp_path, [], "passages")).collect() == []
 
