@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payweave.llm.batches import prepare_workers
-from payweave.operators.joins import join_lookup, narrowed_to
+from payweave.operators.joins import is_small, join_lookup, join_sparse, narrowed_to
+from payweave.session import settings
 from payweave.storage.scratch import materialize, release
 
 # A set of bits takes these columns of 64 bits.
@@ -20,12 +21,21 @@ BITS = ("bits0", "bits1", "bits2", "bits3")
 # Text numbers stay below this, so one bigint can rank sources by lacking bits and then by number.
 NUMBER_LIMIT = 1 << 54
 
+_SOURCE_BITS = tuple(f"source_{name}" for name in BITS)
 _LACKING = " + ".join(f"bit_count({name} & ~source_{name})" for name in BITS)
-# A seed is crowded if it has more windows and more contexts than these.
+# A seed is crowded if it has more windows and more contexts than these, or more rows than a tile.
 _FEW_WINDOWS, _FEW_CONTEXTS = 32, 256
 # A tile of a crowded seed holds about so many windows and contexts.
 _TILE_WINDOWS, _TILE_CONTEXTS = 512, 4096
 _PAIRS_AT_ONCE = 1 << 16
+# One row in so many is counted to tell the crowded seeds. That decides only where rows meet.
+_COUNT_EVERY = 8
+# The work of all crowded seeds is measured out in so many lanes for each core.
+_LANES_PER_CORE = 8
+# Moving a row takes about as long as comparing so many pairs.
+_ROW_COST = 256
+# A merge join keeps so many rows of one key on the heap, and may spill the rest.
+_JOIN_SETTINGS = {"spark.sql.sortMergeJoinExec.buffer.in.memory.threshold": "1024"}
 
 
 def near_sources(
@@ -34,18 +44,21 @@ def near_sources(
     most_edits: int,
     keys: list[str],
     extremes: Mapping[str, str],
+    first_only: bool = False,
 ) -> DataFrame:
     """Match each window with each earlier, untried source that has its seed in a near context, and
     write out per value of the ``keys`` the ``"min"`` or ``"max"`` of some bigint columns.
 
     Windows have a ``number``, a ``seed``, ``BITS`` and the sources ``tried``. Contexts have a
     ``source``, a ``seed`` and ``source_`` bits. A match adds ``source`` and ``rank`` to its window.
+    With ``first_only``, a context that several sources offer counts only for the first of them.
 
     Seeds with few windows or few contexts are joined, which gives a bounded number of rows for each
     row of the other side. Crowded ones are compared in tiles, which pass on only their extremes.
     """
     columns = [*keys, *extremes]
     carried = [name for name in columns if name not in ("source", "rank")]
+    windows = windows.select(*dict.fromkeys(["seed", "number", "tried", *BITS, *carried]))
 
     def compare(asking: pa.Table, contexts: pa.Table) -> pa.Table:
         matches = np.hstack([np.empty((3, 0), np.int64), *_matches(asking, contexts, most_edits)])
@@ -55,45 +68,99 @@ def near_sources(
         names = [*keys, *(f"{name}_{extreme}" for name, extreme in extremes.items())]
         return groups.aggregate(list(extremes.items())).select(names).rename_columns(columns)
 
-    def tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            join_lookup(narrowed_to(rows, crowded, "seed"), crowded, ["seed"], "inner")
-            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+    def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for tile in zip(batch["windows"], batch["contexts"]):
+                strips = (pa.Table.from_struct_array(strip.values) for strip in tile)
+                yield from compare(*strips).to_batches()
+
+    def of_crowded(rows: DataFrame) -> DataFrame:
+        possible = rows if is_small(crowded) else narrowed_to(rows, crowded, "seed")
+        return join_lookup(possible, crowded, ["seed"], "inner")
+
+    def of_others(rows: DataFrame) -> DataFrame:
+        return join_sparse(
+            rows, {"seed": crowded}, lambda some: join_lookup(some, crowded, ["seed"], "anti")
         )
 
+    def dealt(contexts: DataFrame, *names: str) -> DataFrame:
+        """Equal contexts are merged behind the very shuffle that takes them to their windows."""
+        contexts = contexts.repartition(*names)
+        equal = contexts.groupBy(contexts.drop("source").columns)
+        return equal.agg(F.min("source").alias("source")) if first_only else contexts
+
     prepare_workers(windows.sparkSession)
-    crowded, tile = _crowded_seeds(windows, offered), ("seed", "down", "across")
+    crowded = _crowded_seeds(windows, offered)
+    # A tile is a strip of windows beside a strip of contexts. The join forms it in the task that
+    # compares it, so a strip is shuffled once for each lane and not once for each of its tiles.
+    window_strips = (
+        of_crowded(windows)
+        .groupBy("seed", "lanes", F.pmod(F.xxhash64(*windows.columns), "down"))
+        .agg(F.collect_list(F.struct(windows.columns)).alias("windows"))
+        .selectExpr("seed", "explode(sequence(0, lanes - 1)) AS lane", "windows")
+    )
+    placed = (
+        of_crowded(offered)
+        .withColumn("strip", F.pmod(F.xxhash64(*_SOURCE_BITS), "across"))
+        .selectExpr(*offered.columns, "strip", "strip % lanes AS lane")
+    )
     compared = (
-        tiles(windows, "down", "across")
-        .groupBy(*tile)
-        .cogroup(tiles(offered, "across", "down").groupBy(*tile))
-        .applyInArrow(compare, ", ".join(f"{name} long" for name in columns))
+        dealt(placed, "seed", "lane")
+        .groupBy("seed", "lane", "strip")
+        .agg(F.collect_list(F.struct("source", *_SOURCE_BITS)).alias("contexts"))
+        .join(window_strips.hint("merge"), ["seed", "lane"])
+        .mapInArrow(compare_all, ", ".join(f"{name} long" for name in columns))
     )
-    is_untried = "NOT array_contains(tried, source)"
-    is_near = F.expr(f"source < number AND {_LACKING} <= {most_edits} AND {is_untried}")
-    joined = join_lookup(
-        join_lookup(windows, crowded, ["seed"], "anti"), offered, ["seed"], "inner", is_near
-    ).withColumn("rank", F.expr(f"({_LACKING}) * {NUMBER_LIMIT} + source"))
-    found = materialize(
-        compared.unionByName(joined.select(columns))
-        .groupBy(keys)
-        .agg(*(F.expr(f"{extreme}({name}) AS {name}") for name, extreme in extremes.items()))
+    joined = (
+        dealt(of_others(offered), "seed")
+        .join(of_others(windows), "seed")
+        .where(f"source < number AND {_LACKING} <= {most_edits}")
+        .where("NOT array_contains(tried, source)")
+        .withColumn("rank", F.expr(f"({_LACKING}) * {NUMBER_LIMIT} + source"))
     )
+    with settings(windows.sparkSession, _JOIN_SETTINGS):
+        found = materialize(
+            compared.unionByName(joined.select(columns))
+            .groupBy(keys)
+            .agg(*(F.expr(f"{extreme}({name}) AS {name}") for name, extreme in extremes.items()))
+        )
     release(crowded)
     return found
 
 
 def _crowded_seeds(windows: DataFrame, offered: DataFrame) -> DataFrame:
-    """Each crowded ``seed``, with its number of tiles ``down`` and ``across``."""
-    asked = materialize(windows.groupBy("seed").count().where(F.col("count") > _FEW_WINDOWS))
-    known = narrowed_to(offered, asked, "seed").groupBy("seed").count()
+    """Each crowded ``seed``, with its number of tiles ``down`` and ``across``, and of ``lanes``.
+
+    A lane is one task's part of the seed. Their number follows the seed's share of all the work,
+    so it does not grow with the input.
+    """
+
+    def counted(rows: DataFrame, is_window: bool) -> DataFrame:
+        return rows.select("seed", F.lit(is_window).alias("is_window")).sample(1 / _COUNT_EVERY, 0)
+
+    is_dense = f"windows > {_FEW_WINDOWS} AND contexts > {_FEW_CONTEXTS}"
+    sizes = materialize(
+        counted(windows, True)
+        .union(counted(offered, False))
+        .groupBy("seed")
+        .agg(
+            F.expr(f"count_if(is_window) * {_COUNT_EVERY} + 1 AS windows"),
+            F.expr(f"count_if(NOT is_window) * {_COUNT_EVERY} + 1 AS contexts"),
+        )
+        .where(f"{is_dense} OR windows + contexts > {_TILE_WINDOWS + _TILE_CONTEXTS}")
+        .withColumn("work", F.expr(f"double(windows + {_ROW_COST}) * (contexts + {_ROW_COST})"))
+    )
+    n_lanes = _LANES_PER_CORE * windows.sparkSession.sparkContext.defaultParallelism
+    all_work = sizes.agg(F.sum("work")).first()[0] or 1
     crowded = materialize(
-        known.where(F.col("count") > _FEW_CONTEXTS)
-        .selectExpr("seed", f"ceil(count / {_TILE_CONTEXTS}) AS across")
-        .join(asked.selectExpr("seed", f"ceil(count / {_TILE_WINDOWS}) AS down"), "seed")
+        sizes.withColumn("lanes", F.ceil(F.col("work") / all_work * n_lanes)).selectExpr(
+            "seed",
+            "lanes",
+            f"ceil(windows / {_TILE_WINDOWS}) AS down",
+            f"ceil(contexts / {_TILE_CONTEXTS} / lanes) * lanes AS across",
+        )
     )
-    release(asked)
+    release(sizes)
     return crowded
 
 

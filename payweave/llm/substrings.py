@@ -38,6 +38,7 @@ from payweave.llm.chaining import (
     collinear_chains,
     row_hashes,
     shared_anchors,
+    window_hashes,
 )
 from payweave.llm.contexts import BITS, NUMBER_LIMIT, near_sources
 from payweave.llm.documents import KEY_TYPE, document_key, text_bytes, unused_name
@@ -57,12 +58,22 @@ _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 # Hashes and bits are computed for so many windows at a time.
 _WINDOWS_AT_ONCE = 1024
+# Windows of so few words are sooner hashed everywhere than gathered where they are needed.
+_FEW_WORDS = 8
 # The seeds are counted in so many parts, one after the other, which bounds the shuffle files.
 _SEED_PARTS = 3
 # A block holds the texts of about so many bytes.
 _BLOCK_BYTES = 3 << 20
 # The seeds of open windows are noted in a filter of so many 64-bit words, however many they are.
 _FILTER_WORDS = 1 << 20
+# Seeds are dealt into so many slices, and each pass over the contexts takes some of the slices.
+_SEED_SLICES = 256
+# A window or context takes about so many bytes of disk, stored and shuffled.
+_CONTEXT_BYTES = 70
+# A pass takes about as much disk as the texts have bytes, or else so many windows and contexts.
+_LEAST_PASS_ROWS = 1 << 21
+# Seeds that so many texts have are equally common, and a seed that is cut counts for more still.
+_MOST_TEXTS = (1 << 31) - 1
 
 _PASSAGES = "array<struct<first_word: int, n_words: int, source_id: long, edits: int>>"
 _STEP_SETTINGS = {
@@ -72,6 +83,9 @@ _STEP_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Few bytes of pairs can stand for much aligning, so small partitions are not merged.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # The steps hold mostly hashes, which neither a dictionary nor a harder search makes smaller.
+    "parquet.enable.dictionary": "false",
+    "parquet.compression.codec.zstd.level": "1",
 }
 
 
@@ -102,20 +116,22 @@ def find_repeated_passages(
         raise ValueError("passages need 23 words or more, and an identity between 0 and 1")
     with settings(docs.sparkSession, _STEP_SETTINGS):
         texts, n_blocks = _numbered_texts(docs)
-        seeded = _seeded(texts, n_blocks, min_words, min_identity)
+        parts = _seeded(texts, n_blocks, min_words, min_identity)
         release(texts)
+        seeded = union_all(parts)
         firsts = seeded.selectExpr("number", "explode(tried) AS source")
         anywhere = F.lit(None).cast("array<long>")
         explained = _aligned(seeded, firsts.withColumn("starts", anywhere), min_words, min_identity)
-        passages = explained.groupBy("number").agg(F.collect_list("passage").alias("passages"))
-        described = seeded.join(passages, "number", "left")
-        windows, offered = _near_contexts(described, min_words, min_identity)
+        pass_rows = max(n_blocks * _BLOCK_BYTES // _CONTEXT_BYTES, _LEAST_PASS_ROWS)
+        passes = list(_near_contexts(seeded, explained, pass_rows, min_words, min_identity))
+        matched, offered = (union_all(side) for side in zip(*passes))
+        windows = _each_window(matched)
         nearest = windows.selectExpr("number", "nearest AS source", "start AS low", "start AS high")
         nearest = materialize(_by_pair(nearest))
         closest = _aligned(seeded, nearest, min_words, min_identity)
-        unexplained = _still_open(windows, explained.unionByName(closest), min_words)
+        unexplained = _still_open(matched, explained.unionByName(closest), min_words)
         remaining = _other_sources(unexplained, offered, _most_edits(min_words, min_identity))
-        for step in (windows, offered, nearest):
+        for step in (nearest, *(side for sides in passes for side in sides)):
             release(step)
         further = _aligned(seeded, remaining, min_words, min_identity)
         alignments = materialize(
@@ -124,7 +140,7 @@ def find_repeated_passages(
             .agg(F.sort_array(F.collect_list(F.struct("source", "passage")))["passage"])
             .toDF("key", "passages")
         )
-        for step in (seeded, explained, closest, remaining, further):
+        for step in (*parts, explained, closest, remaining, further):
             release(step)
 
     def cut(work: dict | None) -> tuple[list[_Passage], int, bytes | None]:
@@ -183,9 +199,14 @@ def _numbered_texts(docs: DataFrame) -> tuple[DataFrame, int]:
     return numbered, n_blocks
 
 
-def _seeded(texts: DataFrame, n_blocks: int, min_words: int, min_identity: float) -> DataFrame:
+def _seeded(
+    texts: DataFrame, n_blocks: int, min_words: int, min_identity: float
+) -> list[DataFrame]:
     """The texts that share seeds, with the ``places`` of those, the ``counts`` of texts that have
-    them, whether one of these is ``earlier``, and the sources to be ``tried`` first."""
+    them (0 if none of these is earlier), and the sources to be ``tried`` first.
+
+    They are written in parts, so that only one part of the texts lies in shuffle files at a time.
+    """
     seed_words = _seed_words(min_words, min_identity)
 
     def describe(block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -193,7 +214,9 @@ def _seeded(texts: DataFrame, n_blocks: int, min_words: int, min_identity: float
         earlier, edges = firsts < block["number"].to_numpy()[rows], np.arange(len(block) + 1)
         offsets = np.searchsorted(rows, edges)
         described = block.select(["key", "number", "words"])
-        for name, values in {"places": places, "counts": counts, "earlier": earlier}.items():
+        described = described.append_column("n_places", pa.array(np.diff(offsets)))
+        counts = np.minimum(counts * earlier, _MOST_TEXTS).astype(np.uint32)
+        for name, values in {"places": places, "counts": counts}.items():
             described = described.append_column(name, packed_rows(values, offsets))
         askers, sources = _first_sources(
             block["words"], rows[earlier], places[earlier], firsts[earlier], min_words, min_identity
@@ -208,11 +231,15 @@ def _seeded(texts: DataFrame, n_blocks: int, min_words: int, min_identity: float
         for part in range(_SEED_PARTS)
     ]
     schema = (
-        f"key {KEY_TYPE}, number long, words binary, "
-        "places binary, counts binary, earlier binary, tried array<long>"
+        f"key {KEY_TYPE}, number long, words binary, n_places long, "
+        "places binary, counts binary, tried array<long>"
     )
-    blocks = texts.groupBy("block").cogroup(union_all(parts).groupBy("block"))
-    seeded = materialize(blocks.applyInArrow(describe, schema))
+    seeded, step = [], -(-n_blocks // _SEED_PARTS)
+    for first in range(0, n_blocks, step):
+        in_part = F.col("block").between(first, first + step - 1)
+        blocks = texts.where(in_part).groupBy("block")
+        answers = union_all(parts).where(in_part).groupBy("block")
+        seeded.append(materialize(blocks.cogroup(answers).applyInArrow(describe, schema)))
     for part in parts:
         release(part)
     return seeded
@@ -248,43 +275,58 @@ def _first_sources(
 
 
 def _near_contexts(
-    described: DataFrame, min_words: int, min_identity: float
-) -> tuple[DataFrame, DataFrame]:
-    """The open windows that have a possible source, with the ``nearest``, and the contexts offered.
-
-    A context is the window that a seed opens or closes. Of a text's equal windows only the first,
-    their ``leader``, is compared.
+    seeded: DataFrame, explained: DataFrame, pass_rows: int, min_words: int, min_identity: float
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Pass by pass, the open windows that have a possible source, with the least ``rank`` of one,
+    and the contexts offered for their seeds.
+
+    A context is the window that a seed opens or closes. The larger a corpus, the more of its seeds
+    repeat by chance, so it takes more passes of about ``pass_rows`` windows and contexts. The first
+    is sized for the most that there can be, and the others by what was found so far.
     """
     seed_words = _seed_words(min_words, min_identity)
+    most_edits = _most_edits(min_words, min_identity)
 
-    def contexts(wanted: Broadcast | None) -> DataFrame:
+    def contexts(slices: range, wanted: Broadcast | None) -> DataFrame:
         def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from _contexts(batch, min_words, seed_words, wanted and wanted.value)
+                yield from _contexts(batch, min_words, seed_words, slices, wanted and wanted.value)
 
         schema = ", ".join(f"{name} long" for name in ("number", "seed", *BITS))
         if wanted is None:
-            schema += ", start long, leader long, tried array<long>"
-        return described.drop("key").mapInArrow(compute, schema)
-
-    asked = materialize(contexts(wanted=None))
-    wanted = described.sparkSession.sparkContext.broadcast(_seed_filter(asked))
-    offered = materialize(
-        contexts(wanted)
-        .groupBy("seed", *(F.col(name).alias(f"source_{name}") for name in BITS))
-        .agg(F.min("number").alias("source"))
-    )
-    wanted.destroy()
-    equal_windows = ["number", "seed", "leader"]
-    leaders, most_edits = asked.where("start = leader"), _most_edits(min_words, min_identity)
-    best = near_sources(leaders, offered, most_edits, equal_windows, {"rank": "min"})
+            schema += ", leader long, starts array<long>, tried array<long>"
+            return described.drop("key").mapInArrow(compute, schema)
+        found = described.drop("key", "counts", "tried").mapInArrow(compute, schema)
+        return found.toDF("source", "seed", *(f"source_{name}" for name in BITS))
+
+    passages = explained.groupBy("number").agg(F.collect_list("passage").alias("passages"))
+    aligned = materialize(seeded.where("size(tried) > 0").join(passages, "number", "left"))
+    described = union_all([aligned, seeded.where("size(tried) = 0")])
+    # A seed opens one window and closes one, and each of the two may both ask and be offered.
+    n_rows, rows_left = 0, 4 * (seeded.agg(F.sum("n_places")).first()[0] or 0)
+    left, window_key = range(_SEED_SLICES), ["number", "seed", "leader"]
+    while left:
+        n_passes = max(round(rows_left / pass_rows), 1)
+        slices = left[: -(-len(left) // n_passes)]
+        asked = materialize(contexts(slices, wanted=None))
+        wanted = seeded.sparkSession.sparkContext.broadcast(_seed_filter(asked))
+        offered = materialize(contexts(slices, wanted))
+        wanted.destroy()
+        best = near_sources(asked, offered, most_edits, window_key, {"rank": "min"}, True)
+        matched = materialize(narrowed_to(asked, best, "number").join(best, window_key))
+        yield matched, materialize(narrowed_to(offered, best, "seed"))
+        left, n_rows = left[len(slices) :], n_rows + asked.count() + offered.count()
+        rows_left = n_rows * len(left) // slices.stop
+        for step in (asked, offered, best):
+            release(step)
+    release(aligned)
+
+
+def _each_window(matched: DataFrame) -> DataFrame:
+    """One row for each ``start`` of a matched window, with the ``nearest`` source there."""
     nearest = F.min("rank").over(Window.partitionBy("number", "start")) % NUMBER_LIMIT
-    windows = materialize(
-        narrowed_to(asked, best, "seed").join(best, equal_windows).withColumn("nearest", nearest)
-    )
-    release(asked)
-    release(best)
-    return windows, offered
+    windows = matched.repartition("number").withColumn("start", F.explode("starts"))
+    return windows.drop("starts").withColumn("nearest", nearest)
 
 
 def _seed_filter(windows: DataFrame) -> np.ndarray:
@@ -311,7 +353,7 @@ def _other_sources(windows: DataFrame, offered: DataFrame, most_edits: int) -> D
         )
     )
     offered, stretch = narrowed_to(offered, distinct, "seed"), {"low": "min", "high": "max"}
-    near = near_sources(distinct, offered, most_edits, ["number", "source"], stretch)
+    near = near_sources(distinct, offered, most_edits, ["number", "source"], stretch, True)
     pairs = materialize(_by_pair(near))
     release(distinct)
     release(near)
@@ -323,28 +365,38 @@ def _by_pair(matches: DataFrame) -> DataFrame:
     return matches.groupBy("number", "source").agg(starts.alias("starts"))
 
 
-def _still_open(windows: DataFrame, aligned: DataFrame, min_words: int) -> DataFrame:
-    """The windows that have a word outside all aligned passages."""
+def _still_open(matched: DataFrame, aligned: DataFrame, min_words: int) -> DataFrame:
+    """Each matched window that has a word outside all aligned passages."""
 
     def merge(passages: list[dict]) -> tuple[list[tuple[int, int]]]:
         return (_merged((p["first_word"], p["first_word"] + p["n_words"]) for p in passages),)
 
+    aligned = narrowed_to(aligned, matched, "number")
     passages = aligned.groupBy("number").agg(F.collect_list("passage").alias("passages"))
     schema = "cuts array<struct<start: int, end: int>>"
     cuts = with_row_columns(passages, F.col("passages"), merge, schema).drop("passages")
     is_cut = F.expr(f"exists(cuts, cut -> cut.start <= start AND start + {min_words} <= cut.end)")
-    return join_lookup(windows, cuts, ["number"], "anti", is_cut)
+    cuts = cuts.withColumnRenamed("number", "cut_number")
+    return _each_window(matched).join(cuts, F.expr("number = cut_number") & is_cut, "anti")
 
 
 def _contexts(
-    texts: pa.RecordBatch, min_words: int, seed_words: int, wanted: np.ndarray | None
+    texts: pa.RecordBatch, min_words: int, seed_words: int, slices: range, wanted: np.ndarray | None
 ) -> Iterator[pa.RecordBatch]:
     """The seed and bits of the distinct contexts that each text offers for the ``wanted`` seeds,
-    or without that filter of its open windows.
+    or without that filter of its distinct open windows; both for the seeds of some ``slices``.
 
-    Open windows also have their start and that of their leader. A source has the seeds at both ends
-    of a stretch, so only one of them needs to ask: the one that is not cut yet, or else the rarer.
+    Open windows also have their ``starts`` and the first of these, their ``leader``. A source has
+    the seeds at both ends of a stretch, so only one of them needs to ask: the one that is not cut
+    yet, or else the rarer.
     """
+
+    def in_slices(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        seeds = _hashes_at(words, places, seed_words)
+        own = (seeds >> 44) % _SEED_SLICES
+        chosen = np.flatnonzero((slices.start <= own) & (own < slices.stop))
+        return places[chosen], seeds[chosen]
+
     span = min_words - seed_words
     reach = span + min_words
     words, origins = _spaced(*unpacked(texts["words"], WORD_HASH), reach)
@@ -355,18 +407,18 @@ def _contexts(
     cuts = np.column_stack([lows, lows + passages.field("n_words")])
 
     if wanted is None:
-        earlier, settled = unpacked(texts["earlier"], bool)[0], _merged(cuts.tolist())
-        places, counts = places[earlier], np.zeros(len(words), np.int64)
-        counts[places] = unpacked(texts["counts"])[0][earlier]
+        sharers, settled = unpacked(texts["counts"], np.uint32)[0], _merged(cuts.tolist())
+        counts = np.zeros(len(words), np.uint32)
+        counts[places], places = sharers, places[sharers > 0]
         for start, end in settled:
-            counts[start : end - seed_words + 1] += 2**62
-        commonest = _sliding_maximum(counts, min_words + 1)
+            counts[start : end - seed_words + 1] += _MOST_TEXTS + 1
+        commonest, (places, _) = _sliding_maximum(counts, min_words + 1), in_slices(places)
         opening = places[counts[places] <= commonest[places + span]]
         closing = places[counts[places] <= commonest[places - reach]]
     else:
         # The windows of an exact copy are on offer in its source already.
         settled = cuts[passages.field("edits").to_numpy() == 0].tolist()
-        seeds = _hashes_at(words, places, seed_words)
+        places, seeds = in_slices(places)
         opening, closing = places[_passes(seeds, wanted)], places[_passes(~seeds, wanted)]
     is_open = np.ones(len(words), bool)
     for start, end in settled:
@@ -382,13 +434,15 @@ def _contexts(
     distinct, ranks = _first_equals(_hashes_at(words, starts, min_words), 2 * rows + is_closing)
     leaders = starts[distinct]
     bits = np.concatenate([_word_bits(some) for some in _windows_at(words, leaders, min_words)])
+    owners = rows[distinct]
+    columns = {"number": texts["number"].take(owners), "seed": seeds[distinct]}
+    columns |= dict(zip(BITS, bits.T.copy()))
     if wanted is None:
-        bits, starts, leaders = bits[ranks], starts - origins[rows], leaders[ranks] - origins[rows]
-        more = {"start": starts, "leader": leaders, "tried": texts["tried"].take(rows)}
-    else:
-        rows, seeds, more = rows[distinct], seeds[distinct], {}
-    columns = {"number": texts["number"].take(rows), "seed": seeds}
-    yield pa.record_batch(columns | dict(zip(BITS, bits.T.copy())) | more)
+        equal_starts = (starts - origins[rows])[ranks.argsort(kind="stable")]
+        columns["leader"] = leaders - origins[owners]
+        columns["starts"] = pa.ListArray.from_arrays(offsets_of(np.bincount(ranks)), equal_starts)
+        columns["tried"] = texts["tried"].take(owners)
+    yield pa.record_batch(columns)
 
 
 def _spaced(words: np.ndarray, sizes: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
@@ -407,7 +461,10 @@ def _windows_at(words: np.ndarray, starts: np.ndarray, width: int) -> Iterator[n
 
 
 def _hashes_at(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    return np.concatenate([row_hashes(some) for some in _windows_at(words, starts, width)])
+    if width <= _FEW_WORDS:
+        return window_hashes(words, width)[starts]
+    hashes = (row_hashes(some) for some in _windows_at(words, starts, width))
+    return np.concatenate([np.empty(0, np.int64), *hashes])
 
 
 def _first_equals(hashes: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -420,13 +477,15 @@ def _first_equals(hashes: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, n
 
 def _word_bits(windows: np.ndarray) -> np.ndarray:
     """Per row of words, one bit for each; a word takes a new bit every time that it comes again."""
-    windows, columns = np.sort(windows), np.arange(windows.shape[1], dtype=np.uint32)
-    firsts = np.zeros_like(windows)
-    firsts[:, 1:] = columns[1:] * (windows[:, 1:] != windows[:, :-1])
-    repeats = columns - np.maximum.accumulate(firsts, axis=1)
+    width, words = windows.shape[1], np.sort(windows).ravel()
+    is_repeat = np.concatenate([[False], words[1:] == words[:-1]])
+    is_repeat[::width] = False
+    again = np.flatnonzero(is_repeat)
+    repeats = again - np.maximum.accumulate((again - 1) * ~is_repeat[again - 1])
+    words[again] += repeats.astype(words.dtype) * (words[again] >> 16 | 1)
     bits = np.zeros((len(windows), 64 * len(BITS)), bool)
-    places = (windows + repeats * (windows >> 16 | 1)) & (bits.shape[1] - 1)
-    bits.ravel()[places + bits.shape[1] * np.arange(len(bits))[:, None]] = True
+    places = words.reshape(-1, width) & (bits.shape[1] - 1)
+    bits.ravel()[(places + bits.shape[1] * np.arange(len(bits))[:, None]).ravel()] = True
     return np.packbits(bits).view(np.int64).reshape(len(bits), -1)
 
 

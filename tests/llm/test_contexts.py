@@ -36,3 +36,28 @@ def test_joined_and_tiled_seeds_equal_a_search_over_all_pairs(spark, monkeypatch
         {"rank": "min", "n": "max"},
     )
     assert_rows(found, [(*pair, *extremes) for pair, extremes in expected.items()])
+
+
+def test_the_rows_shuffled_for_a_crowded_seed_grow_in_proportion(spark, monkeypatch):
+    monkeypatch.setattr(contexts, "_TILE_WINDOWS", 100)
+    monkeypatch.setattr(contexts, "_TILE_CONTEXTS", 100)
+    scheduler = spark.sparkContext._jsc.sc()
+
+    def shuffled_bytes() -> int:
+        scheduler.listenerBus().waitUntilEmpty()
+        return scheduler.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    def moved(size: int) -> int:
+        rows = spark.range(size).selectExpr("id", "7L", *(f"xxhash64(id, {n})" for n in range(4)))
+        offered = rows.toDF("source", "seed", *(f"source_{name}" for name in BITS))
+        windows = rows.toDF("id", "seed", *BITS).selectExpr(
+            "id + 1 AS number", "seed", *BITS, "array(-1L) AS tried"
+        )
+        before = shuffled_bytes()
+        found = near_sources(windows, offered, 10, ["number"], {"rank": "min"})
+        after = shuffled_bytes()
+        assert_rows(found, [(n + 1, n) for n in range(size)])
+        return after - before
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    assert moved(4000) < 6 * moved(800)

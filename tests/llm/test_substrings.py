@@ -239,6 +239,28 @@ def test_a_crowded_seed_joins_no_row_per_pair_of_windows(spark, monkeypatch):
     assert sizes and max(sizes) <= 2 * 40 * 90
 
 
+def test_contexts_are_stored_a_pass_at_a_time_with_the_same_results(spark, monkeypatch):
+    sizes = []
+
+    def counted(rows):
+        written, size = materialize_counted(rows)
+        if "source_bits0" in rows.columns:
+            sizes.append(size)
+        return written
+
+    monkeypatch.setattr(substrings, "materialize", counted)
+    monkeypatch.setattr(substrings, "_BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(substrings, "_LEAST_PASS_ROWS", 8000, raising=False)
+    # Every seed of the lines is repeated, but the words between them keep the repeats short.
+    lines = [[f"line{line}word{n}" for n in range(30)] for line in range(100)]
+    middles = {n: PLANTED[n] for n in [*range(10, 22), 30, 31]}
+    for n in (40, 41):
+        parts = ([*line, *(f"own{n}{line[0]}{k}" for k in range(20))] for line in lines)
+        middles[n] = [word for part in parts for word in part]
+    assert passages_of(spark, middles) == {n: [] for n in middles} | {31: [(21, 60, 30, 0)]}
+    assert 0 < max(sizes) <= 8000
+
+
 def test_equal_windows_of_a_text_are_all_cut(spark):
     middles = {n: PLANTED[n] for n in [*range(10, 22), 30]}
     middles[31] = [*MOSAIC, *words(120, 420), *MOSAIC]
