@@ -3,7 +3,7 @@
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from functools import cache
-from itertools import count
+from itertools import accumulate, count, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +14,8 @@ GAP_COST = 0.1
 _DROP_EDITS = 5
 # So many words are looked at to rule out an extension before it is searched.
 _LOOK_WORDS = 16
+# So many pairs of words are compared at a time to tell which runs stand alone.
+_WORD_PAIRS_AT_ONCE = 1 << 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -79,44 +81,63 @@ def row_hashes(windows: np.ndarray) -> np.ndarray:
     return (windows.astype(np.uint64) @ _falling_powers(windows.shape[1])).view(np.int64)
 
 
-def shared_anchors(target: np.ndarray, source: np.ndarray, seed_words: int) -> list[Anchor]:
-    """Every maximal run of ``seed_words`` or more that two texts share, at all of its places.
+def long_alignments(
+    target: np.ndarray,
+    source: np.ndarray,
+    stretch: tuple[int, int],
+    seed_words: int,
+    min_words: int,
+    min_identity: float,
+) -> list[Alignment]:
+    """The alignments of ``min_words`` or more that the anchors in a stretch of the target lead to.
 
-    Only the ends of runs are paired, so a text of one word repeated costs no more than another.
+    Chains are aligned from the best down, unless they lie within an alignment found before. A run
+    that stands alone is its own alignment and needs no search. If all do, and no long one leaves
+    the stretch, their order decides nothing and they need no chains either.
     """
-    ours, theirs = window_hashes(target, seed_words), window_hashes(source, seed_words)
-    if not len(ours) or not len(theirs):
-        return []
-    places = ours.argsort()
-    known = ours[places]
-    their_ranks = known.searchsorted(theirs)
-    (their_places,) = (known.take(their_ranks, mode="clip") == theirs).nonzero()
-    seeds, their_seeds = known.searchsorted(known) << 33, their_ranks[their_places] << 33
-    # Words take 32 bits, so the edges of the texts equal no word, nor each other.
-    framed_target = np.concatenate([[2**32], target, [2**32]])
-    framed_source = np.concatenate([[2**32 + 1], source, [2**32 + 1]])
-
-    def run_ends(neighbour: int) -> tuple[list[int], list[int]]:
-        """The pairs of equal seeds whose neighbouring words differ, diagonal by diagonal."""
-        keys = their_seeds | framed_source[their_places + neighbour]
-        order, same = keys.argsort(), seeds | framed_target[places + neighbour]
-        bounds = np.concatenate([seeds, same + 1, same, seeds + 2**33])
-        starts, stops = keys[order].searchsorted(bounds).reshape(2, -1)
-        sizes = stops - starts
-        here = np.concatenate([places, places]).repeat(sizes)
-        there = their_places[order[np.arange(len(here)) + (stops - sizes.cumsum()).repeat(sizes)]]
-        by_diagonal = np.lexsort((here, there - here))
-        return here[by_diagonal].tolist(), there[by_diagonal].tolist()
+    low, high = stretch
+    if low == 0 and min_words <= len(target) <= high and np.array_equal(target, source):
+        return [Alignment(0, len(target), 0)]
+    # Runs are followed beyond the stretch, to see where they end.
+    first = max(low - min_words, 0)
+    runs = _shared_runs(target[first : high + min_words], source, seed_words)
+    runs[0] += first
+    starts = np.maximum(runs[0], low)
+    lengths = np.minimum(runs[0] + runs[2], high) - starts
+    inside = np.flatnonzero(lengths >= seed_words)
+    clipped, runs = np.stack([starts, runs[1] + starts - runs[0], lengths]), runs[:, inside]
+    is_alone = _stand_alone(target, source, runs, _edit_cost(min_identity))
+    is_long = runs[2] >= min_words
+    clipped, is_whole = clipped[:, inside], is_alone & is_long
+    if is_alone.all() and (clipped[2] == runs[2])[is_long].all():
+        return _outermost_runs(_confirmed(target, source, runs[:, is_long]))
+
+    whole = dict(zip(zip(*clipped[:, is_whole].tolist()), runs[:, is_whole].T.tolist()))
+    searched = set(zip(*clipped[:, ~is_alone].tolist()))
+
+    def alignments(chain: list[Anchor]) -> Iterator[Alignment]:
+        for needs_search, anchors in groupby(chain, searched.__contains__):
+            if needs_search:
+                yield from align_chain(target.data, source.data, list(anchors), min_identity)
+            else:
+                long_runs = (whole[anchor] for anchor in anchors if anchor in whole)
+                yield from (Alignment(here, here + length, 0) for here, _, length in long_runs)
+
+    found: list[Alignment] = []
+    ends, hopeful = PrefixMaximum(len(target), (0,)), searched.union(whole)
+    for chain in collinear_chains(_confirmed(target, source, clipped), 2 * min_words):
+        if hopeful.isdisjoint(chain) or ends.before(chain[0].target + 1) >= (chain[-1].target_end,):
+            continue
+        for aligned in alignments(chain):
+            if aligned.end - aligned.start >= min_words:
+                found.append(aligned)
+                ends.offer(aligned.start, (aligned.end,))
+    return found
 
-    runs = zip(*run_ends(0), run_ends(seed_words + 1)[0])
-    anchors = ((first, there, last - first + seed_words) for first, there, last in runs)
-    our_words, their_words = target.data, source.data
-    # Hashes may collide, so the words have the last say.
-    return [
-        Anchor(here, there, length)
-        for here, there, length in anchors
-        if our_words[here : here + length] == their_words[there : there + length]
-    ]
+
+def shared_anchors(target: np.ndarray, source: np.ndarray, seed_words: int) -> list[Anchor]:
+    """Every maximal run of ``seed_words`` or more that two texts share, at all of its places."""
+    return _confirmed(target, source, _shared_runs(target, source, seed_words))
 
 
 def chain_scores(anchors: Sequence[Anchor]) -> list[tuple[float, int]]:
@@ -131,11 +152,18 @@ def chain_scores(anchors: Sequence[Anchor]) -> list[tuple[float, int]]:
     ends = [(here + length, there + length, at) for at, (here, there, length) in enumerate(anchors)]
     unfinished = sorted(ends, reverse=True)
     scores: list[tuple[float, int]] = []
-    for here, there, length in anchors:
+    # The tree is spared the anchors that none can follow, and those that can follow none.
+    last_starts, first_end = list(accumulate((a[1] for a in reversed(anchors)), max)), float("inf")
+    for (here, there, length), last_start in zip(anchors, reversed(last_starts)):
         while unfinished[-1][0] <= here:
             target_end, source_end, at = unfinished.pop()
-            value = scores[at][0] + GAP_COST * (target_end + source_end)
-            tree.offer(bisect_left(source_ends, source_end), (value, at))
+            if source_end <= last_start:
+                value = scores[at][0] + GAP_COST * (target_end + source_end)
+                tree.offer(bisect_left(source_ends, source_end), (value, at))
+                first_end = min(first_end, source_end)
+        if there < first_end:
+            scores.append((length, -1))
+            continue
         value, previous = tree.before(bisect_right(source_ends, there))
         gain = value - GAP_COST * (here + there)
         scores.append((length + gain, previous) if gain > 0 else (length, -1))
@@ -170,7 +198,7 @@ def align_chain(
     The chain is cut at gaps that cannot be bridged or that would use up the score so far. So every
     alignment has that identity, and holds all the equal words that adjoin its anchors.
     """
-    edit_cost = 1 / (1 - min_identity) - 1e-9
+    edit_cost = _edit_cost(min_identity)
     reach = max(len(target), len(source)) if reach is None else reach
     first, edits = None, 0
     for last, following in zip(chain, [*chain[1:], None]):
@@ -197,6 +225,93 @@ def align_chain(
         first, edits = None, 0
 
 
+def _shared_runs(target: np.ndarray, source: np.ndarray, seed_words: int) -> np.ndarray:
+    """The fields of an ``Anchor`` as three rows, for every maximal run of seeds with equal hashes.
+
+    Only the ends of runs are paired, so a text of one word repeated costs no more than another.
+    """
+    ours, theirs = window_hashes(target, seed_words), window_hashes(source, seed_words)
+    if not len(ours) or not len(theirs):
+        return np.empty((3, 0), np.int64)
+    places = ours.argsort()
+    known = ours[places]
+    # A table of the known hashes' top bits spares most other seeds the search.
+    marks = np.zeros(1 << 16, bool)
+    marks[known >> 48] = True
+    (likely,) = marks[theirs >> 48].nonzero()
+    likely = likely[theirs[likely].argsort()]
+    their_ranks = known.searchsorted(theirs[likely])
+    is_known = known.take(their_ranks, mode="clip") == theirs[likely]
+    their_places, their_seeds = likely[is_known], their_ranks[is_known] << 33
+    seeds = known.searchsorted(known) << 33
+    framed_target, framed_source = _framed(target, source)
+
+    def run_ends(neighbour: int) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of equal seeds whose neighbouring words differ, diagonal by diagonal."""
+        keys = their_seeds | framed_source[their_places + neighbour]
+        order, same = keys.argsort(), seeds | framed_target[places + neighbour]
+        bounds = np.concatenate([seeds, same + 1, same, seeds + 2**33])
+        starts, stops = keys[order].searchsorted(bounds).reshape(2, -1)
+        sizes = stops - starts
+        here = np.concatenate([places, places]).repeat(sizes)
+        there = their_places[order[np.arange(len(here)) + (stops - sizes.cumsum()).repeat(sizes)]]
+        by_diagonal = ((there - here) * len(ours) + here).argsort()
+        return here[by_diagonal], there[by_diagonal]
+
+    (here, there), (last, _) = run_ends(0), run_ends(seed_words + 1)
+    # Only a collision of hashes leaves an end without a partner.
+    paired = slice(min(len(here), len(last)))
+    return np.stack([here[paired], there[paired], last[paired] - here[paired] + seed_words])
+
+
+def _framed(target: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both texts with a mark at each edge. Words take 32 bits, so the marks equal none of them."""
+    ours, theirs = [2**32], [2**32 + 1]
+    return np.concatenate([ours, target, ours]), np.concatenate([theirs, source, theirs])
+
+
+def _confirmed(target: np.ndarray, source: np.ndarray, runs: np.ndarray) -> list[Anchor]:
+    """The runs as anchors. Hashes may collide, so the words have the last say."""
+    ours, theirs, size = target.tobytes(), source.tobytes(), target.itemsize
+    return [
+        anchor
+        for anchor, here, there, length in zip(map(Anchor, *runs.tolist()), *(runs * size).tolist())
+        if theirs.startswith(ours[here : here + length], there)
+    ]
+
+
+def _stand_alone(
+    target: np.ndarray, source: np.ndarray, runs: np.ndarray, edit_cost: float
+) -> np.ndarray:
+    """For each run, whether an alignment is given up on both sides before two words are equal."""
+    near = int(edit_cost * (_DROP_EDITS - 1) / max(edit_cost - 1, 1e-9) + 1e-6) + 2
+    is_alone, step = np.zeros(runs.shape[1], bool), _WORD_PAIRS_AT_ONCE // (2 * near**2)
+    if not step:
+        return is_alone
+    (ours, theirs), distances = _framed(target, source), np.arange(near)[:, None]
+    for at in range(0, len(is_alone), step):
+        here, there, lengths = runs[:, at : at + step]
+        is_apart = np.ones(len(here), bool)
+        for side in (-distances, lengths + 1 + distances):
+            words = ours.take(here + side, mode="clip")[:, None]
+            is_apart &= (words != theirs.take(there + side, mode="clip")).all((0, 1))
+        is_alone[at : at + step] = is_apart
+    return is_alone
+
+
+def _outermost_runs(runs: list[Anchor]) -> list[Alignment]:
+    """The runs whose target words lie within no other's, as alignments."""
+    found: list[Alignment] = []
+    for here, _, length in sorted(runs, key=lambda run: (run.target, -run.length)):
+        if not found or here + length > found[-1].end:
+            found.append(Alignment(here, here + length, 0))
+    return found
+
+
+def _edit_cost(min_identity: float) -> float:
+    return 1 / (1 - min_identity) - 1e-9
+
+
 @cache
 def _falling_powers(width: int) -> np.ndarray:
     return np.full(width, _MULTIPLIER).cumprod()[::-1].copy()

@@ -19,6 +19,7 @@ different surroundings.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import cache
 from typing import NamedTuple
 from zlib import crc32
 
@@ -30,16 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payweave.llm.batches import offsets_of, with_row_columns
-from payweave.llm.chaining import (
-    Alignment,
-    Anchor,
-    PrefixMaximum,
-    align_chain,
-    collinear_chains,
-    row_hashes,
-    shared_anchors,
-    window_hashes,
-)
+from payweave.llm.chaining import Alignment, long_alignments, row_hashes, window_hashes
 from payweave.llm.contexts import BITS, NUMBER_LIMIT, near_sources
 from payweave.llm.documents import KEY_TYPE, document_key, text_bytes, unused_name
 from payweave.llm.seeds import (
@@ -526,19 +518,8 @@ def _alignments(
 ) -> list[Alignment]:
     """The long alignments of a text to one source, from the anchors in some windows or in all."""
     low, high = (min(starts), max(starts) + min_words) if starts else (0, len(target))
-    low = max(low, 0)
-    anchors = shared_anchors(target[low:high], source, _seed_words(min_words, min_identity))
-    anchors = [Anchor(low + here, there, length) for here, there, length in anchors]
-    found: list[Alignment] = []
-    ends = PrefixMaximum(len(target), (0,))
-    ours, theirs = target.data, source.data
-    for chain in collinear_chains(anchors, 2 * min_words):
-        if ends.before(chain[0].target + 1) < (chain[-1].target_end,):
-            for aligned in align_chain(ours, theirs, chain, min_identity):
-                if aligned.end - aligned.start >= min_words:
-                    found.append(aligned)
-                    ends.offer(aligned.start, (aligned.end,))
-    return found
+    stretch, seed_words = (max(low, 0), high), _seed_words(min_words, min_identity)
+    return long_alignments(target, source, stretch, seed_words, min_words, min_identity)
 
 
 def _outermost(found: Iterable[_Passage]) -> list[_Passage]:
@@ -573,6 +554,7 @@ def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return stretches
 
 
+@cache
 def _seed_words(min_words: int, min_identity: float) -> int:
     """A length of unchanged run that every passage has, however its edits are spread."""
     lengths = range(min_words, 2 * min_words + 1)

@@ -211,6 +211,39 @@ def test_runs_that_end_in_unrelated_words_are_not_searched_further(monkeypatch):
     assert not searches
 
 
+def test_runs_between_unrelated_words_are_not_chained(monkeypatch):
+    monkeypatch.setattr(chaining, "chain_scores", lambda anchors: pytest.fail("chained"))
+    for length, expected in [(45, []), (60, [(30, 90, 0)])]:
+        target = np.array([*range(100, 130), *[0] * 60, *range(130, 160)], np.uint32)
+        source = np.array([*range(200, 230), *[0] * length, *range(230, 260)], np.uint32)
+        assert substrings._alignments(target, source, None, 50, 0.8) == expected
+
+
+@pytest.mark.parametrize("min_identity", [0.5, 0.75, 0.8, 0.9])
+def test_long_alignments_equal_those_of_aligning_every_chain(min_identity):
+    rng, seed_words = random.Random(0), substrings._seed_words(23, min_identity)
+
+    def text(own: int) -> np.ndarray:
+        kinds = [[0] * 40, [1] * 40, [2, 3] * 20, [*range(10, 50)]]
+        parts = [rng.choice(kinds)[: rng.randrange(40)] + [own] * rng.randrange(12) for _ in "abc"]
+        return np.array(sum(parts, []), np.uint32)
+
+    def outermost(found) -> list:
+        return substrings._outermost(substrings._Passage(a, b - a, 0, n) for a, b, n in found)
+
+    for _ in range(150):
+        target, source, expected = text(98), text(99), []
+        source = rng.choice([target, *[source] * 9])
+        low, high = rng.choice([(0, len(target)), sorted(rng.sample(range(120), 2))])
+        anchors = shared_anchors(target[low:high], source, seed_words)
+        for chain in collinear_chains([a._replace(target=a.target + low) for a in anchors], 46):
+            if not any(a <= chain[0].target and chain[-1].target_end <= b for a, b, _ in expected):
+                aligned = align_chain(target.data, source.data, chain, min_identity)
+                expected += [found for found in aligned if found.end - found.start >= 23]
+        found = chaining.long_alignments(target, source, (low, high), seed_words, 23, min_identity)
+        assert outermost(found) == outermost(expected)
+
+
 @pytest.mark.parametrize("min_identity", [0.3, 0.5, 0.75, 0.8, 0.9])
 def test_extensions_equal_the_full_search(min_identity):
     rng, cost = random.Random(0), 1 / (1 - min_identity) - 1e-9
