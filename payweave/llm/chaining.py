@@ -3,7 +3,7 @@
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from functools import cache
-from itertools import accumulate, count, groupby
+from itertools import accumulate, compress, count, groupby, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +16,10 @@ _DROP_EDITS = 5
 _LOOK_WORDS = 16
 # So many pairs of words are compared at a time to tell which runs stand alone.
 _WORD_PAIRS_AT_ONCE = 1 << 20
+# So many windows are hashed at a time, so that the arrays stay in the cache.
+_HASHES_AT_ONCE = 1 << 14
+# Pairs of equal seeds are listed one by one up to so many, and so many more for each seed.
+_FEW_PAIRS, _FEW_PAIRS_PER_SEED = 4096, 4
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -69,10 +73,25 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """A polynomial hash of every ``width`` consecutive words."""
     if len(words) < width:
         return np.empty(0, np.int64)
-    hashes = np.zeros(len(words) - width + 1, np.uint64)
-    for at in range(width):
-        hashes += words[at : at + len(hashes)]
-        hashes *= _MULTIPLIER
+    hashes = np.empty(len(words) - width + 1, np.uint64)
+    for first in range(0, len(hashes), _HASHES_AT_ONCE):
+        some = hashes[first : first + _HASHES_AT_ONCE]
+        wide = words[first : first + len(some) + width - 1].astype(np.uint64)
+        np.multiply(wide[: len(some)], _MULTIPLIER, out=some)
+        for at in range(1, width):
+            some += wide[at : at + len(some)]
+            some *= _MULTIPLIER
+    return hashes.view(np.int64)
+
+
+def short_hashes(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """The same hash of a few words from each start."""
+    hashes = np.zeros(len(starts), np.uint64)
+    for first in range(0, len(starts), _HASHES_AT_ONCE):
+        some, places = (values[first : first + _HASHES_AT_ONCE] for values in (hashes, starts))
+        for at in range(width):
+            some += words[at:].take(places)
+            some *= _MULTIPLIER
     return hashes.view(np.int64)
 
 
@@ -81,6 +100,16 @@ def row_hashes(windows: np.ndarray) -> np.ndarray:
     return (windows.astype(np.uint64) @ _falling_powers(windows.shape[1])).view(np.int64)
 
 
+def scrambled(keys: np.ndarray) -> np.ndarray:
+    """A hash of each bigint; no two bigints have the same."""
+    return (keys.view(np.uint64) * _MULTIPLIER).view(np.int64)
+
+
+def top_bits(hashes: np.ndarray, n_bits: int) -> np.ndarray:
+    """The highest bits of each hash, as a place in a table."""
+    return (hashes.view(np.uint64) >> 64 - n_bits).view(np.int64)
+
+
 def long_alignments(
     target: np.ndarray,
     source: np.ndarray,
@@ -93,7 +122,8 @@ def long_alignments(
 
     Chains are aligned from the best down, unless they lie within an alignment found before. A run
     that stands alone is its own alignment and needs no search. If all do, and no long one leaves
-    the stretch, their order decides nothing and they need no chains either.
+    the stretch, their order decides nothing and they need no chains either. Nor do they if one
+    long anchor spans all others: that is the best chain, and the rest lie within its alignment.
     """
     low, high = stretch
     if low == 0 and min_words <= len(target) <= high and np.array_equal(target, source):
@@ -104,15 +134,18 @@ def long_alignments(
     runs[0] += first
     starts = np.maximum(runs[0], low)
     lengths = np.minimum(runs[0] + runs[2], high) - starts
-    inside = np.flatnonzero(lengths >= seed_words)
-    clipped, runs = np.stack([starts, runs[1] + starts - runs[0], lengths]), runs[:, inside]
+    (inside,) = (lengths >= seed_words).nonzero()
+    clipped = np.array([starts, runs[1] + starts - runs[0], lengths]).take(inside, 1)
+    runs = runs.take(inside, 1)
+    if spanning := _spanning_anchor(target, source, clipped, min_words):
+        return list(align_chain(target.data, source.data, spanning, min_identity))
     is_alone = _stand_alone(target, source, runs, _edit_cost(min_identity))
     is_long = runs[2] >= min_words
-    clipped, is_whole = clipped[:, inside], is_alone & is_long
     if is_alone.all() and (clipped[2] == runs[2])[is_long].all():
-        return _outermost_runs(_confirmed(target, source, runs[:, is_long]))
+        return _outermost_runs(target, source, runs.compress(is_long, 1))
 
-    whole = dict(zip(zip(*clipped[:, is_whole].tolist()), runs[:, is_whole].T.tolist()))
+    is_whole = is_alone & is_long
+    whole = dict(zip(zip(*clipped[:, is_whole].tolist()), zip(*runs[:, is_whole].tolist())))
     searched = set(zip(*clipped[:, ~is_alone].tolist()))
 
     def alignments(chain: list[Anchor]) -> Iterator[Alignment]:
@@ -124,14 +157,16 @@ def long_alignments(
                 yield from (Alignment(here, here + length, 0) for here, _, length in long_runs)
 
     found: list[Alignment] = []
-    ends, hopeful = PrefixMaximum(len(target), (0,)), searched.union(whole)
+    # For each word, the furthest end of an alignment that holds it.
+    ends, hopeful = np.zeros(len(target), np.int32), searched.union(whole)
     for chain in collinear_chains(_confirmed(target, source, clipped), 2 * min_words):
-        if hopeful.isdisjoint(chain) or ends.before(chain[0].target + 1) >= (chain[-1].target_end,):
+        if ends.item(chain[0].target) >= chain[-1].target_end or hopeful.isdisjoint(chain):
             continue
         for aligned in alignments(chain):
             if aligned.end - aligned.start >= min_words:
                 found.append(aligned)
-                ends.offer(aligned.start, (aligned.end,))
+                held = ends[aligned.start : aligned.end]
+                np.maximum(held, aligned.end, out=held)
     return found
 
 
@@ -173,15 +208,19 @@ def chain_scores(anchors: Sequence[Anchor]) -> list[tuple[float, int]]:
 def collinear_chains(anchors: Sequence[Anchor], max_gap: int) -> Iterator[list[Anchor]]:
     """All anchors, divided into chains from the best down; a chain ends at a gap over the limit."""
     anchors = sorted(anchors)
-    scores, used = chain_scores(anchors), set()
-    for at in sorted(range(len(anchors)), key=lambda at: -scores[at][0]):
-        chain: list[Anchor] = []
-        while at >= 0 and at not in used and (not chain or _gap(anchors[at], chain[-1]) <= max_gap):
-            used.add(at)
+    scores, is_used = chain_scores(anchors), [False] * len(anchors)
+    values = [score for score, _ in scores]
+    for at in sorted(range(len(anchors)), key=values.__getitem__, reverse=True):
+        if is_used[at]:
+            continue
+        chain, is_used[at] = [anchors[at]], True
+        at = scores[at][1]
+        while at >= 0 and not is_used[at] and _gap(anchors[at], chain[-1]) <= max_gap:
+            is_used[at] = True
             chain.append(anchors[at])
             at = scores[at][1]
-        if chain:
-            yield chain[::-1]
+        chain.reverse()
+        yield chain
 
 
 def align_chain(
@@ -228,21 +267,32 @@ def align_chain(
 def _shared_runs(target: np.ndarray, source: np.ndarray, seed_words: int) -> np.ndarray:
     """The fields of an ``Anchor`` as three rows, for every maximal run of seeds with equal hashes.
 
-    Only the ends of runs are paired, so a text of one word repeated costs no more than another.
+    Where seeds repeat much, only the ends of runs are paired, so a text of one word repeated costs
+    no more than another.
     """
-    ours, theirs = window_hashes(target, seed_words), window_hashes(source, seed_words)
-    if not len(ours) or not len(theirs):
+    if min(len(target), len(source)) < seed_words:
         return np.empty((3, 0), np.int64)
-    places = ours.argsort()
-    known = ours[places]
-    # A table of the known hashes' top bits spares most other seeds the search.
-    marks = np.zeros(1 << 16, bool)
-    marks[known >> 48] = True
-    (likely,) = marks[theirs >> 48].nonzero()
-    likely = likely[theirs[likely].argsort()]
-    their_ranks = known.searchsorted(theirs[likely])
-    is_known = known.take(their_ranks, mode="clip") == theirs[likely]
-    their_places, their_seeds = likely[is_known], their_ranks[is_known] << 33
+    hashes, n_ours = window_hashes(np.concatenate([target, source]), seed_words), len(target)
+    tops = top_bits(hashes, 15)
+    our_tops, their_tops = tops[: n_ours - seed_words + 1], tops[n_ours:]
+    # Tables of the hashes' top bits spare most seeds that only one text has the search.
+    our_marks, their_marks = np.zeros((2, 1 << 15), bool)
+    our_marks[our_tops] = their_marks[their_tops] = True
+
+    def in_order(seeds: np.ndarray, is_likely: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        (likely,) = is_likely.nonzero()
+        likely = likely[seeds[likely].argsort()]
+        return likely, seeds[likely]
+
+    places, known = in_order(hashes, their_marks[our_tops])
+    their_places, theirs = in_order(hashes[n_ours:], our_marks[their_tops])
+    their_ranks = known.searchsorted(theirs)
+    n_equal = known.searchsorted(theirs, "right") - their_ranks
+    if n_equal.sum() <= _FEW_PAIRS + _FEW_PAIRS_PER_SEED * (len(known) + len(theirs)):
+        here = places[_ranges(their_ranks, n_equal)]
+        return _diagonal_runs(here, their_places.repeat(n_equal), seed_words)
+
+    their_places, their_seeds = their_places[n_equal > 0], their_ranks[n_equal > 0] << 33
     seeds = known.searchsorted(known) << 33
     framed_target, framed_source = _framed(target, source)
 
@@ -254,8 +304,8 @@ def _shared_runs(target: np.ndarray, source: np.ndarray, seed_words: int) -> np.
         starts, stops = keys[order].searchsorted(bounds).reshape(2, -1)
         sizes = stops - starts
         here = np.concatenate([places, places]).repeat(sizes)
-        there = their_places[order[np.arange(len(here)) + (stops - sizes.cumsum()).repeat(sizes)]]
-        by_diagonal = ((there - here) * len(ours) + here).argsort()
+        there = their_places[order[_ranges(starts, sizes)]]
+        by_diagonal = ((there - here) * n_ours + here).argsort()
         return here[by_diagonal], there[by_diagonal]
 
     (here, there), (last, _) = run_ends(0), run_ends(seed_words + 1)
@@ -264,19 +314,57 @@ def _shared_runs(target: np.ndarray, source: np.ndarray, seed_words: int) -> np.
     return np.stack([here[paired], there[paired], last[paired] - here[paired] + seed_words])
 
 
+def _diagonal_runs(here: np.ndarray, there: np.ndarray, seed_words: int) -> np.ndarray:
+    """The runs that pairs of equal seeds form where they follow each other in both texts."""
+    cells = there - here << 32 | here
+    cells.sort()
+    is_edge = np.ones(len(cells) + 1, bool)
+    is_edge[1:-1] = cells[1:] != cells[:-1] + 1
+    (edges,) = is_edge.nonzero()
+    firsts = cells[edges[:-1]]
+    here = firsts & 0xFFFFFFFF
+    return np.array([here, here + (firsts >> 32), edges[1:] - edges[:-1] + (seed_words - 1)])
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """So many consecutive numbers from each start, end to end."""
+    shifts = (starts + sizes - sizes.cumsum()).repeat(sizes)
+    return shifts + np.arange(len(shifts))
+
+
 def _framed(target: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Both texts with a mark at each edge. Words take 32 bits, so the marks equal none of them."""
-    ours, theirs = [2**32], [2**32 + 1]
-    return np.concatenate([ours, target, ours]), np.concatenate([theirs, source, theirs])
+    ours, theirs = np.empty(len(target) + 2, np.int64), np.empty(len(source) + 2, np.int64)
+    ours[1:-1], theirs[1:-1] = target, source
+    ours[0] = ours[-1] = 2**32
+    theirs[0] = theirs[-1] = 2**32 + 1
+    return ours, theirs
 
 
 def _confirmed(target: np.ndarray, source: np.ndarray, runs: np.ndarray) -> list[Anchor]:
-    """The runs as anchors. Hashes may collide, so the words have the last say."""
-    ours, theirs, size = target.tobytes(), source.tobytes(), target.itemsize
+    """The runs whose words are equal, as anchors."""
+    anchors = map(tuple.__new__, repeat(Anchor), zip(*runs.tolist()))
+    return list(compress(anchors, _are_equal(target, source, runs)))
+
+
+def _spanning_anchor(
+    target: np.ndarray, source: np.ndarray, runs: np.ndarray, min_words: int
+) -> list[Anchor]:
+    """As a chain, the first long run whose target words hold those of all others, if any does."""
+    here, there, lengths = runs
+    longest = lengths.max(initial=0)
+    if longest < min_words or longest < (here + lengths).max() - here.min():
+        return []
+    (spanning,) = (lengths == longest).nonzero()
+    return _confirmed(target, source, runs[:, spanning[there[spanning].argmin()], None])
+
+
+def _are_equal(target: np.ndarray, source: np.ndarray, runs: np.ndarray) -> list[bool]:
+    """Hashes may collide, so the words of each run have the last say."""
+    ours, theirs = target.tobytes(), source.tobytes()
     return [
-        anchor
-        for anchor, here, there, length in zip(map(Anchor, *runs.tolist()), *(runs * size).tolist())
-        if theirs.startswith(ours[here : here + length], there)
+        theirs.startswith(ours[here : here + length], there)
+        for here, there, length in zip(*(runs * target.itemsize).tolist())
     ]
 
 
@@ -299,13 +387,17 @@ def _stand_alone(
     return is_alone
 
 
-def _outermost_runs(runs: list[Anchor]) -> list[Alignment]:
-    """The runs whose target words lie within no other's, as alignments."""
-    found: list[Alignment] = []
-    for here, _, length in sorted(runs, key=lambda run: (run.target, -run.length)):
-        if not found or here + length > found[-1].end:
-            found.append(Alignment(here, here + length, 0))
-    return found
+def _outermost_runs(target: np.ndarray, source: np.ndarray, runs: np.ndarray) -> list[Alignment]:
+    """The runs of equal words whose target words lie within no other's, as alignments."""
+    runs = runs.take(((runs[0] << 32) - runs[2]).argsort(), 1)
+    while True:
+        ends, is_outer = np.maximum.accumulate(runs[0] + runs[2]), np.ones(runs.shape[1], bool)
+        is_outer[1:] = ends[1:] > ends[:-1]
+        outer = runs.compress(is_outer, 1)
+        is_equal = _are_equal(target, source, outer)
+        if all(is_equal):
+            return [Alignment(here, here + length, 0) for here, _, length in outer.T.tolist()]
+        runs = np.delete(runs, np.flatnonzero(is_outer)[np.logical_not(is_equal)], 1)
 
 
 def _edit_cost(min_identity: float) -> float:
@@ -318,7 +410,7 @@ def _falling_powers(width: int) -> np.ndarray:
 
 
 def _gap(earlier: Anchor, later: Anchor) -> int:
-    return max(later.target - earlier.target_end, later.source - earlier.source_end)
+    return max(later.target - earlier.target, later.source - earlier.source) - earlier.length
 
 
 def _bridge(target: Sequence[int], source: Sequence[int], edit_cost: float) -> int | None:
@@ -373,23 +465,27 @@ def _furthest_points(
     target: Sequence[int], source: Sequence[int], edit_cost: float
 ) -> Iterator[tuple[int, int, int]]:
     """For 0, 1, 2, ... edits, how far into both sequences each diagonal gets (Ukkonen, 1985)."""
-    front, best = {0: 0}, 0.0
+    front, best, drop = {0: 0}, 0.0, edit_cost * (_DROP_EDITS - 1)
+    n_target, n_source = len(target), len(source)
     for edits in count():
         successors: dict[int, int] = {}
         for shift, words in front.items():
-            limit = min(len(target), len(source) - shift)
+            limit = n_target if n_target + shift < n_source else n_source - shift
             if words > limit:
                 continue
             while words < limit and target[words] == source[words + shift]:
                 words += 1
             yield edits, words, words + shift
             score = words - edit_cost * edits
-            best = max(best, score)
-            if score > best - edit_cost * (_DROP_EDITS - 1):
-                moves = (shift - 1, words + 1), (shift, words + 1), (shift + 1, words)
-                for diagonal, start in moves:
-                    if successors.get(diagonal, -1) < start:
-                        successors[diagonal] = start
+            if score > best:
+                best = score
+            if score > best - drop:
+                if successors.get(shift - 1, -1) <= words:
+                    successors[shift - 1] = words + 1
+                if successors.get(shift, -1) <= words:
+                    successors[shift] = words + 1
+                if successors.get(shift + 1, -1) < words:
+                    successors[shift + 1] = words
         if not successors:
             return
         front = successors

@@ -181,14 +181,16 @@ def _matches(windows: pa.Table, contexts: pa.Table, most_edits: int) -> Iterator
     for at in range(0, len(order), step):
         rows = order[at : at + step]
         width = sources.searchsorted(numbers[rows[-1]])
-        lacking = np.zeros((len(rows), width), np.uint16)
-        for ours, theirs in zip(present, absent):
-            lacking += np.bitwise_count(ours[rows, None] & theirs[:width])
+        counts = [np.bitwise_count(a[rows, None] & b[:width]) for a, b in zip(present, absent)]
+        # The counts of three columns still fit into a byte.
+        lacking = np.add(counts[0], sum(counts[2:], counts[1]), dtype=np.uint16)
         near = np.flatnonzero(lacking <= most_edits)
         if len(near):
-            cells = rows[near // width] * len(sources) + firsts[near % width]
-            starts = np.flatnonzero(np.diff(cells, prepend=-1))
-            least = np.minimum.reduceat(lacking.ravel()[near], starts).astype(np.int64)
-            rows, theirs = cells[starts] // len(sources), sources[cells[starts] % len(sources)]
+            n_near = np.diff(near.searchsorted(width * np.arange(len(rows) + 1)))
+            columns = near - (width * np.arange(len(rows))).repeat(n_near)
+            cells = (rows * len(sources)).repeat(n_near) + firsts.take(columns)
+            starts = np.flatnonzero(np.append(True, cells[1:] != cells[:-1]))
+            least = np.minimum.reduceat(lacking.take(near), starts).astype(np.int64)
+            rows, theirs = cells[starts] // len(sources), sources.take(columns[starts])
             is_new = (theirs < numbers[rows]) & ~np.isin(cells[starts], tried_cells)
             yield np.stack([rows, theirs, least * NUMBER_LIMIT + theirs])[:, is_new]

@@ -10,42 +10,47 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from payweave.llm.batches import cut_bytes, flat_bytes, offsets_of, prepare_workers
-from payweave.llm.chaining import window_hashes
+from payweave.llm.chaining import scrambled, top_bits, window_hashes
 
 WORD_HASH = np.dtype("<u4")
+# Seeds that so many texts have are equally common.
+MOST_TEXTS = (1 << 31) - 1
 
-_FIELDS = ("hashes", "counts", "firsts")
+_FIELDS = {"hashes": np.int64, "counts": np.int32, "firsts": np.int64}
 _PACKED = ", ".join(f"{name} binary" for name in _FIELDS)
 
 
-def repeated_by_block(texts: DataFrame, seed_words: int, buckets: range) -> DataFrame:
+def repeated_by_block(
+    texts: DataFrame, seed_words: int, buckets: range, n_buckets: int
+) -> DataFrame:
     """Per ``block``, the ``hashes`` of its repeated seeds, the ``counts`` of texts that have them,
     and the ``firsts`` of those texts.
 
     The texts have a ``block``, a ``number`` and ``words``, and should be stored block by block. Of
-    the buckets below ``buckets.stop``, those in the range are counted.
+    the ``n_buckets`` equal ranges of hashes, the consecutive ``buckets`` are counted.
     """
-    is_counted = np.zeros(buckets.stop, bool)
-    is_counted[buckets] = True
-
-    def bucket_of(hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> 32 & 0x7FFFFFFF) * buckets.stop >> 31
+    bounds = [(bucket << 64) // n_buckets - (1 << 63) for bucket in (*buckets, buckets.stop)]
+    lowest, highest = np.array(bounds[:-1], np.int64), bounds[-1] - 1
 
     def ask(block: pa.RecordBatch) -> pa.RecordBatch:
-        hashes, rows, _ = all_seeds(block["words"], seed_words)
-        chosen = np.flatnonzero(is_counted[bucket_of(hashes)])
-        order, starts = grouped(hashes[chosen])
-        hashes, rows = hashes[chosen[order[starts]]], rows[chosen[order]]
-        firsts = np.minimum.reduceat(block["number"].to_numpy()[rows], starts)
-        cells = np.sort(starts.repeat(np.diff(starts, append=len(rows))) * len(block) + rows)
-        counts = np.add.reduceat(np.diff(cells, prepend=-1) > 0, starts, dtype=np.int64)
-        keys, packed = _packed(bucket_of(hashes), hashes, counts, firsts)
-        origin = pa.repeat(block["block"][0], len(keys))
-        return pa.record_batch([keys, origin, *packed], ["bucket", "block", *_FIELDS])
+        block = block.sort_by("number")
+        hashes, is_seed, offsets = _all_seeds(block["words"], seed_words)
+        chosen = np.flatnonzero(is_seed & (lowest[0] <= hashes) & (hashes <= highest))
+        order, hashes = sorted_hashes(hashes.take(chosen))
+        rows = _rows_of(chosen, offsets).take(order)
+        is_new = _changes(hashes)
+        cells = np.flatnonzero(is_new | _changes(rows))
+        starts = np.flatnonzero(is_new.take(cells))
+        counts, leaders = np.diff(starts, append=len(cells)), cells.take(starts)
+        hashes, firsts = hashes.take(leaders), block["number"].to_numpy().take(rows.take(leaders))
+        edges = np.append(hashes.searchsorted(lowest), len(hashes))
+        used = np.flatnonzero(np.diff(edges))
+        packed = _packed(edges[used], hashes, counts, firsts)
+        keys = [used + buckets.start, pa.repeat(block["block"][0], len(used))]
+        return pa.record_batch([*keys, *packed], ["bucket", "block", *_FIELDS])
 
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,16 +58,21 @@ def repeated_by_block(texts: DataFrame, seed_words: int, buckets: range) -> Data
             yield from (ask(batch[start:end]) for start, end in pairwise(edges))
 
     def answer(bucket: pa.Table) -> pa.Table:
-        (hashes, sizes), (counts, _), (firsts, _) = (unpacked(bucket[name]) for name in _FIELDS)
-        order, starts = grouped(hashes)
-        counts = np.add.reduceat(counts[order], starts)
-        firsts = np.minimum.reduceat(firsts[order], starts)
-        ranks = np.arange(len(starts)).repeat(np.diff(starts, append=len(order)))
-        repeated = np.flatnonzero(counts[ranks] > 1)
-        order, ranks = order[repeated], ranks[repeated]
-        blocks = bucket["block"].to_numpy().repeat(sizes)[order]
-        keys, packed = _packed(blocks, hashes[order], counts[ranks], firsts[ranks])
-        return pa.table([keys, *packed], ["block", *_FIELDS])
+        (hashes, sizes), (counts, _), (firsts, _) = _fields(bucket)
+        order, in_order = sorted_hashes(hashes)
+        is_new = _changes(in_order)
+        repeated = np.flatnonzero(~(is_new & np.roll(is_new, -1)) | (counts > 1).take(order))
+        order, starts = order.take(repeated), np.flatnonzero(is_new.take(repeated))
+        counts = np.minimum(np.add.reduceat(counts.take(order), starts, dtype=np.int64), MOST_TEXTS)
+        firsts = np.minimum.reduceat(firsts.take(order), starts)
+        # In the order in which they came, the seeds are grouped by block already.
+        ranks = np.full(len(hashes), -1, np.int32)
+        ranks[order] = np.arange(len(starts)).repeat(np.diff(starts, append=len(order)))
+        asked = np.flatnonzero(ranks >= 0)
+        ranks, edges = ranks.take(asked), asked.searchsorted(offsets_of(sizes))
+        used = np.flatnonzero(np.diff(edges))
+        packed = _packed(edges[used], hashes.take(asked), counts.take(ranks), firsts.take(ranks))
+        return pa.table([bucket["block"].take(used), *packed], ["block", *_FIELDS])
 
     prepare_workers(texts.sparkSession)
     return (
@@ -75,25 +85,22 @@ def repeated_by_block(texts: DataFrame, seed_words: int, buckets: range) -> Data
 
 def repeated_places(texts: pa.Table, answers: pa.Table, seed_words: int) -> tuple[np.ndarray, ...]:
     """The row, place, count and first text of every repeated seed in the texts of a block."""
-    known, counts, firsts = (unpacked(answers[name])[0] for name in _FIELDS)
-    hashes, rows, places = all_seeds(texts["words"], seed_words)
+    (known, _), (counts, _), (firsts, _) = _fields(answers)
+    hashes, is_seed, offsets = _all_seeds(texts["words"], seed_words)
+    known_order, known = sorted_hashes(known)
     # A table of the known hashes' top bits spares most other seeds the search.
-    marks = np.zeros(1 << 22, bool)
-    marks[known >> 42] = True
-    likely = np.flatnonzero(marks[hashes >> 42])
-    ranks = pc.index_in(hashes[likely], pa.array(known)).fill_null(-1).to_numpy()
-    found, ranks = likely[ranks >= 0], ranks[ranks >= 0]
-    return rows[found], places[found], counts[ranks], firsts[ranks]
-
-
-def all_seeds(texts: pa.Array, seed_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash, row and place of every seed in a column of hashed words."""
-    words, sizes = unpacked(texts, WORD_HASH)
-    n_seeds = np.maximum(sizes - seed_words + 1, 0)
-    rows = np.arange(len(sizes), dtype=np.int32).repeat(n_seeds)
-    seed_starts, word_starts = (offsets_of(n)[:-1].astype(np.int32) for n in (n_seeds, sizes))
-    places = np.arange(len(rows), dtype=np.int32) - seed_starts.repeat(n_seeds)
-    return window_hashes(words, seed_words)[places + word_starts.repeat(n_seeds)], rows, places
+    marks = np.zeros(1 << 20, bool)
+    marks[top_bits(known, 20)] = True
+    likely = np.flatnonzero(is_seed & marks.take(top_bits(hashes, 20)))
+    order, hashes = sorted_hashes(hashes.take(likely))
+    nearest, ranks = known.searchsorted(hashes), np.full(len(likely), -1)
+    equal = np.flatnonzero(known.take(nearest, mode="clip") == hashes)
+    ranks[order.take(equal)] = known_order.take(nearest.take(equal))
+    chosen = np.flatnonzero(ranks >= 0)
+    found, ranks = likely.take(chosen), ranks.take(chosen)
+    rows = _rows_of(found, offsets)
+    places = (found - offsets.take(rows)).astype(np.int32)
+    return rows, places, counts.take(ranks), firsts.take(ranks)
 
 
 def unpacked(
@@ -111,16 +118,56 @@ def packed_rows(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return cut_bytes(values, offsets * values.itemsize).cast(pa.binary())
 
 
-def grouped(keys: np.ndarray, kind: str | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts the keys, and where each distinct one starts in it."""
-    order = np.argsort(keys, kind=kind)
-    keys, is_new = keys[order], np.ones(len(keys), bool)
-    is_new[1:] = keys[1:] != keys[:-1]
-    return order, np.flatnonzero(is_new)
+def sorted_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order that sorts 64-bit hashes, and the hashes in it.
+
+    Sorting values is much faster than sorting places, so each place stands in for the low bits of
+    its hash. The rare hashes that differ only there are put right afterwards.
+    """
+    low_bits = (1 << len(hashes).bit_length()) - 1
+    order = hashes & ~low_bits
+    order |= np.arange(len(hashes))
+    order.sort()
+    order &= low_bits
+    hashes = hashes.take(order)
+    if (hashes[1:] < hashes[:-1]).any():
+        mended = hashes.argsort(kind="stable")
+        return order[mended], hashes[mended]
+    return order, hashes
+
+
+def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A stable order that brings equal bigints together, and where each distinct one starts."""
+    order, hashes = sorted_hashes(scrambled(keys))
+    return order, np.flatnonzero(_changes(hashes))
+
+
+def _all_seeds(texts: pa.Array, seed_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For texts laid end to end: each k-mer's hash, whether one text holds it, and the offsets."""
+    words, sizes = unpacked(texts, WORD_HASH)
+    hashes, offsets = window_hashes(words, seed_words), offsets_of(sizes)
+    is_seed = np.ones(len(hashes), bool)
+    crossing = (offsets[:, None] - np.arange(1, seed_words)).ravel()
+    is_seed[crossing[(crossing >= 0) & (crossing < len(hashes))]] = False
+    return hashes, is_seed, offsets
+
+
+def _rows_of(places: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The text that holds each of some rising places."""
+    return np.arange(len(offsets) - 1, dtype=np.int32).repeat(np.diff(places.searchsorted(offsets)))
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    is_new = np.ones(len(values), bool)
+    is_new[1:] = values[1:] != values[:-1]
+    return is_new
+
+
+def _fields(packed: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    return [unpacked(packed[name], dtype) for name, dtype in _FIELDS.items()]
 
 
-def _packed(keys: np.ndarray, *columns: np.ndarray) -> tuple[pa.Array, list[pa.Array]]:
-    """The distinct keys, and for each column one packed row per key."""
-    order, starts = grouped(keys.astype(np.min_scalar_type(keys.max(initial=0))), "stable")
-    offsets = np.append(starts, len(keys))
-    return pa.array(keys[order[starts]]), [packed_rows(c[order], offsets) for c in columns]
+def _packed(starts: np.ndarray, *fields: np.ndarray) -> list[pa.Array]:
+    """For each field, one packed row from each start."""
+    offsets = np.append(starts, len(fields[0]))
+    return [packed_rows(values, offsets) for values in map(np.asarray, fields, _FIELDS.values())]

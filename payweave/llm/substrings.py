@@ -21,7 +21,6 @@ different surroundings.
 from collections.abc import Iterable, Iterator
 from functools import cache
 from typing import NamedTuple
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +29,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payweave.llm.batches import offsets_of, with_row_columns
-from payweave.llm.chaining import Alignment, long_alignments, row_hashes, window_hashes
+from payweave.llm.batches import offsets_of, with_batch_columns, with_row_columns
+from payweave.llm.chaining import Alignment, long_alignments, row_hashes, short_hashes
 from payweave.llm.contexts import BITS, NUMBER_LIMIT, near_sources
 from payweave.llm.documents import KEY_TYPE, document_key, text_bytes, unused_name
 from payweave.llm.seeds import (
+    MOST_TEXTS,
     WORD_HASH,
     grouped,
     packed_rows,
@@ -42,6 +42,7 @@ from payweave.llm.seeds import (
     repeated_places,
     unpacked,
 )
+from payweave.llm.word_hashes import hashed_words
 from payweave.operators.joins import join_lookup, narrowed_to, union_all
 from payweave.session import settings
 from payweave.storage.scratch import materialize, release
@@ -50,7 +51,7 @@ _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 # Hashes and bits are computed for so many windows at a time.
 _WINDOWS_AT_ONCE = 1024
-# Windows of so few words are sooner hashed everywhere than gathered where they are needed.
+# Windows of so few words are sooner gathered word by word than as rows.
 _FEW_WORDS = 8
 # The seeds are counted in so many parts, one after the other, which bounds the shuffle files.
 _SEED_PARTS = 3
@@ -64,8 +65,6 @@ _SEED_SLICES = 256
 _CONTEXT_BYTES = 70
 # A pass takes about as much disk as the texts have bytes, or else so many windows and contexts.
 _LEAST_PASS_ROWS = 1 << 21
-# Seeds that so many texts have are equally common, and a seed that is cut counts for more still.
-_MOST_TEXTS = (1 << 31) - 1
 
 _PASSAGES = "array<struct<first_word: int, n_words: int, source_id: long, edits: int>>"
 _STEP_SETTINGS = {
@@ -169,9 +168,7 @@ def _numbered_texts(docs: DataFrame) -> tuple[DataFrame, int]:
     """Each document's ``key``, a ``number`` that rises with the key, its hashed ``words`` and its
     ``block``; and the number of blocks."""
     texts = docs.select(document_key().alias("key"), text_bytes().alias("bytes"))
-    hashed = with_row_columns(
-        texts, F.col("bytes"), lambda text: (_word_hashes(text).tobytes(),), "words binary"
-    )
+    hashed = with_batch_columns(texts, F.col("bytes"), _word_hashes, "words binary")
     keys = materialize(texts.select("key", F.length("bytes").alias("size")).distinct())
     n_blocks = (keys.agg(F.sum("size")).first()[0] or 0) // _BLOCK_BYTES + 1
     numbers = materialize(
@@ -207,7 +204,7 @@ def _seeded(
         offsets = np.searchsorted(rows, edges)
         described = block.select(["key", "number", "words"])
         described = described.append_column("n_places", pa.array(np.diff(offsets)))
-        counts = np.minimum(counts * earlier, _MOST_TEXTS).astype(np.uint32)
+        counts = (counts * earlier).astype(np.uint32)
         for name, values in {"places": places, "counts": counts}.items():
             described = described.append_column(name, packed_rows(values, offsets))
         askers, sources = _first_sources(
@@ -216,17 +213,17 @@ def _seeded(
         tried = pa.ListArray.from_arrays(np.searchsorted(askers, edges), sources)
         return described.append_column("tried", tried).filter(np.diff(offsets) > 0)
 
+    step = -(-n_blocks // _SEED_PARTS)
+    n_buckets = step * _SEED_PARTS
     parts = [
-        materialize(
-            repeated_by_block(texts, seed_words, range(part, n_blocks + _SEED_PARTS, _SEED_PARTS))
-        )
-        for part in range(_SEED_PARTS)
+        materialize(repeated_by_block(texts, seed_words, range(first, first + step), n_buckets))
+        for first in range(0, n_buckets, step)
     ]
     schema = (
         f"key {KEY_TYPE}, number long, words binary, n_places long, "
         "places binary, counts binary, tried array<long>"
     )
-    seeded, step = [], -(-n_blocks // _SEED_PARTS)
+    seeded = []
     for first in range(0, n_blocks, step):
         in_part = F.col("block").between(first, first + step - 1)
         blocks = texts.where(in_part).groupBy("block")
@@ -256,14 +253,20 @@ def _first_sources(
     unchanged = span + 1 - seed_words * _most_edits(min_words, min_identity)
     words, sizes = unpacked(texts, WORD_HASH)
     seeds = _hashes_at(words, offsets_of(sizes)[rows] + places, seed_words)
-    distinct, _ = _first_equals(seeds, rows)
-    sources, ranks = np.unique(firsts[distinct], return_inverse=True)
-    pairs, places = rows[distinct].astype(np.int64) * len(sources) + ranks, places[distinct]
-    order, starts = grouped(pairs)
-    spans = np.maximum.reduceat(places[order], starts) - np.minimum.reduceat(places[order], starts)
-    is_likely = (np.diff(starts, append=len(order)) >= unchanged) & (spans >= span)
-    rows, ranks = np.divmod(pairs[order[starts[is_likely]]], len(sources))
-    return rows, sources[ranks]
+    order, starts = grouped(seeds + rows)
+    distinct = np.sort(order[starts])
+    # The order is stable, so the seeds of one source stay sorted by row and place.
+    order, starts = grouped(firsts[distinct])
+    order = distinct[order]
+    rows, places = rows[order], places[order]
+    is_new = np.diff(rows, prepend=-1) != 0
+    is_new[starts] = True
+    starts = np.flatnonzero(is_new)
+    ends = np.append(starts[1:], len(rows))
+    likely = starts[(ends - starts >= unchanged) & (places[ends - 1] - places[starts] >= span)]
+    rows, sources = rows[likely], firsts[order[likely]]
+    by_row = np.lexsort([sources, rows])
+    return rows[by_row], sources[by_row]
 
 
 def _near_contexts(
@@ -385,7 +388,7 @@ def _contexts(
 
     def in_slices(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         seeds = _hashes_at(words, places, seed_words)
-        own = (seeds >> 44) % _SEED_SLICES
+        own = seeds >> 44 & (_SEED_SLICES - 1)
         chosen = np.flatnonzero((slices.start <= own) & (own < slices.stop))
         return places[chosen], seeds[chosen]
 
@@ -402,8 +405,9 @@ def _contexts(
         sharers, settled = unpacked(texts["counts"], np.uint32)[0], _merged(cuts.tolist())
         counts = np.zeros(len(words), np.uint32)
         counts[places], places = sharers, places[sharers > 0]
+        # A seed that is cut counts for more than the commonest one.
         for start, end in settled:
-            counts[start : end - seed_words + 1] += _MOST_TEXTS + 1
+            counts[start : end - seed_words + 1] += MOST_TEXTS + 1
         commonest, (places, _) = _sliding_maximum(counts, min_words + 1), in_slices(places)
         opening = places[counts[places] <= commonest[places + span]]
         closing = places[counts[places] <= commonest[places - reach]]
@@ -454,7 +458,7 @@ def _windows_at(words: np.ndarray, starts: np.ndarray, width: int) -> Iterator[n
 
 def _hashes_at(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     if width <= _FEW_WORDS:
-        return window_hashes(words, width)[starts]
+        return short_hashes(words, starts, width)
     hashes = (row_hashes(some) for some in _windows_at(words, starts, width))
     return np.concatenate([np.empty(0, np.int64), *hashes])
 
@@ -464,20 +468,27 @@ def _first_equals(hashes: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, n
     order, starts = grouped(hashes + groups)
     ranks = np.empty_like(order)
     ranks[order] = np.arange(len(starts)).repeat(np.diff(starts, append=len(order)))
-    return np.minimum.reduceat(order, starts), ranks
+    return order[starts], ranks
 
 
 def _word_bits(windows: np.ndarray) -> np.ndarray:
     """Per row of words, one bit for each; a word takes a new bit every time that it comes again."""
     width, words = windows.shape[1], np.sort(windows).ravel()
-    is_repeat = np.concatenate([[False], words[1:] == words[:-1]])
-    is_repeat[::width] = False
-    again = np.flatnonzero(is_repeat)
-    repeats = again - np.maximum.accumulate((again - 1) * ~is_repeat[again - 1])
-    words[again] += repeats.astype(words.dtype) * (words[again] >> 16 | 1)
+    repeats = np.zeros(len(words), np.min_scalar_type(width))
+    repeats[1:] = words[1:] == words[:-1]
+    repeats[::width] = 0
+    # Each pass doubles how far back the equal words before a word are counted.
+    counted = 1
+    while (is_longer := repeats[counted:] == counted).any():
+        repeats[counted:] += repeats[:-counted] * is_longer.view(np.uint8)
+        counted *= 2
+    # A byte names one of the 256 bits, so the sums may wrap around.
+    steps = (words >> 16).astype(np.uint8) | 1
+    chosen = words.astype(np.uint8) + steps * repeats.astype(np.uint8, copy=False)
     bits = np.zeros((len(windows), 64 * len(BITS)), bool)
-    places = words.reshape(-1, width) & (bits.shape[1] - 1)
-    bits.ravel()[(places + bits.shape[1] * np.arange(len(bits))[:, None]).ravel()] = True
+    places = chosen.astype(np.intp).reshape(-1, width)
+    places += bits.shape[1] * np.arange(len(bits))[:, None]
+    bits.ravel()[places.ravel()] = True
     return np.packbits(bits).view(np.int64).reshape(len(bits), -1)
 
 
@@ -535,7 +546,7 @@ def _without(text: bytes, passages: list[_Passage]) -> tuple[int, bytes | None]:
     """The number of words in the passages, and the text without them and the space after them."""
     if not passages:
         return 0, None
-    spaces = _IS_SPACE[np.frombuffer(b" " + text, np.uint8)]
+    spaces = _IS_SPACE.take(np.frombuffer(b" " + text, np.uint8))
     word_starts = np.append(np.flatnonzero(spaces[:-1] & ~spaces[1:]), len(text))
     spans = _merged((passage.first_word, passage.end) for passage in passages)
     cuts = [0, *word_starts[np.ravel(spans)], len(text)]
@@ -565,5 +576,5 @@ def _most_edits(n_words: int, min_identity: float) -> int:
     return int(n_words * (1 - min_identity) + 1e-9)
 
 
-def _word_hashes(text: bytes) -> np.ndarray:
-    return np.fromiter(map(crc32, text.lower().split()), WORD_HASH)
+def _word_hashes(texts: pa.Array) -> pa.StructArray:
+    return pa.StructArray.from_arrays([hashed_words(texts)], ["words"])

@@ -219,6 +219,44 @@ def test_runs_between_unrelated_words_are_not_chained(monkeypatch):
         assert substrings._alignments(target, source, None, 50, 0.8) == expected
 
 
+def test_an_anchor_that_spans_all_others_is_aligned_without_chaining(monkeypatch):
+    monkeypatch.setattr(chaining, "chain_scores", lambda anchors: pytest.fail("chained"))
+    passage = [*range(10, 40), *range(10, 20), *range(40, 70)]
+    target = np.array([100, 101, *passage, 102, 7, 8, 103], np.uint32)
+    source = np.array([200, *passage, 202, 7, 8, 203], np.uint32)
+    assert substrings._alignments(target, source, None, 50, 0.8) == [(2, 72, 0)]
+    assert substrings._alignments(target, source, [5, 9], 50, 0.8) == [(2, 72, 0)]
+
+
+def test_listing_pairs_of_seeds_and_pairing_run_ends_give_the_same_anchors(monkeypatch):
+    rng = np.random.default_rng(0)
+    monkeypatch.setattr(chaining, "_FEW_PAIRS_PER_SEED", 0)
+    for _ in range(200):
+        target, source = (rng.integers(0, 3, rng.integers(60), np.uint32) for _ in "ab")
+        seed_words, found = int(rng.integers(1, 5)), []
+        for few_pairs in (-1, 10**6):
+            monkeypatch.setattr(chaining, "_FEW_PAIRS", few_pairs)
+            found.append(shared_anchors(target, source, seed_words))
+        assert found[0] == found[1]
+
+
+def test_a_run_of_colliding_hashes_hides_no_true_run():
+    target, source = np.arange(100, dtype=np.uint32), np.arange(20, 120, dtype=np.uint32)
+    runs = np.array([Anchor(0, 0, 100), Anchor(20, 0, 80), Anchor(30, 10, 60)]).T
+    assert chaining._outermost_runs(target, source, runs) == [(20, 100, 0)]
+    assert chaining._spanning_anchor(target, source, runs, 50) == []
+
+
+@pytest.mark.parametrize("width", [23, 50, 200, 300])
+def test_a_word_takes_a_new_bit_every_time_that_it_comes_again(width):
+    rng = np.random.default_rng(0)
+    vocabulary = rng.integers(0, 2**32, 500, np.uint32)
+    windows = np.array([rng.choice(vocabulary[:size], width) for size in (1, 1, 2, 9, 500)])
+    for window, bits in zip(windows.tolist(), substrings._word_bits(windows)):
+        places = (word + window[:n].count(word) * (word >> 16 | 1) for n, word in enumerate(window))
+        assert set(np.flatnonzero(np.unpackbits(bits.view(np.uint8)))) == {n % 256 for n in places}
+
+
 @pytest.mark.parametrize("min_identity", [0.5, 0.75, 0.8, 0.9])
 def test_long_alignments_equal_those_of_aligning_every_chain(min_identity):
     rng, seed_words = random.Random(0), substrings._seed_words(23, min_identity)
