training_serving_skew: hold fewer rows in each task

Symptom: Every payment of a busy account was copied to every level of the halving, and all of an account's training rows formed one sort group, so tasks outgrew their memory as data grew.
Evidence: On 2 million payments, 537,910 busy rows became 17.1 million sorted rows, made by 12 tasks; the largest task took 138 MB and the query shuffled 695 MB.
Fix: Take serving as the week less its later arrivals, so that a payment joins only the levels on which it can be out of order; group the training totals by week, and size tasks by their rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2144 -> 1542 s, shuffle 8.19 -> 5.33 GB, spill 4.76 -> 0.00 GB, read 1.80 -> 1.86 GB, longest task 38 -> 11 s, peak JVM execution memory of a task 1611 -> 235 MB; at 6 GB of input CPU 10880 -> 7996 s, shuffle 53.34 -> 36.56 GB, spill 35.03 -> 0.00 GB, read 10.61 -> 10.99 GB, longest task 245 -> 15 s, peak JVM execution memory of a task 3221 -> 638 MB; with hot keys, at 1 GB of input CPU 3202 -> 2023 s, shuffle 14.80 -> 10.63 GB, spill 9.89 -> 0.00 GB, read 2.13 -> 2.26 GB, longest task 69 -> 9 s, peak JVM execution memory of a task 2349 -> 252 MB.

@@ -6,16 +6,24 @@ Training sees an account's whole week before a payment. Serving saw only the par
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payweave.concurrency import run_together
-from payweave.functions.measures import digit_units, finite, join_amount, split_amount
+from payweave.feeds import ROLES
+from payweave.functions.measures import digit_units, finite, join_amount, row_count, split_amount
 from payweave.functions.times import MICROSECOND, epoch_micros
 from payweave.operators.enrich import by_party
 from payweave.operators.joins import union_all, without_nulls
-from payweave.operators.recent import crowded_keys, split_crowded
-from payweave.operators.running import aggregate_as_of, numbered, sum_of
+from payweave.operators.recent import crowded_keys, split_crowded, time_block
+from payweave.operators.running import (
+    aggregate_as_of,
+    min_of,
+    numbered,
+    running,
+    spread_for_window,
+    sum_of,
+)
 from payweave.plans.features.velocity import amount_digits
 from payweave.sources.tables import Tables
 from payweave.storage.scratch import materialize, materialize_observed
@@ -25,6 +33,8 @@ HISTORY = timedelta(days=7)
 _HISTORY_MICROS = HISTORY // MICROSECOND
 _PARTY = ["role", "account_id"]
 _VIEWS = ("training", "serving")
+# So many consecutive payments of a busy account are dealt to a task together.
+_STRETCH = 4096
 
 
 def training_serving_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,10 +47,13 @@ def training_serving_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     rows = by_party(payments, "arrival_seq", "event_time", "amount").drop("counterparty_id")
     rows = without_nulls(rows, "account_id")
+    size = Observation()
+    counted = payments.observe(size, row_count().alias("payments"))
     crowded, units = run_together(
-        spark, lambda: crowded_keys(rows, _PARTY, HISTORY), lambda: digit_units(payments, "amount")
+        spark, lambda: crowded_keys(rows, _PARTY, HISTORY), lambda: digit_units(counted, "amount")
     )
     quiet, busy = split_crowded(rows, crowded)
+    quiet = spread_for_window(quiet, _PARTY, len(ROLES) * size.get["payments"])
     parts = [_by_listing(quiet, units)]
     if busy is not None:
         parts.append(_by_halving(materialize(busy), units))
@@ -74,28 +87,45 @@ def _by_listing(rows: DataFrame, units: Sequence[float]) -> DataFrame:
 
 
 def _by_halving(rows: DataFrame, units: Sequence[float]) -> DataFrame:
-    """For busy accounts, without forming pairs.
+    """For busy accounts, without forming pairs: serving saw the week less its later arrivals.
 
-    An account's payments are halved by arrival, again and again. A payment's earlier arrivals are
-    the first halves of those blocks in whose second half it lies, and within each block a running
-    total by time gives their sums. One more level holds all payments as a single first half, which
-    gives the training sums. A payment so takes part once per bit of its account's row count.
+    An account's payments are halved by arrival, again and again. A payment's later arrivals are
+    the second halves of those blocks in whose first half it lies, and within each block a running
+    total by time gives their sums. A payment takes part on a level only if it can be out of order
+    with one in the other half. One more level has weeks as its blocks, and gives the training sums.
     """
     ranked, found = materialize_observed(
-        numbered(rows, _PARTY, ["arrival_seq"], "rank"), F.max("rank").alias("rank")
+        _with_arrival_ranks(rows),
+        row_count().alias("rows"),
+        F.max("rank").alias("rank"),
+        F.max("lateness").alias("lateness"),
     )
     top, digits = found["rank"].bit_length(), amount_digits(units)
     measures = {"count": F.lit(1), **digits}
+    keys, is_training = [*_PARTY, "level", "block"], F.col("level") == top
+    week, halves = time_block("event_time", HISTORY), F.expr("shiftright(rank, level + 1)")
+    # A task buffers what it sends to a wide shuffle, so it is sized by the rows that it will make.
+    stretches = ranked.withColumn("stretch", F.expr(f"rank div {_STRETCH}"))
     cells = (
-        ranked.withColumns(measures)
+        spread_for_window(stretches, [*_PARTY, "stretch"], found["rows"] * top // 2)
+        .withColumns(measures)
         .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(top))))
-        .withColumn("block", F.expr("shiftright(rank, level + 1)"))
+        .withColumn("block", F.when(is_training, week).otherwise(halves))
     )
-    keys, in_first_half = [*_PARTY, "level", "block"], F.expr("bit_get(rank, level) = 0")
-    is_training = F.col("level") == top
+
+    def taking_part(half: int, reach: str) -> DataFrame:
+        in_half = F.expr(f"bit_get(rank, level) = {half}")
+        reaches_out = F.expr(f"shiftright({reach}, level) != shiftright(rank, level)")
+        return cells.where(is_training | (in_half & reaches_out))
+
+    # A payment counts until the end of its own week, and in the next one until its exit.
+    last_block = F.col("block") + is_training.cast("int")
     entries_and_exits = (
-        cells.where(in_first_half)
+        taking_part(1, "rank - lateness")
+        .withColumn("last_block", last_block)
+        .withColumn("block", F.explode(F.sequence("block", "last_block")))
         .selectExpr("*", f"stack(2, 0L, 1, {_HISTORY_MICROS}L, -1) AS (delay, sign)")
+        .where("sign > 0 OR block = last_block")
         .selectExpr(
             *keys,
             "arrival_seq",
@@ -103,8 +133,9 @@ def _by_halving(rows: DataFrame, units: Sequence[float]) -> DataFrame:
             *(f"sign * {name} AS {name}" for name in measures),
         )
     )
+    probes = taking_part(0, f"rank + {found['lateness']}")
     totals = aggregate_as_of(
-        cells.where(is_training | ~in_first_half).select(*keys, "arrival_seq", "event_time"),
+        probes.select(*keys, "arrival_seq", "event_time"),
         entries_and_exits,
         keys=keys,
         time="event_time",
@@ -114,7 +145,21 @@ def _by_halving(rows: DataFrame, units: Sequence[float]) -> DataFrame:
     )
 
     results = []
-    for view, belongs in zip(_VIEWS, (is_training, ~is_training)):
-        count, *sums = (F.sum(F.when(belongs, F.col(name)).otherwise(0)) for name in measures)
+    for view, later_weight in zip(_VIEWS, (0, -1)):
+        weight = F.when(is_training, 1).otherwise(later_weight)
+        count, *sums = (F.sum(weight * F.col(name)) for name in measures)
         results += [count.alias(f"{view}_count"), join_amount(sums, units).alias(f"{view}_amount")]
-    return totals.groupBy("arrival_seq", *_PARTY).agg(*results)
+    return totals.where("count > 0").groupBy("arrival_seq", *_PARTY).agg(*results)
+
+
+def _with_arrival_ranks(rows: DataFrame) -> DataFrame:
+    """Add each payment's ``rank`` by arrival in its account, and its ``lateness``.
+
+    That is the number of ranks by which it trails the first arrival that was made after it, or 0.
+    """
+    ranked = materialize(numbered(rows, _PARTY, ["arrival_seq"], "rank"))
+    newest_first = {"_time": -F.col("event_time"), "_rank": -F.col("rank")}
+    ranked = running(
+        ranked.withColumns(newest_first), _PARTY, list(newest_first), first_rank=min_of("rank")
+    )
+    return ranked.select(*rows.columns, "rank", F.expr("rank - first_rank AS lateness"))

@@ -1,6 +1,8 @@
 """How much the jobs shuffle, sort and write."""
 
+import random
 import re
+from datetime import timedelta
 from urllib.parse import unquote, urlparse
 from uuid import uuid4
 
@@ -12,12 +14,14 @@ from payweave.operators.enrich import attach_labels, attach_parties, consolidate
 from payweave.operators.history import attach_labels_received_before
 from payweave.operators.lookups import highest_risk, latest_labels
 from payweave.plans.consolidation.gold import GoldTable
+from payweave.plans.features.skew import training_serving_skew
 from payweave.plans.features.velocity import PAYER_SPANS, trailing_totals
+from payweave.plans.specs import spec_sql
 from payweave.session import settings
 from payweave.sources.tables import Tables
 from payweave.storage.scratch import materialize
 from payweave.storage.tables import UpsertTable
-from tests.support import assert_rows, at, payment, rows_of, write_tables
+from tests.support import assert_matches_sql, assert_rows, at, payment, rows_of, write_tables
 
 PAYMENTS = 20_000
 SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "1"}
@@ -47,8 +51,8 @@ def tables(spark, folder):
         yield Tables(spark, folder)
 
 
-def shuffled_rows(spark, action) -> int:
-    """The number of rows that the jobs of an action write to shuffles."""
+def stages_of(spark, action) -> list:
+    """The metrics of the stages that the jobs of an action run."""
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -59,7 +63,12 @@ def shuffled_rows(spark, action) -> int:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    rows = sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]
+
+
+def shuffled_rows(spark, action) -> int:
+    """The number of rows that the jobs of an action write to shuffles."""
+    rows = sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
     assert rows > 0
     return rows
 
@@ -102,6 +111,31 @@ def test_rows_that_compress_well_are_not_all_sorted_in_one_task(spark, total, pa
     assert sum(sizes) == total and max(sizes) < 0.7 * total
 
 
+def assert_skew_is_right(spark, folder):
+    skewed = training_serving_skew(spark, folder)
+    assert_matches_sql(skewed, folder, spec_sql(training_serving_skew))
+
+
+def test_skew_does_not_multiply_a_busy_account_that_arrives_nearly_in_order(spark, tmp_path):
+    minutes = [n - 3 if n % 50 == 0 else n for n in range(PAYMENTS)]
+    times = (at("2025-01-01") + timedelta(minutes=minute) for minute in minutes)
+    rows = [payment(n, None, "B", time=time) for n, time in enumerate(times)]
+    folder = write_tables(tmp_path, payments=rows)
+    assert shuffled_rows(spark, lambda: assert_skew_is_right(spark, folder)) < 12 * PAYMENTS
+
+
+def test_skew_of_busy_accounts_holds_for_any_order_and_odd_rows(stressed, tmp_path):
+    # Made-up payments in random order, with ties, gaps of exactly a week, nulls and repeated ids.
+    pick = random.Random(0).choice
+    times = [None, *(at("1969-12-15") + timedelta(hours=12 * n) for n in range(70))]
+    parties, amounts = ["A", "A", "", None], [0.1, -7.0, 1e15, None, float("nan"), float("inf")]
+    rows = [
+        payment(n, pick(parties), pick(parties), pick(amounts), pick(times), payment_id="P")
+        for n in range(300)
+    ]
+    assert_skew_is_right(stressed, write_tables(tmp_path, payments=rows))
+
+
 def test_unreported_payments_are_not_shuffled_for_labels_as_of_a_time(spark, tables):
     payments = tables.payments.withColumn("served_at", F.expr("TIMESTAMP_NTZ '2025-02-02'"))
 
