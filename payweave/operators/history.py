@@ -5,30 +5,42 @@ The windows here run over rows that are already reduced to one per account and s
 size follows the number of deliveries and not the volume of data.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from payweave.feeds import FRAUD, ROLES
 from payweave.functions.parsing import CLEAN, CONFIRMED, SUSPICIOUS, repair_risk_flag
-from payweave.functions.times import moment
+from payweave.functions.times import EPOCH, MICROSECOND, epoch_micros, moment
 from payweave.operators.enrich import by_party
 from payweave.operators.hot_keys import join_lookups
-from payweave.operators.joins import join_lookup, join_sparse, narrowed_to, union_all, without_nulls
+from payweave.operators.joins import (
+    is_larger,
+    join_lookup,
+    join_sparse,
+    narrowed_to,
+    sized_by_rows,
+    union_all,
+    without_nulls,
+)
 from payweave.operators.lookups import last_account_rows, report_rank, reported_ids
 from payweave.operators.running import aggregate_as_of, max_of
-from payweave.storage.scratch import materialize
+from payweave.storage.scratch import materialize, materialize_counted
 
 
-def snapshot_periods(snapshots: DataFrame, only: DataFrame | None = None) -> DataFrame:
+def snapshot_periods(
+    snapshots: DataFrame, only: DataFrame | None = None, times: DataFrame | None = None
+) -> DataFrame:
     """One period per snapshot and account in it, lasting until the next snapshot arrives.
 
-    ``only`` lists the values of ``account_id`` that are of interest, if not all are.
+    ``only`` lists the values of ``account_id`` that are of interest, if not all are. A caller that
+    has the distinct values of ``snapshot_at`` gives them as ``times``, which saves a scan.
     """
-    calendar = (
-        snapshots.select("snapshot_at")
-        .distinct()
-        .withColumn("valid_to", F.lead("snapshot_at").over(Window.orderBy("snapshot_at")))
-    )
+    if times is None:
+        times = snapshots.select("snapshot_at").distinct()
+    next_time = F.lead("snapshot_at").over(Window.orderBy("snapshot_at"))
+    calendar = times.withColumn("valid_to", next_time)
     listed = last_account_rows(_of_accounts(snapshots, only), within=["snapshot_at"])
     return join_lookup(listed, calendar, ["snapshot_at"]).selectExpr(
         "account_id", "opening_date", "snapshot_at AS valid_from", "valid_to"
@@ -49,13 +61,15 @@ def merge_adjacent(periods: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_changes(snapshots: DataFrame, only: DataFrame | None = None) -> DataFrame:
+def snapshot_changes(
+    snapshots: DataFrame, only: DataFrame | None = None, times: DataFrame | None = None
+) -> DataFrame:
     """Each time that a snapshot ``added``, ``changed`` or ``removed`` an account.
 
     The first snapshot adds all its accounts. A date is null where the account is absent.
     """
     in_order = Window.partitionBy("account_id").orderBy("valid_from")
-    listings = snapshot_periods(snapshots, only).withColumns(
+    listings = snapshot_periods(snapshots, only, times).withColumns(
         {
             "was_listed": F.lag("valid_to").over(in_order).eqNullSafe(F.col("valid_from")),
             "stays_listed": F.lead("valid_from").over(in_order).eqNullSafe(F.col("valid_to")),
@@ -108,13 +122,17 @@ def risk_periods(risk_batches: DataFrame) -> DataFrame:
 
 
 def party_timeline(
-    snapshots: DataFrame, risk_batches: DataFrame, only: DataFrame | None = None
+    snapshots: DataFrame,
+    risk_batches: DataFrame,
+    only: DataFrame | None = None,
+    times: DataFrame | None = None,
 ) -> DataFrame:
     """Periods in which both an account's ``opening_date`` and its ``risk_flag`` stay the same.
 
-    Folding the two histories into one lets payments take a single join for each party.
+    Folding the two histories into one lets payments take a single join for each party. ``only`` and
+    ``times`` are those of ``snapshot_periods``.
     """
-    date_changes = snapshot_changes(snapshots, only).selectExpr(
+    date_changes = snapshot_changes(snapshots, only, times).selectExpr(
         "account_id", "snapshot_at AS valid_from", "snapshot_at", "new_opening_date"
     )
     flags = risk_periods(_of_accounts(risk_batches, only))
@@ -137,13 +155,18 @@ def timeline_for(
     payments: DataFrame, at: Column, snapshots: DataFrame, risk_batches: DataFrame
 ) -> DataFrame:
     """The part of ``party_timeline`` that a small batch of payments needs for the times ``at``."""
-    first, last = payments.agg(F.min(at), F.max(at)).first()
-    if first is not None:
-        taken_at = F.col("snapshot_at")
-        in_force = snapshots.where(taken_at <= moment(first)).agg(F.max(taken_at)).scalar()
-        snapshots = snapshots.where(taken_at.between(F.nvl(in_force, moment(first)), moment(last)))
-    parties = by_party(payments).select("account_id").distinct()
-    return party_timeline(snapshots, narrowed_to(risk_batches, parties, "account_id"), only=parties)
+    span = Observation()
+    ends = epoch_micros(F.min(at)).alias("first"), epoch_micros(F.max(at)).alias("last")
+    parties, count = materialize_counted(
+        by_party(payments.observe(span, *ends)).select("account_id").distinct()
+    )
+    times = None
+    # Without any payment, Spark may optimize the observation away.
+    if count and span.get["first"] is not None:
+        first, last = (EPOCH + span.get[end] * MICROSECOND for end in ("first", "last"))
+        snapshots, times = _in_force(snapshots, first, last)
+    flags = narrowed_to(risk_batches, parties, "account_id")
+    return party_timeline(snapshots, flags, sized_by_rows(parties, count), times)
 
 
 def attach_parties_as_of(payments: DataFrame, periods: DataFrame, at: Column) -> DataFrame:
@@ -179,12 +202,19 @@ def attach_labels_received_before(payments: DataFrame, reports: DataFrame, time:
     """Label each payment from the reports received strictly before its own ``time`` column.
 
     Few payments are ever reported, so only their ids and times take part in the as-of lookup, and
-    the others are not shuffled.
+    the others are not shuffled. Each side is narrowed to the other's ids, the larger first, so that
+    this reads neither a long history of reports nor a backlog of payments more than once.
     """
     key = ["payment_id"]
-    times = narrowed_to(payments.select(*key, time), reports, "payment_id")
+    times = payments.select(*key, time)
+    if is_larger(times, reports):
+        times = materialize(narrowed_to(times, reports, "payment_id"))
+        reports = materialize(narrowed_to(reports, times, "payment_id"))
+    else:
+        reports = materialize(narrowed_to(reports, times, "payment_id"))
+        times = narrowed_to(times, reports, "payment_id")
     asked = materialize(join_lookup(times, reported_ids(reports), key, "semi").distinct())
-    arrivals = (
+    arrivals = materialize(
         join_lookup(reports, asked.select(key), key, "semi")
         .groupBy(*key, F.col("received_at").alias(time))
         .agg(F.max(report_rank()).alias("report"))
@@ -202,6 +232,18 @@ def attach_labels_received_before(payments: DataFrame, reports: DataFrame, time:
     )
 
 
+def _in_force(snapshots: DataFrame, first: datetime, last: datetime) -> tuple[DataFrame, DataFrame]:
+    """The rows of the snapshots that hold at some time of a span, and their distinct times."""
+    taken_at = F.col("snapshot_at")
+    taken = snapshots.where(taken_at <= moment(last)).agg(F.collect_set(taken_at)).first()[0]
+    start = max((time for time in taken if time <= first), default=first)
+    needed = F.array(*(moment(time) for time in taken if time >= start))
+    times = snapshots.sparkSession.range(1, numPartitions=1).select(
+        F.explode(needed.cast("array<timestamp_ntz>")).alias("snapshot_at")
+    )
+    return snapshots.where(taken_at.between(moment(start), moment(last))), times
+
+
 def _of_accounts(rows: DataFrame, only: DataFrame | None) -> DataFrame:
     if only is None:
         return without_nulls(rows, "account_id")

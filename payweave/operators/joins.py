@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # The size of the Bloom filter of ``narrowed_to``, in words of 64 bits.
 _FILTER_WORDS = 1 << 21
+# What the optimizer adds to the sizes of the fields when it estimates a row.
+_ROW_OVERHEAD_BYTES = 8
 
 
 def join_lookup(
@@ -91,6 +93,20 @@ def is_small(lookup: DataFrame) -> bool:
     return int(str(size)) <= _broadcast_limit(lookup)
 
 
+def is_larger(rows: DataFrame, other: DataFrame) -> bool:
+    """Whether the optimizer estimates the rows as larger than the others."""
+    plans = (side._jdf.queryExecution().optimizedPlan() for side in (rows, other))
+    size, other_size = (int(str(plan.stats().sizeInBytes())) for plan in plans)
+    return size > other_size
+
+
+def sized_by_rows(stored: DataFrame, rows: int) -> DataFrame:
+    """A stored lookup that is broadcast only if its rows, and not just its files, fit the limit."""
+    unpacked = rows * (_ROW_OVERHEAD_BYTES + stored._jdf.schema().defaultSize())
+    only_looks_small = is_small(stored) and unpacked > _broadcast_limit(stored)
+    return stored.hint("merge") if only_looks_small else stored
+
+
 def without_nulls(rows: DataFrame, *names: str) -> DataFrame:
     """The rows that have a value in every named column.
 

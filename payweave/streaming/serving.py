@@ -25,7 +25,6 @@ from payweave.operators.history import (
     first_report_arrivals,
     timeline_for,
 )
-from payweave.operators.joins import narrowed_to
 from payweave.operators.lookups import reported_ids
 from payweave.plans.defaults import FRESHNESS_GOAL, FRESHNESS_MINUTES
 from payweave.plans.labels.training_set import is_mature
@@ -33,7 +32,6 @@ from payweave.plans.models.fraud_score import context_features
 from payweave.plans.models.logistic import LogisticModel, ModelStore, fit_logistic
 from payweave.sources.seen_files import reduced_table
 from payweave.sources.tables import Tables
-from payweave.storage.scratch import materialize
 from payweave.storage.tables import AppendTable
 from payweave.streaming.job import StreamJob
 
@@ -74,8 +72,7 @@ class ServingBatches(StreamJob):
     def _with_labels(self, batch: DataFrame, tables: Tables) -> DataFrame:
         path = f"{self.state_dir}/reports"
         reports = reduced_table(tables, "fraud_reports", first_report_arrivals, path)
-        relevant = materialize(narrowed_to(reports, batch, "payment_id"))
-        return attach_labels_received_before(batch, relevant, "batch_end")
+        return attach_labels_received_before(batch, reports, "batch_end")
 
 
 class FraudScoring(StreamJob):
