@@ -9,17 +9,19 @@ from payweave.storage.scratch import materialize
 
 
 def complete_groups(rows: DataFrame, stored: DataFrame, group: str, row_id: str) -> DataFrame:
-    """Each ``group`` that has the same number and checksum of ids on both sides."""
-
-    def tally(side: DataFrame) -> DataFrame:
-        return side.groupBy(group).agg(row_count(), F.bit_xor(F.xxhash64(row_id)))
-
-    return tally(rows).intersect(tally(stored)).select(group)
+    """Each ``group`` that has the same number and checksum of ids on both sides, with those two."""
+    return _tally(rows, group, row_id).intersect(_tally(stored, group, row_id))
 
 
 def unseen_rows(rows: DataFrame, stored: DataFrame, group: str, row_id: str) -> DataFrame:
     """The rows whose group and id are not stored. Only incomplete groups are compared by id."""
-    offered = rows.select(group).distinct()
-    incomplete = materialize(offered.subtract(complete_groups(rows, stored, group, row_id)))
+    # Whole tallies are compared, so that both uses of the rows share one scan and shuffle.
+    offered, complete = _tally(rows, group, row_id), complete_groups(rows, stored, group, row_id)
+    incomplete = materialize(offered.subtract(complete).select(group))
     candidates, known = (join_lookup(side, incomplete, [group], "semi") for side in (rows, stored))
     return join_lookup(candidates, known.select(group, row_id), [group, row_id], "anti")
+
+
+def _tally(rows: DataFrame, group: str, row_id: str) -> DataFrame:
+    checksum = F.bit_xor(F.xxhash64(row_id))
+    return rows.groupBy(group).agg(row_count().alias("id_count"), checksum.alias("id_checksum"))

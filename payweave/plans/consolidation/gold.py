@@ -1,13 +1,14 @@
 """The stored unified table, partitioned by payment date and refreshed in place."""
 
+from collections.abc import Collection
 from datetime import datetime, timedelta
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from payweave.concurrency import run_together
 from payweave.feeds import UNIFIED_SCHEMA
+from payweave.functions.measures import row_count
 from payweave.functions.times import moment
 from payweave.operators.differences import Context, mark_differences
 from payweave.operators.enrich import attach_context, party_context, unified_columns
@@ -24,7 +25,7 @@ from payweave.operators.unseen import unseen_rows
 from payweave.session import parquet_codec, settings
 from payweave.sources.tables import Tables
 from payweave.storage.files import escape_glob, exists
-from payweave.storage.scratch import materialize, scratch_path
+from payweave.storage.scratch import materialize, materialize_observed, scratch_path
 from payweave.storage.tables import AppendTable, VersionedTable
 
 FIRST_BUILD = datetime(2025, 6, 30, 20)
@@ -78,11 +79,11 @@ class GoldTable:
             payments = payments.withColumn("payment_date", F.to_date("timestamp"))
             self._store_context(tables, at, attempt)
             stamps = {"attempt": F.lit(attempt).cast("bigint"), "refreshed_at": moment(at)}
-            new = self._new_payments(payments, last).withColumn("attempt", stamps["attempt"])
+            new = self._new_payments(payments, since).withColumn("attempt", stamps["attempt"])
             self._inserted.append(new, attempt)
-            marked = self._mark_changes(payments, last, attempt)
-            self._plans.append(_plan(marked).withColumns(stamps), attempt)
-            self._rewrite_planned_dates(payments, marked, last, attempt)
+            changes = self._mark_changes(payments, last, attempt)
+            self._plans.append(_plan(changes).withColumns(stamps), attempt)
+            self._rewrite_planned_dates(payments, changes, last, attempt)
             self._finished.append(self._plans.read_commit(attempt), attempt)
         return self._finished.read().where(F.col("refreshed_at") == moment(at)).drop("attempt")
 
@@ -101,71 +102,102 @@ class GoldTable:
     def _context(self, attempt: int) -> Context:
         return Context(self._parties.read(attempt), self._labels.read(attempt))
 
-    def _new_payments(self, payments: DataFrame, last: int) -> DataFrame:
-        """The rows that no finished refresh has inserted, whenever they were stamped."""
-        offered = payments.select("payment_date", "arrival_seq")
-        if last < 0:
-            return offered
+    def _new_payments(self, payments: DataFrame, since: datetime | None) -> DataFrame:
+        """The rows that no finished refresh has inserted, whenever they were stamped.
+
+        Those stamped before the last refresh are normally all stored, which one pass confirms.
+        """
+        key = "arrival_seq"
+        if since is None:
+            return payments.select("payment_date", key)
         attempts = self._finished.read().select("attempt").distinct()
         stored = join_lookup(self._inserted.read(), attempts, ["attempt"], "semi")
         # Inside a struct, the null date is a group like any other.
-        day = F.struct("payment_date")
-        sides = (rows.withColumn("day", day) for rows in (offered, stored))
-        return unseen_rows(*sides, "day", "arrival_seq").drop("day")
+        columns = F.struct("payment_date").alias("day"), key
+        stored, is_recent = stored.select(*columns), F.col("received_at") >= moment(since)
+        backdated = unseen_rows(payments.where(~is_recent).select(*columns), stored, "day", key)
+        recent, found = materialize_observed(
+            payments.where(is_recent).select(*columns), F.min(key).alias("lowest")
+        )
+        known = stored.where(F.col(key) >= F.lit(found["lowest"]))
+        arrived = join_lookup(recent, known, ["day", key], "anti")
+        return union_all([backdated, arrived]).select("day.payment_date", key)
 
     def _mark_changes(self, payments: DataFrame, last: int, attempt: int) -> DataFrame:
-        """Say for each payment whether it ``is_new``, and whether its context ``differs``."""
-        is_new, differs = F.lit(True), F.lit(False)
-        if last >= 0:
-            key = "arrival_seq"
-            new = self._inserted.read_commit(attempt).select(key, "attempt")
-            marked = mark_differences(payments, self._context(last), self._context(attempt))
-            payments = join_sparse(marked, {key: new}, lambda rows: join_lookup(rows, new, [key]))
-            is_new = F.isnotnull("attempt")
-            differs = F.expr("opening_differs OR risk_differs OR label_differs")
-        return payments.withColumns({"is_new": is_new, "differs": differs})
+        """Count each date's payments by whether one ``is_new`` and whether its context ``differs``.
+
+        After the first build, each new or changed one is counted apart, under its ``arrival_seq``.
+        """
+        if last < 0:
+            counts = payments.groupBy("payment_date").count()
+            return counts.withColumns({"is_new": F.lit(True), "differs": F.lit(False)})
+        key = "arrival_seq"
+        new = self._inserted.read_commit(attempt).select(key, "attempt")
+        marked = mark_differences(payments, self._context(last), self._context(attempt))
+        return materialize(
+            join_sparse(marked, {key: new}, lambda rows: join_lookup(rows, new, [key]))
+            .withColumn("is_new", F.isnotnull("attempt"))
+            .withColumn("differs", F.expr("opening_differs OR risk_differs OR label_differs"))
+            .withColumn(key, F.when(F.expr("is_new OR differs"), F.col(key)))
+            .groupBy("payment_date", "is_new", "differs", key)
+            .count()
+        )
 
     def _rewrite_planned_dates(
-        self, payments: DataFrame, marked: DataFrame, last: int, attempt: int
+        self, payments: DataFrame, changes: DataFrame, last: int, attempt: int
     ) -> None:
-        dates = self._plans.read_range(last, attempt).where("rewritten").select("payment_date")
-
-        def planned(rows: DataFrame) -> DataFrame:
-            return join_lookup(rows, F.broadcast(dates), dates.columns, "semi", match_nulls=True)
+        plan = self._plans.read_range(last, attempt).where("rewritten")
+        sizes = plan.selectExpr("unix_date(payment_date)", "inserted + updated + unchanged")
+        rows_per_day = dict(sizes.collect())
+        is_planned = _is_among(rows_per_day)
 
         def enriched(rows: DataFrame) -> DataFrame:
             rows = attach_context(rows, *self._context(attempt))
-            return unified_columns(rows, "payment_date", "arrival_seq")
+            rows = unified_columns(rows, "payment_date", "arrival_seq")
+            return rows.hint("rebalance", "payment_date")
 
         if self._is_intact(last, attempt):
+            if not rows_per_day:
+                return
+            # Both sides use the same filter. An unchanged payment that passes it is enriched again
+            # to the row that it had, which is cheaper than fetching that row from the table.
             key = "arrival_seq"
-            changed = materialize(marked.where("is_new OR differs").select(key))
-            listed = partial(join_lookup, lookup=changed, keys=[key], match_nulls=True)
-            fresh = materialize(listed(narrowed_to(planned(payments), changed, key), how="semi"))
-            doubtful, kept = split_by_keys(planned(self.read()), {key: changed})
-            moved = enriched(fresh).unionByName(listed(doubtful, how="anti"))
-            rows = moved.hint("rebalance", "payment_date").unionByName(kept)
-        else:
-            rows = enriched(payments if last < 0 else planned(payments))
-            rows = rows.hint("rebalance", "payment_date")
+            changed = changes.where("is_new OR differs").select(key)
+            fresh = materialize(narrowed_to(payments.where(is_planned), changed, key))
+            _, kept = split_by_keys(self.read().where(is_planned), {key: changed})
+            written = self._overwrite(enriched(fresh).unionByName(kept))
+            # Any other number means that stored or raw rows have vanished since the last refresh.
+            if written == sum(rows_per_day.values()):
+                return
+        self._overwrite(enriched(payments if last < 0 else payments.where(is_planned)))
+
+    def _overwrite(self, rows: DataFrame) -> int:
+        """Replace the dates that the rows have, and give the number of rows."""
+        size = Observation()
+        writer = rows.observe(size, row_count().alias("rows")).write
         with settings(self.spark, _REWRITE_SETTINGS):
             codec = parquet_codec(self.spark)
-            writer = rows.write.options(partitionOverwriteMode="dynamic", compression=codec)
+            writer = writer.options(partitionOverwriteMode="dynamic", compression=codec)
             writer.parquet(self.data_path, mode="overwrite", partitionBy="payment_date")
+        return size.get["rows"]
 
     def _is_intact(self, last: int, attempt: int) -> bool:
-        """Whether the table is as the last finished refresh left it, with a row per old payment."""
-        if last < 0 or self._plans.last_number(attempt - 1) != last:
-            return False
-        old_rows = self._plans.read_commit(attempt).agg(F.expr("sum(updated + unchanged)"))
-        return exists(self.spark, self.data_path) and self.read().count() == old_rows.first()[0]
-
-
-def _plan(marked: DataFrame) -> DataFrame:
-    counts = marked.groupBy("payment_date").agg(
-        F.expr("count_if(is_new) AS inserted"),
-        F.expr("count_if(NOT is_new AND differs) AS updated"),
-        F.expr("count_if(NOT is_new AND NOT differs) AS unchanged"),
+        """Whether the table is there, and no unfinished refresh may have written to it."""
+        is_finished = last >= 0 and self._plans.last_number(attempt - 1) == last
+        return is_finished and exists(self.spark, self.data_path)
+
+
+def _is_among(days: Collection[int | None]) -> Column:
+    """Whether ``payment_date`` is one of some days since 1970; a scan skips the other folders."""
+    listed = F.unix_date("payment_date").isin([day for day in days if day is not None])
+    return listed | F.isnull("payment_date") if None in days else listed
+
+
+def _plan(changes: DataFrame) -> DataFrame:
+    counts = changes.groupBy("payment_date").agg(
+        F.expr("sum(IF(is_new, count, 0)) AS inserted"),
+        F.expr("sum(IF(NOT is_new AND differs, count, 0)) AS updated"),
+        F.expr("sum(IF(NOT is_new AND NOT differs, count, 0)) AS unchanged"),
     )
     return counts.withColumn("rewritten", F.expr("inserted + updated > 0"))
 
